@@ -1,0 +1,20 @@
+"""Finding the dates that a change touches, and the rows that fall on them."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Dates as Spark writes them (yyyy-MM-dd), with None for the null date.
+Dates = Collection[str | None]
+
+
+def distinct_dates(rows: DataFrame, date: Column) -> list[str | None]:
+    """The dates that occur. The calendar bounds the list, however many rows there are."""
+    dates = rows.select(date.alias("date")).distinct()
+    return [row[0] for row in dates.select(F.col("date").cast("string")).collect()]
+
+
+def falls_on(date: Column, dates: Dates) -> Column:
+    listed = date.isin([text for text in dates if text is not None])
+    return listed | date.isNull() if None in dates else listed

@@ -1,0 +1,49 @@
+"""The four standing reports under the names that schedules call them by."""
+
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fareloom.plans.reports import borough_revenue, daily_max_tip, long_trips, zone_fares
+from fareloom.sources.tables import Source
+from fareloom.workspace import output_folder
+
+
+class Report(NamedTuple):
+    run: Callable[[SparkSession, Source, str | None], DataFrame]
+    output_name: str
+    measure: str
+
+
+REPORTS = {
+    "LongTrips": Report(long_trips.run, long_trips.OUTPUT_NAME, "duration_minutes"),
+    "AvgFareByZone": Report(zone_fares.run, zone_fares.OUTPUT_NAME, "average_fare"),
+    "AmountsPerBorough": Report(borough_revenue.run, borough_revenue.OUTPUT_NAME, "total_revenue"),
+    "MaxTipPerDay": Report(daily_max_tip.run, daily_max_tip.OUTPUT_NAME, "max_tip"),
+}
+
+
+def run_report(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, name: str
+) -> DataFrame:
+    """Run one report, replace only its folder in ``output_dir`` and return what was stored."""
+    if name not in REPORTS:
+        raise ValueError(f"Unknown report {name!r}; choose from {', '.join(REPORTS)}")
+    return REPORTS[name].run(spark, source, output_dir)
+
+
+def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Run each report in turn; return (job, output_name, row_count) for what each stored."""
+    folder = output_folder(spark, output_dir)
+    receipts = [
+        run_report(spark, source, folder, name=name).select(
+            F.lit(name).alias("job"),
+            F.lit(report.output_name).alias("output_name"),
+            F.count("*").alias("row_count"),
+        )
+        for name, report in REPORTS.items()
+    ]
+    return reduce(DataFrame.unionByName, receipts)

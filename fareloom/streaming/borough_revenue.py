@@ -1,0 +1,35 @@
+"""Keep revenue and trip count per drop-off borough current as trip files arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from fareloom.plans.reports.borough_revenue import borough_report, location_totals
+from fareloom.sinks.results import replace_parquet
+from fareloom.storage import child
+from fareloom.streaming.runner import launch
+from fareloom.workspace import intermediate_scope, materialize
+
+OUTPUT_NAME = "live_borough_revenue.parquet"
+
+
+def start(
+    trips: DataFrame, zones: DataFrame, output_dir: str, every_seconds: int | None = None
+) -> StreamingQuery:
+    """Spark's state holds one unrounded total per location id, so it does not grow with time.
+
+    Each batch stores the whole report anew from those totals, which makes a replay harmless, and a
+    restart with a newer lookup restates the history too.
+    """
+
+    def store(per_location: DataFrame, _batch_id: int) -> None:
+        with intermediate_scope(trips.sparkSession):
+            # Stored first, so that the state is updated once and in full whatever the join skips.
+            report = borough_report(materialize(per_location), zones)
+            replace_parquet(report, child(output_dir, OUTPUT_NAME))
+
+    writer = location_totals(trips).writeStream.outputMode("complete").foreachBatch(store)
+    return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
+
+
+def result(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.parquet(child(output_dir, OUTPUT_NAME))

@@ -1,0 +1,24 @@
+"""Append long trips with their duration to a result table as trip files arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
+
+from fareloom.plans.reports.long_trips import long_trips
+from fareloom.sources.schemas import TRIP_SCHEMA, extended
+from fareloom.storage import child
+from fareloom.streaming.runner import launch
+
+OUTPUT_NAME = "live_long_trips.parquet"
+
+
+def start(trips: DataFrame, output_dir: str, every_seconds: int | None = None) -> StreamingQuery:
+    """Spark's file sink logs the files of each finished batch, so a replay doubles nothing."""
+    writer = long_trips(trips).writeStream.format("parquet")
+    writer = writer.option("path", child(output_dir, OUTPUT_NAME))
+    return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
+
+
+def result(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = extended(TRIP_SCHEMA, duration_minutes=LongType())
+    return spark.read.schema(schema).parquet(child(output_dir, OUTPUT_NAME))
