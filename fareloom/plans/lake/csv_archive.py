@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.sinks.results import replace_split
-from fareloom.sources.tables import Source, read_table
-from fareloom.sources.trip_csv import OK, parse_trip_lines
+from fareloom.sources.tables import Source, is_csv, locate, read_table
+from fareloom.sources.trip_csv import OK, parse_trip_lines, read_csv_lines
 from fareloom.storage import child
 from fareloom.workspace import output_folder
 
@@ -13,6 +13,14 @@ OUTPUT_NAME = "archive"
 LOADED, QUARANTINED = "loaded", "quarantined"
 
 
+def read_archive(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines of ``trip_lines``, be it CSV files (``folder/*.csv``) or a table of their lines."""
+    location = locate(source, "trip_lines")
+    if is_csv(location):
+        return read_csv_lines(spark, location)
+    return read_table(spark, source, "trip_lines")
+
+
 def load_archive(lines: DataFrame, location: str) -> list[DataFrame]:
     """Replace and return the typed table and the quarantine, parsing each line once.
 
@@ -29,7 +37,7 @@ def load_archive(lines: DataFrame, location: str) -> list[DataFrame]:
 
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Load the table ``trip_lines``; return each line's status and trip columns as stored."""
+    """Load the archive; return each line's status and trip columns as stored."""
     location = child(output_folder(spark, output_dir), OUTPUT_NAME)
-    loaded, quarantined = load_archive(read_table(spark, source, "trip_lines"), location)
+    loaded, quarantined = load_archive(read_archive(spark, source), location)
     return loaded.unionByName(quarantined).drop("line_text")

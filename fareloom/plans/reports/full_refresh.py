@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareloom import __version__, storage
 from fareloom.plans.lake.raw_staging import stage, staged_source
-from fareloom.plans.reports.by_name import REPORTS
+from fareloom.plans.reports.standing import REPORTS
 from fareloom.sources.listing import fingerprint
 from fareloom.sources.tables import Source, locate
 from fareloom.workspace import output_folder

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed once Spark has started, so only ``settings`` can override them.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,7 +25,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     The master, file systems and executor sizes are left to ``spark-submit``,
     ``spark-defaults.conf`` or ``settings``, each of which also overrides ``SQL_DEFAULTS``.
     """
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    chosen = {**STARTUP_DEFAULTS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

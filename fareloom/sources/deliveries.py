@@ -1,6 +1,5 @@
 """Parquet deliveries whose column names, order and types drift from month to month."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom.sources.schemas import TRIP_SCHEMA
+from fareloom.sources.tables import Source, locate
+from fareloom.storage import child, entry_names
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -25,16 +26,20 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_deliveries(spark: SparkSession, deliveries: Mapping[str, str]) -> DataFrame:
-    """Read deliveries, given as name and location, as one trip table with a ``delivery`` column.
+def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """Read the folder ``deliveries`` as one trip table, with the ``delivery`` each row came in.
 
-    Spark's schema merging refuses a column that is an int in one file and a double in another, so
-    each delivery is scanned with its own schema. Filters and column pruning reach every scan.
+    Every file or subfolder in it is a delivery. Spark's schema merging refuses a column that is an
+    int in one file and a double in another, so each delivery is scanned with its own schema.
     """
-    if not deliveries:
-        raise ValueError("At least one delivery is needed")
+    folder = locate(source, "deliveries")
+    entries = sorted(name for name in entry_names(spark, folder) if not name.startswith(("_", ".")))
+    if not entries:
+        raise FileNotFoundError(f"There is no delivery in {folder}")
     parts = (
-        conform(spark.read.parquet(location), TRIP_SCHEMA).withColumn("delivery", F.lit(name))
-        for name, location in deliveries.items()
+        conform(spark.read.parquet(child(folder, entry)), TRIP_SCHEMA).withColumn(
+            "delivery", F.lit(entry.removesuffix(".parquet"))
+        )
+        for entry in entries
     )
     return reduce(DataFrame.unionByName, parts)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.sources.zone_csv import read_zone_csv
 from fareloom.storage import child
 
-TABLES = ("trips", "zones", "zone_lines", "trip_updates", "trip_lines")
+TABLES = ("trips", "zones", "zone_lines", "trip_updates", "trip_lines", "deliveries")
 
 # Either a folder that holds <table>.parquet for each table, or a location for each table name.
 Source = str | Mapping[str, str]

@@ -7,13 +7,14 @@ Spark's CSV reader applies one column order to all files and accepts numbers suc
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from fareloom.functions.numeric import is_finite
 from fareloom.operators.joins import join_back
 from fareloom.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from fareloom.workspace import materialize
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 
@@ -27,6 +28,15 @@ SPELLINGS = {
 }
 
 
+def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Turn CSV files into the table of lines that ``parse_trip_lines`` takes."""
+    # Splits of a file are numbered in no set order, so all but its first get ids from a higher range.
+    later_split = F.col("_metadata.file_block_start") > 0
+    line_id = F.monotonically_increasing_id() + F.when(later_split, 2**62).otherwise(0)
+    lines = spark.read.text(location).select(line_id, "_metadata.file_path", "value")
+    return materialize(lines.toDF("line_id", "file_name", "line_text"))
+
+
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Type the lines (line_id, file_name, line_text) of unquoted CSV files.
 
