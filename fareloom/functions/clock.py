@@ -1,19 +1,24 @@
 """Arithmetic on wall-clock readings (``timestamp_ntz``) that no session time zone can shift.
 
 ``timestampdiff`` and ``date_trunc`` first convert such readings to the session's zone, so a trip
-across a daylight-saving change gains or loses an hour. Intervals and time windows do not.
+across a daylight-saving change gains or loses an hour. Intervals and time windows do not. Dates and
+hours are divided out of a reading's seconds, because a cast builds calendar objects for every row.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
+Grain = Literal["day", "week", "month"]
+
 
 def seconds(count: int) -> Column:
     """A constant interval, to add to a time or to compare a difference of times with."""
@@ -39,23 +44,32 @@ def epoch_micros(time: Column) -> Column:
     return elapsed_micros(midnight(F.lit(date(1970, 1, 1))), time)
 
 
-def midnight(time: Column) -> Column:
-    """The first instant of the day of a time or date."""
-    return time.cast("date").cast("timestamp_ntz")
+def epoch_seconds(time: Column) -> Column:
+    """The whole seconds since 1970 that the clock shows, rounded down."""
+    return F.unix_timestamp(time.cast("timestamp_ntz"))
+
+
+def date_of(time: Column) -> Column:
+    return F.date_from_unix_date(F.floor(epoch_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
-def month_start(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
+def hour_of(time: Column) -> Column:
+    return F.pmod(F.floor(epoch_seconds(time) / SECONDS_PER_HOUR), F.lit(24)).cast("int")
+
+
+def midnight(time: Column) -> Column:
+    """The first instant of the day of a time or date."""
+    return date_of(time).cast("timestamp_ntz")
 
 
-def week_start(time: Column) -> Column:
-    """The Monday on or before a time or date."""
-    return F.trunc(time.cast("date"), "week")
+def start_of(grain: Grain, time: Column) -> Column:
+    """The first date of the day, week or month that holds a time or date. Weeks start on Monday."""
+    return date_of(time) if grain == "day" else F.trunc(date_of(time), grain)
 
 
 def iso_weekday(time: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
-    return F.weekday(time) + 1
+    return F.weekday(date_of(time)) + 1
 
 
 def is_weekend(time: Column) -> Column:

@@ -1,8 +1,9 @@
 """Sums of money that come out the same however the rows are partitioned or batched.
 
 Amounts arrive as doubles. Added as they are, 0.1 and its like leave an error that grows with the
-number of rows, and casting each one to a decimal costs several times the scan. Whole cents are
-whole numbers, which doubles add exactly up to far more than ``MONEY`` holds.
+number of rows, and casting each one to a decimal costs several times the scan. In cents they are
+whole numbers but for their last bit, which the first few additions round away, and doubles add
+whole numbers exactly up to more than ``MONEY`` holds.
 """
 
 from pyspark.sql import Column
@@ -26,4 +27,5 @@ def cents_to_money(total: Column) -> Column:
 
 
 def to_money(amount: Column) -> Column:
-    return cents_to_money(cents(amount))
+    """A single amount as ``MONEY``, rounded like a sum."""
+    return amount.try_cast(MONEY)

@@ -28,6 +28,7 @@ CHARGE_ITEMS = (
     "congestion_surcharge",
     "airport_fee",
 )
+AMOUNTS = (*CHARGE_ITEMS, "total_amount")
 
 # The meters' codes for payment_type and ratecodeid.
 PAYMENT_TYPES = {"app": 0, "card": 1, "cash": 2, "free": 3, "disputed": 4}
@@ -48,11 +49,15 @@ REPORTING_PERIOD = clock.Period(date(2024, 4, 1), date(2024, 6, 30))
 
 
 def trip_date() -> Column:
-    return F.col(PICKUP_TIME).cast("date")
+    return clock.date_of(F.col(PICKUP_TIME))
 
 
 def trip_month() -> Column:
-    return clock.month_start(F.col(PICKUP_TIME))
+    return clock.start_of("month", F.col(PICKUP_TIME))
+
+
+def pickup_hour() -> Column:
+    return clock.hour_of(F.col(PICKUP_TIME))
 
 
 def whole_minutes() -> Column:
@@ -78,7 +83,7 @@ def is_long_trip(passengers: int = LONG_TRIP_PASSENGERS, miles: float = LONG_TRI
 def has_plausible_duration() -> Column:
     """Whether the duration is within the bounds, both included; null if a time is missing."""
     # Whole-second readings are far cheaper than intervals and decide all but the trips at a bound.
-    rough = F.unix_timestamp(DROPOFF_TIME) - F.unix_timestamp(PICKUP_TIME)
+    rough = clock.epoch_seconds(F.col(DROPOFF_TIME)) - clock.epoch_seconds(F.col(PICKUP_TIME))
     well_within = rough.between(SHORTEST_TRIP_SECONDS + 2, LONGEST_TRIP_SECONDS - 2)
     exact = F.col(DROPOFF_TIME) - F.col(PICKUP_TIME)
     return well_within | exact.between(
@@ -94,6 +99,12 @@ def has_plausible_fare() -> Column:
     return (F.col("fare_amount") > 0) & (F.col("fare_amount") <= HIGHEST_FARE)
 
 
+def is_plausibly_metered() -> Column:
+    """Whether the fare should follow from distance and time, and all three readings make sense."""
+    metered = F.col("ratecodeid") == METERED_RATE
+    return metered & has_plausible_distance() & has_plausible_fare() & has_plausible_duration()
+
+
 def has_route() -> Column:
     return F.col(PICKUP_LOCATION).isNotNull() & F.col(DROPOFF_LOCATION).isNotNull()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.plans.demand import (
+    congestion,
     hourly_flow,
     peak_fleet,
     pickup_wait,
@@ -19,6 +20,7 @@ from fareloom.plans.lake import (
     csv_archive,
     daily_staging,
     daily_totals,
+    lookup_changes,
     lookup_refresh,
     raw_staging,
     trip_merge,
@@ -45,12 +47,15 @@ from fareloom.plans.network import (
     travel_times,
 )
 from fareloom.plans.quality import (
+    billable,
     column_profile,
+    drift,
     duplicates,
     fare_outliers,
     location_coverage,
     reversals,
     total_audit,
+    update_impact,
     validation,
 )
 from fareloom.plans.reports import daily_max_tip, full_refresh, long_trips, steps, zone_fares
@@ -59,6 +64,7 @@ from fareloom.plans.revenue import (
     daily_trend,
     distance_bands,
     fare_change,
+    fare_index,
     fare_quantiles,
     long_trip_share,
     payment_mix,
@@ -122,6 +128,7 @@ BATCH_JOBS = {
     "refresh_daily_totals": daily_totals.run,
     "refresh_stored_daily_totals": daily_totals.run_refresh,
     "zone_lookup_refresh": lookup_refresh.run,
+    "zone_lookup_changes": lookup_changes.run,
     "stratified_trip_sample": trip_sample.run,
     "validate_trips": validation.run,
     "dedupe_trips": duplicates.run,
@@ -130,6 +137,9 @@ BATCH_JOBS = {
     "fare_total_audit": total_audit.run,
     "match_fare_reversals": reversals.run,
     "fare_outliers_by_route": fare_outliers.run,
+    "billable_trips": billable.run,
+    "update_impact_by_vendor": update_impact.run,
+    "weekly_column_drift": drift.run,
     "revenue_rollup": rollup.run,
     "daily_borough_revenue_trend": daily_trend.run,
     "monthly_zone_fare_change": fare_change.run,
@@ -138,12 +148,14 @@ BATCH_JOBS = {
     "payment_mix_by_borough": payment_mix.run,
     "fare_and_tip_by_distance": distance_bands.run,
     "approx_fare_quantiles": fare_quantiles.run,
+    "daily_fare_index": fare_index.run,
     "weekday_hour_traffic": weekly_traffic.run,
     "hourly_zone_flow": hourly_flow.run,
     "peak_concurrent_trips": peak_fleet.run,
     "next_pickup_wait": pickup_wait.run,
     "shareable_trips": ride_sharing.run,
     "unusual_demand_days": unusual_days.run,
+    "congestion_delay_by_hour": congestion.run,
     "borough_flow_matrix": borough_flows.run,
     "top_destinations_per_zone": top_destinations.run,
     "route_duration_percentiles": route_durations.run,

@@ -1,22 +1,53 @@
 """Linear and logistic models fitted to a summary of the training rows, made in one scan.
 
 Rows that agree in every category form one weighted cell. MLlib then iterates over the cells, whose
-number depends on the categories and not on the number of rows, and no row is left out.
+number depends on the categories and not on the number of rows, and no row is left out. Predicting
+takes only lookups and additions, so no feature vector is built for the rows being scored.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.workspace import materialize
 
 # MLlib solves the normal equations for 4096 features at most.
 MOST_EFFECTS = 4000
+CELLS_PER_TASK = 10_000
+
+
+@dataclass(frozen=True)
+class FittedModel:
+    """What was learned: ``effects`` by ``<category>=<value>`` and ``slopes`` by column."""
+
+    intercept: float
+    categories: Sequence[str] = ()
+    effects: Mapping[str, float] = field(default_factory=dict)
+    slopes: Mapping[str, float] = field(default_factory=dict)
+    logistic: bool = False
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``prediction``: the expected label, a probability if logistic."""
+        listed = {"_term": list(self.effects), "_effect": list(self.effects.values())}
+        table = pa.table(listed, pa.schema({"_term": "string", "_effect": "double"}))
+        # At most MOST_EFFECTS rows.
+        effects = F.broadcast(rows.sparkSession.createDataFrame(table))
+
+        linear = (F.col(name) * slope for name, slope in self.slopes.items())
+        summed = rows.withColumn("_sum", sum(linear, F.lit(self.intercept)))
+        for category in self.categories:
+            summed = (
+                summed.join(effects, _term(category) == F.col("_term"), "left")
+                .withColumn("_sum", F.col("_sum") + F.zeroifnull("_effect"))
+                .drop("_term", "_effect")
+            )
+        prediction = 1 / (1 + F.exp(-F.col("_sum"))) if self.logistic else F.col("_sum")
+        return summed.withColumn("prediction", prediction).drop("_sum")
 
 
 @dataclass(frozen=True)
@@ -33,32 +64,39 @@ class AdditiveModel:
     penalty: float
     logistic: bool = False
 
-    def fit(self, rows: DataFrame, default: float) -> Transformer:
+    def fit(self, rows: DataFrame, default: float) -> FittedModel:
         """Learn from ``rows``. If there are none, the model always predicts ``default``."""
         means = (F.avg(name).alias(name) for name in (self.label, *self.numbers))
         cells = materialize(rows.groupBy(*self.categories).agg(F.count("*").alias("_rows"), *means))
-        row_count, low, high = cells.agg(F.sum("_rows"), F.min(self.label), F.max(self.label)).first()
-        if low == high:
-            constant = default if low is None else low
-            return SQLTransformer(statement=f"SELECT *, double({constant}) prediction FROM __THIS__")
-
-        settings = {"labelCol": self.label, "weightCol": "_rows", "regParam": self.penalty / row_count}
-        regression = (
-            GeneralizedLinearRegression(family="binomial", **settings)
-            if self.logistic
-            else LinearRegression(solver="normal", standardization=False, **settings)
-        )
-        stages = [
-            CountVectorizer(inputCol="_terms", outputCol="_indicators", vocabSize=MOST_EFFECTS),
-            VectorAssembler(inputCols=["_indicators", *self.numbers], outputCol="features"),
-            regression,
-        ]
-        return Pipeline(stages=stages).fit(self._with_terms(cells))
-
-    def predict(self, fitted: Transformer, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``prediction``: the expected label, a probability if logistic."""
-        return fitted.transform(self._with_terms(rows)).select(*rows.columns, "prediction")
+        cell_count, row_count, lowest, highest = cells.agg(
+            F.count("*"), F.sum("_rows"), F.min(self.label), F.max(self.label)
+        ).first()
+        if lowest == highest:
+            return FittedModel(default if lowest is None else lowest)
+
+        cells = cells.repartition(cell_count // CELLS_PER_TASK + 1, *self.categories)
+        cells = cells.withColumn("_terms", F.array(*map(_term, self.categories)))
+        encoder = CountVectorizer(inputCol="_terms", outputCol="_flags", vocabSize=MOST_EFFECTS)
+        encoding = encoder.fit(cells)
+        assembler = VectorAssembler(inputCols=[*self.numbers, "_flags"], outputCol="features")
+        design = assembler.transform(encoding.transform(cells))
+        design = design.select("features", self.label, "_rows").cache()
+        try:
+            solved = self._regression(row_count).fit(design)
+        finally:
+            design.unpersist()
+
+        names = [*self.numbers, *encoding.vocabulary]
+        effects = dict(zip(names, solved.coefficients.toArray().tolist(), strict=True))
+        slopes = {name: effects.pop(name) for name in self.numbers}
+        return FittedModel(solved.intercept, self.categories, effects, slopes, self.logistic)
+
+    def _regression(self, row_count: int) -> GeneralizedLinearRegression | LinearRegression:
+        shared = {"labelCol": self.label, "weightCol": "_rows", "regParam": self.penalty / row_count}
+        if self.logistic:
+            return GeneralizedLinearRegression(family="binomial", tol=1e-4, **shared)
+        return LinearRegression(solver="normal", standardization=False, **shared)
+
 
-    def _with_terms(self, rows: DataFrame) -> DataFrame:
-        terms = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in self.categories)
-        return rows.withColumn("_terms", F.array(*terms))
+def _term(category: str) -> Column:
+    return F.concat_ws("=", F.lit(category), F.col(category).cast("string"))

@@ -1,8 +1,9 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) in parallel form.
 
 Nodes move to the neighbouring community that suits them best, then whole communities do the same,
-in turn, until neither helps. Moves made at the same time can spoil each other, so a sweep counts
-only if modularity really rose; otherwise fewer nodes may move, down to the single best one.
+in turn, until neither helps. Moves made at the same time can spoil each other. A node on its own
+therefore waits for smaller ones to come to it, which rules out swaps, and a sweep counts only if
+modularity really rose; otherwise fewer nodes may move, down to the single best one.
 """
 
 from itertools import count
@@ -11,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.columns import sums
 from fareloom.workspace import materialize
 
 
@@ -56,12 +58,13 @@ def _move_nodes(
     links: DataFrame, members: DataFrame, total_degree: int, tolerance: float
 ) -> tuple[DataFrame, float]:
     current = _assess(links, members, total_degree)
-    one_in = 2
+    one_in = 1
     for sweep in count():
         if current.total_gain <= tolerance:
             break
         drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(one_in)) == 0
-        moves = (F.col("gain") > 0) & (drawn | (F.col("node") == current.best_node))
+        has_turn = (drawn & ~F.col("waits")) | (F.col("node") == current.best_node)
+        moves = has_turn & (F.col("gain") > 0)
         community = F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community")
         trial = _assess(links, current.moves.select("node", "degree", community), total_degree)
         if trial.modularity > current.modularity + 1e-12:
@@ -72,21 +75,6 @@ def _move_nodes(
 
 
 def _assess(links: DataFrame, members: DataFrame, total_degree: int) -> _Assessment:
-    neighbours = members.select("node", "community").toDF("neighbour", "option")
-    own_option = members.select("node", "community", F.lit(0), F.lit(0))
-    is_loop = F.col("node") == F.col("neighbour")
-    ties = (
-        links.join(neighbours, "neighbour")
-        .select(
-            "node",
-            "option",
-            F.when(is_loop, 0).otherwise(F.col("weight")).alias("tie"),
-            F.when(is_loop, F.col("weight")).otherwise(0).alias("loop"),
-        )
-        .union(own_option)
-        .groupBy("node", "option")
-        .agg(F.sum("tie").alias("tie"), F.sum("loop").alias("loop"))
-    )
     volumes = members.groupBy("community").agg(F.sum("degree")).toDF("option", "volume")
 
     # What a node adds to modularity by being in a community rather than on its own.
@@ -95,12 +83,17 @@ def _assess(links: DataFrame, members: DataFrame, total_degree: int) -> _Assessm
     share = F.col("degree") / total_degree
     benefit = 2 * (F.col("tie") - share * others) / total_degree
     home_benefit = F.max(F.when(at_home, benefit))
+    best = F.min(F.struct(-benefit, "option", "volume"))
+    is_alone = F.bool_or(at_home & (others == 0))
+    is_larger = F.array("degree", "community") > F.array(best["volume"], best["option"])
     moves = materialize(
-        ties.join(members, "node")
+        _ties(links, members)
+        .join(members, "node")
         .join(volumes, "option")
         .groupBy("node", "degree", "community")
         .agg(
-            F.min(F.struct(-benefit, "option"))["option"].alias("best"),
+            best["option"].alias("best"),
+            (is_alone & is_larger).alias("waits"),
             (F.max(benefit) - home_benefit).alias("gain"),
             (home_benefit / 2 + F.sum("loop") / total_degree - share * share).alias("part"),
         )
@@ -109,6 +102,24 @@ def _assess(links: DataFrame, members: DataFrame, total_degree: int) -> _Assessm
     return _Assessment(moves, *moves.agg(F.sum("part"), F.sum("gain"), best_node).first())
 
 
+def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The weight that ties each node to each ``option``: its own and its neighbours' communities."""
+    neighbours = members.select("node", "community").toDF("neighbour", "option")
+    is_loop = F.col("node") == F.col("neighbour")
+    return (
+        links.join(neighbours, "neighbour")
+        .select(
+            "node",
+            "option",
+            F.when(is_loop, 0).otherwise(F.col("weight")).alias("tie"),
+            F.when(is_loop, F.col("weight")).otherwise(0).alias("loop"),
+        )
+        .union(members.select("node", "community", F.lit(0), F.lit(0)))
+        .groupBy("node", "option")
+        .agg(*sums(["tie", "loop"]))
+    )
+
+
 def _singletons(links: DataFrame) -> DataFrame:
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
     return degrees.withColumn("community", F.col("node"))

@@ -1,61 +1,95 @@
-"""Weighted PageRank by repeated joins."""
+"""Weighted PageRank by repeated joins, sped up by reduced rank extrapolation (Sidi, 2008).
 
-from pyspark.sql import DataFrame
+Every jump, also that from a dead end, is spread evenly over the nodes. The ranks are therefore
+proportional to the visits that result when one new walker enters each node at every step, and a
+step needs no total over the graph. That lets several steps run as a single query, after which the
+walk skips ahead to where those steps were heading.
+"""
+
+import math
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.columns import stack, sums
 from fareloom.workspace import materialize
 
-STEPS_PER_CHECK = 8
+# The columns for a node's visits at the start of a query and after each of its steps.
+VISITS = tuple(f"visits_{step}" for step in range(9))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Rows (node, weight_out, weight_in, rank) for the distinct edges (source, target, weight).
 
     A walk follows an edge with probability ``damping``; otherwise, or at a dead end, it jumps to
-    any node. Iteration ends when all ranks together move by less than ``tolerance``.
+    any node. The errors of all ranks add up to less than ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges)
+    nodes = _nodes(edges)
+    if edges.isEmpty():
+        return nodes.withColumn("rank", F.lit(0.0))
+
+    links = materialize(_links(edges, nodes))
+    start = nodes.select("node", F.lit(1 / (1 - damping)))
+    least_drift = math.inf
+    while True:
+        walked = materialize(_walk(start, links, damping))
+        limit, total, drift = _extrapolate(walked)
+        if 2 * drift / total * damping / (1 - damping) < tolerance:
+            return nodes.join(walked.select("node", (limit / total).alias("rank")), "node")
+        # Plain steps always converge, so they take over whenever skipping ahead does not pay.
+        pays = drift < damping * least_drift
+        start = walked.select("node", limit if pays else VISITS[-1])
+        least_drift = drift if pays else least_drift
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
     none = F.lit(0).cast("long")
     ends = stack(
         {"node": F.col("source"), "weight_out": F.col("weight"), "weight_in": none},
         {"node": F.col("target"), "weight_out": none, "weight_in": F.col("weight")},
     )
-    nodes = materialize(edges.select(ends).groupBy("node").agg(*sums(["weight_out", "weight_in"])))
-    dead_end = F.col("weight_out") == 0
-    node_count, stranded = nodes.agg(F.count("*"), F.avg(dead_end.cast("int"))).first()
-    ranks = nodes.withColumn("rank", F.lit(1 / max(node_count, 1)))
-    links = materialize(_links(edges, nodes))
-
-    while node_count:
-        # What jumps is held fixed for a few steps, so that they run as one query. That only scales
-        # the limit, and the scale is restored at every check.
-        jump = (1 - damping + damping * stranded) / node_count
-        walked = _walk(ranks, links, damping, jump)
-        stored = materialize(ranks.withColumnRenamed("rank", "before").join(walked, "node"))
-        total, stranded, moved = stored.agg(
-            F.sum("rank"),
-            F.sum(F.when(dead_end, F.col("rank")).otherwise(0.0)) / F.sum("rank"),
-            F.sum(F.abs(F.col("rank") - F.col("before"))),
-        ).first()
-        ranks = stored.select(*nodes.columns, (F.col("rank") / total).alias("rank"))
-        if moved < tolerance:
-            break
-    return ranks
+    return edges.select(ends).groupBy("node").agg(*sums(["weight_out", "weight_in"]))
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge's share of its source's weight. An empty link to itself keeps every node listed."""
+    """Each edge's share of its source's weight, and an empty link from every node to itself."""
     shares = edges.withColumnRenamed("source", "node").join(nodes, "node")
     return shares.select(
         "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
     ).union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _walk(ranks: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
-    received = (jump + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")
-    for _ in range(STEPS_PER_CHECK):
-        ranks = links.join(ranks, "node").groupBy("target").agg(received).toDF("node", "rank")
-    return ranks
+def _walk(start: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Each node's ``VISITS``. Its link to itself hands the earlier ones on from step to step."""
+    walked = start.toDF("node", VISITS[0])
+    stays = F.col("node") == F.col("target")
+    history = []
+    for latest, following in pairwise(VISITS):
+        history.append(F.max(F.when(stays, F.col(latest))).alias(latest))
+        received = (1 + damping * F.sum(F.col(latest) * F.col("share"))).alias(following)
+        # A step leaves the visits partitioned by node, so a hash join costs no further shuffle.
+        sent = links.join(walked.hint("shuffle_hash"), "node")
+        walked = sent.groupBy("target").agg(*history, received).withColumnRenamed("target", "node")
+    return walked
+
+
+def _extrapolate(walked: DataFrame) -> tuple[Column, float, float]:
+    """The mix of ``VISITS`` that a step changes least, its total, and a bound on that change."""
+    steps = [f"({after} - {before})" for before, after in pairwise(VISITS)]
+    node_count, totals, products = walked.agg(
+        F.count("*"),
+        F.array(*map(F.sum, VISITS[1:])),
+        F.array(*(F.expr(f"sum({one} * {other})") for one in steps for other in steps)),
+    ).first()
+    gram = np.reshape(products, (len(steps), -1))
+    # Successive steps are nearly parallel; the ridge keeps rounding errors out of the weights.
+    weights = np.linalg.solve(gram + np.diag(1e-12 * gram.diagonal() + 1e-60), np.ones(len(steps)))
+    drift = math.sqrt(node_count / weights.sum())
+    weights /= weights.sum()
+    mix = sum(F.col(name) * weight for name, weight in zip(VISITS[1:], weights.tolist(), strict=True))
+    return mix, float(weights @ totals), drift

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.workspace import materialize
 
-# Cost and hop count share one integer, so a plain minimum picks the cheapest path with fewest hops.
+# Cost and hops share one integer, so a plain minimum picks the cheapest path with the fewest hops.
 HOP_BITS = 24
 
 
@@ -15,19 +15,23 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     ``edges`` (source, target, cost) are distinct, have positive whole costs and are read once per
     hop, so they should be stored. There is no limit on the number of hops.
     """
-    best = edges.select("source", "target", (F.shiftleft("cost", HOP_BITS) + 1).alias("length"))
+    one_hop = F.shiftleft(F.col("cost").cast("long"), HOP_BITS) + 1
+    best = edges.select("source", "target", one_hop.alias("length"))
     onward = best.toDF("target", "next_target", "next_length")
     hops = F.col("length").bitwiseAND(2**HOP_BITS - 1)
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
 
     hop_count = 1
     while not (improved := best.where(hops == hop_count)).isEmpty():
+        # The join multiplies its input, so the few paths are spread over all cores beforehand.
         extended = (
-            improved.join(onward, "target")
+            improved.repartition(tasks, "source")
+            .join(onward, "target")
             .where(F.col("next_target") != F.col("source"))
             .select("source", "next_target", F.col("length") + F.col("next_length"))
         )
-        shortest = best.union(extended).groupBy("source", "target").agg(F.min("length").alias("length"))
-        best = materialize(shortest)
+        by_pair = best.union(extended).groupBy("source", "target")
+        best = materialize(by_pair.agg(F.min("length").alias("length")))
         hop_count += 1
     return best.select(
         "source",

@@ -1,7 +1,5 @@
 """Applying update messages, which arrive repeated and out of order, to trips."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +12,19 @@ from fareloom.workspace import materialize
 PRECEDENCE = ("received_at", "update_id")
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], **totals: Column
-) -> DataFrame:
-    """The row of each key that sorts highest by ``precedence``, plus ``totals`` over the key.
+def winning_updates(updates: DataFrame, **totals: Column) -> DataFrame:
+    """The winning message about each trip, plus ``totals`` over all messages about it.
 
-    This is an aggregate rather than a window, so each task passes on one row per key.
+    This is an aggregate rather than a window, so each task passes on one row per trip.
     """
-    payload = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*payload), F.struct(*precedence)).alias("_winner")
-    latest = rows.groupBy(*keys).agg(winner, *named(totals)).select(*keys, "_winner.*", *totals)
-    return latest.select(*rows.columns, *totals)
+    payload = [name for name in updates.columns if name.lower() not in IDENTITY]
+    winner = F.max_by(F.struct(*payload), F.struct(*PRECEDENCE)).alias("_winner")
+    return (
+        updates.groupBy(*IDENTITY)
+        .agg(winner, *named(totals))
+        .select(*IDENTITY, "_winner.*", *totals)
+        .select(*updates.columns, *totals)
+    )
 
 
 def apply_updates(trips: DataFrame, updates: DataFrame) -> DataFrame:
@@ -34,6 +34,6 @@ def apply_updates(trips: DataFrame, updates: DataFrame) -> DataFrame:
     must also have. Only the updated identities take part in the join, not their records.
     """
     needed = dict.fromkeys([*PRECEDENCE, "withdrawn", *trips.columns])
-    winners = materialize(latest_per_key(updates.select(*needed), IDENTITY, PRECEDENCE))
+    winners = materialize(winning_updates(updates.select(*needed)))
     untouched = join_on(trips, broadcast_if_small(winners.select(*IDENTITY)), IDENTITY, "left_anti")
     return untouched.unionByName(winners.where(~F.col("withdrawn")).select(*trips.columns))

@@ -10,6 +10,7 @@ from fareloom.functions.trips import (
     exact_minutes,
     has_plausible_distance,
     has_plausible_duration,
+    pickup_hour,
 )
 from fareloom.operators.zones import BOROUGH, totals_by_zone
 from fareloom.sources.tables import Source, read_trips, read_zones
@@ -25,7 +26,7 @@ def weekly_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "minutes": F.sum(exact_minutes()),
         "miles": F.sum("trip_distance"),
     }
-    when = {"pickup_weekday": iso_weekday(F.col(PICKUP_TIME)), "pickup_hour": F.hour(PICKUP_TIME)}
+    when = {"pickup_weekday": iso_weekday(F.col(PICKUP_TIME)), "pickup_hour": pickup_hour()}
     plausible = trips.where(has_plausible_duration() & has_plausible_distance())
     return totals_by_zone(plausible, zones, PICKUP_LOCATION, BOROUGH, totals, **when).select(
         "borough",

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fareloom.functions.clock import midnight
 from fareloom.functions.columns import named
 from fareloom.functions.trips import IDENTITY, revenue_totals, total_revenue, trip_date
-from fareloom.operators.dates import distinct_dates, falls_on
 from fareloom.operators.upsert import apply_updates
 from fareloom.sinks.dated_table import DatedTable
 from fareloom.sources.tables import Source, read_trips, read_updates
@@ -18,8 +17,8 @@ from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "daily_totals.parquet"
 REPORT_SCHEMA = (
-    "trip_count bigint, total_revenue decimal(15,2), max_tip double, refreshed boolean, "
-    "trip_date date"
+    "trip_date date, trip_count bigint, total_revenue decimal(15,2), max_tip double, "
+    "refreshed boolean"
 )
 DEFAULT_CUTOFF = date(2024, 6, 1)
 
@@ -35,7 +34,8 @@ def daily_totals(trips: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def report_table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), REPORT_SCHEMA, "trip_date")
+    location = child(output_dir, OUTPUT_NAME)
+    return DatedTable(spark, location, REPORT_SCHEMA, "trip_date", "day", summary=True)
 
 
 def write_report(table: DatedTable, trips: DataFrame, updates: DataFrame, cutoff: date) -> None:
@@ -50,11 +50,12 @@ def refresh_report(table: DatedTable, trips: DataFrame, updates: DataFrame, cuto
     These dates are recomputed from their trips and all their updates, old and new. Adjusting the
     stored figures would not do: when the best-tipping trip is withdrawn, the highest tip falls.
     """
-    dates = distinct_dates(updates.where(_received_since(cutoff)), trip_date())
-    affected = falls_on(trip_date(), dates)
+    trips, updates = (rows.withColumn("trip_date", trip_date()) for rows in (trips, updates))
+    days = table.partitions_of(updates.where(_received_since(cutoff)))
+    affected = table.falls_in(days)
     totals = daily_totals(trips.where(affected), updates.where(affected))
     table.recover()
-    table.rewrite_dates(totals.withColumn("refreshed", F.lit(True)), dates, uuid.uuid4().hex)
+    table.rewrite(totals.withColumn("refreshed", F.lit(True)), days, uuid.uuid4().hex)
 
 
 def run_refresh(
@@ -63,7 +64,7 @@ def run_refresh(
     """Refresh the report already stored in ``output_dir`` and return it as read back."""
     table = report_table(spark, output_dir)
     refresh_report(table, read_trips(spark, source), read_updates(spark, source), cutoff)
-    return table.read().select("trip_date", "trip_count", "total_revenue", "max_tip", "refreshed")
+    return table.read()
 
 
 def run(

@@ -7,7 +7,7 @@ from fareloom.functions.money import cents_to_money
 from fareloom.functions.trips import DROPOFF_LOCATION
 from fareloom.operators.zones import join_zones
 from fareloom.plans.lake.raw_staging import staged_source
-from fareloom.plans.lake.zone_edition import read_edition
+from fareloom.plans.lake.zone_edition import both_editions, read_edition
 from fareloom.plans.reports import borough_revenue
 from fareloom.sinks.results import replace_csv, replace_parquet
 from fareloom.sources.tables import Source, read_trips, read_zones
@@ -19,11 +19,8 @@ OUTPUT_NAME = "revenue_restatement.parquet"
 
 def restatement(per_location: DataFrame, old_zones: DataFrame, new_zones: DataFrame) -> DataFrame:
     """Each borough's trips and revenue under the old and under the new lookup, side by side."""
-    old, new = (
-        zones.select("locationid", "borough", F.lit(is_new).alias("is_new"))
-        for zones, is_new in ((old_zones, False), (new_zones, True))
-    )
-    paired = join_zones(per_location, old.unionByName(new), DROPOFF_LOCATION, ["borough", "is_new"])
+    lookups = both_editions(old_zones, new_zones)
+    paired = join_zones(per_location, lookups, DROPOFF_LOCATION, ["borough", "is_new"])
     editions = {"old": ~F.col("is_new"), "new": F.col("is_new")}
     counts = (
         F.sum(F.when(applies, F.col("trip_count")).otherwise(0)).alias(f"{edition}_trip_count")

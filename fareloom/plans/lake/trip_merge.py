@@ -3,54 +3,56 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import LongType
 
-from fareloom.functions.trips import trip_date
-from fareloom.operators.dates import distinct_dates
+from fareloom.functions.trips import PICKUP_TIME
 from fareloom.operators.upsert import apply_updates
 from fareloom.sinks.dated_table import DatedTable
 from fareloom.sinks.update_log import append_unseen, update_log
-from fareloom.sources.deliveries import conform
-from fareloom.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA, extended
+from fareloom.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA, conform, extended
 from fareloom.sources.tables import Source, read_trips, read_updates
 from fareloom.storage import child
 from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "current_trips.parquet"
-STORED_SCHEMA = extended(TRIP_SCHEMA, update_id=LongType(), trip_date=DateType())
+STORED_SCHEMA = extended(TRIP_SCHEMA, update_id=LongType())
+
+# Inside the table's folder, so that storing the trips afresh also forgets the merged messages.
+LOG_FOLDER = "_merged/updates"
 
 
 def trip_table(spark: SparkSession, output_dir: str) -> DatedTable:
     """The stored trips. The pickup time is part of a trip's identity, so no update moves a row."""
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "trip_date")
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, PICKUP_TIME, "day")
 
 
 def store_trips(table: DatedTable, trips: DataFrame) -> None:
     """Start the table afresh from ``trips``, none of which has an ``update_id`` yet."""
-    table.replace(conform(trips, STORED_SCHEMA).withColumn("trip_date", trip_date()))
+    table.replace(conform(trips, STORED_SCHEMA))
 
 
 def merge_updates(table: DatedTable, updates: DataFrame) -> None:
-    """Apply ``updates``, reading and rewriting only the pickup dates that they name.
+    """Apply ``updates``, reading and rewriting only the pickup days that they name.
 
-    Messages are first added to a log inside the table's folder, and winners are chosen from the
-    log. So an old message in a later merge can neither undo a newer one nor revive a withdrawn
-    trip, and merging again, after a stop or not, changes nothing.
+    Messages are first added to a log, and winners are chosen from the log. So an old message in a
+    later merge can neither undo a newer one nor revive a withdrawn trip, and merging again, after a
+    stop or not, changes nothing.
     """
-    dated = conform(updates, UPDATE_SCHEMA).withColumn("trip_date", trip_date())
-    dates = distinct_dates(dated, F.col("trip_date"))
-    log = update_log(table.spark, child(table.location, "_merged", "updates"), "trip_date")
-    append_unseen(log, dated, dates)
+    log = update_log(table.spark, child(table.location, LOG_FOLDER), PICKUP_TIME)
+    messages = conform(updates, UPDATE_SCHEMA)
+    days, weeks = table.partitions_of(messages), log.partitions_of(messages)
+    append_unseen(log, messages, weeks)
+
     table.recover()
-    table.rewrite_dates(apply_updates(table.read(dates), log.read(dates)), dates, uuid.uuid4().hex)
+    merged = apply_updates(table.read(days), log.read(weeks).where(table.falls_in(days)))
+    table.rewrite(merged, days, uuid.uuid4().hex)
 
 
 def run_merge(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Merge ``trip_updates`` into the table already stored in ``output_dir`` and return it."""
     table = trip_table(spark, output_dir)
     merge_updates(table, read_updates(spark, source))
-    return table.read().drop("trip_date")
+    return table.read()
 
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Read a newly delivered edition of the zone lookup and show which of its ids are usable."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareloom.operators.zones import location_key
+from fareloom.operators.zones import ZONE_AND_BOROUGH, location_key
 from fareloom.sources.tables import Source, is_csv, locate, read_table
 from fareloom.sources.zone_csv import parse_zone_lines, read_raw_zone_csv
 
@@ -15,6 +16,15 @@ def read_edition(spark: SparkSession, source: Source) -> DataFrame:
     return parse_zone_lines(read_table(spark, source, "zone_lines"))
 
 
+def both_editions(old_zones: DataFrame, new_zones: DataFrame) -> DataFrame:
+    """The ids and names of two lookups in one, told apart by ``is_new``."""
+    old, new = (
+        zones.select("locationid", *ZONE_AND_BOROUGH, F.lit(is_new).alias("is_new"))
+        for zones, is_new in ((old_zones, False), (new_zones, True))
+    )
+    return old.unionByName(new)
+
+
 def run(spark: SparkSession, source: Source) -> DataFrame:
     """Every line's four text fields, and the ``location_key`` that trips will be matched on."""
     return read_edition(spark, source).withColumn("location_key", location_key())

@@ -10,7 +10,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import clamp, finite
+from fareloom.functions.columns import named
+from fareloom.functions.numeric import finite
 from fareloom.functions.trips import (
     HIGHEST_FARE,
     ROUTE,
@@ -30,7 +31,6 @@ from fareloom.workspace import materialize
 LEAST_SPREAD = {"distance": 0.05, "duration": 0.05, "fare": 0.04, "tolls": 0.4}
 READINGS = tuple(LEAST_SPREAD)
 PAIRS = tuple(combinations_with_replacement(READINGS, 2))
-MOMENTS = (*READINGS, *(f"{first}_{second}" for first, second in PAIRS))
 
 CELL = (*ROUTE, "ratecodeid")
 PEERS = ("pickup_borough", "dropoff_borough", "ratecodeid")
@@ -43,18 +43,18 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     The score is the Mahalanobis distance over the readings that are present. A trip is
     ``suspicious`` if the score is above ``SUSPICIOUS_SCORE`` or a reading is missing or not finite.
-    Amounts count by size, so a reversal scores like the charge it cancels.
+    Amounts count by size, so a reversal scores about like the charge it cancels.
     """
     measured = _with_readings(trips)
-    scored = _with_z_scores(join_back(measured, _normal_moments(measured, zones), CELL))
+    scored = _with_z_scores(join_back(measured, _normal_trips(measured, zones), CELL))
 
-    sizes = {name: F.abs(F.coalesce(f"{name}_z", F.lit(0.0))) for name in READINGS}
-    score = F.sqrt(sum(size * size for size in sizes.values()))
-    largest = F.greatest(*sizes.values())
-    main_signal = F.coalesce(*(F.when(F.abs(f"{name}_z") == largest, name) for name in READINGS))
+    z_scores = {name: F.col(f"{name}_z") for name in READINGS}
+    score = F.sqrt(sum(F.zeroifnull(z * z) for z in z_scores.values()))
+    largest = F.greatest(*map(F.abs, z_scores.values()))
+    main_signal = F.coalesce(*(F.when(F.abs(z) == largest, name) for name, z in z_scores.items()))
     return scored.select(
         *trips.columns,
-        *(f"{name}_z" for name in READINGS),
+        *z_scores.values(),
         score.alias("anomaly_score"),
         main_signal.alias("main_signal"),
         ((score > SUSPICIOUS_SCORE) | ~F.col("complete")).alias("suspicious"),
@@ -66,63 +66,85 @@ def run(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_readings(trips: DataFrame) -> DataFrame:
-    """Add the readings, and what the trip contributes to the ``MOMENTS`` if it is a plausible one."""
+    """Add the readings, whether they are ``complete``, and whether the trip ``teaches`` the model."""
 
     def log_scale(value: Column, offset: float) -> Column:
-        return F.ln(clamp(value, 0.0, 1e9) + offset)
-
-    readings = trips.withColumns(
-        {
-            "distance": log_scale(finite("trip_distance"), 0.1),
-            "duration": log_scale(exact_minutes(), 0.5),
-            "fare": log_scale(F.abs(finite("fare_amount")), 1.0),
-            "tolls": log_scale(F.abs(finite("tolls_amount")), 1.0),
-        }
-    ).withColumn("complete", F.isnotnull(sum(map(F.col, READINGS))))
-    plausible = has_plausible_distance() & has_plausible_duration() & has_plausible_fare()
-    teaches = F.col("complete") & plausible & (F.abs("tolls_amount") <= HIGHEST_FARE)
-    values = [*map(F.col, READINGS), *(F.col(first) * F.col(second) for first, second in PAIRS)]
-    return readings.withColumn("teaches", teaches).withColumns(
-        {
-            f"own_{name}": F.when(F.col("teaches"), value).otherwise(0.0)
-            for name, value in zip(MOMENTS, values, strict=True)
-        }
+        return F.ln(F.when(value.isNotNull(), F.greatest(value, F.lit(0.0))) + offset)
+
+    readings = {
+        "distance": log_scale(finite("trip_distance"), 0.1),
+        "duration": log_scale(F.col("minutes"), 0.5),
+        "fare": F.log1p(F.abs(finite("fare_amount"))),
+        "tolls": F.log1p(F.abs(finite("tolls_amount"))),
+    }
+    plausible = (
+        has_plausible_distance()
+        & has_plausible_duration()
+        & has_plausible_fare()
+        & (F.abs("tolls_amount") <= HIGHEST_FARE)
     )
+    return (
+        trips.withColumn("minutes", exact_minutes())
+        .withColumns(readings)
+        .withColumn("complete", F.isnotnull(sum(map(F.col, READINGS))))
+        .withColumn("teaches", F.col("complete") & plausible)
+    )
+
 
+def _normal_trips(measured: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per route and tariff: its ``examples``, the readings' means and their Cholesky factor.
 
-def _normal_moments(measured: DataFrame, zones: DataFrame) -> DataFrame:
-    """Sums of the ``MOMENTS`` per route and tariff; rare routes borrow from their boroughs."""
-    totals = {f"sum_{name}": F.sum(f"own_{name}").alias(f"sum_{name}") for name in MOMENTS}
-    cells = measured.groupBy(*CELL).agg(F.count_if("teaches").alias("examples"), *totals.values())
+    ``load_<a>_<b>`` is how far one standard surprise in reading a moves reading b.
+    """
+    model = _pooled_sums(measured, zones)
+    examples = F.col("examples")
+    model = model.withColumns({f"mean_{name}": F.col(f"sum_{name}") / examples for name in READINGS})
+    for a, b in PAIRS:
+        covariance = F.col(f"sum_{a}_{b}") / examples - F.col(f"mean_{a}") * F.col(f"mean_{b}")
+        left = covariance - sum(_load(known, a) * _load(known, b) for known in _before(a))
+        load = F.sqrt(left + LEAST_SPREAD[a] ** 2) if a == b else left / _load(a, a)
+        model = model.withColumn(f"load_{a}_{b}", load)
+    return model.drop(*(name for name in model.columns if name.startswith("sum_")))
+
+
+def _pooled_sums(measured: DataFrame, zones: DataFrame) -> DataFrame:
+    """Sums of the readings and their products per cell; rare routes borrow from their boroughs."""
+    terms = {f"sum_{name}": F.col(name) for name in READINGS}
+    terms |= {f"sum_{a}_{b}": F.col(a) * F.col(b) for a, b in PAIRS}
+    taught = {name: F.when(F.col("teaches"), F.col(name)).otherwise(0.0) for name in READINGS}
+    totals = {"examples": F.count_if("teaches")} | {name: F.sum(term) for name, term in terms.items()}
+    cells = measured.withColumns(taught).groupBy(*CELL).agg(*named(totals))
     placed = materialize(join_route_zones(cells, one_row_per_location(zones), BOROUGH, "left"))
-    pooled = pool_with_peers(placed, PEERS, "examples", list(totals), BORROWED_TRIPS)
+    pooled = pool_with_peers(placed, PEERS, "examples", list(terms), BORROWED_TRIPS)
     return pooled.select(*cells.columns)
 
 
 def _with_z_scores(rows: DataFrame) -> DataFrame:
-    # A trip is taken out of its own cell, or on a rare route it would vouch for itself.
-    others = F.col("examples") - F.col("teaches").cast("int")
-    mean = {name: (F.col(f"sum_{name}") - F.col(f"own_{name}")) / others for name in MOMENTS}
-    rows = rows.withColumns(
-        {f"off_{name}": F.col(name) - mean[name] for name in READINGS}
-        | {
-            f"cov_{a}_{b}": mean[f"{a}_{b}"] - mean[a] * mean[b] + (a == b) * LEAST_SPREAD[a] ** 2
-            for a, b in PAIRS
-        }
-    )
-    for position, known in enumerate(READINGS):
-        rows = rows.withColumns(_given(known, READINGS[position + 1 :]))
+    """Add ``<reading>_z``: the reading's surprise, given the earlier readings that are present.
+
+    On a rare route a trip would vouch for itself. Sherman and Morrison's formula gives its surprise
+    as if it had been left out, from the ``room`` that its earlier surprises leave in the cell.
+    """
+    examples = F.col("examples")
+    rows = rows.withColumn("room", examples - 1)
+    for name in READINGS:
+        off, variance = F.col(name) - F.col(f"mean_{name}"), _load(name, name) * _load(name, name)
+        for known in _before(name):
+            load, earlier = _load(known, name), F.col(f"surprise_{known}")
+            off -= F.zeroifnull(load * earlier)
+            variance += F.when(earlier.isNull(), load * load).otherwise(0.0)
+        surprise = F.col(f"surprise_{name}")
+        room_left = F.col("room") - surprise * surprise
+        left_out = F.sqrt(F.try_divide(examples * (examples - 1), F.col("room") * room_left))
+        z_score = surprise * F.when(F.col("teaches"), left_out).otherwise(1.0)
+        rows = rows.withColumn(f"surprise_{name}", off / F.sqrt(variance))
+        rows = rows.withColumns({f"{name}_z": z_score, "room": room_left})
     return rows
 
 
-def _given(known: str, later: tuple[str, ...]) -> dict[str, Column]:
-    """Score one reading and take what it explains out of the later ones, unless it is missing."""
-    off, variance = F.col(f"off_{known}"), F.col(f"cov_{known}_{known}")
-    columns = {f"{known}_z": off / F.sqrt(variance)}
-    slope = {name: F.when(off.isNotNull(), F.col(f"cov_{known}_{name}") / variance) for name in later}
-    for name in later:
-        columns[f"off_{name}"] = F.col(f"off_{name}") - F.zeroifnull(slope[name] * off)
-    for a, b in combinations_with_replacement(later, 2):
-        explained = slope[a] * F.col(f"cov_{known}_{b}")
-        columns[f"cov_{a}_{b}"] = F.col(f"cov_{a}_{b}") - F.zeroifnull(explained)
-    return columns
+def _before(reading: str) -> tuple[str, ...]:
+    return READINGS[: READINGS.index(reading)]
+
+
+def _load(cause: str, reading: str) -> Column:
+    return F.col(f"load_{cause}_{reading}")

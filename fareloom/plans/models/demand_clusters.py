@@ -1,18 +1,19 @@
 """Group pickup locations by their daily rhythm, such as commuter, office and nightlife areas."""
 
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME
+from fareloom.functions.trips import PICKUP_LOCATION, pickup_hour
 from fareloom.sources.tables import Source, read_trips
 from fareloom.workspace import materialize
 
 HOURS = range(24)
 RESTARTS = 3
+MOST_ATTEMPTS = 100
 MOST_ITERATIONS = 1000
 
 # K-means draws its first centres per partition, so the layout must depend on the data alone.
@@ -21,7 +22,7 @@ PROFILES_PER_TASK = 100_000
 
 def hourly_profiles(trips: DataFrame, least_trips: int) -> DataFrame:
     """Per location with enough trips, its ``profile``: the share of pickups in each clock hour."""
-    hourly = trips.groupBy(PICKUP_LOCATION, F.hour(PICKUP_TIME).alias("hour")).count().dropna()
+    hourly = trips.groupBy(PICKUP_LOCATION, pickup_hour().alias("hour")).count().dropna()
     in_hour = (F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in HOURS)
     profiles = hourly.groupBy(PICKUP_LOCATION).agg(
         F.sum("count").alias("trip_count"),
@@ -63,7 +64,7 @@ def _best_of_restarts(points: DataFrame, clusters: int, seed: int) -> KMeansMode
     """The tightest of ``RESTARTS`` runs. A run that leaves a cluster empty does not count."""
     runs = (
         KMeans(k=clusters, seed=attempt, maxIter=MOST_ITERATIONS, tol=1e-9).fit(points)
-        for attempt in count(seed)
+        for attempt in range(seed, seed + MOST_ATTEMPTS)
     )
     complete = (model for model in runs if all(model.summary.clusterSizes))
     return min(islice(complete, RESTARTS), key=lambda model: model.summary.trainingCost)

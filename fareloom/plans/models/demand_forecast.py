@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.clock import Period, is_weekend, midnight
-from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME, REPORTING_PERIOD, trip_date
+from fareloom.functions.trips import (
+    PICKUP_LOCATION,
+    PICKUP_TIME,
+    REPORTING_PERIOD,
+    pickup_hour,
+    trip_date,
+)
 from fareloom.operators.gaps import fill_gaps
 from fareloom.sources.tables import Source, read_trips
 
@@ -76,7 +82,7 @@ def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD)
 def _hourly_history(trips: DataFrame, period: Period, weeks: int) -> DataFrame:
     """Per location and hour of the week: totals over the first ``weeks``, and the week after."""
     day = F.datediff(trip_date(), F.lit(period.first))
-    hour_of_week = F.pmod(day, F.lit(7)) * 24 + F.hour(PICKUP_TIME)
+    hour_of_week = F.pmod(day, F.lit(7)) * 24 + pickup_hour()
     week = F.col("week")
     learned = F.when(week < weeks, F.col("count"))
     return (

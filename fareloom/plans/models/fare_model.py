@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.trips import (
-    METERED_RATE,
-    PICKUP_LOCATION,
-    exact_minutes,
-    has_plausible_distance,
-    has_plausible_duration,
-    has_plausible_fare,
-)
+from fareloom.functions.trips import PICKUP_LOCATION, exact_minutes, is_plausibly_metered
 from fareloom.sources.tables import Source, read_trips
 
 # Relative size below which a spread is floating-point noise rather than information.
@@ -24,13 +17,8 @@ def fit_fares(trips: DataFrame, least_trips: int = 30) -> DataFrame:
     location is fitted by all tasks together. It is null where miles or minutes never vary, or vary
     only in step, because no single best fit exists then.
     """
-    metered = trips.where(
-        F.isnotnull(PICKUP_LOCATION)
-        & (F.col("ratecodeid") == METERED_RATE)
-        & has_plausible_distance()
-        & has_plausible_fare()
-        & has_plausible_duration()
-    ).withColumn("minutes", exact_minutes())
+    metered = trips.where(F.isnotnull(PICKUP_LOCATION) & is_plausibly_metered())
+    metered = metered.withColumn("minutes", exact_minutes())
     miles, minutes, fare = "trip_distance", "minutes", "fare_amount"
 
     miles_spread, minutes_spread, fare_spread = map(F.var_pop, (miles, minutes, fare))

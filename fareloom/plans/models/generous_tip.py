@@ -16,6 +16,7 @@ from fareloom.functions.trips import (
     PICKUP_TIME,
     REPORTING_PERIOD,
     paid_by_card,
+    pickup_hour,
 )
 from fareloom.operators.additive_model import AdditiveModel
 from fareloom.operators.zones import join_zones, one_row_per_location
@@ -36,13 +37,13 @@ def score_tips(trips: DataFrame, zones: DataFrame, train: Period, score: Period)
 
     A tip is generous from ``GENEROUS_SHARE`` of the fare. Neither it nor the total is a feature.
     """
-    card_trips = trips.where(paid_by_card() & is_positive("fare_amount") & (finite("tip_amount") >= 0))
-    described = _with_features(card_trips, zones)
+    usable = paid_by_card() & is_positive("fare_amount") & (finite("tip_amount") >= 0)
+    described = _with_features(trips.where(usable), zones)
     pickup = F.col(PICKUP_TIME)
     fitted = MODEL.fit(described.where(train.contains(pickup)), default=0.5)
-    return MODEL.predict(fitted, described.where(score.contains(pickup))).select(
-        *IDENTITY, "fare_amount", "tip_amount", "generous", F.col("prediction").alias("generous_chance")
-    )
+    scored = fitted.predict(described.where(score.contains(pickup)))
+    chance = F.col("prediction").alias("generous_chance")
+    return scored.select(*IDENTITY, "fare_amount", "tip_amount", "generous", chance)
 
 
 def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -64,7 +65,7 @@ def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
         {
             "generous": generous,
             "outcome": generous.cast("double"),
-            "hour": F.hour(PICKUP_TIME),
+            "hour": pickup_hour(),
             "bill_share_band": F.ceil(share_needed * 40),
             "log_fare": F.ln(clamp(fare, 1, HIGHEST_FARE)),
         }

@@ -8,7 +8,7 @@ which keeps the share of larger groups right.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.clock import is_weekend
+from fareloom.functions.clock import hour_of, is_weekend
 from fareloom.functions.numeric import uniform_hash
 from fareloom.functions.trips import (
     IDENTITY,
@@ -41,7 +41,7 @@ def impute_passenger_counts(trips: DataFrame, zones: DataFrame, seed: int = 0) -
     described = trips.withColumns(
         {
             "weekend": is_weekend(pickup),
-            "part_of_day": F.floor(F.hour(pickup) / 4),
+            "part_of_day": F.floor(hour_of(pickup) / 4),
             "is_far": F.col("trip_distance") > LONG_TRIP_MILES,
         }
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.clock import Period, is_weekend
+from fareloom.functions.clock import Period, hour_of, is_weekend
 from fareloom.functions.numeric import clamp
 from fareloom.functions.trips import (
     IDENTITY,
@@ -38,7 +38,7 @@ def predict_durations(trips: DataFrame, zones: DataFrame, train: Period, score:
     pickup = F.col(PICKUP_TIME)
     fitted = MODEL.fit(described.where(train.contains(pickup)), UNTRAINED_LOG_MINUTES)
     minutes = clamp(F.exp("prediction"), SHORTEST_TRIP_SECONDS / 60, LONGEST_TRIP_SECONDS / 60)
-    return MODEL.predict(fitted, described.where(score.contains(pickup))).select(
+    return fitted.predict(described.where(score.contains(pickup))).select(
         *IDENTITY, "trip_distance", "actual_minutes", minutes.alias("predicted_minutes")
     )
 
@@ -50,7 +50,8 @@ def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD)
 
 
 def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    placed = join_route_zones(trips, one_row_per_location(zones), ["borough", "service_zone"], "left")
+    lookup = one_row_per_location(zones)
+    placed = join_route_zones(trips, lookup, ["borough", "service_zone"], "left")
     pickup = F.col(PICKUP_TIME)
     log_miles = F.ln(F.greatest("trip_distance", F.lit(SHORTEST_MILES)))
     return placed.withColumns(
@@ -59,7 +60,7 @@ def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
             "log_minutes": F.ln(exact_minutes()),
             "log_miles": log_miles,
             "distance_band": F.floor(4 * log_miles),
-            "daily_hour": F.hour(pickup) + F.when(is_weekend(pickup), 24).otherwise(0),
+            "daily_hour": hour_of(pickup) + F.when(is_weekend(pickup), 24).otherwise(0),
             "boroughs": F.struct("pickup_borough", "dropoff_borough"),
             "service_zones": F.struct("pickup_service_zone", "dropoff_service_zone"),
         }

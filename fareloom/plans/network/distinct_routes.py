@@ -1,9 +1,11 @@
 """How many different routes were served per day, week and month, from stored daily sketches."""
 
+from typing import get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.clock import month_start, week_start
+from fareloom.functions.clock import Grain, start_of
 from fareloom.functions.columns import stack
 from fareloom.functions.trips import PICKUP_TIME, ROUTE, has_route, trip_date
 from fareloom.sinks.results import replace_parquet
@@ -31,8 +33,7 @@ def daily_sketches(trips: DataFrame) -> DataFrame:
 
 def estimate_routes(sketches: DataFrame) -> DataFrame:
     """Estimates for each day, week and month, without going back to the trips."""
-    day = F.col("trip_date")
-    starts = {"day": day, "week": week_start(day), "month": month_start(day)}
+    starts = {grain: start_of(grain, F.col("trip_date")) for grain in get_args(Grain)}
     periods = stack(*({"grain": F.lit(grain), "period_start": at} for grain, at in starts.items()))
     return (
         sketches.select(periods, "trip_count", "routes")

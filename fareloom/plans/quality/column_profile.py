@@ -1,19 +1,18 @@
 """A profile of every column of a delivery: nulls, exact distinct values, range and mean."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     FractionalType,
     IntegralType,
-    StructField,
     TimestampNTZType,
     TimestampType,
 )
 
-from fareloom.functions.columns import stack
 from fareloom.functions.numeric import finite
 from fareloom.sources.tables import Source, read_trips
 
@@ -22,54 +21,55 @@ SLOT_TYPES = {"whole": "bigint", "real": "double", "time": "timestamp_ntz", "tex
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """One row of statistics per column, from a single scan.
+    """One row of statistics per column, reading each column once.
 
     All statistics follow from how often each (column, value) occurs. Counting that spreads a
     column's values over all tasks, and a value that fills a column is folded before the shuffle.
     """
-    cells = stack(*(_cell(position, field) for position, field in enumerate(table.schema)))
-    counts = table.select(cells).groupBy("position", *SLOT_TYPES).agg(F.count("*").alias("rows"))
-    # A weightless entry for each column keeps it in the profile of an empty table.
-    positions = table.sparkSession.range(len(table.columns), numPartitions=1)
-    placeholders = positions.select(F.col("id").cast("int").alias("position"), F.lit(0).alias("rows"))
-
     is_null = reduce(and_, map(F.isnull, SLOT_TYPES))
     number = F.coalesce(F.col("whole").cast("double"), finite("real"))
-    numbered_rows = F.sum(F.when(number.isNotNull(), F.col("rows")))
-    profile = (
-        counts.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("position")
+    numbered_rows = F.sum(F.when(number.isNotNull(), F.col("count")))
+    return (
+        _value_counts(table)
+        .groupBy("column_name")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
             F.min(number).alias("min_number"),
             F.max(number).alias("max_number"),
-            (F.sum(number * F.col("rows")) / numbered_rows).alias("mean_number"),
+            (F.sum(number * F.col("count")) / numbered_rows).alias("mean_number"),
             F.min("time").alias("min_time"),
             F.max("time").alias("max_time"),
         )
     )
-    names = F.lit([name.lower() for name in table.columns])
-    return profile.select(names[F.col("position")].alias("column_name"), *profile.columns[1:])
 
 
 def run(spark: SparkSession, source: Source) -> DataFrame:
     return profile_columns(read_trips(spark, source))
 
 
-def _cell(position: int, field: StructField) -> dict[str, Column]:
-    own_slot = _slot_for(field)
-    slots = {
-        slot: (F.col(field.name) if slot == own_slot else F.lit(None)).cast(slot_type)
-        for slot, slot_type in SLOT_TYPES.items()
-    }
-    return {"position": F.lit(position), **slots}
+def _value_counts(table: DataFrame) -> DataFrame:
+    """Rows (column_name, one column per slot, count), with the value in the slot of its type."""
+    # A weightless entry for each column keeps it in the profile of an empty table.
+    placeholders = table.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([name.lower() for name in table.columns])).alias("column_name"),
+        *(F.lit(None).cast(slot_type).alias(slot) for slot, slot_type in SLOT_TYPES.items()),
+        F.lit(0).alias("count"),
+    )
+    parts = [placeholders]
+    for slot, slot_type in SLOT_TYPES.items():
+        names = [field.name for field in table.schema if _slot_for(field.dataType) == slot]
+        if names:
+            alike = table.select(*(table[name].cast(slot_type).alias(name.lower()) for name in names))
+            values = alike.unpivot([], None, "column_name", slot)
+            parts.append(values.groupBy("column_name", slot).count())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _slot_for(field: StructField) -> str:
-    if isinstance(field.dataType, IntegralType):
+def _slot_for(kind: DataType) -> str:
+    if isinstance(kind, IntegralType):
         return "whole"
-    if isinstance(field.dataType, FractionalType):
+    if isinstance(kind, FractionalType):
         return "real"
-    return "time" if isinstance(field.dataType, (TimestampNTZType, TimestampType)) else "text"
+    return "time" if isinstance(kind, TimestampNTZType | TimestampType) else "text"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.money import to_money
 from fareloom.functions.trips import (
-    CHARGE_ITEMS,
+    AMOUNTS,
     DROPOFF_LOCATION,
     IDENTITY,
     PICKUP_LOCATION,
@@ -35,7 +35,7 @@ def trip_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def amounts_as_money(spark: SparkSession, source: Source) -> DataFrame:
     """Each trip's amounts as fixed-point money, rounded the way the reports round their totals."""
-    amounts = (to_money(F.col(name)).alias(name) for name in (*CHARGE_ITEMS, "total_amount"))
+    amounts = (to_money(F.col(name)).alias(name) for name in AMOUNTS)
     return read_trips(spark, source).select(*IDENTITY, *amounts)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.clock import Period, month_start
+from fareloom.functions.clock import Period
 from fareloom.functions.money import cents, cents_to_money
 from fareloom.functions.numeric import finite
 from fareloom.functions.trips import DROPOFF_LOCATION, PICKUP_TIME, REPORTING_PERIOD, trip_date
@@ -21,9 +21,11 @@ def daily_revenue_trend(
     """
     totals = {"trip_count": F.count("*"), "cents": F.sum(cents(finite("total_amount")))}
     in_period = trips.where(period.contains(F.col(PICKUP_TIME)))
-    daily = totals_by_zone(in_period, zones, DROPOFF_LOCATION, BOROUGH, totals, trip_date=trip_date())
+    daily = totals_by_zone(
+        in_period, zones, DROPOFF_LOCATION, BOROUGH, totals, trip_date=trip_date()
+    )
     seven_days = Window.partitionBy("borough").orderBy("trip_date").rowsBetween(-6, 0)
-    this_month = Window.partitionBy("borough", month_start(F.col("trip_date"))).orderBy("trip_date")
+    this_month = Window.partitionBy("borough", F.trunc("trip_date", "month")).orderBy("trip_date")
     return fill_gaps(daily, BOROUGH, "trip_date", period.dates()).select(
         "borough",
         "trip_date",

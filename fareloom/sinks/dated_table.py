@@ -1,69 +1,87 @@
-"""A plain Parquet table with one folder per date, changed a few dates at a time.
+"""A plain Parquet table with one folder per day, week or month, changed a few folders at a time.
 
 Changes use Spark's dynamic partition overwrite. That is enough where the new rows can be computed
 again from elsewhere. Where they are computed from the very rows they replace, a stop in mid-commit
-would lose data, so ``rewrite_dates`` first stages them beside the table.
+would lose data, so ``rewrite`` first stages them beside the table.
 """
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareloom import storage
-from fareloom.operators.dates import Dates, distinct_dates
+from fareloom.functions.clock import Grain, start_of
 from fareloom.sinks.results import replace_parquet
 
+# Partitions are named by their first date as Spark writes it, or by None for rows without a time.
+Partitions = Collection[str | None]
+
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Bookkeeping inside the table's folder; Parquet readers skip names that begin with an underscore.
-STAGED_ROWS = "_staged"
+STAGED_ROWS = "_staged/rows"
 STAGED_MARKER = "_staged_change"
 APPLIED_MARKER = "_applied_change"
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """The table at ``location``, divided by its ``date_column``. It takes one writer at a time."""
+    """The table at ``location``, divided by the ``grain`` of its ``time_column``.
+
+    It takes one writer at a time. Set ``summary`` if a partition can only ever hold a few rows.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType | str
-    date_column: str
-
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """All rows, or those of ``dates``, in which case no other folder is even listed."""
-        reader = self.spark.read.schema(self.schema)
-        if not storage.exists(self.spark, self.location):
-            return reader.parquet()
-        if dates is None:
-            return reader.parquet(self.location)
-        return reader.option("basePath", self.location).parquet(*self._stored_folders(dates))
+    time_column: str
+    grain: Grain
+    summary: bool = False
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that ``rows`` fall in. The calendar bounds the list, not the row count."""
+        partitions = rows.select(self._partition().alias("start")).distinct()
+        return [row.start for row in partitions.select(F.col("start").cast("string")).collect()]
+
+    def falls_in(self, partitions: Partitions) -> Column:
+        """Whether a row with this table's ``time_column`` belongs in one of ``partitions``."""
+        listed = self._partition().isin([start for start in partitions if start is not None])
+        return listed | F.isnull(self.time_column) if None in partitions else listed
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """All rows, or those of ``partitions``, in which case no other folder is even listed."""
+        if partitions is None:
+            folders = [self.location] if storage.exists(self.spark, self.location) else []
+        else:
+            folders = self._stored_folders(partitions)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame) -> None:
-        replace_parquet(self._by_date(rows), self.location, self.date_column)
+        """Make ``rows`` the whole table."""
+        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.location)
+        self._writer(rows).save(mode="append")
 
-    def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows``, which must not be read from this table."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, which must not be read from this table."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
-    def rewrite_dates(self, rows: DataFrame, dates: Dates, change_id: str) -> None:
-        """Make ``rows`` the whole content of ``dates``, emptying those for which there are none.
+    def rewrite(self, rows: DataFrame, partitions: Partitions, change_id: str) -> None:
+        """Make ``rows`` the whole content of ``partitions``, emptying those that get none.
 
         ``rows`` may be read from this table, provided ``recover`` was called before reading it.
         ``change_id`` must differ from that of the change before.
         """
-        replace_parquet(rows, self._inside(STAGED_ROWS, "rows"))
-        staged = json.dumps({"id": change_id, "dates": list(dates)})
+        replace_parquet(rows, self._inside(STAGED_ROWS))
+        staged = json.dumps({"id": change_id, "partitions": list(partitions)})
         storage.write_marker(self.spark, self._inside(STAGED_MARKER), staged)
-        self._publish(dates, change_id)
+        self._publish(partitions, change_id)
 
     def recover(self) -> str | None:
         """Finish a rewrite that was stopped after staging; return the id of the latest change."""
@@ -74,28 +92,32 @@ class DatedTable:
             # Without a complete marker, publishing never began.
             return applied
         if staged["id"] != applied:
-            self._publish(staged["dates"], staged["id"])
+            self._publish(staged["partitions"], staged["id"])
         return staged["id"]
 
-    def _publish(self, dates: Dates, change_id: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self._inside(STAGED_ROWS, "rows"))
-        self.overwrite_dates(rows)
-        emptied = set(dates) - set(distinct_dates(rows, F.col(self.date_column)))
-        for folder in self._stored_folders(emptied):
-            replace_parquet(rows.drop(self.date_column).limit(0), folder)
+    def _publish(self, partitions: Partitions, change_id: str) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(self._inside(STAGED_ROWS))
+        self.overwrite(rows)
+        for folder in self._stored_folders(set(partitions) - set(self.partitions_of(rows))):
+            replace_parquet(rows.limit(0), folder)
         storage.write_marker(self.spark, self._inside(APPLIED_MARKER), change_id)
 
-    def _stored_folders(self, dates: Dates) -> list[str]:
-        wanted = {f"{self.date_column}={date or NULL_PARTITION}" for date in dates}
-        stored = wanted and wanted & storage.entry_names(self.spark, self.location)
-        return [self._inside(name) for name in sorted(stored)]
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._by_date(rows).write.partitionBy(self.date_column)
-
-    def _by_date(self, rows: DataFrame) -> DataFrame:
-        # Unlike repartition, rebalance splits a date that is too large for one task.
-        return rows.hint("rebalance", self.date_column)
-
-    def _inside(self, *names: str) -> str:
-        return storage.child(self.location, *names)
+        labelled = rows.withColumn(self.grain, self._partition())
+        if self.summary:
+            # Judging by size, Spark would leave all these small files to a single task.
+            spread = labelled.repartition(self.spark.sparkContext.defaultParallelism, self.grain)
+        else:
+            # Unlike repartition, rebalance splits a partition that is too large for one task.
+            spread = labelled.hint("rebalance", self.grain)
+        return spread.write.format("parquet").partitionBy(self.grain).option("path", self.location)
+
+    def _partition(self) -> Column:
+        return start_of(self.grain, F.col(self.time_column))
+
+    def _stored_folders(self, partitions: Partitions) -> list[str]:
+        folders = (self._inside(f"{self.grain}={start or NULL_PARTITION}") for start in partitions)
+        return storage.existing(self.spark, sorted(folders))
+
+    def _inside(self, name: str) -> str:
+        return storage.child(self.location, name)

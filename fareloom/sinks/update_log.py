@@ -1,24 +1,22 @@
 """Append-only tables that hold each update message once, however often it is delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType
 
-from fareloom.operators.dates import Dates
-from fareloom.sinks.dated_table import DatedTable
-from fareloom.sources.schemas import UPDATE_SCHEMA, extended
+from fareloom.sinks.dated_table import DatedTable, Partitions
+from fareloom.sources.schemas import UPDATE_SCHEMA
 
 
-def update_log(spark: SparkSession, location: str, date_column: str) -> DatedTable:
-    """A table of messages, divided by a date that is derived from the message itself."""
-    schema = extended(UPDATE_SCHEMA, **{date_column: DateType()})
-    return DatedTable(spark, location, schema, date_column)
+def update_log(spark: SparkSession, location: str, time_column: str) -> DatedTable:
+    """A table of messages, divided by the week of one of their times."""
+    return DatedTable(spark, location, UPDATE_SCHEMA, time_column, "week")
 
 
-def append_unseen(log: DatedTable, messages: DataFrame, dates: Dates) -> None:
-    """Append those of ``messages``, which fall on ``dates``, that the log does not hold yet.
+def append_unseen(log: DatedTable, messages: DataFrame, weeks: Partitions) -> None:
+    """Append those of ``messages``, which fall in ``weeks``, that the log does not hold yet.
 
-    Copies of a message share its date, so only these dates are searched, and there is no horizon
+    Copies of a message share its times, so only these weeks are searched, and there is no horizon
     beyond which a copy slips through. Repeating a stopped append adds just what is missing.
     """
-    seen = log.read(dates).select("update_id")
+    # With the semi join first, a small batch filters the logged ids instead of shuffling them.
+    seen = log.read(weeks).select("update_id").join(messages, "update_id", "left_semi")
     log.append(messages.dropDuplicates(["update_id"]).join(seen, "update_id", "left_anti"))

@@ -4,28 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fareloom.sources.schemas import TRIP_SCHEMA
+from fareloom.sources.schemas import TRIP_SCHEMA, conform
 from fareloom.sources.tables import Source, locate
 from fareloom.storage import child, entry_names
 
 
-def conform(frame: DataFrame, schema: StructType) -> DataFrame:
-    """Bring ``frame`` to ``schema``, matching columns by name in any case and order.
-
-    Absent columns and values that the declared type cannot hold become null. Columns that the
-    schema does not declare are dropped.
-    """
-    found = {name.lower(): frame[name] for name in frame.columns if name.lower() in schema.names}
-    return frame.select(
-        *(
-            found.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
-
-
 def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Read the folder ``deliveries`` as one trip table, with the ``delivery`` each row came in.
 

@@ -1,5 +1,7 @@
 """The declared layout of the tables, for inputs that bring no schema or a drifting one."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -53,3 +55,18 @@ ZONE_SCHEMA = StructType([StructField(name, StringType()) for name in ZONE_COLUM
 def extended(schema: StructType, **columns: DataType) -> StructType:
     """A copy of ``schema`` with more columns at its end."""
     return StructType([*schema, *(StructField(name, kind) for name, kind in columns.items())])
+
+
+def conform(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Bring ``frame`` to ``schema``, matching columns by name in any case and order.
+
+    Absent columns and values that the declared type cannot hold become null. Columns that the
+    schema does not declare are dropped.
+    """
+    found = {name.lower(): frame[name] for name in frame.columns if name.lower() in schema.names}
+    return frame.select(
+        *(
+            found.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
+            for field in schema
+        )
+    )

@@ -6,6 +6,7 @@ Spark's CSV reader applies one column order to all files and accepts numbers suc
 
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,10 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
 def _header_layouts(lines: DataFrame) -> DataFrame:
     """Per file, its header's line id and field count, and each trip column's place (-1 if absent)."""
     first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-    names = F.transform(F.split(F.lower("line_text"), ","), lambda name: F.trim(name))
+    # Column names are ASCII, and the first call of lower costs every executor seconds of set-up.
+    header = F.translate("line_text", ascii_uppercase, ascii_lowercase)
+    names = F.transform(F.split(header, ","), lambda name: F.trim(name))
+    places = ((F.array_position("names", n) - 1).cast("int").alias(f"{n}_at") for n in TRIP_COLUMNS)
     return (
         join_back(lines, first_lines, ["file_name", "line_id"], "left_semi")
         .withColumn("names", names)
@@ -73,7 +77,7 @@ def _header_layouts(lines: DataFrame) -> DataFrame:
             "file_name",
             F.col("line_id").alias("header_id"),
             F.size("names").alias("header_fields"),
-            *((F.array_position("names", n) - 1).cast("int").alias(f"{n}_at") for n in TRIP_COLUMNS),
+            *places,
         )
     )
 

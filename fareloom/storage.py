@@ -1,5 +1,6 @@
 """File names and small marker files on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +23,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
+    """Those of ``locations``, all on one file system, that exist."""
+    if not locations:
+        return []
+    file_system, _ = hadoop_path(spark, locations[0])
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    return [location for location in locations if file_system.exists(as_path(location))]
+
+
 def entry_names(spark: SparkSession, folder: str) -> set[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     file_system, path = hadoop_path(spark, folder)

@@ -3,5 +3,5 @@
 Each module has ``start(stream, ..., output_dir)``, which returns the running query, and
 ``result(spark, output_dir)``, which reads what is stored. Meter records come up to weeks late and
 none may be dropped, so there are no watermarks. State that grows with time therefore lives in dated
-tables, of which a batch reads only the dates it touches, and not in Spark's state store.
+tables, of which a batch reads only the parts it touches, and not in Spark's state store.
 """

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.functions.clock import seconds, week_start
+from fareloom.functions.clock import midnight, seconds, start_of
 from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME
-from fareloom.operators.dates import Dates, distinct_dates, falls_on
 from fareloom.operators.spells import merge_spells, spell_pieces
-from fareloom.sinks.dated_table import DatedTable
+from fareloom.sinks.dated_table import DatedTable, Partitions
 from fareloom.storage import child
 from fareloom.streaming.runner import launch, merge_each_batch
 from fareloom.workspace import materialize
@@ -16,8 +15,7 @@ from fareloom.workspace import materialize
 OUTPUT_NAME = "live_busy_spells.parquet"
 GAP_SECONDS = 600
 STORED_SCHEMA = (
-    "pulocationid int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trip_count bigint, "
-    "end_week date"
+    "pulocationid int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trip_count bigint"
 )
 
 
@@ -27,33 +25,36 @@ def start(trips: DataFrame, output_dir: str, every_seconds: int | None = None) -
     A location has at most 144 spells a day, so the table does not grow with the number of trips.
     """
     table = _table(trips.sparkSession, output_dir)
-    end_week = F.col("end_week")
 
-    def merge(batch: DataFrame) -> tuple[DataFrame, Dates]:
+    def merge(batch: DataFrame) -> tuple[DataFrame, Partitions]:
         pieces = materialize(spell_pieces(batch, [PICKUP_LOCATION], PICKUP_TIME, GAP_SECONDS))
-        earliest_reach = week_start(F.min("first_pickup") - seconds(GAP_SECONDS))
-        first_week = pieces.agg(earliest_reach.cast("string")).first()[0]
-        in_reach = table.read().where(end_week >= F.lit(first_week).cast("date"))
+        stored = _weeks_in_reach(table, pieces).withColumn("former_end", F.col("last_pickup"))
         merged = merge_spells(
-            in_reach.unionByName(pieces, allowMissingColumns=True),
+            stored.unionByName(pieces, allowMissingColumns=True),
             [PICKUP_LOCATION],
             GAP_SECONDS,
-            changed=F.bool_or(end_week.isNull()),
-            former_weeks=F.collect_set(end_week),
+            changed=F.bool_or(F.isnull("former_end")),
+            former_weeks=F.collect_set(start_of("week", F.col("former_end"))),
         )
-        spells = materialize(merged.withColumn("end_week", week_start(F.col("last_pickup"))))
-        weeks = distinct_dates(
-            spells.where("changed"), F.explode(F.array_append("former_weeks", end_week))
-        )
-        return spells.where(falls_on(end_week, weeks)).select(*in_reach.columns), weeks
+        spells = materialize(merged)
+        ends = F.explode(F.array_append("former_weeks", F.col("last_pickup").cast("date")))
+        weeks = table.partitions_of(spells.where("changed").select(ends.alias("last_pickup")))
+        return spells.where(table.falls_in(weeks)).select(*pieces.columns), weeks
 
     pickups = trips.select(PICKUP_LOCATION, PICKUP_TIME).dropna()
     return launch(merge_each_batch(pickups, table, merge), output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _table(spark, output_dir).read().drop("end_week")
+    return _table(spark, output_dir).read()
+
+
+def _weeks_in_reach(table: DatedTable, pieces: DataFrame) -> DataFrame:
+    """The stored spells from the first week in which one could touch a new piece."""
+    earliest = start_of("week", F.min("first_pickup") - seconds(GAP_SECONDS))
+    first_week = pieces.agg(earliest.cast("string")).first()[0]
+    return table.read().where(F.col("last_pickup") >= midnight(F.lit(first_week)))
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "end_week")
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "last_pickup", "week")

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.functions.clock import week_start
 from fareloom.functions.columns import sums
 from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME, average_fare, fare_totals
-from fareloom.operators.dates import Dates, distinct_dates
 from fareloom.operators.zones import ZONE_AND_BOROUGH, totals_by_zone
-from fareloom.sinks.dated_table import DatedTable
+from fareloom.sinks.dated_table import DatedTable, Partitions
 from fareloom.storage import child
 from fareloom.streaming.runner import launch, merge_each_batch
 from fareloom.workspace import materialize
@@ -18,7 +16,7 @@ OUTPUT_NAME = "live_fare_windows.parquet"
 WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "30 minutes"
 STORED_SCHEMA = (
     "window_start timestamp_ntz, zone string, borough string, "
-    "trip_count bigint, fare_sum double, fare_count bigint, week date"
+    "trip_count bigint, fare_sum double, fare_count bigint"
 )
 
 
@@ -30,14 +28,14 @@ def start(
     totals = {"trip_count": F.count("*"), **fare_totals()}
     window_start = F.window(PICKUP_TIME, WINDOW_LENGTH, WINDOW_STEP).start
 
-    def merge(batch: DataFrame) -> tuple[DataFrame, Dates]:
+    def merge(batch: DataFrame) -> tuple[DataFrame, Partitions]:
         windows = totals_by_zone(
             batch, zones, PICKUP_LOCATION, ZONE_AND_BOROUGH, totals, window_start=window_start
         )
-        added = materialize(windows.withColumn("week", week_start(F.col("window_start"))))
-        weeks = distinct_dates(added, F.col("week"))
+        added = materialize(windows)
+        weeks = table.partitions_of(added)
         both = table.read(weeks).unionByName(added)
-        return both.groupBy("week", "window_start", *ZONE_AND_BOROUGH).agg(*sums(totals)), weeks
+        return both.groupBy("window_start", *ZONE_AND_BOROUGH).agg(*sums(totals)), weeks
 
     pickups = trips.select(PICKUP_LOCATION, PICKUP_TIME, "fare_amount")
     return launch(merge_each_batch(pickups, table, merge), output_dir, OUTPUT_NAME, every_seconds)
@@ -49,4 +47,4 @@ def result(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "week")
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "window_start", "week")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import LongType
 
-from fareloom.functions.trips import IDENTITY, trip_date
-from fareloom.operators.dates import distinct_dates
-from fareloom.operators.upsert import PRECEDENCE, latest_per_key
+from fareloom.functions.trips import PICKUP_TIME
+from fareloom.operators.upsert import winning_updates
 from fareloom.sinks.dated_table import DatedTable
 from fareloom.sinks.update_log import append_unseen, update_log
 from fareloom.sources.schemas import UPDATE_SCHEMA, extended
@@ -16,31 +15,29 @@ from fareloom.streaming.runner import launch
 
 OUTPUT_NAME = "live_trip_versions.parquet"
 LOG_NAME = "live_trip_version_log.parquet"
-STORED_SCHEMA = extended(UPDATE_SCHEMA, version_count=LongType(), trip_date=DateType())
+STORED_SCHEMA = extended(UPDATE_SCHEMA, version_count=LongType())
 
 
 def start(updates: DataFrame, output_dir: str, every_seconds: int | None = None) -> StreamingQuery:
-    """Log each message once, then derive the touched pickup dates from the log.
+    """Log each message once, then derive the touched pickup weeks from the log.
 
     Both steps can be repeated without effect. A winning withdrawal stays as a row, so an older
     message that arrives afterwards cannot revive the trip.
     """
     table = _table(updates.sparkSession, output_dir)
-    log = update_log(updates.sparkSession, child(output_dir, LOG_NAME), "trip_date")
+    log = update_log(updates.sparkSession, child(output_dir, LOG_NAME), PICKUP_TIME)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        dates = distinct_dates(batch, F.col("trip_date"))
-        append_unseen(log, batch, dates)
-        latest = latest_per_key(log.read(dates), IDENTITY, PRECEDENCE, version_count=F.count("*"))
-        table.overwrite_dates(latest)
+        weeks = log.partitions_of(batch)
+        append_unseen(log, batch, weeks)
+        table.overwrite(winning_updates(log.read(weeks), version_count=F.count("*")))
 
-    writer = updates.withColumn("trip_date", trip_date()).writeStream.foreachBatch(upsert)
-    return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
+    return launch(updates.writeStream.foreachBatch(upsert), output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _table(spark, output_dir).read().drop("trip_date")
+    return _table(spark, output_dir).read()
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "trip_date")
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, PICKUP_TIME, "week")

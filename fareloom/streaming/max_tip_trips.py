@@ -5,34 +5,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
-from fareloom.functions.trips import PICKUP_TIME, trip_month
-from fareloom.operators.dates import Dates, distinct_dates
+from fareloom.functions.trips import PICKUP_TIME
 from fareloom.plans.reports.daily_max_tip import trips_with_max_tip
-from fareloom.sinks.dated_table import DatedTable
-from fareloom.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA, extended
+from fareloom.sinks.dated_table import DatedTable, Partitions
+from fareloom.sources.schemas import TRIP_SCHEMA, extended
 from fareloom.storage import child
 from fareloom.streaming.runner import launch, merge_each_batch
 
 OUTPUT_NAME = "live_max_tip_trips.parquet"
-STORED_SCHEMA = extended(TRIP_SCHEMA, trip_date=DateType(), trip_month=DateType())
+STORED_SCHEMA = extended(TRIP_SCHEMA, trip_date=DateType())
 
 
 def start(trips: DataFrame, output_dir: str, every_seconds: int | None = None) -> StreamingQuery:
     """A beaten trip can never lead again, so a batch competes with the stored leaders only."""
     table = _table(trips.sparkSession, output_dir)
 
-    def merge(batch: DataFrame) -> tuple[DataFrame, Dates]:
-        months = distinct_dates(batch, trip_month())
-        contenders = table.read(months).select(*TRIP_COLUMNS).unionByName(batch)
-        return trips_with_max_tip(contenders).withColumn("trip_month", trip_month()), months
+    def merge(batch: DataFrame) -> tuple[DataFrame, Partitions]:
+        months = table.partitions_of(batch)
+        contenders = table.read(months).drop("trip_date").unionByName(batch)
+        return trips_with_max_tip(contenders), months
 
     tipped = trips.where(F.isnotnull(PICKUP_TIME) & F.isnotnull("tip_amount"))
     return launch(merge_each_batch(tipped, table, merge), output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _table(spark, output_dir).read().drop("trip_month")
+    return _table(spark, output_dir).read()
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "trip_month")
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, PICKUP_TIME, "month")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from fareloom.operators.dates import Dates
-from fareloom.sinks.dated_table import DatedTable
+from fareloom.sinks.dated_table import DatedTable, Partitions
 from fareloom.storage import child
 from fareloom.workspace import intermediate_scope
 
@@ -29,25 +28,27 @@ def launch(
 
     The checkpoint lies beside the result, since neither is of any use without the other.
     """
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    checkpoint = child(output_dir, CHECKPOINT_FOLDER, name)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", child(output_dir, CHECKPOINT_FOLDER, name)).start()
 
 
 def merge_each_batch(
-    stream: DataFrame, table: DatedTable, merge: Callable[[DataFrame], tuple[DataFrame, Dates]]
+    stream: DataFrame, table: DatedTable, merge: Callable[[DataFrame], tuple[DataFrame, Partitions]]
 ) -> DataStreamWriter:
     """A writer that applies every batch to ``table`` exactly once.
 
-    ``merge`` returns the new content of the dates that a batch changes, and those dates. Spark
-    replays the last batch after a stop; the table's record of its latest change tells whether that
-    batch is already in.
+    ``merge`` returns the new content of the partitions that a batch changes, and their names.
+    Spark replays the last batch after a stop; the table's record of its latest change tells whether
+    that batch is already in.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         change_id = f"batch-{batch_id}"
         if table.recover() != change_id:
             with intermediate_scope(table.spark):
-                table.rewrite_dates(*merge(batch), change_id)
+                table.rewrite(*merge(batch), change_id)
 
     return stream.writeStream.foreachBatch(apply_once)

@@ -4,20 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.functions.clock import elapsed_whole_seconds, month_start
+from fareloom.functions.clock import SECONDS_PER_DAY, date_of, elapsed_whole_seconds
 from fareloom.functions.trips import DROPOFF_TIME
-from fareloom.operators.dates import Dates, distinct_dates, falls_on
 from fareloom.sinks.dated_table import DatedTable
 from fareloom.sinks.update_log import append_unseen, update_log
 from fareloom.storage import child
-from fareloom.streaming.runner import launch, merge_each_batch
+from fareloom.streaming.runner import launch
 
 OUTPUT_NAME = "live_update_delays.parquet"
 TIMELY_NAME, LATE_NAME = "timely_updates.parquet", "late_updates.parquet"
-LATE_AFTER_SECONDS = 86_400
+LATE_AFTER_SECONDS = SECONDS_PER_DAY
 STORED_SCHEMA = (
     "received_date date, vendorid int, message_count bigint, late_count bigint, "
-    "max_delay_seconds bigint, received_month date"
+    "max_delay_seconds bigint"
 )
 
 
@@ -31,8 +30,9 @@ def is_late() -> Column:
 
 
 def delay_report(messages: DataFrame) -> DataFrame:
-    """Messages, late messages and the longest delay per ``received_date`` and supplier."""
-    return messages.groupBy("received_date", "vendorid").agg(
+    """Messages, late messages and the longest delay per date of receipt and supplier."""
+    received_date = date_of(F.col("received_at")).alias("received_date")
+    return messages.groupBy(received_date, "vendorid").agg(
         F.count("*").alias("message_count"),
         F.count_if(is_late()).alias("late_count"),
         F.max(delay_seconds()).alias("max_delay_seconds"),
@@ -40,28 +40,28 @@ def delay_report(messages: DataFrame) -> DataFrame:
 
 
 def start(updates: DataFrame, output_dir: str, every_seconds: int | None = None) -> StreamingQuery:
-    """Append new messages to the timely or the late table, then recount the dates they fall on."""
+    """Append new messages to the timely or the late table, then recount the weeks they fall in.
+
+    Each step can be repeated without effect, so a batch may be stopped anywhere and replayed.
+    """
     spark = updates.sparkSession
     monitor = _monitor(spark, output_dir)
-    timely = update_log(spark, child(output_dir, TIMELY_NAME), "received_date")
-    late = update_log(spark, child(output_dir, LATE_NAME), "received_date")
-    day, month = F.col("received_date"), month_start(F.col("received_date"))
+    timely = update_log(spark, child(output_dir, TIMELY_NAME), "received_at")
+    late = update_log(spark, child(output_dir, LATE_NAME), "received_at")
 
-    def land(batch: DataFrame) -> tuple[DataFrame, Dates]:
-        dates, months = distinct_dates(batch, day), distinct_dates(batch, month)
-        append_unseen(timely, batch.where(~is_late()), dates)
-        append_unseen(late, batch.where(is_late()), dates)
-        recounted = delay_report(timely.read(dates).unionByName(late.read(dates)))
-        unchanged = monitor.read(months).where(~falls_on(day, dates))
-        return unchanged.unionByName(recounted.withColumn("received_month", month)), months
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        weeks = timely.partitions_of(batch)
+        append_unseen(timely, batch.where(~is_late()), weeks)
+        append_unseen(late, batch.where(is_late()), weeks)
+        monitor.overwrite(delay_report(timely.read(weeks).unionByName(late.read(weeks))))
 
-    dated = updates.withColumn("received_date", F.col("received_at").cast("date"))
-    return launch(merge_each_batch(dated, monitor, land), output_dir, OUTPUT_NAME, every_seconds)
+    return launch(updates.writeStream.foreachBatch(land), output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _monitor(spark, output_dir).read().drop("received_month")
+    return _monitor(spark, output_dir).read()
 
 
 def _monitor(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "received_month")
+    location = child(output_dir, OUTPUT_NAME)
+    return DatedTable(spark, location, STORED_SCHEMA, "received_date", "week", summary=True)

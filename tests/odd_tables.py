@@ -4,12 +4,10 @@ import math
 import random
 from datetime import timedelta
 
-from fareloom.functions.trips import CHARGE_ITEMS, IDENTITY
+from fareloom.functions.trips import AMOUNTS, IDENTITY
 from fareloom.sources.schemas import TRIP_COLUMNS
 from tests.support import at, trip, update, zone
 
-AMOUNTS = (*CHARGE_ITEMS, "total_amount")
-
 # Edges of days, months and the reporting period, both daylight-saving changes, and the epoch.
 MOMENTS = [
     "1969-12-31 23:50",
