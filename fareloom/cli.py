@@ -17,6 +17,7 @@ JOB_OPTIONS = {
     "seed": (int, "seed of the sample, the clustering or the drawn passenger counts"),
     "every_seconds": (int, "keep a stream running and look for new files this often"),
     "files_per_batch": (int, "most files that a stream takes in one batch"),
+    "file_pattern": (str, "names of the files that a stream takes, such as '*.parquet'"),
 }
 
 
@@ -55,7 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     for option, (parse, meaning) in JOB_OPTIONS.items():
         parser.add_argument(_flag(option), type=parse, help=meaning)
     parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="Spark setting"
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting; may be given several times",
     )
     return parser
 

@@ -1,8 +1,10 @@
 """Arithmetic on wall-clock readings (``timestamp_ntz``) that no session time zone can shift.
 
 ``timestampdiff`` and ``date_trunc`` first convert such readings to the session's zone, so a trip
-across a daylight-saving change gains or loses an hour. Intervals and time windows do not. Dates and
-hours are divided out of a reading's seconds, because a cast builds calendar objects for every row.
+across a daylight-saving change gains or loses an hour. Intervals and time windows do not.
+
+Dates and hours are divided out of a reading's seconds, because Spark's own functions build calendar
+objects for every row. Only readings before 1970, whose seconds may be rounded up, still use those.
 """
 
 from dataclasses import dataclass
@@ -45,21 +47,23 @@ def epoch_micros(time: Column) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
-    """The whole seconds since 1970 that the clock shows, rounded down."""
+    """The seconds since 1970 that the clock shows, without their fraction."""
     return F.unix_timestamp(time.cast("timestamp_ntz"))
 
 
 def date_of(time: Column) -> Column:
-    return F.date_from_unix_date(F.floor(epoch_seconds(time) / SECONDS_PER_DAY).cast("int"))
+    days = (epoch_seconds(time) / SECONDS_PER_DAY).cast("int")
+    return F.when(epoch_seconds(time) > 0, F.date_from_unix_date(days)).otherwise(time.cast("date"))
 
 
 def hour_of(time: Column) -> Column:
-    return F.pmod(F.floor(epoch_seconds(time) / SECONDS_PER_HOUR), F.lit(24)).cast("int")
+    hour = (epoch_seconds(time) % SECONDS_PER_DAY / SECONDS_PER_HOUR).cast("int")
+    return F.when(epoch_seconds(time) > 0, hour).otherwise(F.hour(time))
 
 
 def midnight(time: Column) -> Column:
     """The first instant of the day of a time or date."""
-    return date_of(time).cast("timestamp_ntz")
+    return time.cast("date").cast("timestamp_ntz")
 
 
 def start_of(grain: Grain, time: Column) -> Column:

@@ -7,7 +7,6 @@ whole numbers exactly up to more than ``MONEY`` holds.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 MONEY = "decimal(15,2)"
 CENT = 0.01

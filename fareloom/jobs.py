@@ -1,6 +1,7 @@
 """Every job by name, and the one way to run any of them from input files to a stored result."""
 
 import inspect
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,9 @@ BATCH_JOBS = {
     "pickup_zone_pairs": steps.pickup_zone_pairs,
     "dropoff_zone_pairs": steps.dropoff_zone_pairs,
     "unrounded_borough_revenue": steps.unrounded_borough_revenue,
+    "zone_fare_totals": steps.zone_fare_totals,
+    "long_trips_longest_first": steps.long_trips_longest_first,
+    "max_tip_trips_by_date": steps.max_tip_trips_by_date,
     "stage_raw_datasets": raw_staging.run,
     "stage_trips_by_day": daily_staging.run,
     "scan_csv_zones": zone_edition.run,
@@ -185,7 +189,9 @@ STREAM_JOBS = {
 STREAM_SCHEMAS = {"trips": TRIP_SCHEMA, "trip_updates": UPDATE_SCHEMA}
 
 
-def run_job(spark: SparkSession, name: str, source: Source, output_dir: str, **options) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, source: Source, output_dir: str, **options: object
+) -> DataFrame:
     """Run one batch job, replace only its result in ``output_dir`` and return what it stored.
 
     A job that stores nothing by itself has its result written to ``<name>.parquet``.
@@ -204,16 +210,18 @@ def start_stream(
     output_dir: str,
     every_seconds: int | None = None,
     files_per_batch: int | None = None,
+    file_pattern: str = "*",
 ) -> StreamingQuery:
-    """Start or resume one streaming job. Without ``every_seconds`` it stops once it has caught up."""
+    """Start or resume a streaming job. Without ``every_seconds`` it stops once it has caught up."""
     start, table = _look_up(STREAM_JOBS, name)
-    inputs = [read_arrivals(spark, locate(source, table), STREAM_SCHEMAS[table], files_per_batch)]
+    landing_dir, schema = locate(source, table), STREAM_SCHEMAS[table]
+    inputs = [read_arrivals(spark, landing_dir, schema, files_per_batch, file_pattern)]
     if "zones" in inspect.signature(start).parameters:
         inputs.append(read_zones(spark, source))
     return start(*inputs, output_dir, every_seconds)
 
 
-def _look_up(jobs: dict, name: str):
+def _look_up[Job](jobs: Mapping[str, Job], name: str) -> Job:
     if name not in jobs:
         raise ValueError(f"Unknown job {name!r}; choose from {', '.join(jobs)}")
     return jobs[name]

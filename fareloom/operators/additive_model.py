@@ -92,7 +92,8 @@ class AdditiveModel:
         return FittedModel(solved.intercept, self.categories, effects, slopes, self.logistic)
 
     def _regression(self, row_count: int) -> GeneralizedLinearRegression | LinearRegression:
-        shared = {"labelCol": self.label, "weightCol": "_rows", "regParam": self.penalty / row_count}
+        penalty_per_row = self.penalty / row_count
+        shared = {"labelCol": self.label, "weightCol": "_rows", "regParam": penalty_per_row}
         if self.logistic:
             return GeneralizedLinearRegression(family="binomial", tol=1e-4, **shared)
         return LinearRegression(solver="normal", standardization=False, **shared)

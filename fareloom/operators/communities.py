@@ -103,7 +103,7 @@ def _assess(links: DataFrame, members: DataFrame, total_degree: int) -> _Assessm
 
 
 def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The weight that ties each node to each ``option``: its own and its neighbours' communities."""
+    """The weight that ties each node to each ``option``: its own or a neighbour's community."""
     neighbours = members.select("node", "community").toDF("neighbour", "option")
     is_loop = F.col("node") == F.col("neighbour")
     return (

@@ -34,7 +34,9 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on keys of the same name, null matching null. ``rows`` keeps its column order."""
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]

@@ -91,5 +91,5 @@ def _extrapolate(walked: DataFrame) -> tuple[Column, float, float]:
     weights = np.linalg.solve(gram + np.diag(1e-12 * gram.diagonal() + 1e-60), np.ones(len(steps)))
     drift = math.sqrt(node_count / weights.sum())
     weights /= weights.sum()
-    mix = sum(F.col(name) * weight for name, weight in zip(VISITS[1:], weights.tolist(), strict=True))
+    mix = sum(F.col(name) * float(weight) for name, weight in zip(VISITS[1:], weights, strict=True))
     return mix, float(weights @ totals), drift

@@ -20,7 +20,7 @@ HISTOGRAM_CELLS = 100_000
 def counted_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Per group, ``row_count`` and ``p<percent>`` of a value with a bounded set of possibilities."""
+    """Per group, ``row_count`` and ``p<percent>`` of a column with few possible values."""
     group = Window.partitionBy(*keys)
     histogram = (
         rows.groupBy(*keys, value)
@@ -48,7 +48,7 @@ def narrowed_percentiles(
 
     Values are counted in cells ``step`` wide, up to ``cells`` on each side of zero. Where the cell
     that a percentile falls in holds a single value, as it does for multiples of ``step``, that one
-    pass settles it. Any other such cell is divided and counted again until it does. ``weight`` names
+    pass settles it. Any other such cell is divided and recounted until it does. ``weight`` names
     a column that says how many rows a row stands for.
     """
     x = F.col(value)

@@ -13,18 +13,22 @@ def pool_with_peers(
 
     A total divided by the count is then close to the peers' mean in a cell with few rows, and to
     the cell's own mean in one with many. The peer groups, which agree in ``peers``, borrow from
-    all cells in the same way. ``cells`` is read three times, so it should be stored.
+    all cells in the same way. A row thus counts in its cell again through what is borrowed; the
+    added ``own_weight`` says how often in all. ``cells`` is read three times, so store it first.
     """
-    overall = cells.agg(*(F.try_divide(F.sum(name), F.sum(count)) for name in totals)).first()
-    typical = cells.groupBy(F.struct(*peers).alias("_peers")).agg(
+    row_count, *overall = cells.agg(F.sum(count), *map(F.sum, totals)).first()
+    lent_per_row = F.try_divide(F.lit(strength), F.lit(row_count))
+    borrowed_per_peer = strength / (F.sum(count) + strength)
+    borrowed = cells.groupBy(F.struct(*peers).alias("_peers")).agg(
+        (1 + borrowed_per_peer * (1 + lent_per_row)).alias("own_weight"),
         *(
-            ((F.sum(name) + strength * F.lit(mean)) / (F.sum(count) + strength)).alias(f"_{name}")
-            for name, mean in zip(totals, overall, strict=True)
-        )
+            (borrowed_per_peer * (F.sum(name) + lent_per_row * F.lit(total))).alias(f"_{name}")
+            for name, total in zip(totals, overall, strict=True)
+        ),
     )
-    pooled = {name: F.col(name) + strength * F.col(f"_{name}") for name in totals}
+    pooled = {name: F.col(name) + F.col(f"_{name}") for name in totals}
     return (
-        cells.join(typical, F.struct(*peers) == F.col("_peers"))
+        cells.join(borrowed, F.struct(*peers) == F.col("_peers"))
         .withColumns({**pooled, count: F.col(count) + strength})
-        .select(*cells.columns)
+        .select(*cells.columns, "own_weight")
     )

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import join_back
+from fareloom.workspace import materialize
 
 
 def sort_evenly(rows: DataFrame, *order: Column) -> DataFrame:
     """Sort across partitions, letting rows that tie on ``order`` spread over several of them.
 
-    Ties are broken by input partition, which splits even a mass of identical rows.
+    A global sort reads its input twice, first to sample it. The rows are therefore stored, so that
+    the table they were picked from is scanned once, with a number that splits even identical rows.
     """
-    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+    numbered = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    return numbered.orderBy(*order, "_tie").drop("_tie")
 
 
 def first_numbered(rows: DataFrame, order: Column, count: int) -> DataFrame:
@@ -33,7 +36,9 @@ def rows_at_group_max(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     return join_back(candidates, maxima, [*keys, value], "left_semi")
 
 
-def top_ranked(rows: DataFrame, keys: Sequence[str], value: str, depth: int, rank: str) -> DataFrame:
+def top_ranked(
+    rows: DataFrame, keys: Sequence[str], value: str, depth: int, rank: str
+) -> DataFrame:
     """The rows whose rank by descending ``value`` in their group is at most ``depth``, ties kept.
 
     Ranks are worked out on counts per distinct value, of which each task passes on only its

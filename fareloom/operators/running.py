@@ -40,7 +40,9 @@ def with_preceding(
         .dropna("all", subset=list(aggregates))
     )
     earlier_rows = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(*BEFORE_THIS_ROW)
-    running = {f"preceding_{name}": total(name).over(earlier_rows) for name, total in aggregates.items()}
+    running = {
+        f"preceding_{name}": total(name).over(earlier_rows) for name, total in aggregates.items()
+    }
     return (
         ranged.unionByName(carried_in, allowMissingColumns=True)
         .withColumns(running)

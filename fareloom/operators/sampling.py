@@ -40,7 +40,8 @@ def lowest_tickets(
         F.floor(F.col("ticket") * F.col("stratum_rows") / rows_per_cell),
         F.ceil(2 * F.col("drawn_rows") / rows_per_cell),
     ).alias("_cell")
-    in_lower_cells = F.sum("count").over(Window.partitionBy(*strata).orderBy("_cell")) - F.col("count")
+    up_to_cell = Window.partitionBy(*strata).orderBy("_cell")
+    in_lower_cells = F.sum("count").over(up_to_cell) - F.col("count")
     last_cells = (
         join_back(rows, sizes, strata)
         .groupBy(*sizes.columns, cell)

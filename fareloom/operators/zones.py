@@ -45,7 +45,7 @@ def join_route_zones(
 
 
 def one_row_per_location(zones: DataFrame) -> DataFrame:
-    """The lookup for uses that must not multiply trips: of a repeated id, the last in name order."""
+    """The lookup for uses that must not multiply trips; of a repeated id, the last by name."""
     names = F.max(F.struct("borough", "zone", "service_zone")).alias("names")
     return (
         zones.groupBy(location_key().cast("string").alias("locationid"))

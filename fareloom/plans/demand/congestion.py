@@ -48,7 +48,9 @@ def congestion_delay(trips: DataFrame, zones: DataFrame, least_trips: int = 10)
         "lost": F.sum(F.greatest(seconds - miles * F.col("free_pace"), F.lit(0.0))),
     }
     judged = join_back(timed, free_flow, ROUTE)
-    hourly = totals_by_zone(judged, zones, PICKUP_LOCATION, BOROUGH, totals, pickup_hour=pickup_hour())
+    hourly = totals_by_zone(
+        judged, zones, PICKUP_LOCATION, BOROUGH, totals, pickup_hour=pickup_hour()
+    )
     return hourly.select(
         "borough",
         "pickup_hour",

@@ -8,7 +8,9 @@ from fareloom.operators.timeline import count_neighbours
 from fareloom.sources.tables import Source, read_trips
 
 
-def shareable_trips(trips: DataFrame, within_seconds: int = 300, largest_party: int = 2) -> DataFrame:
+def shareable_trips(
+    trips: DataFrame, within_seconds: int = 300, largest_party: int = 2
+) -> DataFrame:
     """Per pickup location: candidates, those with a possible partner, and possible pairs.
 
     Rows of one trip identity are one candidate, so copies and reversals do not pair with their own
@@ -16,7 +18,8 @@ def shareable_trips(trips: DataFrame, within_seconds: int = 300, largest_party:
     """
     small_party = F.col("passenger_count").between(1, largest_party)
     used = trips.where(small_party & has_route() & F.isnotnull(PICKUP_TIME))
-    instants = count_neighbours(used.select(*IDENTITY).distinct(), ROUTE, PICKUP_TIME, within_seconds)
+    candidates = used.select(*IDENTITY).distinct()
+    instants = count_neighbours(candidates, ROUTE, PICKUP_TIME, within_seconds)
 
     here, later = F.col("event_count"), F.col("later_count")
     has_partner = (here > 1) | (later > 0) | F.col("has_earlier")

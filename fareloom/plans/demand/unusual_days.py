@@ -37,4 +37,4 @@ def unusual_days(
 
 
 def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD) -> DataFrame:
-    return unusual_days(read_trips(spark, source), period)
+    return unusual_days(read_trips(spark, source, period), period)

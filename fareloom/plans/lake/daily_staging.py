@@ -1,50 +1,32 @@
-"""Lay trips out by pickup day, so that a report over some dates reads only their folders."""
+"""Lay trips out by pickup day, so that a job over some dates reads only their folders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.clock import Period
-from fareloom.functions.trips import PICKUP_TIME, REPORTING_PERIOD, trip_date
+from fareloom.functions.trips import PICKUP_TIME, REPORTING_PERIOD
 from fareloom.sinks.results import replace_parquet
+from fareloom.sources.day_folders import DAY_FOLDER, day_folder
 from fareloom.sources.tables import Source, read_trips
 from fareloom.storage import child
 from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "trips_by_day.parquet"
-OUTSIDE, UNKNOWN = "outside", "unknown"
-
-
-def pickup_day(period: Period) -> Column:
-    """A trip's folder. Dates outside the period share one, so faulty clocks cannot litter the lake."""
-    time = F.col(PICKUP_TIME)
-    return (
-        F.when(time.isNull(), UNKNOWN)
-        .when(period.contains(time), trip_date().cast("string"))
-        .otherwise(OUTSIDE)
-    )
 
 
 def stage_by_day(trips: DataFrame, location: str, period: Period) -> DataFrame:
     """Replace the table at ``location`` and return it. A very large day is split over tasks."""
-    labelled = trips.withColumn("pickup_day", pickup_day(period))
-    return replace_parquet(labelled.hint("rebalance", "pickup_day"), location, "pickup_day")
-
-
-def read_period(spark: SparkSession, location: str, period: Period) -> DataFrame:
-    """The staged trips picked up in ``period``, scanning only the folders that can hold any."""
-    day = F.col("pickup_day").cast("string")
-    in_reach = day.between(str(period.first), str(period.last)) | (day == OUTSIDE)
-    staged = spark.read.parquet(location)
-    return staged.where(in_reach & period.contains(F.col(PICKUP_TIME))).drop("pickup_day")
+    labelled = trips.withColumn(DAY_FOLDER, day_folder(period))
+    return replace_parquet(labelled.hint("rebalance", DAY_FOLDER), location, DAY_FOLDER)
 
 
 def describe_days(staged: DataFrame) -> DataFrame:
-    """Rows, first and last pickup and data files of each stored ``pickup_day``."""
-    return staged.groupBy("pickup_day").agg(
+    """Rows, first and last pickup and data files of each stored day."""
+    return staged.groupBy(DAY_FOLDER).agg(
         F.count("*").alias("row_count"),
         F.min(PICKUP_TIME).alias("first_pickup"),
         F.max(PICKUP_TIME).alias("last_pickup"),
-        F.count_distinct("_metadata.file_name").alias("file_count"),
+        F.count_if(F.col("_metadata.row_index") == 0).alias("file_count"),
     )
 
 

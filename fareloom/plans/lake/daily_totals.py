@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareloom.functions.clock import midnight
 from fareloom.functions.columns import named
@@ -16,7 +17,7 @@ from fareloom.storage import child
 from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "daily_totals.parquet"
-REPORT_SCHEMA = (
+REPORT_COLUMNS = (
     "trip_date date, trip_count bigint, total_revenue decimal(15,2), max_tip double, "
     "refreshed boolean"
 )
@@ -34,8 +35,8 @@ def daily_totals(trips: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def report_table(spark: SparkSession, output_dir: str) -> DatedTable:
-    location = child(output_dir, OUTPUT_NAME)
-    return DatedTable(spark, location, REPORT_SCHEMA, "trip_date", "day", summary=True)
+    location, schema = child(output_dir, OUTPUT_NAME), StructType.fromDDL(REPORT_COLUMNS)
+    return DatedTable(spark, location, schema, "trip_date", "day", summary=True)
 
 
 def write_report(table: DatedTable, trips: DataFrame, updates: DataFrame, cutoff: date) -> None:

@@ -1,4 +1,4 @@
-"""Switch the lake to a new edition of the zone lookup and show what that does to borough revenue."""
+"""Switch the lake to a new edition of the zone lookup and show how borough revenue is restated."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

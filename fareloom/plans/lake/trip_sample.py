@@ -1,4 +1,4 @@
-"""A repeatable, weighted sample of trips for notebook work, in which every pickup location appears."""
+"""A repeatable, weighted sample for notebook work, in which every pickup location appears."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

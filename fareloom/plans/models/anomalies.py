@@ -20,6 +20,7 @@ from fareloom.functions.trips import (
     has_plausible_duration,
     has_plausible_fare,
 )
+from fareloom.operators.codegen import compile_apart
 from fareloom.operators.joins import join_back
 from fareloom.operators.pooling import pool_with_peers
 from fareloom.operators.zones import BOROUGH, join_route_zones, one_row_per_location
@@ -46,7 +47,8 @@ def anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Amounts count by size, so a reversal scores about like the charge it cancels.
     """
     measured = _with_readings(trips)
-    scored = _with_z_scores(join_back(measured, _normal_trips(measured, zones), CELL))
+    compared = join_back(compile_apart(measured), _normal_trips(measured, zones), CELL)
+    scored = _with_z_scores(compared)
 
     z_scores = {name: F.col(f"{name}_z") for name in READINGS}
     score = F.sqrt(sum(F.zeroifnull(z * z) for z in z_scores.values()))
@@ -66,7 +68,7 @@ def run(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_readings(trips: DataFrame) -> DataFrame:
-    """Add the readings, whether they are ``complete``, and whether the trip ``teaches`` the model."""
+    """Add the readings, whether they are ``complete`` and if the trip ``teaches`` the model."""
 
     def log_scale(value: Column, offset: float) -> Column:
         return F.ln(F.when(value.isNotNull(), F.greatest(value, F.lit(0.0))) + offset)
@@ -98,7 +100,8 @@ def _normal_trips(measured: DataFrame, zones: DataFrame) -> DataFrame:
     """
     model = _pooled_sums(measured, zones)
     examples = F.col("examples")
-    model = model.withColumns({f"mean_{name}": F.col(f"sum_{name}") / examples for name in READINGS})
+    means = {f"mean_{name}": F.col(f"sum_{name}") / examples for name in READINGS}
+    model = model.withColumns(means)
     for a, b in PAIRS:
         covariance = F.col(f"sum_{a}_{b}") / examples - F.col(f"mean_{a}") * F.col(f"mean_{b}")
         left = covariance - sum(_load(known, a) * _load(known, b) for known in _before(a))
@@ -112,11 +115,11 @@ def _pooled_sums(measured: DataFrame, zones: DataFrame) -> DataFrame:
     terms = {f"sum_{name}": F.col(name) for name in READINGS}
     terms |= {f"sum_{a}_{b}": F.col(a) * F.col(b) for a, b in PAIRS}
     taught = {name: F.when(F.col("teaches"), F.col(name)).otherwise(0.0) for name in READINGS}
-    totals = {"examples": F.count_if("teaches")} | {name: F.sum(term) for name, term in terms.items()}
+    totals = {"examples": F.count_if("teaches")} | {name: F.sum(terms[name]) for name in terms}
     cells = measured.withColumns(taught).groupBy(*CELL).agg(*named(totals))
     placed = materialize(join_route_zones(cells, one_row_per_location(zones), BOROUGH, "left"))
     pooled = pool_with_peers(placed, PEERS, "examples", list(terms), BORROWED_TRIPS)
-    return pooled.select(*cells.columns)
+    return pooled.select(*cells.columns, "own_weight")
 
 
 def _with_z_scores(rows: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def _with_z_scores(rows: DataFrame) -> DataFrame:
     On a rare route a trip would vouch for itself. Sherman and Morrison's formula gives its surprise
     as if it had been left out, from the ``room`` that its earlier surprises leave in the cell.
     """
-    examples = F.col("examples")
+    examples = F.col("examples") / F.col("own_weight")
     rows = rows.withColumn("room", examples - 1)
     for name in READINGS:
         off, variance = F.col(name) - F.col(f"mean_{name}"), _load(name, name) * _load(name, name)
@@ -135,7 +138,8 @@ def _with_z_scores(rows: DataFrame) -> DataFrame:
             variance += F.when(earlier.isNull(), load * load).otherwise(0.0)
         surprise = F.col(f"surprise_{name}")
         room_left = F.col("room") - surprise * surprise
-        left_out = F.sqrt(F.try_divide(examples * (examples - 1), F.col("room") * room_left))
+        rooms = F.when(room_left > 0, F.col("room") * room_left)
+        left_out = F.sqrt(examples * (examples - 1) / rooms)
         z_score = surprise * F.when(F.col("teaches"), left_out).otherwise(1.0)
         rows = rows.withColumn(f"surprise_{name}", off / F.sqrt(variance))
         rows = rows.withColumns({f"{name}_z": z_score, "room": room_left})

@@ -61,8 +61,9 @@ def forecast_demand(trips: DataFrame, period: Period = REPORTING_PERIOD) -> Data
     )
     grid = grid.where(F.col("location_total") > 0)
     for keys, doubt in CORRECTIONS:
-        observed, expected = (F.sum(n).over(Window.partitionBy(*keys)) for n in ("observed", "expected"))
-        grid = grid.withColumn("expected", F.col("expected") * (observed + doubt) / (expected + doubt))
+        group = Window.partitionBy(*keys)
+        ratio = (F.sum("observed").over(group) + doubt) / (F.sum("expected").over(group) + doubt)
+        grid = grid.withColumn("expected", F.col("expected") * ratio)
 
     steady_recent = F.col("location_total") * min(RECENT_WEEKS, weeks) / weeks
     trend = (F.col("location_recent") + TREND_PICKUPS) / (steady_recent + TREND_PICKUPS)
@@ -76,7 +77,7 @@ def forecast_demand(trips: DataFrame, period: Period = REPORTING_PERIOD) -> Data
 
 
 def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD) -> DataFrame:
-    return forecast_demand(read_trips(spark, source), period)
+    return forecast_demand(read_trips(spark, source, period), period)
 
 
 def _hourly_history(trips: DataFrame, period: Period, weeks: int) -> DataFrame:
@@ -87,7 +88,8 @@ def _hourly_history(trips: DataFrame, period: Period, weeks: int) -> DataFrame:
     learned = F.when(week < weeks, F.col("count"))
     return (
         trips.where(F.isnotnull(PICKUP_LOCATION) & period.contains(F.col(PICKUP_TIME)))
-        .groupBy(PICKUP_LOCATION, F.floor(day / 7).alias("week"), hour_of_week.alias("hour_of_week"))
+        .withColumns({"week": F.floor(day / 7), "hour_of_week": hour_of_week})
+        .groupBy(PICKUP_LOCATION, "week", "hour_of_week")
         .count()
         .groupBy(PICKUP_LOCATION, "hour_of_week")
         .agg(

@@ -48,7 +48,7 @@ def score_tips(trips: DataFrame, zones: DataFrame, train: Period, score: Period)
 
 def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Score the last month of ``period`` with a model of the months before it."""
-    trips, zones = read_trips(spark, source), read_zones(spark, source)
+    trips, zones = read_trips(spark, source, period), read_zones(spark, source)
     return score_tips(trips, zones, *period.split_off_last_month())
 
 

@@ -71,6 +71,7 @@ def _party_sizes(described: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(recorded.between(1, PARTY_SIZES[-1])).alias("examples"),
         *(F.count_if(recorded.between(1, size)).alias(name) for name, size in limits.items()),
     )
-    placed = join_zones(cells, one_row_per_location(zones), PICKUP_LOCATION, ["service_zone"], how="left")
+    lookup = one_row_per_location(zones)
+    placed = join_zones(cells, lookup, PICKUP_LOCATION, ["service_zone"], how="left")
     pooled = pool_with_peers(materialize(placed), PEERS, "examples", list(limits), BORROWED_TRIPS)
     return pooled.select(*cells.columns)

@@ -31,7 +31,9 @@ SHORTEST_MILES = 0.1
 UNTRAINED_LOG_MINUTES = 2.5
 
 
-def predict_durations(trips: DataFrame, zones: DataFrame, train: Period, score: Period) -> DataFrame:
+def predict_durations(
+    trips: DataFrame, zones: DataFrame, train: Period, score: Period
+) -> DataFrame:
     """Learn from the plausible trips picked up in ``train``; predict those of ``score``."""
     plausible = trips.where(has_plausible_duration() & has_plausible_distance())
     described = _with_features(plausible, zones)
@@ -45,7 +47,7 @@ def predict_durations(trips: DataFrame, zones: DataFrame, train: Period, score:
 
 def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Predict the last month of ``period`` from the months before it."""
-    trips, zones = read_trips(spark, source), read_zones(spark, source)
+    trips, zones = read_trips(spark, source, period), read_zones(spark, source)
     return predict_durations(trips, zones, *period.split_off_last_month())
 
 

@@ -9,7 +9,7 @@ from fareloom.sources.tables import Source, read_trips, read_zones
 
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, revenue and mean fare per ordered pair of boroughs, and the pair's share of its origin."""
+    """Trips, revenue and mean fare per ordered pair of boroughs, and its share of the origin."""
     from_origin = F.sum("trip_count").over(Window.partitionBy("pickup_borough"))
     return totals_by_zone_pair(trips, zones, BOROUGH, revenue_totals() | fare_totals()).select(
         "pickup_borough",

@@ -12,9 +12,10 @@ from fareloom.sources.tables import Source, read_trips
 def route_durations(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per route, ``trip_count`` and ``p<percent>_seconds`` over trips of plausible duration.
 
-    Such a duration is one of under 11,000 whole seconds, which bounds the busiest route's histogram.
+    That is one of under 11,000 whole seconds, which bounds even the busiest route's histogram.
     """
-    timed = trips.where(has_route() & has_plausible_duration()).withColumn("seconds", whole_seconds())
+    plausible = trips.where(has_route() & has_plausible_duration())
+    timed = plausible.withColumn("seconds", whole_seconds())
     percentiles = counted_percentiles(timed, ROUTE, "seconds", percents)
     return percentiles.toDF(*ROUTE, "trip_count", *(f"p{percent}_seconds" for percent in percents))
 

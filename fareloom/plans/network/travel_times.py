@@ -20,7 +20,9 @@ def travel_times(trips: DataFrame, least_trips: int = 3) -> DataFrame:
     legs = materialize(medians.select(*ROUTE, "p50_seconds").toDF("source", "target", "cost"))
     direct = legs.withColumnRenamed("cost", "direct_cost")
     matrix = shortest_paths(legs).join(direct, ["source", "target"], "left")
-    return matrix.toDF("origin_id", "destination_id", "travel_seconds", "leg_count", "direct_seconds")
+    return matrix.toDF(
+        "origin_id", "destination_id", "travel_seconds", "leg_count", "direct_seconds"
+    )
 
 
 def run(spark: SparkSession, source: Source) -> DataFrame:

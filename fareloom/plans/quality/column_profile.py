@@ -61,7 +61,7 @@ def _value_counts(table: DataFrame) -> DataFrame:
     for slot, slot_type in SLOT_TYPES.items():
         names = [field.name for field in table.schema if _slot_for(field.dataType) == slot]
         if names:
-            alike = table.select(*(table[name].cast(slot_type).alias(name.lower()) for name in names))
+            alike = table.select([table[n].cast(slot_type).alias(n.lower()) for n in names])
             values = alike.unpivot([], None, "column_name", slot)
             parts.append(values.groupBy("column_name", slot).count())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -30,9 +30,11 @@ def weekly_drift(trips: DataFrame) -> DataFrame:
         .groupBy("column_name", "band", "week_start")
         .agg(F.count("*").alias("band_rows"))
     )
-    sizes = histograms.groupBy("column_name", "week_start").agg(F.sum("band_rows").alias("row_count"))
+    by_week = histograms.groupBy("column_name", "week_start")
+    sizes = by_week.agg(F.sum("band_rows").alias("row_count"))
     sizes = sizes.withColumn("previous_row_count", _week_before("row_count", "column_name"))
-    compared = histograms.withColumn("previous_rows", _week_before("band_rows", "column_name", "band"))
+    previous_rows = _week_before("band_rows", "column_name", "band")
+    compared = histograms.withColumn("previous_rows", previous_rows)
 
     share = F.col("band_rows") / F.col("row_count")
     previous_share = F.zeroifnull("previous_rows") / F.col("previous_row_count")
@@ -57,5 +59,6 @@ def _band(field: StructField) -> Column:
 
 
 def _week_before(column: str, *keys: str) -> Column:
-    seven_days_back = Window.partitionBy(*keys).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day_number = Window.partitionBy(*keys).orderBy(F.unix_date("week_start"))
+    seven_days_back = by_day_number.rangeBetween(-7, -7)
     return F.max(column).over(seven_days_back)

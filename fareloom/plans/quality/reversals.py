@@ -21,9 +21,10 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     entries = entries.select(*IDENTITY, F.abs(total).alias("amount"), total)
 
     # Few trips are reversed. While their hashes fit a broadcast, other charges skip the shuffle.
-    reversed_keys = materialize(entries.where(total < 0).select(F.xxhash64(*keys).alias("key_hash")))
+    key_hash = F.xxhash64(*keys)
+    reversed_keys = materialize(entries.where(total < 0).select(key_hash.alias("reversed_hash")))
     if fits_broadcast(reversed_keys):
-        same_hash = F.xxhash64(*keys) == F.col("key_hash")
+        same_hash = key_hash == F.col("reversed_hash")
         entries = entries.join(F.broadcast(reversed_keys), same_hash, "left_semi")
 
     surplus = F.col("reversal_count") - F.col("charge_count")

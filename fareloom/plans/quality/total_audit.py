@@ -15,7 +15,7 @@ TOLERANCE = 0.005
 
 
 def audit_totals(trips: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Per supplier and pickup month, how many totals are off by more than ``tolerance``, and how far.
+    """Per supplier and pickup month, how many totals are off by over ``tolerance``, and how far.
 
     A missing item counts as 0. Trips without a total, or with any NaN or infinite amount, cannot be
     judged and are left out.

@@ -22,7 +22,9 @@ OUTPUT_NAME = "checked_trips"
 VALID, QUARANTINED = "valid", "quarantined"
 
 
-def with_reasons(trips: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+def with_reasons(
+    trips: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """Add ``reasons``: the broken rules' names joined by commas, or null for a valid trip."""
     looked_up = join_route_zones(trips, one_row_per_location(zones), ["locationid"], "left")
     amounts_fine = (finite("fare_amount") >= 0) & (finite("total_amount") >= 0)

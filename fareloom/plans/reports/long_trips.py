@@ -13,7 +13,7 @@ from fareloom.operators.ranking import first_numbered, sort_evenly
 from fareloom.sinks.results import first_stored_rows, replace_parquet
 from fareloom.sources.tables import Source, read_trips
 from fareloom.storage import child
-from fareloom.workspace import materialize, output_folder
+from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "q1_long_trips.parquet"
 PREVIEW_ROWS = 20
@@ -27,12 +27,14 @@ def long_trips(
     return chosen.withColumn("duration_minutes", whole_minutes())
 
 
+def longest_first(trips: DataFrame) -> DataFrame:
+    """Order ``long_trips`` across partitions, with unknown durations last."""
+    return sort_evenly(trips, F.desc("duration_minutes"))
+
+
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored report, print its first rows and return it."""
-    # A global sort reads its input twice, first to sample it. Storing the few percent of trips that
-    # qualify keeps that second read off the full table.
-    chosen = materialize(long_trips(read_trips(spark, source)))
-    ordered = sort_evenly(chosen, F.desc("duration_minutes"))
+    ordered = longest_first(long_trips(read_trips(spark, source)))
     stored = replace_parquet(ordered, child(output_folder(spark, output_dir), OUTPUT_NAME))
     first_stored_rows(stored, PREVIEW_ROWS).show(PREVIEW_ROWS)
     return stored

@@ -9,12 +9,17 @@ from fareloom.functions.trips import (
     DROPOFF_LOCATION,
     IDENTITY,
     PICKUP_LOCATION,
+    average_fare,
+    fare_totals,
     is_long_trip,
     revenue_totals,
     trip_date,
     whole_minutes,
 )
-from fareloom.operators.zones import BOROUGH, join_zones, totals_by_zone
+from fareloom.operators.ranking import sort_evenly
+from fareloom.operators.zones import BOROUGH, ZONE_AND_BOROUGH, join_zones, totals_by_zone
+from fareloom.plans.reports.daily_max_tip import trips_with_max_tip
+from fareloom.plans.reports.long_trips import long_trips, longest_first
 from fareloom.sources.tables import Source, read_trips, read_zones
 
 
@@ -50,8 +55,27 @@ def dropoff_zone_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unrounded_borough_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """The revenue report before rounding, which shows a NaN or huge sum where the report has null."""
+    """The revenue report before rounding, which shows the NaN or huge sum behind a null."""
     trips, zones = read_trips(spark, source), read_zones(spark, source)
     totals = totals_by_zone(trips, zones, DROPOFF_LOCATION, BOROUGH, revenue_totals())
     revenue = (F.col("revenue_cents") / 100).alias("total_revenue")
     return totals.select("borough", revenue, "trip_count").orderBy(F.desc("total_revenue"))
+
+
+def zone_fare_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """The fare report with the sum and the number of fares behind each average."""
+    trips, zones = read_trips(spark, source), read_zones(spark, source)
+    totals = totals_by_zone(trips, zones, PICKUP_LOCATION, ZONE_AND_BOROUGH, fare_totals())
+    return totals.select("*", average_fare())
+
+
+def long_trips_longest_first(spark: SparkSession, source: Source) -> DataFrame:
+    """The identity and duration of each long trip, in the order of the report."""
+    durations = long_trips(read_trips(spark, source)).select(*IDENTITY, "duration_minutes")
+    return longest_first(durations)
+
+
+def max_tip_trips_by_date(spark: SparkSession, source: Source) -> DataFrame:
+    """The identity and tip of the trips behind each daily maximum, earliest date first."""
+    tips = read_trips(spark, source).select(*IDENTITY, "tip_amount")
+    return sort_evenly(trips_with_max_tip(tips), F.asc("trip_date"))

@@ -37,4 +37,4 @@ def daily_revenue_trend(
 
 
 def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD) -> DataFrame:
-    return daily_revenue_trend(read_trips(spark, source), read_zones(spark, source), period)
+    return daily_revenue_trend(read_trips(spark, source, period), read_zones(spark, source), period)

@@ -51,7 +51,7 @@ def fare_index(
 
 
 def run(spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD) -> DataFrame:
-    return fare_index(read_trips(spark, source), period)
+    return fare_index(read_trips(spark, source, period), period)
 
 
 def _daily_premiums(trips: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fareloom.sources.tables import Source, read_trips, read_zones
 
 
 def payment_mix(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One count per payment type, and tips as a share of fares for cards, where tips are recorded."""
+    """One count per payment type, and tips as a share of fares for cards, which record them."""
     payment = F.col("payment_type")
     counts = {f"{name}_trips": F.count_if(payment == code) for name, code in PAYMENT_TYPES.items()}
     counts["other_trips"] = F.count_if(payment.isNull() | ~payment.isin(*PAYMENT_TYPES.values()))
@@ -20,7 +20,9 @@ def payment_mix(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "card_tips": F.sum(F.when(rated, F.col("tip_amount"))),
         "card_fares": F.sum(F.when(rated, F.col("fare_amount"))),
     }
-    monthly = totals_by_zone(trips, zones, PICKUP_LOCATION, BOROUGH, totals, trip_month=trip_month())
+    monthly = totals_by_zone(
+        trips, zones, PICKUP_LOCATION, BOROUGH, totals, trip_month=trip_month()
+    )
     tip_rate = F.try_divide("card_tips", "card_fares").alias("card_tip_rate")
     return monthly.select("borough", "trip_month", *counts, tip_rate)
 

@@ -13,7 +13,8 @@ from fareloom.sources.tables import Source, read_trips, read_zones
 def top_tips(trips: DataFrame, zones: DataFrame, depth: int = 3) -> DataFrame:
     """Tipping trips with ``tip_rank`` up to ``depth``. Ties share a rank and are all kept."""
     tipping = trips.where(F.isnotnull(PICKUP_TIME) & is_positive("tip_amount"))
-    paired = join_zones(tipping.withColumn("trip_date", trip_date()), zones, PICKUP_LOCATION, BOROUGH)
+    dated = tipping.withColumn("trip_date", trip_date())
+    paired = join_zones(dated, zones, PICKUP_LOCATION, BOROUGH)
     ranked = top_ranked(paired, ["borough", "trip_date"], "tip_amount", depth, "tip_rank")
     return ranked.select("borough", "trip_date", "tip_rank", *trips.columns)
 

@@ -9,6 +9,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams run the same stages again; the default of 100 recompiles them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SQL_DEFAULTS = {
@@ -16,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write a table and its quarantine side by side instead of first sorting the rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 

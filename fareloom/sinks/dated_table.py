@@ -38,7 +38,7 @@ class DatedTable:
 
     spark: SparkSession
     location: str
-    schema: StructType | str
+    schema: StructType
     time_column: str
     grain: Grain
     summary: bool = False
@@ -78,7 +78,7 @@ class DatedTable:
         ``rows`` may be read from this table, provided ``recover`` was called before reading it.
         ``change_id`` must differ from that of the change before.
         """
-        replace_parquet(rows, self._inside(STAGED_ROWS))
+        replace_parquet(rows.to(self.schema), self._inside(STAGED_ROWS))
         staged = json.dumps({"id": change_id, "partitions": list(partitions)})
         storage.write_marker(self.spark, self._inside(STAGED_MARKER), staged)
         self._publish(partitions, change_id)
@@ -103,7 +103,7 @@ class DatedTable:
         storage.write_marker(self.spark, self._inside(APPLIED_MARKER), change_id)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        labelled = rows.withColumn(self.grain, self._partition())
+        labelled = rows.to(self.schema).withColumn(self.grain, self._partition())
         if self.summary:
             # Judging by size, Spark would leave all these small files to a single task.
             spread = labelled.repartition(self.spark.sparkContext.defaultParallelism, self.grain)

@@ -49,4 +49,5 @@ def first_stored_rows(stored: DataFrame, count: int) -> DataFrame:
     files = sorted(stored.inputFiles())[: count + 1]
     names = [file.rsplit("/", 1)[-1] for file in files]
     file_name = F.col("_metadata.file_name")
-    return stored.where(file_name.isin(names)).orderBy(file_name, "_metadata.row_index").limit(count)
+    in_first_files = stored.where(file_name.isin(names))
+    return in_first_files.orderBy(file_name, "_metadata.row_index").limit(count)

@@ -3,7 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fareloom.functions.clock import Period
+from fareloom.functions.trips import PICKUP_TIME
+from fareloom.sources.day_folders import DAY_FOLDER, folder_may_hold
 from fareloom.sources.zone_csv import read_zone_csv
 from fareloom.storage import child
 
@@ -26,8 +30,14 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return spark.read.parquet(locate(source, table))
 
 
-def read_trips(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, "trips")
+def read_trips(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
+    """All trips, or those picked up in ``period``, for which other days' folders are skipped."""
+    trips = read_table(spark, source, "trips")
+    if period:
+        trips = trips.where(period.contains(F.col(PICKUP_TIME)))
+        if DAY_FOLDER in trips.columns:
+            trips = trips.where(folder_may_hold(period))
+    return trips.drop(DAY_FOLDER)
 
 
 def read_updates(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from fareloom.functions.numeric import is_finite
+from fareloom.operators.codegen import compile_apart
 from fareloom.operators.joins import join_back
 from fareloom.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from fareloom.workspace import materialize
 
+LINE_COLUMNS = ("line_id", "file_name", "line_text")
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 
 # How a value of each column type must be written.
@@ -31,11 +33,11 @@ SPELLINGS = {
 
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
     """Turn CSV files into the table of lines that ``parse_trip_lines`` takes."""
-    # Splits of a file are numbered in no set order, so all but its first get ids from a higher range.
+    # Splits of a file are numbered in no set order, so all but its first get higher ids.
     later_split = F.col("_metadata.file_block_start") > 0
     line_id = F.monotonically_increasing_id() + F.when(later_split, 2**62).otherwise(0)
     lines = spark.read.text(location).select(line_id, "_metadata.file_path", "value")
-    return materialize(lines.toDF("line_id", "file_name", "line_text"))
+    return materialize(lines.toDF(*LINE_COLUMNS))
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -45,26 +47,39 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     line's own columns, its ``status`` and the trip columns, which are null unless the status is
     ``OK``. Headers are joined to the lines, so a huge file is parsed by many tasks.
     """
-    records = (
-        join_back(lines.where(F.col("line_text") != ""), _header_layouts(lines), ["file_name"])
-        .where(F.col("line_id") != F.col("header_id"))
-        .withColumn("fields", F.split("line_text", ","))
-        .withColumns({f"{name}_text": _field_text(name) for name in TRIP_COLUMNS})
-        .withColumns({f.name: F.col(f"{f.name}_text").try_cast(f.dataType) for f in TRIP_SCHEMA})
+    # A failing cast costs an exception inside Spark, so the spelling is checked first.
+    typed = compile_apart(_split_lines(lines)).withColumns(
+        {
+            field.name: F.when(F.col("well_spelled"), _text(field.name).try_cast(field.dataType))
+            for field in TRIP_SCHEMA
+        }
     )
     status = (
-        F.when(F.size("fields") != F.col("header_fields"), FIELD_COUNT)
-        .when(reduce(and_, map(_converted, TRIP_SCHEMA)) & _well_spelled(), OK)
+        F.when(~F.col("complete"), FIELD_COUNT)
+        .when(reduce(and_, map(_converted, TRIP_SCHEMA)), OK)
         .otherwise(BAD_VALUE)
     )
     values = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in TRIP_COLUMNS)
-    return records.withColumn("status", status).select(
-        "line_id", "file_name", "line_text", "status", *values
+    return typed.withColumn("status", status).select(*LINE_COLUMNS, "status", *values)
+
+
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Each record's text per trip column, and whether it is ``complete`` and ``well_spelled``."""
+    return (
+        join_back(lines.where(F.col("line_text") != ""), _header_layouts(lines), ["file_name"])
+        .where(F.col("line_id") != F.col("header_id"))
+        .withColumn("fields", F.split("line_text", ","))
+        .select(
+            *LINE_COLUMNS,
+            *(_field_text(name).alias(f"{name}_text") for name in TRIP_COLUMNS),
+            (F.size("fields") == F.col("header_fields")).alias("complete"),
+        )
+        .withColumn("well_spelled", _well_spelled())
     )
 
 
 def _header_layouts(lines: DataFrame) -> DataFrame:
-    """Per file, its header's line id and field count, and each trip column's place (-1 if absent)."""
+    """Per file: its header's line id and field count, and each column's place (-1 if absent)."""
     first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
     # Column names are ASCII, and the first call of lower costs every executor seconds of set-up.
     header = F.translate("line_text", ascii_uppercase, ascii_lowercase)
@@ -86,14 +101,18 @@ def _field_text(name: str) -> Column:
     return F.nullif(F.trim(F.get("fields", f"{name}_at")), F.lit(""))
 
 
+def _text(name: str) -> Column:
+    return F.col(f"{name}_text")
+
+
 def _converted(field: StructField) -> Column:
     """Whether a field is empty or gave a value: not out of range, and no 30 February."""
     value = is_finite(field.name) if field.dataType == DoubleType() else F.isnotnull(field.name)
-    return F.isnull(f"{field.name}_text") | value
+    return _text(field.name).isNull() | value
 
 
 def _well_spelled() -> Column:
     """Check all fields against ``SPELLINGS`` with a single match per line."""
-    texts = (F.coalesce(f"{name}_text", F.lit("")) for name in TRIP_COLUMNS)
+    texts = (F.coalesce(_text(name), F.lit("")) for name in TRIP_COLUMNS)
     pattern = ",".join(f"(?:{SPELLINGS[f.dataType.simpleString()]})?" for f in TRIP_SCHEMA)
     return F.concat_ws(",", *texts).rlike(rf"\A{pattern}\z")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fareloom.functions.clock import midnight, seconds, start_of
 from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME
@@ -14,7 +15,7 @@ from fareloom.workspace import materialize
 
 OUTPUT_NAME = "live_busy_spells.parquet"
 GAP_SECONDS = 600
-STORED_SCHEMA = (
+STORED_COLUMNS = (
     "pulocationid int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trip_count bigint"
 )
 
@@ -57,4 +58,5 @@ def _weeks_in_reach(table: DatedTable, pieces: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "last_pickup", "week")
+    schema = StructType.fromDDL(STORED_COLUMNS)
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), schema, "last_pickup", "week")

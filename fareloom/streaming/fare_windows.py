@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fareloom.functions.columns import sums
 from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME, average_fare, fare_totals
@@ -14,7 +15,7 @@ from fareloom.workspace import materialize
 
 OUTPUT_NAME = "live_fare_windows.parquet"
 WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "30 minutes"
-STORED_SCHEMA = (
+STORED_COLUMNS = (
     "window_start timestamp_ntz, zone string, borough string, "
     "trip_count bigint, fare_sum double, fare_count bigint"
 )
@@ -47,4 +48,5 @@ def result(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "window_start", "week")
+    schema = StructType.fromDDL(STORED_COLUMNS)
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), schema, "window_start", "week")

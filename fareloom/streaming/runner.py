@@ -12,13 +12,22 @@ from fareloom.workspace import intermediate_scope
 
 CHECKPOINT_FOLDER = "_checkpoints"
 
+# By default Spark silently skips a file that is over a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_arrivals(
-    spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    file_pattern: str = "*",
 ) -> DataFrame:
-    """Stream the Parquet files that appear in ``landing_dir``, with the declared ``schema``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(landing_dir)
+    """Stream the Parquet files in ``landing_dir`` whose names match, with the declared schema."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir, pathGlobFilter=file_pattern, recursiveFileLookup=True)
 
 
 def launch(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fareloom.functions.clock import SECONDS_PER_DAY, date_of, elapsed_whole_seconds
 from fareloom.functions.trips import DROPOFF_TIME
@@ -14,7 +15,7 @@ from fareloom.streaming.runner import launch
 OUTPUT_NAME = "live_update_delays.parquet"
 TIMELY_NAME, LATE_NAME = "timely_updates.parquet", "late_updates.parquet"
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
-STORED_SCHEMA = (
+STORED_COLUMNS = (
     "received_date date, vendorid int, message_count bigint, late_count bigint, "
     "max_delay_seconds bigint"
 )
@@ -63,5 +64,5 @@ def result(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _monitor(spark: SparkSession, output_dir: str) -> DatedTable:
-    location = child(output_dir, OUTPUT_NAME)
-    return DatedTable(spark, location, STORED_SCHEMA, "received_date", "week", summary=True)
+    location, schema = child(output_dir, OUTPUT_NAME), StructType.fromDDL(STORED_COLUMNS)
+    return DatedTable(spark, location, schema, "received_date", "week", summary=True)

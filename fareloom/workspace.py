@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive lost executors."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,12 +17,12 @@ _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only on a single machine may a temporary one stand in."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="fareloom-")).as_uri())
     return context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Small tables full of awkward values. Every row, and every damaged line, is made up for the tests."""
+"""Small tables full of awkward values. Every row and damaged line is made up for the tests."""
 
 import math
 import random
@@ -124,7 +124,8 @@ def build():
 
 
 def _odd_trip(chance):
-    fare, tip = chance.choice([4.5, 9.0, 9.0, 18.0, 18.01, 70.3]), chance.choice([0.0, 1.5, 4.5, 9.99])
+    fare = chance.choice([4.5, 9.0, 9.0, 18.0, 18.01, 70.3])
+    tip = chance.choice([0.0, 1.5, 4.5, 9.99])
     record = trip(
         at(chance.choice(MOMENTS)) + timedelta(seconds=chance.choice(OFFSETS)),
         chance.choice(DURATIONS),

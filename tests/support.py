@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with lists of rows or with DuckDB."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from importlib.resources import files
@@ -9,8 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from fareloom.operators.joins import BROADCAST_LIMIT_SETTING
 from fareloom.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA, ZONE_COLUMNS, ZONE_SCHEMA
 
 SCHEMAS = {
@@ -21,6 +23,13 @@ SCHEMAS = {
     "trip_lines": pa.schema({"line_id": "int64", "file_name": "string", "line_text": "string"}),
 }
 
+# The plans that very large inputs get: no broadcasts, and every shuffle spread over many tasks.
+LARGE_SCALE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 at = datetime.fromisoformat
 
 
@@ -68,7 +77,8 @@ def write_source(folder, **tables):
 
 
 def frame(spark, table, records):
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), SCHEMAS[table]))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), SCHEMAS[table]), schema)
 
 
 def rows(result, *columns):
@@ -107,13 +117,31 @@ def library_sql(name):
     return files("fareloom").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def assert_matches_sql(result, source, sql):
-    actual, expected = result.toArrow(), run_sql(source, sql)
+def assert_matches_sql(actual, source, sql):
+    expected = run_sql(source, sql)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows(actual), rows(expected))
 
 
+def run_together(calls):
+    """Make the calls ``{name: (function, *arguments)}``; return their Arrow results as futures.
+
+    A small job spends its time being planned, so running several side by side saves minutes.
+    """
+
+    def fetch(function, *arguments):
+        return function(*arguments).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(fetch, *call) for name, call in calls.items()}
+
+
+def file_versions(folder):
+    """When each data file below a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
