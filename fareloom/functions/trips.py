@@ -99,10 +99,13 @@ def has_plausible_fare() -> Column:
     return (F.col("fare_amount") > 0) & (F.col("fare_amount") <= HIGHEST_FARE)
 
 
+def has_plausible_readings() -> Column:
+    return has_plausible_distance() & has_plausible_fare() & has_plausible_duration()
+
+
 def is_plausibly_metered() -> Column:
     """Whether the fare should follow from distance and time, and all three readings make sense."""
-    metered = F.col("ratecodeid") == METERED_RATE
-    return metered & has_plausible_distance() & has_plausible_fare() & has_plausible_duration()
+    return (F.col("ratecodeid") == METERED_RATE) & has_plausible_readings()
 
 
 def has_route() -> Column:

@@ -42,6 +42,7 @@ from fareloom.plans.network import (
     borough_flows,
     distinct_routes,
     flow_rank,
+    publishable_counts,
     route_durations,
     service_areas,
     top_destinations,
@@ -53,6 +54,7 @@ from fareloom.plans.quality import (
     drift,
     duplicates,
     fare_outliers,
+    fault_hotspots,
     location_coverage,
     reversals,
     total_audit,
@@ -67,6 +69,7 @@ from fareloom.plans.revenue import (
     fare_change,
     fare_index,
     fare_quantiles,
+    flat_fares,
     long_trip_share,
     payment_mix,
     rollup,
@@ -144,6 +147,7 @@ BATCH_JOBS = {
     "billable_trips": billable.run,
     "update_impact_by_vendor": update_impact.run,
     "weekly_column_drift": drift.run,
+    "fault_hotspots": fault_hotspots.run,
     "revenue_rollup": rollup.run,
     "daily_borough_revenue_trend": daily_trend.run,
     "monthly_zone_fare_change": fare_change.run,
@@ -153,6 +157,7 @@ BATCH_JOBS = {
     "fare_and_tip_by_distance": distance_bands.run,
     "approx_fare_quantiles": fare_quantiles.run,
     "daily_fare_index": fare_index.run,
+    "flat_fares_against_meter": flat_fares.run,
     "weekday_hour_traffic": weekly_traffic.run,
     "hourly_zone_flow": hourly_flow.run,
     "peak_concurrent_trips": peak_fleet.run,
@@ -164,6 +169,7 @@ BATCH_JOBS = {
     "top_destinations_per_zone": top_destinations.run,
     "route_duration_percentiles": route_durations.run,
     "approx_distinct_routes": distinct_routes.run,
+    "publishable_route_counts": publishable_counts.run,
     "zone_flow_rank": flow_rank.run,
     "zone_travel_times": travel_times.run,
     "zone_communities": service_areas.run,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.numeric import uniform_hash
 from fareloom.operators.joins import join_back
 
-ROWS_PER_CELL = 4096
+ROWS_PER_CELL = 256
 
 
 def with_lottery_ticket(stored: DataFrame, seed: int) -> DataFrame:

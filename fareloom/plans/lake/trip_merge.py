@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 from fareloom.functions.trips import PICKUP_TIME
 from fareloom.operators.upsert import apply_updates
 from fareloom.sinks.dated_table import DatedTable
-from fareloom.sinks.update_log import append_unseen, update_log
+from fareloom.sinks.update_log import append_unseen, distinct_messages, update_log
 from fareloom.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA, conform, extended
 from fareloom.sources.tables import Source, read_trips, read_updates
 from fareloom.storage import child
@@ -39,7 +39,7 @@ def merge_updates(table: DatedTable, updates: DataFrame) -> None:
     stop or not, changes nothing.
     """
     log = update_log(table.spark, child(table.location, LOG_FOLDER), PICKUP_TIME)
-    messages = conform(updates, UPDATE_SCHEMA)
+    messages = distinct_messages(conform(updates, UPDATE_SCHEMA))
     days, weeks = table.partitions_of(messages), log.partitions_of(messages)
     append_unseen(log, messages, weeks)
 

@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.columns import named
 from fareloom.functions.numeric import finite
-from fareloom.functions.trips import (
-    HIGHEST_FARE,
-    ROUTE,
-    exact_minutes,
-    has_plausible_distance,
-    has_plausible_duration,
-    has_plausible_fare,
-)
+from fareloom.functions.trips import HIGHEST_FARE, ROUTE, exact_minutes, has_plausible_readings
 from fareloom.operators.codegen import compile_apart
 from fareloom.operators.joins import join_back
 from fareloom.operators.pooling import pool_with_peers
@@ -79,12 +72,7 @@ def _with_readings(trips: DataFrame) -> DataFrame:
         "fare": F.log1p(F.abs(finite("fare_amount"))),
         "tolls": F.log1p(F.abs(finite("tolls_amount"))),
     }
-    plausible = (
-        has_plausible_distance()
-        & has_plausible_duration()
-        & has_plausible_fare()
-        & (F.abs("tolls_amount") <= HIGHEST_FARE)
-    )
+    plausible = has_plausible_readings() & (F.abs("tolls_amount") <= HIGHEST_FARE)
     return (
         trips.withColumn("minutes", exact_minutes())
         .withColumns(readings)

@@ -21,11 +21,19 @@ from fareloom.workspace import output_folder
 OUTPUT_NAME = "checked_trips"
 VALID, QUARANTINED = "valid", "quarantined"
 
+# In the order in which a quarantined trip's reasons are listed.
+RULES = (
+    "missing_time",
+    "out_of_period",
+    "bad_duration",
+    "bad_distance",
+    "bad_amount",
+    "unknown_location",
+)
 
-def with_reasons(
-    trips: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
-) -> DataFrame:
-    """Add ``reasons``: the broken rules' names joined by commas, or null for a valid trip."""
+
+def with_broken_rules(trips: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
+    """Add a column for each of the ``RULES`` that is true where the trip breaks it."""
     looked_up = join_route_zones(trips, one_row_per_location(zones), ["locationid"], "left")
     amounts_fine = (finite("fare_amount") >= 0) & (finite("total_amount") >= 0)
     broken = {
@@ -36,8 +44,16 @@ def with_reasons(
         "bad_amount": _false_or_null(amounts_fine),
         "unknown_location": F.isnull("pickup_locationid") | F.isnull("dropoff_locationid"),
     }
-    reasons = F.concat_ws(",", *(F.when(applies, name) for name, applies in broken.items()))
-    return looked_up.select(*trips.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
+    return looked_up.withColumns(broken).select(*trips.columns, *RULES)
+
+
+def with_reasons(
+    trips: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Add ``reasons``: the broken rules' names joined by commas, or null for a valid trip."""
+    reasons = F.concat_ws(",", *(F.when(F.col(rule), rule) for rule in RULES))
+    checked = with_broken_rules(trips, zones, period)
+    return checked.withColumn("reasons", F.nullif(reasons, F.lit(""))).drop(*RULES)
 
 
 def run(

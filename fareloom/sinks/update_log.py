@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.sinks.dated_table import DatedTable, Partitions
 from fareloom.sources.schemas import UPDATE_SCHEMA
+from fareloom.workspace import materialize
 
 
 def update_log(spark: SparkSession, location: str, time_column: str) -> DatedTable:
@@ -11,12 +12,17 @@ def update_log(spark: SparkSession, location: str, time_column: str) -> DatedTab
     return DatedTable(spark, location, UPDATE_SCHEMA, time_column, "week")
 
 
+def distinct_messages(updates: DataFrame) -> DataFrame:
+    """Each message once. It is stored, because a streaming batch is read in full at every use."""
+    return materialize(updates.dropDuplicates(["update_id"]))
+
+
 def append_unseen(log: DatedTable, messages: DataFrame, weeks: Partitions) -> None:
-    """Append those of ``messages``, which fall in ``weeks``, that the log does not hold yet.
+    """Append those ``distinct_messages``, all within ``weeks``, that the log does not hold yet.
 
     Copies of a message share its times, so only these weeks are searched, and there is no horizon
     beyond which a copy slips through. Repeating a stopped append adds just what is missing.
     """
     # With the semi join first, a small batch filters the logged ids instead of shuffling them.
     seen = log.read(weeks).select("update_id").join(messages, "update_id", "left_semi")
-    log.append(messages.dropDuplicates(["update_id"]).join(seen, "update_id", "left_anti"))
+    log.append(messages.join(seen, "update_id", "left_anti"))

@@ -8,10 +8,10 @@ from pyspark.sql.types import LongType
 from fareloom.functions.trips import PICKUP_TIME
 from fareloom.operators.upsert import winning_updates
 from fareloom.sinks.dated_table import DatedTable
-from fareloom.sinks.update_log import append_unseen, update_log
+from fareloom.sinks.update_log import append_unseen, distinct_messages, update_log
 from fareloom.sources.schemas import UPDATE_SCHEMA, extended
 from fareloom.storage import child
-from fareloom.streaming.runner import launch
+from fareloom.streaming.runner import for_each_batch, launch
 
 OUTPUT_NAME = "live_trip_versions.parquet"
 LOG_NAME = "live_trip_version_log.parquet"
@@ -27,12 +27,13 @@ def start(updates: DataFrame, output_dir: str, every_seconds: int | None = None)
     table = _table(updates.sparkSession, output_dir)
     log = update_log(updates.sparkSession, child(output_dir, LOG_NAME), PICKUP_TIME)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        weeks = log.partitions_of(batch)
-        append_unseen(log, batch, weeks)
+    def upsert(batch: DataFrame) -> None:
+        messages = distinct_messages(batch)
+        weeks = log.partitions_of(messages)
+        append_unseen(log, messages, weeks)
         table.overwrite(winning_updates(log.read(weeks), version_count=F.count("*")))
 
-    return launch(updates.writeStream.foreachBatch(upsert), output_dir, OUTPUT_NAME, every_seconds)
+    return launch(for_each_batch(updates, upsert), output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fareloom.plans.reports.borough_revenue import borough_report, location_totals
 from fareloom.sinks.results import replace_parquet
 from fareloom.storage import child
-from fareloom.streaming.runner import launch
-from fareloom.workspace import intermediate_scope, materialize
+from fareloom.streaming.runner import for_each_batch, launch
+from fareloom.workspace import materialize
 
 OUTPUT_NAME = "live_borough_revenue.parquet"
 
@@ -21,13 +21,12 @@ def start(
     restart with a newer lookup restates the history too.
     """
 
-    def store(per_location: DataFrame, _batch_id: int) -> None:
-        with intermediate_scope(trips.sparkSession):
-            # Stored first, so that the state is updated once and in full whatever the join skips.
-            report = borough_report(materialize(per_location), zones)
-            replace_parquet(report, child(output_dir, OUTPUT_NAME))
+    def store(per_location: DataFrame) -> None:
+        # Stored first, so that the state is updated once and in full whatever the join skips.
+        report = borough_report(materialize(per_location), zones)
+        replace_parquet(report, child(output_dir, OUTPUT_NAME))
 
-    writer = location_totals(trips).writeStream.outputMode("complete").foreachBatch(store)
+    writer = for_each_batch(location_totals(trips), store).outputMode("complete")
     return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
 
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
-from fareloom.functions.trips import PICKUP_TIME
-from fareloom.plans.reports.daily_max_tip import trips_with_max_tip
+from fareloom.functions.trips import PICKUP_TIME, trip_date
+from fareloom.operators.joins import join_back
+from fareloom.plans.reports.daily_max_tip import max_tip_per_day
 from fareloom.sinks.dated_table import DatedTable, Partitions
 from fareloom.sources.schemas import TRIP_SCHEMA, extended
 from fareloom.storage import child
 from fareloom.streaming.runner import launch, merge_each_batch
+from fareloom.workspace import materialize
 
 OUTPUT_NAME = "live_max_tip_trips.parquet"
 STORED_SCHEMA = extended(TRIP_SCHEMA, trip_date=DateType())
@@ -21,9 +23,13 @@ def start(trips: DataFrame, output_dir: str, every_seconds: int | None = None) -
     table = _table(trips.sparkSession, output_dir)
 
     def merge(batch: DataFrame) -> tuple[DataFrame, Partitions]:
-        months = table.partitions_of(batch)
-        contenders = table.read(months).drop("trip_date").unionByName(batch)
-        return trips_with_max_tip(contenders), months
+        batch_maxima = materialize(max_tip_per_day(batch))
+        months = table.partitions_of(batch_maxima)
+        leaders = table.read(months)
+        tips = leaders.select("trip_date", "tip_amount").union(batch_maxima)
+        maxima = tips.groupBy("trip_date").agg(F.max("tip_amount").alias("tip_amount"))
+        contenders = leaders.unionByName(batch.withColumn("trip_date", trip_date()))
+        return join_back(contenders, maxima, maxima.columns, "left_semi"), months
 
     tipped = trips.where(F.isnotnull(PICKUP_TIME) & F.isnotnull("tip_amount"))
     return launch(merge_each_batch(tipped, table, merge), output_dir, OUTPUT_NAME, every_seconds)
@@ -34,4 +40,4 @@ def result(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, PICKUP_TIME, "month")
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, "trip_date", "month")

@@ -44,6 +44,16 @@ def launch(
     return writer.option("checkpointLocation", child(output_dir, CHECKPOINT_FOLDER, name)).start()
 
 
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A writer that hands every batch to ``store``, which must not mind getting one twice."""
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with intermediate_scope(stream.sparkSession):
+            store(batch)
+
+    return stream.writeStream.foreachBatch(apply)
+
+
 def merge_each_batch(
     stream: DataFrame, table: DatedTable, merge: Callable[[DataFrame], tuple[DataFrame, Partitions]]
 ) -> DataStreamWriter:

@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from fareloom.functions.clock import SECONDS_PER_DAY, date_of, elapsed_whole_seconds
 from fareloom.functions.trips import DROPOFF_TIME
 from fareloom.sinks.dated_table import DatedTable
-from fareloom.sinks.update_log import append_unseen, update_log
+from fareloom.sinks.update_log import append_unseen, distinct_messages, update_log
 from fareloom.storage import child
-from fareloom.streaming.runner import launch
+from fareloom.streaming.runner import for_each_batch, launch
 
 OUTPUT_NAME = "live_update_delays.parquet"
 TIMELY_NAME, LATE_NAME = "timely_updates.parquet", "late_updates.parquet"
@@ -50,13 +50,14 @@ def start(updates: DataFrame, output_dir: str, every_seconds: int | None = None)
     timely = update_log(spark, child(output_dir, TIMELY_NAME), "received_at")
     late = update_log(spark, child(output_dir, LATE_NAME), "received_at")
 
-    def land(batch: DataFrame, _batch_id: int) -> None:
-        weeks = timely.partitions_of(batch)
-        append_unseen(timely, batch.where(~is_late()), weeks)
-        append_unseen(late, batch.where(is_late()), weeks)
+    def land(batch: DataFrame) -> None:
+        messages = distinct_messages(batch)
+        weeks = timely.partitions_of(messages)
+        append_unseen(timely, messages.where(~is_late()), weeks)
+        append_unseen(late, messages.where(is_late()), weeks)
         monitor.overwrite(delay_report(timely.read(weeks).unionByName(late.read(weeks))))
 
-    return launch(updates.writeStream.foreachBatch(land), output_dir, OUTPUT_NAME, every_seconds)
+    return launch(for_each_batch(updates, land), output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:
