@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.workspace import materialize
+from fareloom.workspace import cached, materialize
 
 # MLlib solves the normal equations for 4096 features at most.
 MOST_EFFECTS = 4000
@@ -79,12 +79,9 @@ class AdditiveModel:
         encoder = CountVectorizer(inputCol="_terms", outputCol="_flags", vocabSize=MOST_EFFECTS)
         encoding = encoder.fit(cells)
         assembler = VectorAssembler(inputCols=[*self.numbers, "_flags"], outputCol="features")
-        design = assembler.transform(encoding.transform(cells))
-        design = design.select("features", self.label, "_rows").cache()
-        try:
+        encoded = assembler.transform(encoding.transform(cells))
+        with cached(encoded.select("features", self.label, "_rows")) as design:
             solved = self._regression(row_count).fit(design)
-        finally:
-            design.unpersist()
 
         names = [*self.numbers, *encoding.vocabulary]
         effects = dict(zip(names, solved.coefficients.toArray().tolist(), strict=True))

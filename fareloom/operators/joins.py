@@ -14,7 +14,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from fareloom.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.fareloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 BYTES_PER_FIELD = 8
 
 

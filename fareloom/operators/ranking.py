@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import join_back
-from fareloom.workspace import materialize
 
 
 def sort_evenly(rows: DataFrame, *order: Column) -> DataFrame:
     """Sort across partitions, letting rows that tie on ``order`` spread over several of them.
 
-    A global sort reads its input twice, first to sample it. The rows are therefore stored, so that
-    the table they were picked from is scanned once, with a number that splits even identical rows.
+    Ties are broken by input partition, which splits even a mass of identical rows and is the same
+    when a task is retried.
     """
-    numbered = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    return numbered.orderBy(*order, "_tie").drop("_tie")
+    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
 
 
 def first_numbered(rows: DataFrame, order: Column, count: int) -> DataFrame:

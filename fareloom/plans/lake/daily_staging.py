@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.clock import Period
 from fareloom.functions.trips import PICKUP_TIME, REPORTING_PERIOD
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.day_folders import DAY_FOLDER, day_folder
 from fareloom.sources.tables import Source, read_trips
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "trips_by_day.parquet"
 
@@ -37,5 +35,5 @@ def run(
     period: Period = REPORTING_PERIOD,
 ) -> DataFrame:
     """Stage the trips of the delivery ``period`` and describe the table as read back."""
-    location = child(output_folder(spark, output_dir), OUTPUT_NAME)
+    location = result_location(spark, source, output_dir, OUTPUT_NAME)
     return describe_days(stage_by_day(read_trips(spark, source), location, period))

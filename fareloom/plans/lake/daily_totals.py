@@ -51,6 +51,7 @@ def refresh_report(table: DatedTable, trips: DataFrame, updates: DataFrame, cuto
     These dates are recomputed from their trips and all their updates, old and new. Adjusting the
     stored figures would not do: when the best-tipping trip is withdrawn, the highest tip falls.
     """
+    table.require_stored()
     trips, updates = (rows.withColumn("trip_date", trip_date()) for rows in (trips, updates))
     days = table.partitions_of(updates.where(_received_since(cutoff)))
     affected = table.falls_in(days)

@@ -8,11 +8,11 @@ from pyspark.sql.types import LongType
 from fareloom.functions.trips import PICKUP_TIME
 from fareloom.operators.upsert import apply_updates
 from fareloom.sinks.dated_table import DatedTable
+from fareloom.sinks.results import result_location
 from fareloom.sinks.update_log import append_unseen, distinct_messages, update_log
 from fareloom.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA, conform, extended
 from fareloom.sources.tables import Source, read_trips, read_updates
 from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "current_trips.parquet"
 STORED_SCHEMA = extended(TRIP_SCHEMA, update_id=LongType())
@@ -21,9 +21,9 @@ STORED_SCHEMA = extended(TRIP_SCHEMA, update_id=LongType())
 LOG_FOLDER = "_merged/updates"
 
 
-def trip_table(spark: SparkSession, output_dir: str) -> DatedTable:
+def trip_table(spark: SparkSession, location: str) -> DatedTable:
     """The stored trips. The pickup time is part of a trip's identity, so no update moves a row."""
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), STORED_SCHEMA, PICKUP_TIME, "day")
+    return DatedTable(spark, location, STORED_SCHEMA, PICKUP_TIME, "day")
 
 
 def store_trips(table: DatedTable, trips: DataFrame) -> None:
@@ -38,6 +38,7 @@ def merge_updates(table: DatedTable, updates: DataFrame) -> None:
     later merge can neither undo a newer one nor revive a withdrawn trip, and merging again, after a
     stop or not, changes nothing.
     """
+    table.require_stored()
     log = update_log(table.spark, child(table.location, LOG_FOLDER), PICKUP_TIME)
     messages = distinct_messages(conform(updates, UPDATE_SCHEMA))
     days, weeks = table.partitions_of(messages), log.partitions_of(messages)
@@ -50,13 +51,15 @@ def merge_updates(table: DatedTable, updates: DataFrame) -> None:
 
 def run_merge(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Merge ``trip_updates`` into the table already stored in ``output_dir`` and return it."""
-    table = trip_table(spark, output_dir)
+    table = trip_table(spark, child(output_dir, OUTPUT_NAME))
     merge_updates(table, read_updates(spark, source))
     return table.read()
 
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store ``trips`` afresh, merge ``trip_updates`` into them and return the merged table."""
-    folder = output_folder(spark, output_dir)
-    store_trips(trip_table(spark, folder), read_trips(spark, source))
-    return run_merge(spark, source, folder)
+    trips, updates = read_trips(spark, source), read_updates(spark, source)
+    table = trip_table(spark, result_location(spark, source, output_dir, OUTPUT_NAME))
+    store_trips(table, trips)
+    merge_updates(table, updates)
+    return table.read()

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.trips import PICKUP_LOCATION
 from fareloom.operators.sampling import lowest_tickets, with_lottery_ticket
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "trip_sample.parquet"
 
@@ -33,4 +31,4 @@ def run(
 ) -> DataFrame:
     """Replace the stored sample and return it. The same files and seed give the same rows."""
     sample = stratified_sample(read_trips(spark, source), seed)
-    return replace_parquet(sample, child(output_folder(spark, output_dir), OUTPUT_NAME))
+    return replace_parquet(sample, result_location(spark, source, output_dir, OUTPUT_NAME))

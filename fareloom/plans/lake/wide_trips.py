@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.functions.trips import trip_date, whole_minutes
 from fareloom.operators.zones import join_route_zones
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips, read_zones
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "trips_with_zones.parquet"
 
@@ -21,4 +19,4 @@ def trips_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored wide table and return it."""
     wide = trips_with_zones(read_trips(spark, source), read_zones(spark, source))
-    return replace_parquet(wide, child(output_folder(spark, output_dir), OUTPUT_NAME))
+    return replace_parquet(wide, result_location(spark, source, output_dir, OUTPUT_NAME))

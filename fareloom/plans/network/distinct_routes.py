@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from fareloom.functions.clock import Grain, start_of
 from fareloom.functions.columns import stack
 from fareloom.functions.trips import PICKUP_TIME, ROUTE, has_route, trip_date
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "daily_route_sketches.parquet"
 
@@ -47,5 +45,5 @@ def estimate_routes(sketches: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored sketches and answer from them."""
-    location = child(output_folder(spark, output_dir), OUTPUT_NAME)
+    location = result_location(spark, source, output_dir, OUTPUT_NAME)
     return estimate_routes(replace_parquet(daily_sketches(read_trips(spark, source)), location))

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.trips import AMOUNTS
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "billable_trips.parquet"
 
@@ -33,4 +31,4 @@ def billable_trips(trips: DataFrame) -> DataFrame:
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored table of billable trips and return it."""
     billable = billable_trips(read_trips(spark, source))
-    return replace_parquet(billable, child(output_folder(spark, output_dir), OUTPUT_NAME))
+    return replace_parquet(billable, result_location(spark, source, output_dir, OUTPUT_NAME))

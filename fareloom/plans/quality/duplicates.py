@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "distinct_trips.parquet"
 
@@ -23,4 +21,4 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored table of distinct records and return it."""
     distinct = distinct_trips(read_trips(spark, source))
-    return replace_parquet(distinct, child(output_folder(spark, output_dir), OUTPUT_NAME))
+    return replace_parquet(distinct, result_location(spark, source, output_dir, OUTPUT_NAME))

@@ -13,10 +13,8 @@ from fareloom.functions.trips import (
     has_plausible_duration,
 )
 from fareloom.operators.zones import join_route_zones, one_row_per_location
-from fareloom.sinks.results import replace_split
+from fareloom.sinks.results import replace_split, result_location
 from fareloom.sources.tables import Source, read_trips, read_zones
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "checked_trips"
 VALID, QUARANTINED = "valid", "quarantined"
@@ -65,7 +63,7 @@ def run(
     """Replace ``outcome=valid`` and ``outcome=quarantined`` in one scan; return the quarantine."""
     checked = with_reasons(read_trips(spark, source), read_zones(spark, source), period)
     outcome = F.when(F.isnull("reasons"), VALID).otherwise(QUARANTINED)
-    location = child(output_folder(spark, output_dir), OUTPUT_NAME)
+    location = result_location(spark, source, output_dir, OUTPUT_NAME)
     _, quarantine = replace_split(
         checked.withColumn("outcome", outcome), location, "outcome", [VALID, QUARANTINED]
     )

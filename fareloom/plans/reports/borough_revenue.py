@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from fareloom.functions.columns import named, sums
 from fareloom.functions.trips import DROPOFF_LOCATION, revenue_totals, total_revenue
 from fareloom.operators.zones import BOROUGH, join_zones
-from fareloom.sinks.results import first_stored_rows, replace_parquet
+from fareloom.sinks.results import first_stored_rows, replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips, read_zones
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "q3_revenue_by_borough.parquet"
 PREVIEW_ROWS = 20
@@ -39,6 +37,6 @@ def revenue_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored report, print its first rows and return it."""
     report = revenue_by_borough(read_trips(spark, source), read_zones(spark, source))
-    stored = replace_parquet(report, child(output_folder(spark, output_dir), OUTPUT_NAME))
+    stored = replace_parquet(report, result_location(spark, source, output_dir, OUTPUT_NAME))
     first_stored_rows(stored, PREVIEW_ROWS).show(PREVIEW_ROWS)
     return stored

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.trips import PICKUP_TIME, trip_date
 from fareloom.operators.ranking import rows_at_group_max
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "q4_max_tip_per_day.parquet"
 TRIPS_OUTPUT_NAME = "q4_trips_with_max_tip.parquet"
@@ -39,7 +37,7 @@ def earliest_trips_with_max_tip(trips: DataFrame, maxima: DataFrame, count: int)
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace and return the stored daily maxima, and print the first trips that reached them."""
     trips = read_trips(spark, source)
-    location = child(output_folder(spark, output_dir), OUTPUT_NAME)
+    location = result_location(spark, source, output_dir, OUTPUT_NAME)
     stored = replace_parquet(max_tip_per_day(trips), location)
     earliest_trips_with_max_tip(trips, stored, PREVIEW_ROWS).show(PREVIEW_ROWS)
     return stored
@@ -47,7 +45,7 @@ def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> D
 
 def run_trips(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace and return the stored list of all such trips, and print the first by date."""
-    location = child(output_folder(spark, output_dir), TRIPS_OUTPUT_NAME)
+    location = result_location(spark, source, output_dir, TRIPS_OUTPUT_NAME)
     leaders = trips_with_max_tip(read_trips(spark, source))
     stored = replace_parquet(leaders.hint("rebalance", "trip_date"), location)
     stored.orderBy("trip_date").show(PREVIEW_ROWS)

@@ -10,10 +10,9 @@ from fareloom.functions.trips import (
     whole_minutes,
 )
 from fareloom.operators.ranking import first_numbered, sort_evenly
-from fareloom.sinks.results import first_stored_rows, replace_parquet
+from fareloom.sinks.results import first_stored_rows, replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
-from fareloom.storage import child
-from fareloom.workspace import output_folder
+from fareloom.workspace import cached
 
 OUTPUT_NAME = "q1_long_trips.parquet"
 PREVIEW_ROWS = 20
@@ -34,8 +33,11 @@ def longest_first(trips: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored report, print its first rows and return it."""
-    ordered = longest_first(long_trips(read_trips(spark, source)))
-    stored = replace_parquet(ordered, child(output_folder(spark, output_dir), OUTPUT_NAME))
+    location = result_location(spark, source, output_dir, OUTPUT_NAME)
+    # A global sort reads its input twice, first to sample it. Caching the few percent of trips that
+    # qualify keeps that second read off the full table.
+    with cached(long_trips(read_trips(spark, source))) as chosen:
+        stored = replace_parquet(longest_first(chosen), location)
     first_stored_rows(stored, PREVIEW_ROWS).show(PREVIEW_ROWS)
     return stored
 

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from fareloom.functions.trips import PICKUP_LOCATION, average_fare, fare_totals
 from fareloom.operators.ranking import first_numbered
 from fareloom.operators.zones import ZONE_AND_BOROUGH, totals_by_zone
-from fareloom.sinks.results import first_stored_rows, replace_parquet
+from fareloom.sinks.results import first_stored_rows, replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips, read_zones
-from fareloom.storage import child
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "q2_avg_fare_by_zone.parquet"
 PREVIEW_ROWS = 50
@@ -24,7 +22,7 @@ def average_fare_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored report, print its first rows with names in full and return it."""
     report = average_fare_by_zone(read_trips(spark, source), read_zones(spark, source))
-    stored = replace_parquet(report, child(output_folder(spark, output_dir), OUTPUT_NAME))
+    stored = replace_parquet(report, result_location(spark, source, output_dir, OUTPUT_NAME))
     first_stored_rows(stored, PREVIEW_ROWS).show(PREVIEW_ROWS, truncate=False)
     return stored
 

@@ -43,6 +43,10 @@ class DatedTable:
     grain: Grain
     summary: bool = False
 
+    def require_stored(self) -> None:
+        if not storage.exists(self.spark, self.location):
+            raise FileNotFoundError(f"There is no table at {self.location}")
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` fall in. The calendar bounds the list, not the row count."""
         partitions = rows.select(self._partition().alias("start")).distinct()

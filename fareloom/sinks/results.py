@@ -2,10 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import storage
+from fareloom.sources.tables import Source, locate
+from fareloom.workspace import output_folder
+
+
+def result_location(spark: SparkSession, source: Source, output_dir: str | None, name: str) -> str:
+    """Where the result ``name`` goes. Results can serve as trips, but never to their own job."""
+    location = storage.child(output_folder(spark, output_dir), name)
+    if storage.lies_within(spark, locate(source, "trips"), location):
+        raise ValueError(f"Replacing {location} would overwrite the job's own source")
+    return location
 
 
 def replace_parquet(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.plans.reports.borough_revenue import borough_report, location_totals
+from fareloom.session import temporary_settings
 from fareloom.sinks.results import replace_parquet
 from fareloom.storage import child
 from fareloom.streaming.runner import for_each_batch, launch
@@ -11,6 +12,9 @@ from fareloom.workspace import materialize
 
 OUTPUT_NAME = "live_borough_revenue.parquet"
 
+# Each batch writes a file per state partition. The session's count is meant for trips, not totals.
+STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start(
     trips: DataFrame, zones: DataFrame, output_dir: str, every_seconds: int | None = None
@@ -27,7 +31,8 @@ def start(
         replace_parquet(report, child(output_dir, OUTPUT_NAME))
 
     writer = for_each_batch(location_totals(trips), store).outputMode("complete")
-    return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
+    with temporary_settings(trips.sparkSession, STATE_SETTINGS):
+        return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def read_arrivals(
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir, pathGlobFilter=file_pattern, recursiveFileLookup=True)
+    return reader.parquet(landing_dir, pathGlobFilter=file_pattern).select(*schema.names)
 
 
 def launch(
@@ -61,12 +61,16 @@ def merge_each_batch(
 
     ``merge`` returns the new content of the partitions that a batch changes, and their names.
     Spark replays the last batch after a stop; the table's record of its latest change tells whether
-    that batch is already in.
+    that batch is already in. A query with another checkpoint would count everything again, so it
+    is refused.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        change_id = f"batch-{batch_id}"
-        if table.recover() != change_id:
+        query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        change_id, latest = f"{query_id}/{batch_id}", table.recover()
+        if latest and not latest.startswith(f"{query_id}/"):
+            raise RuntimeError(f"{table.location} was written under another checkpoint")
+        if latest != change_id:
             with intermediate_scope(table.spark):
                 table.rewrite(*merge(batch), change_id)
 

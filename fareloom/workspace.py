@@ -51,6 +51,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors within the block. Lost parts are computed again."""
+    try:
+        yield frame.cache()
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def intermediate_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` created in it, and no others.

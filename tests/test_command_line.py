@@ -60,6 +60,19 @@ def test_wrong_arguments_fail_before_anything_is_written(arguments, output_dir):
     assert not Path(output_dir).exists()
 
 
+def test_a_job_refuses_to_replace_its_own_source(output_dir):
+    earlier_result = Path(output_dir, "distinct_trips.parquet")
+    write_table(earlier_result / "part-0.parquet", "trips", [trip()])
+    with pytest.raises(ValueError, match="own source"):
+        main(["dedupe_trips", "--trips", str(earlier_result), "--output", output_dir])
+    assert len(stored_rows(earlier_result)) == 1
+
+
+def test_defaults_give_way_to_the_callers_settings(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_an_unknown_name_is_refused_by_the_library_too(spark, source, output_dir):
     with pytest.raises(ValueError, match="Unknown job 'NoSuchJob'"):
         run_job(spark, "NoSuchJob", source, output_dir)

@@ -9,7 +9,8 @@ import pytest
 
 from fareloom.plans.lake import trip_sample
 from fareloom.plans.network import distinct_routes
-from tests.support import LARGE_SCALE, at, rows, run_sql, settings, trip, write_source
+from fareloom.session import temporary_settings
+from tests.support import LARGE_SCALE, at, rows, run_sql, trip, write_source
 
 STRATUM_SIZES = {1: 6000, 2: 501, 3: 500, None: 40, 4: 3}
 
@@ -66,7 +67,7 @@ def test_copies_are_drawn_one_by_one(sample):
 
 
 def test_the_seed_alone_decides_the_sample(spark, source, sample):
-    with settings(spark, LARGE_SCALE):
+    with temporary_settings(spark, LARGE_SCALE):
         assert Counter(rows(trip_sample.run(spark, source, seed=1))) == Counter(rows(sample))
     assert Counter(rows(trip_sample.run(spark, source, seed=2))) != Counter(rows(sample))
 

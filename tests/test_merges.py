@@ -52,6 +52,13 @@ def test_a_stopped_merge_can_be_run_again(table):
     assert_same_rows(tips(table), [(2.0, 1), (9.0, 2), (2.0, None), (2.0, None)])
 
 
+@pytest.mark.parametrize("job", [trip_merge.run_merge, daily_totals.run_refresh])
+def test_updates_alone_never_start_a_table(spark, odd_source, output_dir, job):
+    with pytest.raises(FileNotFoundError):
+        job(spark, odd_source, output_dir)
+    assert not Path(output_dir).exists()
+
+
 def test_a_refresh_rewrites_only_updated_days_and_can_be_repeated(spark, tmp_path, output_dir):
     generous = trip("2024-05-06 11:00", tip_amount=50.0)
     source = write_source(

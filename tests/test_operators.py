@@ -16,7 +16,8 @@ from fareloom.operators.pooling import pool_with_peers
 from fareloom.operators.ranking import sort_evenly, top_ranked
 from fareloom.operators.running import with_preceding
 from fareloom.operators.sampling import lowest_tickets
-from tests.support import LARGE_SCALE, assert_same_rows, physical_plan, rows, settings
+from fareloom.session import temporary_settings
+from tests.support import LARGE_SCALE, assert_same_rows, physical_plan, rows
 
 KEYS = random.Random(1).choices([0] * 10 + [None, *range(1, 20)], k=900)
 PERCENTS = [1, 50, 90, 100]
@@ -24,7 +25,7 @@ PERCENTS = [1, 50, 90, 100]
 
 @pytest.fixture(autouse=True)
 def large_scale_plans(spark):
-    with settings(spark, LARGE_SCALE):
+    with temporary_settings(spark, LARGE_SCALE):
         yield
 
 
@@ -109,14 +110,29 @@ def test_a_mass_of_equal_rows_is_sorted_by_many_tasks(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("100000", True), ("100", False)])
 def test_a_summary_is_broadcast_only_within_the_limit(spark, limit, is_broadcast):
     table = keyed(spark)
-    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         joined = join_back(table, table.groupBy("key").count(), ["key"])
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
     assert_same_rows(rows(joined), [(key, KEYS.count(key)) for key in KEYS])
 
 
+def test_a_hot_key_is_split_when_the_summary_cannot_be_broadcast(spark):
+    key = F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id"))
+    table = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
+    # Spark's thresholds, scaled down to this table.
+    thresholds = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with temporary_settings(spark, thresholds):
+        joined = join_back(table, table.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_text_counts_toward_the_broadcast_limit(spark):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert fits_broadcast(spark.range(1).select(F.lit("x" * 900).alias("text")))
         assert not fits_broadcast(spark.range(1).select(F.lit("x" * 1100).alias("text")))
 

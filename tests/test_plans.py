@@ -7,16 +7,17 @@ import pytest
 from fareloom.plans.lake.wide_trips import trips_with_zones
 from fareloom.plans.models.anomalies import anomaly_scores
 from fareloom.plans.reports import borough_revenue, daily_max_tip, long_trips, zone_fares
+from fareloom.session import temporary_settings
 from fareloom.sources.tables import read_table, read_trips, read_zones
 from fareloom.sources.trip_csv import parse_trip_lines
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 SHUFFLE = re.compile(r"\bExchange ")
 
 
 @pytest.fixture(autouse=True)
 def plans_in_full(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
@@ -63,7 +64,7 @@ def test_a_preview_keeps_the_first_rows_of_each_task_instead_of_sorting(spark, s
 
 
 def test_the_longest_calculations_stay_compilable(spark, small_source, trips, zones, capsys):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         anomaly_scores(trips, zones).explain("codegen")
         parse_trip_lines(read_table(spark, small_source, "trip_lines")).explain("codegen")
     method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)

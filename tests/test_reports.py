@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from fareloom.plans.reports import borough_revenue, daily_max_tip, long_trips, zone_fares
+from fareloom.session import temporary_settings
 from tests.support import (
     LARGE_SCALE,
     assert_same_rows,
     rows,
-    settings,
     stored_rows,
     trip,
     write_source,
@@ -62,7 +62,7 @@ def source(request, spark, tmp_path):
     )
     pq.write_table(delivered, tmp_path / "june.parquet")
     (tmp_path / "lookup.csv").write_text(LOOKUP)
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield {"trips": str(tmp_path / "june.parquet"), "zones": str(tmp_path / "lookup.csv")}
 
 
@@ -116,7 +116,7 @@ def test_a_large_report_is_ordered_across_files_and_replaced_whole(spark, tmp_pa
     folder = tmp_path / "output" / long_trips.OUTPUT_NAME
     expected = sorted(minutes, reverse=True)
 
-    with settings(spark, LARGE_SCALE):
+    with temporary_settings(spark, LARGE_SCALE):
         long_trips.run(spark, write_source(tmp_path / "many", trips=trips), str(folder.parent))
     assert len(list(folder.glob("part-*"))) > 1
     assert stored_rows(folder, "duration_minutes") == [(count,) for count in expected]

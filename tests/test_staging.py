@@ -8,7 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fareloom.functions.clock import Period
-from fareloom.plans.lake import csv_archive, daily_staging, raw_staging, zone_edition
+from fareloom.plans.lake import (
+    csv_archive,
+    daily_staging,
+    lookup_refresh,
+    raw_staging,
+    zone_edition,
+)
+from fareloom.plans.reports import borough_revenue
+from fareloom.session import temporary_settings
 from fareloom.sources.deliveries import read_deliveries
 from fareloom.sources.schemas import TRIP_SCHEMA
 from fareloom.sources.tables import read_table, read_trips, read_zones
@@ -19,7 +27,7 @@ from tests.support import (
     at,
     file_versions,
     rows,
-    settings,
+    stored_rows,
     trip,
     write_source,
     zone,
@@ -102,7 +110,7 @@ def test_csv_files_keep_their_own_header_when_split_over_tasks(spark, tmp_path,
     (tmp_path / "a.csv").write_text("vendorid,extra\n" + "1,0.5\n" * 500)
     # The last two lines are damaged on purpose.
     (tmp_path / "b.csv").write_text("Extra,VendorID\n2.5,2\nmuch,2\n7\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = csv_archive.read_archive(spark, {"trip_lines": f"{tmp_path}/*.csv"})
 
     loaded, quarantined = csv_archive.load_archive(lines, output_dir)
@@ -118,3 +126,16 @@ def test_an_edition_reads_alike_from_a_file_and_from_many_parts(spark, odd_sourc
     from_file = zone_edition.read_edition(spark, {"zone_lines": str(edition)})
     from_lines = parse_zone_lines(read_table(spark, odd_source, "zone_lines"), lines_per_file=15)
     assert_same_rows(rows(from_lines), rows(from_file))
+
+
+def test_a_new_edition_replaces_the_staged_lookup_and_restates_the_report(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+    raw_staging.stage(spark, write_source(tmp_path, trips=[trip()], zones=[zone("2", "Old")]), lake)
+    (tmp_path / "edition.csv").write_text("id,borough\n2,New\n")
+    staged = raw_staging.staged_source(lake)
+
+    restated = lookup_refresh.run(spark, staged | {"zone_lines": f"{tmp_path}/edition.csv"}, lake)
+    counts = rows(restated, "borough", "old_trip_count", "new_trip_count")
+    assert_same_rows(counts, [("Old", 1, 0), ("New", 0, 1)])
+    assert rows(read_zones(spark, staged)) == [("2", "New", None, None)]
+    assert stored_rows(Path(lake, borough_revenue.OUTPUT_NAME), "borough") == [("New",)]

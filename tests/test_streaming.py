@@ -1,11 +1,13 @@
 """All streams over the same waves of files, with restarts and a replayed batch."""
 
 import os
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fareloom.jobs import STREAM_JOBS, start_stream
 from fareloom.streaming import (
@@ -102,6 +104,13 @@ def test_late_trips_are_added_to_their_windows(spark, output):
     )
 
 
+def test_a_result_without_its_checkpoint_is_not_added_to(spark, output, output_dir):
+    shutil.copytree(output, output_dir, ignore=shutil.ignore_patterns(CHECKPOINT_FOLDER))
+    source = {table: str(Path(output).with_name(table)) for table in ("trips", "zones")}
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start_stream(spark, "stream_zone_fare_windows", source, output_dir).awaitTermination()
+
+
 def test_beaten_tips_retire_and_tied_ones_stay(spark, output):
     assert_same_rows(
         rows(max_tip_trips.result(spark, output), "trip_date", "tip_amount"),
