@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from fareloom.functions.clock import Period
@@ -44,9 +44,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    jobs = [*BATCH_JOBS, *STREAM_JOBS]
+    jobs = BATCH_JOBS | {name: job.start for name, job in STREAM_JOBS.items()}
     parser = argparse.ArgumentParser(
-        prog="fareloom", description="Run one taxi trip job.", epilog=f"Jobs: {', '.join(jobs)}"
+        prog="fareloom",
+        description="Run one taxi trip job.",
+        epilog="jobs:\n" + "\n".join(f"  {name}\n    {_purpose(jobs[name])}" for name in jobs),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="folder for the results")
@@ -66,6 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _purpose(job: Callable) -> str:
+    """A job's summary line, which for a module's main function is that of the module."""
+    described = inspect.getmodule(job) if job.__name__ in ("run", "start") else job
+    return (inspect.getdoc(described) or "").partition("\n")[0].replace("``", "")
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

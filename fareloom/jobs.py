@@ -1,8 +1,9 @@
 """Every job by name, and the one way to run any of them from input files to a stored result."""
 
 import inspect
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,15 +183,22 @@ BATCH_JOBS = {
     "impute_passenger_count": passenger_counts.run,
 }
 
-# Each stream's start function and the table whose location it watches for new files.
+
+class StreamJob(NamedTuple):
+    """How to start a stream, and the table whose location it watches for new files."""
+
+    start: Callable[..., StreamingQuery]
+    table: str
+
+
 STREAM_JOBS = {
-    "stream_long_trips": (live_long_trips.start, "trips"),
-    "stream_revenue_by_borough": (live_revenue.start, "trips"),
-    "stream_zone_fare_windows": (fare_windows.start, "trips"),
-    "stream_trips_with_max_tip": (max_tip_trips.start, "trips"),
-    "stream_zone_busy_spells": (busy_spells.start, "trips"),
-    "stream_upsert_trips": (latest_versions.start, "trip_updates"),
-    "stream_late_updates": (update_delays.start, "trip_updates"),
+    "stream_long_trips": StreamJob(live_long_trips.start, "trips"),
+    "stream_revenue_by_borough": StreamJob(live_revenue.start, "trips"),
+    "stream_zone_fare_windows": StreamJob(fare_windows.start, "trips"),
+    "stream_trips_with_max_tip": StreamJob(max_tip_trips.start, "trips"),
+    "stream_zone_busy_spells": StreamJob(busy_spells.start, "trips"),
+    "stream_upsert_trips": StreamJob(latest_versions.start, "trip_updates"),
+    "stream_late_updates": StreamJob(update_delays.start, "trip_updates"),
 }
 STREAM_SCHEMAS = {"trips": TRIP_SCHEMA, "trip_updates": UPDATE_SCHEMA}
 

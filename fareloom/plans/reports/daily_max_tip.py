@@ -44,7 +44,7 @@ def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> D
 
 
 def run_trips(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Replace and return the stored list of all such trips, and print the first by date."""
+    """Store and return every trip that reached its day's highest tip; print the earliest."""
     location = result_location(spark, source, output_dir, TRIPS_OUTPUT_NAME)
     leaders = trips_with_max_tip(read_trips(spark, source))
     stored = replace_parquet(leaders.hint("rebalance", "trip_date"), location)

@@ -43,5 +43,5 @@ def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> D
 
 
 def preview(spark: SparkSession, source: Source, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The head of the report, numbered, found without sorting or storing the rest."""
+    """The longest-lasting long trips, numbered, found without sorting the rest."""
     return first_numbered(long_trips(read_trips(spark, source)), F.desc("duration_minutes"), count)

@@ -28,6 +28,6 @@ def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> D
 
 
 def preview(spark: SparkSession, source: Source, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The head of the report, numbered, without storing anything."""
+    """The pickup zones with the highest average fare, numbered."""
     report = average_fare_by_zone(read_trips(spark, source), read_zones(spark, source))
     return first_numbered(report, F.desc("average_fare"), count)
