@@ -25,10 +25,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then run the named job. Nothing starts if an argument is wrong."""
     parser = _parser()
     args = vars(parser.parse_args(argv))
-    name, output_dir = args["job"], args["output"]
-    source = {table: locate(args["data"], table) for table in TABLES if args["data"]}
-    source |= {table: args[table] for table in TABLES if args[table]}
-    if not source:
+    name, folder, output_dir = args["job"], args["data"], args["output"]
+    named_tables = {table: args[table] for table in TABLES if args[table]}
+    if not (folder or named_tables):
         parser.error("name the input with --data or with the location of each table")
     options = {option: args[option] for option in JOB_OPTIONS if args[option] is not None}
     accepted = inspect.signature(BATCH_JOBS.get(name, start_stream)).parameters
@@ -36,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{name} does not take {_flag(option)}")
 
     spark = build_session(f"fareloom {name}", dict(args["conf"]))
+    source = {table: locate(spark, folder, table) for table in TABLES if folder} | named_tables
     if name in STREAM_JOBS:
         start_stream(spark, name, source, output_dir, **options).awaitTermination()
     else:
@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="folder for the results")
-    parser.add_argument("--data", metavar="FOLDER", help="folder that holds <table>.parquet")
+    parser.add_argument("--data", metavar="FOLDER", help="folder of <table>.parquet or .csv")
     for table in TABLES:
         parser.add_argument(_flag(table), metavar="LOCATION", help=f"where the table {table} is")
     for option, (parse, meaning) in JOB_OPTIONS.items():

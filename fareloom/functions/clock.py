@@ -3,8 +3,8 @@
 ``timestampdiff`` and ``date_trunc`` first convert such readings to the session's zone, so a trip
 across a daylight-saving change gains or loses an hour. Intervals and time windows do not.
 
-Dates and hours are divided out of a reading's seconds, because Spark's own functions build calendar
-objects for every row. Only readings before 1970, whose seconds may be rounded up, still use those.
+Spark's casts and subtractions also build calendar objects for every row. Wherever it is exact,
+these functions calculate with a reading's seconds instead.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,8 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fareloom.functions.numeric import whole_quotient
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
@@ -27,38 +29,37 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} SECONDS")
 
 
+def epoch_micros(time: Column) -> Column:
+    """A time as a plain number, at full precision."""
+    reading, whole = time.cast("timestamp_ntz"), _epoch_seconds(time) * MICROS_PER_SECOND
+    since_1970 = reading - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    with_fraction = whole_quotient(since_1970, F.expr("INTERVAL 1 MICROSECOND"))
+    # A time hashes like its microseconds, and no two of those hash alike.
+    return F.when(F.xxhash64(reading) == F.xxhash64(whole), whole).otherwise(with_fraction)
+
+
 def elapsed_micros(start: Column, end: Column) -> Column:
-    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def elapsed_whole_seconds(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, cut toward zero."""
-    return F.call_function("div", end - start, seconds(1))
+    return whole_quotient(elapsed_micros(start, end), MICROS_PER_SECOND)
 
 
 def elapsed_whole_minutes(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end``, cut toward zero."""
-    return F.call_function("div", end - start, seconds(60))
-
-
-def epoch_micros(time: Column) -> Column:
-    """A time as a plain number, for sorting and bucketing at full precision."""
-    return elapsed_micros(midnight(F.lit(date(1970, 1, 1))), time)
-
-
-def epoch_seconds(time: Column) -> Column:
-    """The seconds since 1970 that the clock shows, without their fraction."""
-    return F.unix_timestamp(time.cast("timestamp_ntz"))
+    return whole_quotient(elapsed_micros(start, end), MICROS_PER_MINUTE)
 
 
 def date_of(time: Column) -> Column:
-    days = (epoch_seconds(time) / SECONDS_PER_DAY).cast("int")
-    return F.when(epoch_seconds(time) > 0, F.date_from_unix_date(days)).otherwise(time.cast("date"))
+    day = F.date_from_unix_date((_epoch_seconds(time) / SECONDS_PER_DAY).cast("int"))
+    return F.when(_epoch_seconds(time) > 0, day).otherwise(time.cast("date"))
 
 
 def hour_of(time: Column) -> Column:
-    hour = (epoch_seconds(time) % SECONDS_PER_DAY / SECONDS_PER_HOUR).cast("int")
-    return F.when(epoch_seconds(time) > 0, hour).otherwise(F.hour(time))
+    hour = (_epoch_seconds(time) % SECONDS_PER_DAY / SECONDS_PER_HOUR).cast("int")
+    return F.when(_epoch_seconds(time) > 0, hour).otherwise(F.hour(time))
 
 
 def midnight(time: Column) -> Column:
@@ -121,3 +122,8 @@ class Period:
     def dates(self) -> Column:
         """An array of the period's dates."""
         return F.sequence(F.lit(self.first), F.lit(self.last))
+
+
+def _epoch_seconds(time: Column) -> Column:
+    """The seconds since 1970 on the clock, cut toward zero, which before 1970 rounds them up."""
+    return F.unix_timestamp(time.cast("timestamp_ntz"))

@@ -26,6 +26,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Exact division of integers or intervals, cut toward zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def uniform_hash(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but, unlike ``rand``, is the same on every attempt."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

@@ -82,13 +82,8 @@ def is_long_trip(passengers: int = LONG_TRIP_PASSENGERS, miles: float = LONG_TRI
 
 def has_plausible_duration() -> Column:
     """Whether the duration is within the bounds, both included; null if a time is missing."""
-    # Whole-second readings are far cheaper than intervals and decide all but the trips at a bound.
-    rough = clock.epoch_seconds(F.col(DROPOFF_TIME)) - clock.epoch_seconds(F.col(PICKUP_TIME))
-    well_within = rough.between(SHORTEST_TRIP_SECONDS + 2, LONGEST_TRIP_SECONDS - 2)
-    exact = F.col(DROPOFF_TIME) - F.col(PICKUP_TIME)
-    return well_within | exact.between(
-        clock.seconds(SHORTEST_TRIP_SECONDS), clock.seconds(LONGEST_TRIP_SECONDS)
-    )
+    micros = clock.elapsed_micros(F.col(PICKUP_TIME), F.col(DROPOFF_TIME))
+    return (micros / clock.MICROS_PER_SECOND).between(SHORTEST_TRIP_SECONDS, LONGEST_TRIP_SECONDS)
 
 
 def has_plausible_distance() -> Column:

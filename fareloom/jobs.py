@@ -228,7 +228,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume a streaming job. Without ``every_seconds`` it stops once it has caught up."""
     start, table = _look_up(STREAM_JOBS, name)
-    landing_dir, schema = locate(source, table), STREAM_SCHEMAS[table]
+    landing_dir, schema = locate(spark, source, table), STREAM_SCHEMAS[table]
     inputs = [read_arrivals(spark, landing_dir, schema, files_per_batch, file_pattern)]
     if "zones" in inspect.signature(start).parameters:
         inputs.append(read_zones(spark, source))

@@ -20,7 +20,7 @@ from fareloom.workspace import materialize
 VISITS = tuple(f"visits_{step}" for step in range(9))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Rows (node, weight_out, weight_in, rank) for the distinct edges (source, target, weight).
 
     A walk follows an edge with probability ``damping``; otherwise, or at a dead end, it jumps to

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.numeric import clamp
+from fareloom.functions.numeric import clamp, whole_quotient
 from fareloom.operators.joins import broadcast_if_small, join_on
 from fareloom.workspace import materialize
 
@@ -21,13 +21,11 @@ def counted_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
     """Per group, ``row_count`` and ``p<percent>`` of a column with few possible values."""
-    group = Window.partitionBy(*keys)
-    histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_reached", F.sum("_rows").over(group.orderBy(value)))
-        .withColumn("row_count", F.sum("_rows").over(group))
-    )
+    up_to_value = Window.partitionBy(*keys).orderBy(value)
+    whole_group = up_to_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = F.sum("count")
+    totals = {"_reached": counted.over(up_to_value), "row_count": counted.over(whole_group)}
+    histogram = rows.groupBy(*keys, value).count().withColumns(totals)
     picks = (
         F.min(F.when(F.col("_reached") >= _position(F.lit(p)), F.col(value))).alias(f"p{p}")
         for p in percents
@@ -83,7 +81,7 @@ def narrowed_percentiles(
 
 def _position(percent: Column) -> Column:
     """The percentile's place among the group's sorted rows, from 1, in exact integer arithmetic."""
-    return F.call_function("div", F.col("row_count") * percent + 99, F.lit(100))
+    return whole_quotient(F.col("row_count") * percent + 99, 100)
 
 
 def _with_rows_below(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:

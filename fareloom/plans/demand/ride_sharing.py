@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.numeric import whole_quotient
 from fareloom.functions.trips import IDENTITY, PICKUP_LOCATION, PICKUP_TIME, ROUTE, has_route
 from fareloom.operators.timeline import count_neighbours
 from fareloom.sources.tables import Source, read_trips
@@ -23,7 +24,7 @@ def shareable_trips(
 
     here, later = F.col("event_count"), F.col("later_count")
     has_partner = (here > 1) | (later > 0) | F.col("has_earlier")
-    pairs_here = F.call_function("div", here * (here - 1), F.lit(2))
+    pairs_here = whole_quotient(here * (here - 1), 2)
     return instants.groupBy(PICKUP_LOCATION).agg(
         F.sum(here).alias("candidate_count"),
         F.sum(F.when(has_partner, here).otherwise(0)).alias("shareable_count"),

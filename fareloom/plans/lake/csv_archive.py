@@ -15,7 +15,7 @@ LOADED, QUARANTINED = "loaded", "quarantined"
 
 def read_archive(spark: SparkSession, source: Source) -> DataFrame:
     """The lines of ``trip_lines``, be it CSV files (``folder/*.csv``) or a table of their lines."""
-    location = locate(source, "trip_lines")
+    location = locate(spark, source, "trip_lines")
     if is_csv(location):
         return read_csv_lines(spark, location)
     return read_table(spark, source, "trip_lines")

@@ -24,7 +24,7 @@ def stage(spark: SparkSession, source: Source, lake_dir: str) -> None:
     """Replace both staged copies. Nothing is touched unless both sources can be opened."""
     staged = staged_source(lake_dir)
     trips, zones = read_trips(spark, source), read_zones(spark, source)
-    for origin in (locate(source, table) for table in staged):
+    for origin in (locate(spark, source, table) for table in staged):
         if any(storage.lies_within(spark, origin, target) for target in staged.values()):
             raise ValueError(f"Staging into {lake_dir} would overwrite its own source {origin}")
     replace_parquet(trips, staged["trips"])

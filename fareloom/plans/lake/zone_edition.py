@@ -10,7 +10,7 @@ from fareloom.sources.zone_csv import parse_zone_lines, read_raw_zone_csv
 
 def read_edition(spark: SparkSession, source: Source) -> DataFrame:
     """The table ``zone_lines`` as a lookup, be it a CSV file or a table of that file's lines."""
-    location = locate(source, "zone_lines")
+    location = locate(spark, source, "zone_lines")
     if is_csv(location):
         return read_raw_zone_csv(spark, location)
     return parse_zone_lines(read_table(spark, source, "zone_lines"))

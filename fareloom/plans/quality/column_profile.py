@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 )
 
 from fareloom.functions.numeric import finite
+from fareloom.operators.histograms import value_counts
 from fareloom.sources.tables import Source, read_trips
 
 # A value goes into the slot that holds its type without loss.
@@ -21,16 +22,12 @@ SLOT_TYPES = {"whole": "bigint", "real": "double", "time": "timestamp_ntz", "tex
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """One row of statistics per column, reading each column once.
-
-    All statistics follow from how often each (column, value) occurs. Counting that spreads a
-    column's values over all tasks, and a value that fills a column is folded before the shuffle.
-    """
+    """One row of statistics per column, all of which follow from how often each value occurs."""
     is_null = reduce(and_, map(F.isnull, SLOT_TYPES))
     number = F.coalesce(F.col("whole").cast("double"), finite("real"))
     numbered_rows = F.sum(F.when(number.isNotNull(), F.col("count")))
     return (
-        _value_counts(table)
+        _slotted_counts(table)
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("row_count"),
@@ -49,7 +46,7 @@ def run(spark: SparkSession, source: Source) -> DataFrame:
     return profile_columns(read_trips(spark, source))
 
 
-def _value_counts(table: DataFrame) -> DataFrame:
+def _slotted_counts(table: DataFrame) -> DataFrame:
     """Rows (column_name, one column per slot, count), with the value in the slot of its type."""
     # A weightless entry for each column keeps it in the profile of an empty table.
     placeholders = table.sparkSession.range(1, numPartitions=1).select(
@@ -59,11 +56,13 @@ def _value_counts(table: DataFrame) -> DataFrame:
     )
     parts = [placeholders]
     for slot, slot_type in SLOT_TYPES.items():
-        names = [field.name for field in table.schema if _slot_for(field.dataType) == slot]
-        if names:
-            alike = table.select([table[n].cast(slot_type).alias(n.lower()) for n in names])
-            values = alike.unpivot([], None, "column_name", slot)
-            parts.append(values.groupBy("column_name", slot).count())
+        alike = {
+            field.name.lower(): table[field.name].cast(slot_type)
+            for field in table.schema
+            if _slot_for(field.dataType) == slot
+        }
+        if alike:
+            parts.append(value_counts(table, alike, slot))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 from fareloom.functions.clock import start_of
 from fareloom.functions.numeric import clamp, finite
 from fareloom.functions.trips import HIGHEST_FARE, PICKUP_TIME
+from fareloom.operators.histograms import value_counts
 from fareloom.sources.tables import Source, read_trips
 from fareloom.workspace import materialize
 
@@ -22,21 +23,18 @@ def weekly_drift(trips: DataFrame) -> DataFrame:
     their band to look like the week before. It is null if the week before has no trips.
     """
     numeric = [field for field in trips.schema if isinstance(field.dataType, NumericType)]
-    week_start = start_of("week", F.col(PICKUP_TIME)).alias("week_start")
-    histograms = materialize(
-        trips.where(F.isnotnull(PICKUP_TIME))
-        .select(week_start, *(_band(field).alias(field.name.lower()) for field in numeric))
-        .unpivot("week_start", None, "column_name", "band")
-        .groupBy("column_name", "band", "week_start")
-        .agg(F.count("*").alias("band_rows"))
-    )
+    bands = {field.name.lower(): _band(field) for field in numeric}
+    dated = trips.where(F.isnotnull(PICKUP_TIME))
+    dated = dated.withColumn("week_start", start_of("week", F.col(PICKUP_TIME)))
+    histograms = materialize(value_counts(dated, bands, "band", ["week_start"]))
+
     by_week = histograms.groupBy("column_name", "week_start")
-    sizes = by_week.agg(F.sum("band_rows").alias("row_count"))
+    sizes = by_week.agg(F.sum("count").alias("row_count"))
     sizes = sizes.withColumn("previous_row_count", _week_before("row_count", "column_name"))
-    previous_rows = _week_before("band_rows", "column_name", "band")
+    previous_rows = _week_before("count", "column_name", "band")
     compared = histograms.withColumn("previous_rows", previous_rows)
 
-    share = F.col("band_rows") / F.col("row_count")
+    share = F.col("count") / F.col("row_count")
     previous_share = F.zeroifnull("previous_rows") / F.col("previous_row_count")
     surplus = F.when(share <= previous_share, 0.0).otherwise(share - previous_share)
     return (

@@ -27,7 +27,7 @@ def refresh_steps(spark: SparkSession, source: Source, output_dir: str) -> Itera
     """Carry out the steps that are not up to date, yielding each one's name when it is done."""
     lake = storage.child(output_dir, LAKE_NAME)
     staged = staged_source(lake)
-    raw_files = [locate(source, table) for table in staged]
+    raw_files = [locate(spark, source, table) for table in staged]
     staged_files = list(staged.values())
     steps = [(STAGING_STEP, partial(stage, spark, source, lake), raw_files + staged_files)]
     for name, report in REPORTS.items():

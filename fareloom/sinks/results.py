@@ -13,7 +13,7 @@ from fareloom.workspace import output_folder
 def result_location(spark: SparkSession, source: Source, output_dir: str | None, name: str) -> str:
     """Where the result ``name`` goes. Results can serve as trips, but never to their own job."""
     location = storage.child(output_folder(spark, output_dir), name)
-    if storage.lies_within(spark, locate(source, "trips"), location):
+    if storage.lies_within(spark, locate(spark, source, "trips"), location):
         raise ValueError(f"Replacing {location} would overwrite the job's own source")
     return location
 

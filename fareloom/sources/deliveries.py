@@ -16,7 +16,7 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     Every file or subfolder in it is a delivery. Spark's schema merging refuses a column that is an
     int in one file and a double in another, so each delivery is scanned with its own schema.
     """
-    folder = locate(source, "deliveries")
+    folder = locate(spark, source, "deliveries")
     entries = sorted(name for name in entry_names(spark, folder) if not name.startswith(("_", ".")))
     if not entries:
         raise FileNotFoundError(f"There is no delivery in {folder}")

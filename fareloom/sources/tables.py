@@ -9,17 +9,18 @@ from fareloom.functions.clock import Period
 from fareloom.functions.trips import PICKUP_TIME
 from fareloom.sources.day_folders import DAY_FOLDER, folder_may_hold
 from fareloom.sources.zone_csv import read_zone_csv
-from fareloom.storage import child
+from fareloom.storage import child, existing
 
 TABLES = ("trips", "zones", "zone_lines", "trip_updates", "trip_lines", "deliveries")
 
-# Either a folder that holds <table>.parquet for each table, or a location for each table name.
+# Either a folder that holds <table>.parquet or <table>.csv, or a location for each table name.
 Source = str | Mapping[str, str]
 
 
-def locate(source: Source, table: str) -> str:
+def locate(spark: SparkSession, source: Source, table: str) -> str:
     if not isinstance(source, Mapping):
-        return child(str(source), f"{table}.parquet")
+        candidates = [child(str(source), f"{table}.{suffix}") for suffix in ("parquet", "csv")]
+        return (existing(spark, candidates) or candidates)[0]
     if table not in source:
         raise ValueError(f"No location is given for the table {table!r}")
     return source[table]
@@ -27,7 +28,7 @@ def locate(source: Source, table: str) -> str:
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A Parquet table with the schema its files declare."""
-    return spark.read.parquet(locate(source, table))
+    return spark.read.parquet(locate(spark, source, table))
 
 
 def read_trips(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def read_updates(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The zone lookup with every column as text, from CSV with a header or from Parquet."""
-    location = locate(source, "zones")
+    location = locate(spark, source, "zones")
     if is_csv(location):
         return read_zone_csv(spark, location)
     zones = spark.read.parquet(location)

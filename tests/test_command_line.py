@@ -27,6 +27,14 @@ def test_a_job_replaces_only_its_own_result(source, output_dir):
     assert before.items() < file_versions(output_dir).items()
 
 
+def test_reports_run_on_the_staged_lake(source, tmp_path, output_dir):
+    lake = str(tmp_path / "lake")
+    main(["stage_raw_datasets", "--data", source, "--output", lake])
+    main(["AmountsPerBorough", "--data", lake, "--output", output_dir])
+    report = Path(output_dir, "q3_revenue_by_borough.parquet")
+    assert stored_rows(report, "borough", "trip_count") == [("North", 1)]
+
+
 def test_options_reach_the_job_and_its_result_is_stored_under_its_name(source, output_dir):
     job = "daily_borough_revenue_trend"
     main([job, "--data", source, "--output", output_dir, "--period", "2024-06-01:2024-06-03"])

@@ -69,7 +69,7 @@ def test_flow_rank_is_the_limit_of_the_walk(results, graph):
     ranked = results["rank", graph].result().sort_by("location_id")
     expected = list(zip(ids, counts.sum(1), counts.sum(0), strict=True))
     assert rows(ranked, "location_id", "trips_out", "trips_in") == expected
-    assert np.abs(ranked["flow_rank"].to_numpy() - limit).sum() < 1e-8
+    assert np.abs(ranked["flow_rank"].to_numpy() - limit).sum() < 1e-10
 
 
 @pytest.mark.parametrize("graph", ["town", "one_way_ring"])
