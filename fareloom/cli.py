@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from fareloom.functions.clock import Period
-from fareloom.jobs import BATCH_JOBS, STREAM_JOBS, run_job, start_stream
+from fareloom.jobs import BATCH_JOBS, STREAM_JOBS, run_job, start_stream, takes
 from fareloom.session import build_session
 from fareloom.sources.tables import TABLES, locate
 
@@ -30,9 +30,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not (folder or named_tables):
         parser.error("name the input with --data or with the location of each table")
     options = {option: args[option] for option in JOB_OPTIONS if args[option] is not None}
-    accepted = inspect.signature(BATCH_JOBS.get(name, start_stream)).parameters
-    for option in options.keys() - accepted.keys():
-        parser.error(f"{name} does not take {_flag(option)}")
+    for option in options:
+        if not takes(name, option):
+            parser.error(f"{name} does not take {_flag(option)}")
 
     spark = build_session(f"fareloom {name}", dict(args["conf"]))
     source = {table: locate(spark, folder, table) for table in TABLES if folder} | named_tables

@@ -25,8 +25,10 @@ from fareloom.plans.lake import (
     lookup_changes,
     lookup_refresh,
     raw_staging,
+    reconciliation,
     trip_merge,
     trip_sample,
+    version_history,
     wide_trips,
     zone_edition,
 )
@@ -87,6 +89,7 @@ from fareloom.streaming import (
     latest_versions,
     live_long_trips,
     live_revenue,
+    live_validation,
     max_tip_trips,
     update_delays,
 )
@@ -127,10 +130,12 @@ BATCH_JOBS = {
     "max_tip_trips_by_date": steps.max_tip_trips_by_date,
     "stage_raw_datasets": raw_staging.run,
     "stage_trips_by_day": daily_staging.run,
+    "reconcile_staged_trips": reconciliation.run,
     "scan_csv_zones": zone_edition.run,
     "scan_drifting_trip_files": read_deliveries,
     "ingest_trip_csv": csv_archive.run,
     "trips_with_zones": wide_trips.run,
+    "trip_version_history": version_history.run,
     "upsert_trip_updates": trip_merge.run,
     "merge_into_stored_trips": trip_merge.run_merge,
     "refresh_daily_totals": daily_totals.run,
@@ -193,6 +198,7 @@ class StreamJob(NamedTuple):
 
 STREAM_JOBS = {
     "stream_long_trips": StreamJob(live_long_trips.start, "trips"),
+    "stream_validate_trips": StreamJob(live_validation.start, "trips"),
     "stream_revenue_by_borough": StreamJob(live_revenue.start, "trips"),
     "stream_zone_fare_windows": StreamJob(fare_windows.start, "trips"),
     "stream_trips_with_max_tip": StreamJob(max_tip_trips.start, "trips"),
@@ -203,6 +209,13 @@ STREAM_JOBS = {
 STREAM_SCHEMAS = {"trips": TRIP_SCHEMA, "trip_updates": UPDATE_SCHEMA}
 
 
+def takes(name: str, parameter: str) -> bool:
+    """Whether the named batch or streaming job has ``parameter``."""
+    job = _look_up(BATCH_JOBS | STREAM_JOBS, name)
+    functions = (start_stream, job.start) if isinstance(job, StreamJob) else (job,)
+    return any(parameter in inspect.signature(function).parameters for function in functions)
+
+
 def run_job(
     spark: SparkSession, name: str, source: Source, output_dir: str, **options: object
 ) -> DataFrame:
@@ -212,7 +225,7 @@ def run_job(
     """
     job = _look_up(BATCH_JOBS, name)
     with intermediate_scope(spark):
-        if "output_dir" in inspect.signature(job).parameters:
+        if takes(name, "output_dir"):
             return job(spark, source, output_dir, **options)
         return replace_parquet(job(spark, source, **options), child(output_dir, f"{name}.parquet"))
 
@@ -222,17 +235,17 @@ def start_stream(
     name: str,
     source: Source,
     output_dir: str,
-    every_seconds: int | None = None,
     files_per_batch: int | None = None,
     file_pattern: str = "*",
+    **options: object,
 ) -> StreamingQuery:
     """Start or resume a streaming job. Without ``every_seconds`` it stops once it has caught up."""
     start, table = _look_up(STREAM_JOBS, name)
     landing_dir, schema = locate(spark, source, table), STREAM_SCHEMAS[table]
     inputs = [read_arrivals(spark, landing_dir, schema, files_per_batch, file_pattern)]
-    if "zones" in inspect.signature(start).parameters:
+    if takes(name, "zones"):
         inputs.append(read_zones(spark, source))
-    return start(*inputs, output_dir, every_seconds)
+    return start(*inputs, output_dir, **options)
 
 
 def _look_up[Job](jobs: Mapping[str, Job], name: str) -> Job:

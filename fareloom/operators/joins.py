@@ -14,13 +14,16 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from fareloom.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.fareloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+
+# What a row costs in a join's hash table, besides its text: its key and slot, and its fields.
+BYTES_PER_ROW = 72
 BYTES_PER_FIELD = 8
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the rows of a flat table, as Spark holds them in memory, are within the limit."""
-    row_bytes = F.lit(BYTES_PER_FIELD * (len(stored.columns) + 1)).cast("long")
+    row_bytes = F.lit(BYTES_PER_ROW + BYTES_PER_FIELD * len(stored.columns)).cast("long")
     for field in stored.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name!r}")

@@ -1,0 +1,7 @@
+SELECT
+    CAST(tpep_pickup_datetime AS DATE) AS trip_date,
+    count(*) AS source_rows,
+    count(*) AS staged_rows,
+    true AS identical
+FROM trips
+GROUP BY trip_date

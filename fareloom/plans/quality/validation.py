@@ -45,13 +45,15 @@ def with_broken_rules(trips: DataFrame, zones: DataFrame, period: Period) -> Dat
     return looked_up.withColumns(broken).select(*trips.columns, *RULES)
 
 
-def with_reasons(
-    trips: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
-) -> DataFrame:
-    """Add ``reasons``: the broken rules' names joined by commas, or null for a valid trip."""
+def with_outcome(trips: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
+    """Add ``reasons``, the broken rules joined by commas or null if none, and the ``outcome``."""
     reasons = F.concat_ws(",", *(F.when(F.col(rule), rule) for rule in RULES))
-    checked = with_broken_rules(trips, zones, period)
-    return checked.withColumn("reasons", F.nullif(reasons, F.lit(""))).drop(*RULES)
+    return (
+        with_broken_rules(trips, zones, period)
+        .withColumn("reasons", F.nullif(reasons, F.lit("")))
+        .withColumn("outcome", F.when(F.isnull("reasons"), VALID).otherwise(QUARANTINED))
+        .drop(*RULES)
+    )
 
 
 def run(
@@ -61,12 +63,9 @@ def run(
     period: Period = REPORTING_PERIOD,
 ) -> DataFrame:
     """Replace ``outcome=valid`` and ``outcome=quarantined`` in one scan; return the quarantine."""
-    checked = with_reasons(read_trips(spark, source), read_zones(spark, source), period)
-    outcome = F.when(F.isnull("reasons"), VALID).otherwise(QUARANTINED)
+    checked = with_outcome(read_trips(spark, source), read_zones(spark, source), period)
     location = result_location(spark, source, output_dir, OUTPUT_NAME)
-    _, quarantine = replace_split(
-        checked.withColumn("outcome", outcome), location, "outcome", [VALID, QUARANTINED]
-    )
+    _, quarantine = replace_split(checked, location, "outcome", [VALID, QUARANTINED])
     return quarantine
 
 

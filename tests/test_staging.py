@@ -13,6 +13,7 @@ from fareloom.plans.lake import (
     daily_staging,
     lookup_refresh,
     raw_staging,
+    reconciliation,
     zone_edition,
 )
 from fareloom.plans.reports import borough_revenue
@@ -87,6 +88,24 @@ def test_trips_are_staged_by_day_and_read_back_by_period(spark, tmp_path, output
     assert_same_rows(rows(summer), [tuple(trip(time).values()) for time in (last, stray)])
 
 
+def test_reconciling_finds_each_day_on_which_the_source_has_changed(spark, tmp_path, output_dir):
+    def on(day, **fields):
+        return trip(f"2024-06-0{day}", **fields)
+
+    staged_and_current = {
+        1: ([on(1), on(1, vendorid=2)], [on(1, vendorid=2), on(1)]),
+        2: ([on(2)], [on(2, tip_amount=2.01)]),
+        3: ([on(3)] * 2, [on(3, vendorid=2)] * 2),
+        4: ([on(4, extra=1.0, mta_tax=None)], [on(4, extra=None, mta_tax=1.0)]),
+        5: ([on(5)], []),
+    }
+    for side in zip(*staged_and_current.values(), strict=True):
+        source = write_source(tmp_path, trips=[record for day in side for record in day])
+        days = reconciliation.run(spark, source, output_dir)
+    verdicts = {date.day: same for date, same in rows(days, "trip_date", "identical")}
+    assert verdicts == {1: True, 2: False, 3: False, 4: False, 5: False}
+
+
 def test_deliveries_are_matched_by_name_whatever_their_case_order_and_types(spark, tmp_path):
     april = {"VendorID": [1], "passenger_count": [2.0], "remark": ["dropped"]}
     may = {"PASSENGER_COUNT": pa.array([3], pa.int8()), "vendorid": [2**40], "Airport_fee": [1.75]}

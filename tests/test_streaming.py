@@ -16,6 +16,7 @@ from fareloom.streaming import (
     latest_versions,
     live_long_trips,
     live_revenue,
+    live_validation,
     max_tip_trips,
     update_delays,
 )
@@ -86,6 +87,13 @@ def test_long_trips_come_as_often_as_they_were_delivered(spark, output):
     assert rows(live_long_trips.result(spark, output)) == [(*GROUP_TRIP.values(), 10)] * 2
 
 
+def test_each_trip_is_either_valid_or_quarantined(spark, output):
+    assert live_validation.result(spark, output, "valid").count() == 3
+    reasons = rows(live_validation.result(spark, output), "reasons")
+    expected = ["bad_amount", "missing_time,unknown_location", "out_of_period,bad_amount"]
+    assert sorted(text for (text,) in reasons) == expected
+
+
 def test_revenue_counts_every_batch_once(spark, output):
     expected = [("South", Decimal("48.00"), 5), (None, Decimal("48.00"), 5)]
     assert_same_rows(rows(live_revenue.result(spark, output)), expected)
