@@ -1,8 +1,8 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) in parallel form.
 
 Nodes move to the neighbouring community that suits them best, then whole communities do the same,
-in turn, until neither helps. Moves made at the same time can spoil each other. A node on its own
-therefore waits for smaller ones to come to it, which rules out swaps, and a sweep counts only if
+in turn, until neither helps. Moves made at the same time can spoil each other. A sweep therefore
+moves nodes only to larger or only to smaller communities, which rules out swaps, and counts only if
 modularity really rose; otherwise fewer nodes may move, down to the single best one.
 """
 
@@ -12,16 +12,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.columns import sums
+from fareloom.functions.columns import stack, sums
 from fareloom.workspace import materialize
 
+# A rise in modularity below this is floating-point noise.
+NOISE = 1e-12
 
-class _Assessment(NamedTuple):
-    """A grouping's modularity, with every node's best move and what all of them promise."""
 
-    moves: DataFrame
+class _Grouping(NamedTuple):
+    """Every node's community and best move, and the direction and node that promise most."""
+
+    nodes: DataFrame
     modularity: float
     total_gain: float
+    upward: bool
     best_node: int
 
 
@@ -31,107 +35,108 @@ def find_communities(edges: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     A community is named by its smallest node. No move of a node and no merger of two communities
     would raise modularity by more than ``tolerance``. The same edges give the same grouping.
     """
-    both_ways = edges.union(edges.select("target", "source", "weight"))
-    links = _summed_links(both_ways)
-    members = _singletons(links)
+    links = _links(edges.union(edges.select("target", "source", "weight")))
     total_degree = links.agg(F.sum("weight")).first()[0]
+    members = _singletons(links)
     if total_degree is None:
         return members.withColumn("modularity", F.lit(0.0))
 
     while True:
-        members, modularity = _move_nodes(links, members, total_degree, tolerance)
-        between = _links_between_communities(links, members)
-        merged, raised = _move_nodes(between, _singletons(between), total_degree, tolerance)
-        if raised <= modularity + 1e-12:
+        moved = _move_nodes(links, members, total_degree, tolerance)
+        between = _links_between_communities(links, moved.nodes)
+        merged = _move_nodes(between, _singletons(between), total_degree, tolerance)
+        if merged.modularity <= moved.modularity + NOISE:
             break
-        mergers = merged.select("node", "community").toDF("community", "merged")
-        members = members.join(mergers, "community")
-        members = materialize(members.select("node", "degree", F.col("merged").alias("community")))
+        mergers = merged.nodes.select("node", "community").toDF("community", "merged")
+        members = moved.nodes.join(mergers, "community").select("node", "degree", "merged")
+        members = materialize(members.withColumnRenamed("merged", "community"))
 
-    names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return members.join(names, "community").select(
-        "node", "degree", F.col("name").alias("community"), F.lit(modularity).alias("modularity")
-    )
+    names = moved.nodes.groupBy("community").agg(F.min("node").alias("name"))
+    named = moved.nodes.join(names, "community").select("node", "degree", "name")
+    return named.toDF(*members.columns).withColumn("modularity", F.lit(moved.modularity))
 
 
 def _move_nodes(
     links: DataFrame, members: DataFrame, total_degree: int, tolerance: float
-) -> tuple[DataFrame, float]:
+) -> _Grouping:
     current = _assess(links, members, total_degree)
-    one_in = 1
-    for sweep in count():
-        if current.total_gain <= tolerance:
-            break
-        drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(one_in)) == 0
-        has_turn = (drawn & ~F.col("waits")) | (F.col("node") == current.best_node)
-        moves = has_turn & (F.col("gain") > 0)
+    sweeps, one_in = count(), 1
+    while current.total_gain > tolerance:
+        drawn = F.pmod(F.xxhash64("node", F.lit(next(sweeps))), F.lit(one_in)) == 0
+        has_turn = drawn | (F.col("node") == current.best_node)
+        moves = has_turn & (F.col("upward") == current.upward) & (F.col("gain") > 0)
         community = F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community")
-        trial = _assess(links, current.moves.select("node", "degree", community), total_degree)
-        if trial.modularity > current.modularity + 1e-12:
+        trial = _assess(links, current.nodes.select("node", "degree", community), total_degree)
+        if trial.modularity > current.modularity + NOISE:
             current, one_in = trial, max(one_in // 2, 1)
         else:
             one_in *= 2
-    return current.moves.select("node", "degree", "community"), current.modularity
-
+    return current
 
-def _assess(links: DataFrame, members: DataFrame, total_degree: int) -> _Assessment:
-    volumes = members.groupBy("community").agg(F.sum("degree")).toDF("option", "volume")
 
-    # What a node adds to modularity by being in a community rather than on its own.
-    at_home = F.col("option") == F.col("community")
+def _assess(links: DataFrame, members: DataFrame, total_degree: int) -> _Grouping:
+    at_home, share = F.col("at_home"), F.col("degree") / total_degree
     others = F.col("volume") - F.when(at_home, F.col("degree")).otherwise(0)
-    share = F.col("degree") / total_degree
+    # What a node adds to modularity by being in a community rather than on its own.
     benefit = 2 * (F.col("tie") - share * others) / total_degree
     home_benefit = F.max(F.when(at_home, benefit))
-    best = F.min(F.struct(-benefit, "option", "volume"))
-    is_alone = F.bool_or(at_home & (others == 0))
-    is_larger = F.array("degree", "community") > F.array(best["volume"], best["option"])
-    moves = materialize(
-        _ties(links, members)
-        .join(members, "node")
-        .join(volumes, "option")
-        .groupBy("node", "degree", "community")
+    home = F.max(F.when(at_home, F.struct("volume", "community")))
+    best = F.max_by(F.struct("volume", "community"), F.struct(benefit, "community"))
+    nodes = materialize(
+        _options(links, members)
+        .groupBy("node", "degree")
         .agg(
-            best["option"].alias("best"),
-            (is_alone & is_larger).alias("waits"),
+            home["community"].alias("community"),
+            best["community"].alias("best"),
+            (best > home).alias("upward"),
             (F.max(benefit) - home_benefit).alias("gain"),
             (home_benefit / 2 + F.sum("loop") / total_degree - share * share).alias("part"),
         )
     )
-    best_node = F.max(F.struct("gain", "node"))["node"]
-    return _Assessment(moves, *moves.agg(F.sum("part"), F.sum("gain"), best_node).first())
-
-
-def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The weight that ties each node to each ``option``: its own or a neighbour's community."""
-    neighbours = members.select("node", "community").toDF("neighbour", "option")
+    best_node = F.max(F.struct("gain", "node"))["node"].alias("best_node")
+    directions = nodes.groupBy("upward").agg(*sums(["part", "gain"]), best_node).collect()
+    modularity, gain = sum(way.part for way in directions), sum(way.gain for way in directions)
+    better = max(directions, key=lambda way: (round(way.gain, 9), way.upward))
+    return _Grouping(nodes, modularity, gain, better.upward, better.best_node)
+
+
+def _options(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Each node's ``tie`` to its own and its neighbours' communities, with their ``volume``."""
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    placed = members.join(volumes, "community")
+    neighbours = placed.select(F.col("node").alias("neighbour"), "community", "volume")
     is_loop = F.col("node") == F.col("neighbour")
     return (
         links.join(neighbours, "neighbour")
-        .select(
-            "node",
-            "option",
-            F.when(is_loop, 0).otherwise(F.col("weight")).alias("tie"),
-            F.when(is_loop, F.col("weight")).otherwise(0).alias("loop"),
+        .groupBy("node", "degree", "community", "volume")
+        .agg(
+            F.bool_or(is_loop).alias("at_home"),
+            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("tie"),
+            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
         )
-        .union(members.select("node", "community", F.lit(0), F.lit(0)))
-        .groupBy("node", "option")
-        .agg(*sums(["tie", "loop"]))
     )
 
 
 def _singletons(links: DataFrame) -> DataFrame:
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("community", F.col("node"))
+    loops = links.where(F.col("node") == F.col("neighbour"))
+    return loops.select("node", "degree", F.col("node").alias("community"))
 
 
 def _links_between_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     near = members.select("node", "community")
     far = near.toDF("neighbour", "other")
     joined = links.join(near, "node").join(far, "neighbour")
-    return _summed_links(joined.select("community", "other", "weight"))
+    return _links(joined.select("community", "other", "weight"))
 
 
-def _summed_links(links: DataFrame) -> DataFrame:
-    by_pair = links.toDF("node", "neighbour", "weight").groupBy("node", "neighbour")
-    return materialize(by_pair.agg(F.sum("weight").alias("weight")))
+def _links(edges: DataFrame) -> DataFrame:
+    """Store (node, neighbour, weight, degree) per pair. Every node gets a loop, if an empty one."""
+    node, neighbour, weight = map(F.col, edges.columns)
+    with_loops = stack(
+        {"node": node, "neighbour": neighbour, "weight": weight},
+        {"node": node, "neighbour": node, "weight": weight * 0},
+    )
+    by_pair = edges.select(with_loops).groupBy("node", "neighbour")
+    pairs = materialize(by_pair.agg(F.sum("weight").alias("weight")))
+    degrees = pairs.groupBy("node").agg(F.sum("weight").alias("degree"))
+    return materialize(pairs.join(degrees, "node"))
