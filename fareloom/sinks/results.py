@@ -58,6 +58,6 @@ def first_stored_rows(stored: DataFrame, count: int) -> DataFrame:
     # Only the very first file of a result can be empty.
     files = sorted(stored.inputFiles())[: count + 1]
     names = [file.rsplit("/", 1)[-1] for file in files]
-    file_name = F.col("_metadata.file_name")
-    in_first_files = stored.where(file_name.isin(names))
-    return in_first_files.orderBy(file_name, "_metadata.row_index").limit(count)
+    file_name, row_index = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    file_heads = stored.where(file_name.isin(names) & (row_index < count))
+    return file_heads.orderBy(file_name, row_index).limit(count)

@@ -1,20 +1,21 @@
 """Keep pickups and average fare per zone current over sliding one-hour windows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fareloom.functions.columns import sums
+from fareloom.functions.clock import slot_start
+from fareloom.functions.columns import named, sums
 from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME, average_fare, fare_totals
-from fareloom.operators.zones import ZONE_AND_BOROUGH, totals_by_zone
+from fareloom.operators.zones import ZONE_AND_BOROUGH, join_zones
 from fareloom.sinks.dated_table import DatedTable, Partitions
 from fareloom.storage import child
 from fareloom.streaming.runner import launch, merge_each_batch
 from fareloom.workspace import materialize
 
 OUTPUT_NAME = "live_fare_windows.parquet"
-WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "30 minutes"
+WINDOW_SECONDS, STEP_SECONDS = 3600, 1800
 STORED_COLUMNS = (
     "window_start timestamp_ntz, zone string, borough string, "
     "trip_count bigint, fare_sum double, fare_count bigint"
@@ -26,17 +27,12 @@ def start(
 ) -> StreamingQuery:
     """Windows are stored as sums and counts, to which a trip can be added however late it is."""
     table = _table(trips.sparkSession, output_dir)
-    totals = {"trip_count": F.count("*"), **fare_totals()}
-    window_start = F.window(PICKUP_TIME, WINDOW_LENGTH, WINDOW_STEP).start
 
     def merge(batch: DataFrame) -> tuple[DataFrame, Partitions]:
-        windows = totals_by_zone(
-            batch, zones, PICKUP_LOCATION, ZONE_AND_BOROUGH, totals, window_start=window_start
-        )
-        added = materialize(windows)
+        added = materialize(_window_shares(batch, zones))
         weeks = table.partitions_of(added)
         both = table.read(weeks).unionByName(added)
-        return both.groupBy("window_start", *ZONE_AND_BOROUGH).agg(*sums(totals)), weeks
+        return both.groupBy("window_start", *ZONE_AND_BOROUGH).agg(*sums(_totals())), weeks
 
     pickups = trips.select(PICKUP_LOCATION, PICKUP_TIME, "fare_amount")
     return launch(merge_each_batch(pickups, table, merge), output_dir, OUTPUT_NAME, every_seconds)
@@ -47,6 +43,19 @@ def result(spark: SparkSession, output_dir: str) -> DataFrame:
     return windows.select("window_start", *ZONE_AND_BOROUGH, "trip_count", average_fare())
 
 
+def _window_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """What the trips add to each window. They are summed once per step, not once per window."""
+    slotted = trips.withColumn("slot", slot_start(F.col(PICKUP_TIME), STEP_SECONDS))
+    per_slot = slotted.groupBy(PICKUP_LOCATION, "slot").agg(*named(_totals()))
+    window = F.window("slot", f"{WINDOW_SECONDS} seconds", f"{STEP_SECONDS} seconds")
+    paired = join_zones(per_slot, zones, PICKUP_LOCATION)
+    return paired.select(window.start.alias("window_start"), *ZONE_AND_BOROUGH, *_totals())
+
+
+def _totals() -> dict[str, Column]:
+    return {"trip_count": F.count("*"), **fare_totals()}
+
+
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
     schema = StructType.fromDDL(STORED_COLUMNS)
     return DatedTable(spark, child(output_dir, OUTPUT_NAME), schema, "window_start", "week")
