@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fareloom.functions.clock import Period
 from fareloom.jobs import STREAM_JOBS, start_stream
 from fareloom.streaming import (
     busy_spells,
@@ -155,3 +156,23 @@ def test_each_message_lands_once_in_the_timely_or_the_late_table(spark, output):
             (date(2024, 6, 3), 1, 1, 0, None),
         ],
     )
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
+    source = {table: str(tmp_path / table) for table in ("trips", "zones")}
+    write_table(source["zones"], "zones", [zone("1"), zone("2")])
+    Path(source["trips"]).mkdir()
+    options = {"every_seconds": 1, "period": Period.parse("2025-01-01:2025-01-31")}
+
+    query = start_stream(spark, "stream_validate_trips", source, output_dir, **options)
+    try:
+        for delivered in (1, 2):
+            upload = tmp_path / f"{delivered}.parquet"
+            write_table(upload, "trips", [trip("2025-01-15"), trip("2024-06-01")])
+            upload.rename(Path(source["trips"], upload.name))
+            # The first call may return on a look at the folder that preceded the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert live_validation.result(spark, output_dir, "valid").count() == delivered
+    finally:
+        query.stop()
