@@ -46,9 +46,9 @@ class SparseRows:
 class SubsequenceKernel:
     """Normalised so that a word's likeness to itself is 1. Both ends of a word count as letters."""
 
-    lengths: tuple[int, ...] = (3, 4, 5)
+    lengths: tuple[int, ...] = (3, 4)
     most_skipped: int = 2
-    decay: float = 0.6
+    decay: float = 0.8
 
     def features(self, words: pa.Array) -> SparseRows:
         """Unit vectors whose inner products are the kernel."""

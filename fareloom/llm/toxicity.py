@@ -33,10 +33,16 @@ NOT_LETTERS = r"[^\p{L}\p{M}]+"
 LEAST_SPELT_LETTERS = 3
 LONGEST_SPAN = 32
 LONG_WORD_WINDOW = 12
-HARD_NEGATIVES = 3_000
+SENTENCES_PER_TEXT = 4
+HARD_NEGATIVES = 2_000
+DISGUISED_WORDS = 100
+# No span contains it, so it stands for any letter that an insult does not have.
+STRAY_LETTER = "?"
 CHUNK_BYTES = 8 << 20
-# Turns the SVM's margins of -1 and 1 into scores of about 0.05 and 0.95.
-MARGIN_SLOPE = 3.0
+# The worst of hundreds of clean spans can edge over the SVM's boundary at 0, so a text scores one
+# half only midway to the toxic examples at 1.
+DECISIVE_MARGIN = 0.5
+MARGIN_SLOPE = 4.0
 
 _SUBSTRINGS = SubsequenceKernel(lengths=(4, 5, 6, 7, 8), most_skipped=0)
 
@@ -72,14 +78,14 @@ class ToxicityModel:
             return pa.array(np.zeros(len(texts)))
         spans = find_spans(texts)
         worst = spans.highest(self.margin(spans.vocabulary), len(texts))
-        return pa.array(0.5 + np.tanh(MARGIN_SLOPE * worst / 2) / 2)
+        return pa.array(0.5 + np.tanh(MARGIN_SLOPE * (worst - DECISIVE_MARGIN) / 2) / 2)
 
 
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 3_000,
-    max_bytes: int = 8 << 20,
+    max_bytes: int = 4 << 20,
     landmarks: int = 768,
 ) -> ToxicityModel:
     """Fit the SVM to ``labels`` (doc_id, toxic), on sentences or on longer documents.
@@ -93,7 +99,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row; from 0.5 on, the SVM calls it toxic.
+    """``doc_id`` and a ``score`` from 0 to 1 for every row; from 0.5 on, it counts as toxic.
 
     Every span of the whole text is scored. A null text or one without letters scores 0. Null ids
     and repeated rows are scored like any other.
@@ -131,16 +137,23 @@ def find_spans(texts: pa.Array) -> Spans:
 
 
 def label_sentences(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All sentences of the clean texts, and of each toxic text the one that tells most."""
+    """All sentences of the clean texts, and of each toxic text those that tell most.
+
+    That is its first by the evidence of the words, and a few more if their evidence is strong.
+    """
     split = [SENTENCE_END.split(text) for text in texts.to_pylist()]
     split = pa.array(split, pa.list_(pa.string()))
-    sentences, text_of = split.flatten(), owners(split.offsets.to_numpy())
-    spans = find_spans(sentences)
+    sentences, bounds = split.flatten(), split.offsets.to_numpy()
+    spans, text_of = find_spans(sentences), owners(bounds)
     by_text = Spans(spans.vocabulary, spans.spans, text_of[spans.texts])
-    order = np.lexsort([-spans.highest(_evidence(by_text, toxic), len(sentences)), text_of])
-    kept = ~toxic[text_of]
-    kept[order[run_starts(text_of[order])]] = True
-    return sentences.filter(kept), toxic[text_of[kept]]
+    evidence = spans.highest(_evidence(by_text, toxic), len(sentences))
+    place = np.empty(len(sentences), int)
+    place[np.lexsort([-evidence, text_of])] = ranges(0, np.diff(bounds))
+
+    in_toxic_text = toxic[text_of]
+    strong = evidence > (1 + in_toxic_text.sum() / max(len(sentences), 1)) / 2
+    kept = ~in_toxic_text | (place == 0) | (strong & (place < SENTENCES_PER_TEXT))
+    return sentences.filter(kept), in_toxic_text[kept]
 
 
 def fit_sentences(
@@ -170,9 +183,11 @@ def fit_sentences(
         nearest = negatives[np.argsort(-likeness.max(axis=1), kind="stable")]
         chosen = np.union1d(chosen, nearest[: landmarks - len(chosen)])
         basis = NystromBasis(kernel, spans.vocabulary.take(chosen))
-        points = basis.coordinates(spans.vocabulary.take(np.concatenate([positives, negatives])))
-        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        costs = cost * np.concatenate([uses, clean_uses[negatives]])
+        variants, weights = _with_insertions(spans.vocabulary.take(positives), uses)
+        words = pa.concat_arrays([variants, spans.vocabulary.take(negatives)])
+        points = basis.coordinates(words)
+        signs = np.repeat([1.0, -1.0], [len(variants), len(negatives)])
+        costs = cost * np.concatenate([weights, clean_uses[negatives]])
         margin = basis.function(*solve_svm(points, signs, costs))
         if done < passes:
             values = margin(spans.vocabulary)
@@ -199,6 +214,20 @@ def solve_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
         weights = better
 
 
+def _with_insertions(words: pa.Array, uses: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words with their weights, and the commonest again with a stray letter in each place.
+
+    This makes the SVM rely on the gapped subsequences, which plain examples give it no reason to.
+    """
+    variants, weights = words.to_pylist(), uses.tolist()
+    for number in np.argsort(-uses, kind="stable")[:DISGUISED_WORDS]:
+        word = variants[number]
+        for place in range(1, len(word) if uses[number] > 1 else 0):
+            variants.append(word[:place] + STRAY_LETTER + word[place:])
+            weights.append(uses[number] / len(word))
+    return pa.array(variants, words.type), np.array(weights)
+
+
 def _cut_long_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The spans of all words in order, and how many each has: none if empty, several if long."""
     lengths = pc.utf8_length(words).to_numpy()
