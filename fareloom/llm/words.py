@@ -55,7 +55,7 @@ class Words:
         rest &= _LOW_BYTES[np.minimum(sizes[word] - skipped, 8)]
         rest += skipped.astype(np.uint64) * GOLDEN_RATIO
         hashes[long] += reduce_rows(np.add, mix(rest), bounds_of(further))
-        return mix(hashes)
+        return mix(hashes + sizes.astype(np.uint64) * GOLDEN_RATIO)
 
     def joined(self, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """One text per row of the ragged word numbers ``chosen``, with single spaces."""
