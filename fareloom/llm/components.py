@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.corpus import stored
+from fareloom.llm.corpus import join_summary, stored
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -38,14 +38,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left")
+    moved = join_summary(edges, onward, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(_lowest_neighbours(edges), "node")
+    tied = join_summary(edges, _lowest_neighbours(edges), "node")
     return tied.select(member.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -50,3 +50,14 @@ def stored(frame: DataFrame) -> DataFrame:
     """Continue from a compact copy in the shared folder, and free the shuffles that led to it."""
     with temporary_settings(frame.sparkSession, _STORAGE_SETTINGS):
         return materialize(frame)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate back to rows of which many may share one key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
+    aggregate does not until it is stored.
+    """
+    return rows.join(stored(summary), keys, how)

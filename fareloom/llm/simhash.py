@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from fareloom.llm.arrays import bounds_of, owners, ranges
 from fareloom.llm.components import connected_components, unite
-from fareloom.llm.corpus import IDENTITY, identity, stored, unused_name
+from fareloom.llm.corpus import IDENTITY, identity, join_summary, stored, unused_name
 from fareloom.llm.tasks import Columns, map_groups, text_column
 from fareloom.llm.words import split_words
 from fareloom.operators.joins import join_back
@@ -97,7 +97,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 def link_fingerprints(distinct: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
     """Pairs of the distinct ``fingerprint`` values that connect just what all close pairs would."""
     count = distinct.count()
-    masks = _table_masks(count, max_distance, cell_rows)
+    masks = table_masks(count, max_distance, cell_rows)
     per_table = max(1, math.ceil(count / cell_rows))
     cells = [
         F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(per_table))
@@ -144,14 +144,15 @@ def _with_leaders(
     roots = connected_components(link_fingerprints(distinct, max_distance, cell_rows))
     rooted = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    return rooted.join(rooted.groupBy("root").agg(F.min(_seniority()).alias("leader")), "root")
+    leaders = rooted.groupBy("root").agg(F.min(_seniority()).alias("leader"))
+    return join_summary(rooted, leaders, "root")
 
 
 def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
 
 
-def _table_masks(count: int, max_distance: int, cell_rows: int) -> list[int]:
+def table_masks(count: int, max_distance: int, cell_rows: int) -> list[int]:
     """Bit masks, on one of which any two close fingerprints agree.
 
     More blocks give wider masks but more of them; the fewest that keep the cells small are taken.

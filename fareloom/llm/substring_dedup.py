@@ -29,7 +29,7 @@ from fareloom.llm.arrays import (
     sequence_hashes,
     true_runs,
 )
-from fareloom.llm.corpus import IDENTITY, identified_texts, let, stored
+from fareloom.llm.corpus import IDENTITY, identified_texts, join_summary, let, stored
 from fareloom.llm.fm_index import FMIndex
 from fareloom.llm.tasks import Columns, chunks, map_batches, map_chunks, map_groups
 from fareloom.llm.words import Words, split_words
@@ -205,8 +205,9 @@ def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:
     wordings = F.posexplode(let(F.split("text", " "), windows_of)).alias("offset", "wording")
     place = F.struct(*IDENTITY, (F.col("start") + F.col("offset")).alias("start"))
     windows = passages.select(*PLACE, wordings).select("wording", place.alias("place"))
+    firsts = windows.groupBy("wording").agg(F.min("place").alias("first"))
     return (
-        windows.join(windows.groupBy("wording").agg(F.min("place").alias("first")), "wording")
+        join_summary(windows, firsts, "wording")
         .where(F.col("place") > F.col("first"))
         .select("place.*", (F.col("place.start") + window).alias("end"))
     )
