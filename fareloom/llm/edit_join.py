@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.corpus import stored
+from fareloom.llm.corpus import join_summary, stored
 from fareloom.llm.edit_distance import bounded_edit_distance
 from fareloom.operators.joins import broadcast_if_small
 
@@ -99,24 +99,18 @@ def _parity(line: str) -> Column:
 
 def _verified_pairs(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """Candidates are tested inside the join, cheapest test first, and only matches leave it."""
-    tiles = entries.where("indexed").groupBy("key")
-    entries = entries.join(tiles.agg(F.ceil(F.count("*") / tile_lines).alias("tiles")), "key")
+    needed = F.ceil(F.count("*") / tile_lines).alias("tiles")
+    entries = join_summary(entries, entries.where("indexed").groupBy("key").agg(needed), "key")
     probing = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     indexed = entries.where("indexed").select(
-        "key",
-        F.pmod(F.xxhash64("line"), "tiles").alias("tile"),
         F.col("line").alias("other"),
-        F.col("chars").alias("other_chars"),
-        F.col("parity").alias("other_parity"),
+        F.pmod(F.xxhash64("line"), "tiles").alias("other_tile"),
+        *(F.col(name).alias(f"other_{name}") for name in ("key", "chars", "parity")),
     )
+    meet = [F.col(name) == F.col(f"other_{name}") for name in ("key", "tile")]
     surplus = F.col("chars") - F.col("other_chars")
     ordered = (surplus > 0) | ((surplus == 0) & (F.col("line") > F.col("other")))
     plausible = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * max_edits
     distance = bounded_edit_distance(F.col("line"), F.col("other"), max_edits)
-    return (
-        probing.join(indexed, ["key", "tile"])
-        .where(F.when(plausible & ordered, distance <= max_edits))
-        .select("line", "other")
-        .distinct()
-        .withColumn("distance", distance)
-    )
+    pairs = probing.join(indexed, [*meet, F.when(plausible & ordered, distance <= max_edits)])
+    return pairs.select("line", "other").distinct().withColumn("distance", distance)
