@@ -47,12 +47,12 @@ class Passages:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def frequencies(self) -> np.ndarray:
-        """In how many passages each term occurs."""
+    def distinct_terms(self) -> np.ndarray:
+        """A row with each passage's terms, once each, and ``NO_TERM`` in the spare places."""
         terms = np.hstack([self._terms[self._first_blocks + half] for half in (0, 1)])
         terms = np.sort(terms.astype(np.int32), axis=1)
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = NO_TERM
-        return np.bincount(terms.ravel(), minlength=TERMS)[:NO_TERM]
+        return terms
 
     def times(self, by_term: np.ndarray) -> np.ndarray:
         """The counts times a matrix with a row per term, that of ``NO_TERM`` being zero."""
@@ -86,8 +86,15 @@ class LatentSpace:
     singular_values: np.ndarray
 
     def projection(self) -> np.ndarray:
-        """From term counts to latent coordinates in which no common direction dominates."""
-        return (self.idf[:, None] * self.directions / self.singular_values).astype("f4", order="C")
+        """From term counts to latent coordinates.
+
+        The first directions, which hold half the energy, mostly tell languages and styles apart.
+        They are damped to the strength of the next, or all passages of a kind would look alike.
+        """
+        energy = np.cumsum(self.singular_values**2)
+        level = self.singular_values[energy >= energy.max(initial=0) / 2].max(initial=0)
+        damping = np.minimum(level / self.singular_values, 1)
+        return (self.idf[:, None] * self.directions * damping).astype(np.float32, order="C")
 
 
 def unit_vectors(passages: Passages, projection: np.ndarray) -> np.ndarray:
@@ -123,7 +130,7 @@ def fit_latent_space(
 
 def _count_passages(counts: np.ndarray, chunk: pa.RecordBatch) -> None:
     passages = Passages(split_terms(chunk["text"]))
-    counts[:NO_TERM] += passages.frequencies()
+    counts[:NO_TERM] += np.bincount(passages.distinct_terms().ravel(), minlength=TERMS)[:NO_TERM]
     counts[NO_TERM] += len(passages)
 
 
