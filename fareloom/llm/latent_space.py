@@ -163,5 +163,5 @@ def _nystrom_eigenvectors(basis: np.ndarray, product: np.ndarray) -> tuple[np.nd
 
 def _leading_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh((matrix + matrix.T) / 2)
-    kept = np.flatnonzero(values > NEGLIGIBLE * max(values[-1], 0))[::-1]
+    kept = np.flatnonzero(values > NEGLIGIBLE * values.max(initial=0))[::-1]
     return values[kept], vectors[:, kept]
