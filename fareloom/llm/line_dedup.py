@@ -12,6 +12,7 @@ from fareloom.llm.corpus import (
     WORD,
     identified_texts,
     identity,
+    join_summary,
     let,
     stored,
     unused_name,
@@ -61,10 +62,10 @@ def strip_duplicate_lines(
     name = unused_name(documents, "verdict")
     verdict = F.col(name)
     verdicts = _verdicts(documents, max_edits, min_chars).where(F.size("removed") > 0)
-    verdicts = verdicts.select(F.struct(*IDENTITY, "removed.line_no").alias(name))
+    verdicts = verdicts.select(F.struct(*IDENTITY, "removed").alias(name))
     same = [column == verdict[field] for column, field in zip(identity(), IDENTITY)]
     stripped = documents.join(verdicts, same, "left")
-    stripped = stripped.withColumn("text", _without_lines(F.col("text"), verdict.line_no))
+    stripped = stripped.withColumn("text", _without_lines(F.col("text"), verdict.removed.line_no))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         stripped = stripped.withColumn(
@@ -82,8 +83,11 @@ def _verdicts(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
         .where(F.col("line").rlike(WORD.removesuffix("+")))
     )
     places = stored(lines.select(*_digest("line"), F.struct(*IDENTITY, "line_no").alias("place")))
-    firsts = places.groupBy(*DIGEST).agg(F.min("place").alias("first"))
+    copies = F.count("*").alias("copies")
+    firsts = stored(places.groupBy(*DIGEST).agg(F.min("place").alias("first"), copies))
     neighbours = _earliest_neighbours(similar_lines(lines, max_edits, min_chars), firsts)
+    matched = firsts.join(neighbours, DIGEST, "left")
+    matched = matched.where((F.col("copies") > 1) | F.col("n_links").isNotNull())
 
     exact = F.struct("first", F.lit(0).alias("distance"))
     match = F.least(exact, F.col("nearly"))
@@ -94,7 +98,7 @@ def _verdicts(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
         match.distance.alias("distance"),
     )
     judged = (
-        places.join(firsts.join(neighbours, DIGEST, "left"), DIGEST)
+        join_summary(places, matched, DIGEST)
         .select("place", "n_links", F.when(match.first < F.col("place"), removal).alias("removal"))
         .where(F.col("removal").isNotNull() | F.col("n_links").isNotNull())
         .distinct()
