@@ -62,9 +62,12 @@ class FMIndex:
         """One step of backward search: the matches that it lengthens, and their new ranges."""
         known = symbols < len(self._leaf_to_row)
         longer = self._transform.descend(symbols, rows) + self._leaf_to_row[symbols * known]
-        found = np.flatnonzero(known & (longer[0] < longer[1]))
-        found = found[self._positions.minimum(longer.take(found, 1)) < before[found]]
-        return found, longer.take(found, 1)
+        occurrences = (longer[1] - longer[0]) * known
+        # If every occurrence of a match goes on with the symbol, so does the earliest.
+        found = occurrences == rows[1] - rows[0]
+        fewer = np.flatnonzero((occurrences > 0) & ~found)
+        found[fewer] = self._positions.minimum(longer.take(fewer, 1)) < before[fewer]
+        return np.flatnonzero(found), longer.compress(found, 1)
 
     def _parents(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         edge = np.where(self._shared[rows[0]] >= self._shared[rows[1]], rows[0], rows[1])

@@ -37,7 +37,7 @@ from fareloom.operators.joins import broadcast_if_small
 
 ANCHOR_WORDS = 8
 MOST_WINDOWS_PER_PASSAGE = 64
-PASSAGES_PER_SEARCH = 1 << 13
+PASSAGES_PER_SEARCH = 8_000
 # Of a passage that comes more often in one batch, only the first copy travels to its shard.
 MOST_COPIES_PER_BATCH = 4
 
@@ -174,25 +174,27 @@ def _search_shard(passages: pa.RecordBatch, window: int) -> Columns:
     symbols, _ = words.numbered()
     index = FMIndex(symbols, words.bounds)
 
-    # Earlier text is what the index holds before a first copy's own words; for a later copy it is
-    # every passage that has appeared so far.
+    # For a first copy, earlier text is what the index holds before the word in question. All later
+    # copies follow the whole of the first, so one search answers for them together.
     kinds = encoded.indices.to_numpy()
-    first = _first_of_kind(kinds)
-    appeared = words.bounds[np.maximum.accumulate(kinds) + 1]
+    searches, search_of = np.unique(2 * kinds + _first_of_kind(kinds), return_inverse=True)
+    kinds, first = np.divmod(searches, 2)
     starts, lengths = words.bounds[kinds], words.counts[kinds]
     statistics = []
     for at in range(0, len(kinds), PASSAGES_PER_SEARCH):
         part = slice(at, at + PASSAGES_PER_SEARCH)
         positions, bounds = ranges(starts[part], lengths[part]), bounds_of(lengths[part])
         passage = at + owners(bounds)
-        before = np.where(first[passage], positions, appeared[passage])
+        before = np.where(first[passage], positions, starts[passage] + lengths[passage])
         statistics.append(index.matching_statistics(symbols[positions], bounds, before))
 
     matches = np.flatnonzero(np.concatenate(statistics) >= window)
     repeated = covered(matches, matches + window, lengths.sum())
-    passage, begins, ends = true_runs(repeated, bounds_of(lengths))
-    ids, hashes, offsets = (passages[name].to_numpy()[passage] for name in PLACE)
-    return ids, hashes, offsets + begins, offsets + ends
+    search, begins, ends = true_runs(repeated, bounds_of(lengths))
+    found = np.bincount(search, minlength=len(searches))
+    interval = ranges(bounds_of(found)[search_of], found[search_of])
+    ids, hashes, offsets = (passages[name].to_numpy().repeat(found[search_of]) for name in PLACE)
+    return ids, hashes, offsets + begins[interval], offsets + ends[interval]
 
 
 def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:

@@ -4,24 +4,23 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_BELOW = np.array([(1 << bit) - 1 for bit in range(64)], np.uint64)
-
 
 class RankedBits:
     """A packed bit vector that counts the ones before a position in constant time."""
 
     def __init__(self, bits: np.ndarray):
-        packed = np.packbits(bits, bitorder="little")
-        self._words = np.pad(packed, (0, 8 - len(packed) % 8)).view("<u8")
+        # With a leading zero, the bits before a position are those up to and including it.
+        packed = np.packbits(np.append(False, bits), bitorder="little")
+        self._words = np.pad(packed, (0, -len(packed) % 8)).view("<u8")
         ones = np.bitwise_count(self._words)
         self._before = np.cumsum(ones, dtype=np.int32) - ones
         self.zeros = len(bits) - int(np.count_nonzero(bits))
 
     def ones_before(self, positions: np.ndarray) -> np.ndarray:
-        word = positions >> 6
-        within = self._words.take(word)
-        within &= _BELOW.take(positions & 63)
-        return self._before.take(word) + np.bitwise_count(within)
+        word = (positions >> 6).astype(np.intp)
+        within = self._words[word]
+        within <<= (~positions & 63).astype(np.uint64)
+        return self._before[word] + np.bitwise_count(within)
 
 
 class WaveletTree:
