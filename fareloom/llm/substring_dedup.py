@@ -3,7 +3,7 @@
 Streaming every document past every shard would take quadratic time, so text is sharded by content.
 A window's anchor is the least hash of its short word sequences. Equal windows have equal anchors,
 and neighbouring windows mostly do, so a text falls into passages with one anchor each. A passage
-whose anchor occurs nowhere else cannot repeat and stays where it is. The others go to the shard of
+whose anchor occurs only once cannot repeat and stays where it is. The others go to the shard of
 their anchor. It indexes its distinct passages in corpus order, streams all its passages through
 the index, and reports where the matching statistics against earlier text reach a whole window.
 Hashes only route the text; matches are found on the words themselves.
@@ -25,6 +25,7 @@ from fareloom.llm.arrays import (
     mix,
     owners,
     ranges,
+    reduce_rows,
     run_starts,
     sequence_hashes,
     true_runs,
@@ -74,21 +75,28 @@ def remove_repeated_passages(
 
 
 def anchored_passages(words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """Text number, start, end and anchor of the runs of windows that share an anchor."""
+    """Text number, start, end and anchor of the runs of windows that share an anchor, and whether
+    the anchor recurs within the run, which can then repeat itself.
+    """
     anchor_words = min(ANCHOR_WORDS, window)
-    least, reach = sequence_hashes(words.hashes(), anchor_words), anchor_words
+    sequences = sequence_hashes(words.hashes(), anchor_words)
+    least, reach = sequences, anchor_words
     while reach < window:
         step = min(reach - anchor_words + 1, window - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
 
     windows = np.maximum(words.counts - window + 1, 0)
-    starts, anchors = ranges(0, windows), least[ranges(words.bounds[:-1], windows)]
-    runs = np.flatnonzero(run_starts(anchors) | (starts == 0))
+    starts, positions = ranges(0, windows), ranges(words.bounds[:-1], windows)
+    anchors = least[positions]
+    new_run = run_starts(anchors) | (starts == 0)
+    runs = np.flatnonzero(new_run)
     pieces = -(-np.diff(runs, append=len(starts)) // MOST_WINDOWS_PER_PASSAGE)
     first = np.repeat(runs, pieces) + MOST_WINDOWS_PER_PASSAGE * ranges(0, pieces)
     text_of = np.searchsorted(bounds_of(windows), first, "right") - 1
     ends = starts[first] + np.diff(first, append=len(starts)) + window - 1
-    return text_of, starts[first], ends, anchors[first].view(np.int64)
+    outlives = (sequences[positions - 1] == anchors) & ~new_run
+    recurs = reduce_rows(np.logical_or, outlives, np.append(first, len(starts)))
+    return text_of, starts[first], ends, anchors[first].view(np.int64), recurs
 
 
 def _passages_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
@@ -120,12 +128,12 @@ def _count_anchors(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
         found.append((text_of + rows.start, *rest))
     if not found:
         return
-    text_of, starts, ends, anchors = map(np.concatenate, zip(*found))
+    text_of, starts, ends, anchors, recurs = map(np.concatenate, zip(*found))
     kinds = pa.array(anchors).dictionary_encode().indices.to_numpy()
     ids, hashes = (batch[name].to_numpy()[text_of] for name in IDENTITY)
     scattered = mix(mix(ids ^ hashes).view(np.int64) + starts).view(np.int64)
     keys = np.where(_first_of_kind(kinds), anchors, scattered)
-    yield ids, hashes, starts, ends, keys, np.bincount(kinds)[kinds]
+    yield ids, hashes, starts, ends, keys, np.bincount(kinds)[kinds] + recurs
 
 
 def _copy_passages(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
@@ -143,7 +151,7 @@ def _marked_passages(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = split_words(chunk["text"])
     passages = anchored_passages(words, window)
     marked = np.isin(words.bounds[passages[0]] + passages[1], _span_bounds(chunk, words)[0])
-    text_of, starts, ends, anchors = (values[marked] for values in passages)
+    text_of, starts, ends, anchors, _ = (values[marked] for values in passages)
     chosen = ranges(words.bounds[text_of] + starts, ends - starts)
     return pa.record_batch(
         {name: chunk[name].take(text_of) for name in IDENTITY}
