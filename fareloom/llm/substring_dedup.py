@@ -167,9 +167,12 @@ def _repeats(passages: DataFrame, window: int, shard_words: int, crowd_limit: in
     crowds = travelling.groupBy("anchor").count().where(F.col("count") > crowd_limit)
     crowds = broadcast_if_small(stored(crowds.select("anchor")))
     words = travelling.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 1
-    sharded = travelling.join(crowds, "anchor", "left_anti").select(
-        *PLACE, "text", F.pmod(F.xxhash64("anchor"), math.ceil(words / shard_words)).alias("shard")
-    )
+    shards = math.ceil(words / shard_words)
+    shard = F.pmod(F.xxhash64("anchor"), shards).cast("int").alias("shard")
+    sharded = travelling.join(crowds, "anchor", "left_anti").select(*PLACE, "text", shard)
+    # Shards are equally large, so dealing them in turn loads tasks more evenly than hashing.
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sharded = sharded.repartitionById(min(shards, tasks), "shard")
     searched = map_groups(sharded, ["shard"], partial(_search_shard, window=window), _PLACED)
     crowded = _repeated_windows(travelling.join(crowds, "anchor", "left_semi"), window)
     return searched.union(surplus).union(crowded)
