@@ -3,12 +3,16 @@
 ``timestampdiff`` and ``date_trunc`` first convert such readings to the session's zone, so a trip
 across a daylight-saving change gains or loses an hour. Intervals and time windows do not.
 
-Spark's casts and subtractions also build calendar objects for every row. Wherever it is exact,
-these functions calculate with a reading's seconds instead.
+Spark's casts also build calendar objects for every row. Wherever it is exact, dates and hours are
+calculated from a reading's seconds instead.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from itertools import batched, pairwise
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column
@@ -21,6 +25,8 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
+RANGES_PER_FILTER = 16
+
 Grain = Literal["day", "week", "month"]
 
 
@@ -31,15 +37,12 @@ def seconds(count: int) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """A time as a plain number, at full precision."""
-    reading, whole = time.cast("timestamp_ntz"), _epoch_seconds(time) * MICROS_PER_SECOND
-    since_1970 = reading - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    with_fraction = whole_quotient(since_1970, F.expr("INTERVAL 1 MICROSECOND"))
-    # A time hashes like its microseconds, and no two of those hash alike.
-    return F.when(F.xxhash64(reading) == F.xxhash64(whole), whole).otherwise(with_fraction)
+    return elapsed_micros(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
-    return epoch_micros(end) - epoch_micros(start)
+    interval = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return whole_quotient(interval, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def elapsed_whole_seconds(start: Column, end: Column) -> Column:
@@ -124,6 +127,24 @@ class Period:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
 
+def on_days(time: Column, days: Collection[str | None]) -> Column:
+    """Whether a time lies on one of ``days``, where None stands for a null time.
+
+    Parquet cannot skip row groups by a computed date, so the time itself is also tested, against a
+    few ranges that cover the days and leave out the widest gaps between them.
+    """
+    names = [day for day in days if day is not None]
+    listed = date_of(time).isin(names)
+    # Python's dates end with the year 9999; days near or beyond its limits get no ranges.
+    if names and all(len(name) == 10 and "1000" < name < "9999" for name in names):
+        dates = sorted(map(date.fromisoformat, names))
+        gaps = sorted(pairwise(dates), key=lambda gap: gap[0] - gap[1])[: RANGES_PER_FILTER - 1]
+        breaks = (day for gap in gaps if (gap[1] - gap[0]).days > 1 for day in gap)
+        ends = sorted([dates[0], *breaks, dates[-1]])
+        listed &= reduce(or_, (Period(*span).contains(time) for span in batched(ends, 2)))
+    return listed | time.isNull() if None in days else listed
+
+
 def _epoch_seconds(time: Column) -> Column:
     """The seconds since 1970 on the clock, cut toward zero, which before 1970 rounds them up."""
     return F.unix_timestamp(time.cast("timestamp_ntz"))

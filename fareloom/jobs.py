@@ -78,11 +78,10 @@ from fareloom.plans.revenue import (
     rollup,
     top_tips,
 )
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.deliveries import read_deliveries
 from fareloom.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
 from fareloom.sources.tables import Source, locate, read_zones
-from fareloom.storage import child
 from fareloom.streaming import (
     busy_spells,
     fare_windows,
@@ -221,13 +220,15 @@ def run_job(
 ) -> DataFrame:
     """Run one batch job, replace only its result in ``output_dir`` and return what it stored.
 
-    A job that stores nothing by itself has its result written to ``<name>.parquet``.
+    A job that stores nothing by itself has its result written to ``<name>.parquet``. Every job
+    refuses to write over or into one of its input tables.
     """
     job = _look_up(BATCH_JOBS, name)
     with intermediate_scope(spark):
         if takes(name, "output_dir"):
             return job(spark, source, output_dir, **options)
-        return replace_parquet(job(spark, source, **options), child(output_dir, f"{name}.parquet"))
+        location = result_location(spark, source, output_dir, f"{name}.parquet")
+        return replace_parquet(job(spark, source, **options), location)
 
 
 def start_stream(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import storage
-from fareloom.sinks.results import replace_csv, replace_parquet
+from fareloom.sinks.results import replace_csv, replace_parquet, result_location
 from fareloom.sources.listing import list_files
-from fareloom.sources.tables import Source, locate, read_trips, read_zones
+from fareloom.sources.tables import Source, read_trips, read_zones
 from fareloom.workspace import output_folder
 
 FORMATS = {"trips": "parquet", "zones": "csv"}
-FILES_SHOWN = 100
+LISTING_NAME = "stored_files.parquet"
 
 
 def staged_source(lake_dir: str) -> dict[str, str]:
@@ -22,11 +22,11 @@ def staged_source(lake_dir: str) -> dict[str, str]:
 
 def stage(spark: SparkSession, source: Source, lake_dir: str) -> None:
     """Replace both staged copies. Nothing is touched unless both sources can be opened."""
-    staged = staged_source(lake_dir)
     trips, zones = read_trips(spark, source), read_zones(spark, source)
-    for origin in (locate(spark, source, table) for table in staged):
-        if any(storage.lies_within(spark, origin, target) for target in staged.values()):
-            raise ValueError(f"Staging into {lake_dir} would overwrite its own source {origin}")
+    staged = {
+        name: result_location(spark, source, lake_dir, f"{name}.{form}")
+        for name, form in FORMATS.items()
+    }
     replace_parquet(trips, staged["trips"])
     replace_csv(zones, staged["zones"])
 
@@ -51,9 +51,13 @@ def manifest(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Stage into the lake folder ``output_dir``, print the stored files and return the manifest."""
+    """Stage into the lake folder ``output_dir`` and return the manifest.
+
+    The name and size of every stored file go to the table ``LISTING_NAME`` in the lake.
+    """
     lake_dir = output_folder(spark, output_dir)
+    listing = result_location(spark, source, lake_dir, LISTING_NAME)
     stage(spark, source, lake_dir)
-    stored_files = list_files(spark, *staged_source(lake_dir).values())
-    stored_files.orderBy("path").show(FILES_SHOWN, truncate=False)
+    replace_parquet(list_files(spark, *staged_source(lake_dir).values()).hint("rebalance"), listing)
+    print(f"The stored files are listed in {listing}")
     return manifest(spark, lake_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareloom import __version__, storage
 from fareloom.plans.lake.raw_staging import stage, staged_source
 from fareloom.plans.reports.standing import REPORTS
+from fareloom.sinks.results import result_location
 from fareloom.sources.listing import fingerprint
 from fareloom.sources.tables import Source, locate
 from fareloom.workspace import output_folder
@@ -31,7 +32,7 @@ def refresh_steps(spark: SparkSession, source: Source, output_dir: str) -> Itera
     staged_files = list(staged.values())
     steps = [(STAGING_STEP, partial(stage, spark, source, lake), raw_files + staged_files)]
     for name, report in REPORTS.items():
-        files = [*staged_files, storage.child(output_dir, report.output_name)]
+        files = [*staged_files, result_location(spark, source, output_dir, report.output_name)]
         steps.append((name, partial(report.run, spark, staged, output_dir), files))
     for name, action, files in steps:
         if _redo_if_changed(spark, action, files, storage.child(output_dir, MARKER_FOLDER, name)):

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import storage
-from fareloom.sources.tables import Source, locate
+from fareloom.sources.tables import Source, input_locations
 from fareloom.workspace import output_folder
 
 
 def result_location(spark: SparkSession, source: Source, output_dir: str | None, name: str) -> str:
-    """Where the result ``name`` goes. Results can serve as trips, but never to their own job."""
+    """Where the result ``name`` goes. It may neither hold an input table nor lie inside one."""
     location = storage.child(output_folder(spark, output_dir), name)
-    if storage.lies_within(spark, locate(spark, source, "trips"), location):
-        raise ValueError(f"Replacing {location} would overwrite the job's own source")
+    if endangered := storage.overlapping(spark, location, input_locations(source)):
+        raise ValueError(f"The job would damage its own source {endangered[0]} at {location}")
     return location
 
 

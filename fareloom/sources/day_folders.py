@@ -1,5 +1,7 @@
 """The layout of a trip table that has one folder per pickup day."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from fareloom.functions.trips import PICKUP_TIME, trip_date
 DAY_FOLDER = "pickup_day"
 OUTSIDE, UNKNOWN = "outside", "unknown"
 
+# Spark's folder name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def day_folder(delivery: Period) -> Column:
     """A trip's folder. Dates outside the delivery share one, so bad clocks add no folders."""
@@ -24,3 +29,9 @@ def folder_may_hold(period: Period) -> Column:
     """Whether a folder can hold trips that were picked up in ``period``."""
     folder = F.col(DAY_FOLDER).cast("string")
     return folder.between(str(period.first), str(period.last)) | (folder == OUTSIDE)
+
+
+def folders_of_days(days: Collection[str | None]) -> set[str]:
+    """The names of the folders that can hold trips of ``days``, where None is no pickup time."""
+    undated = (UNKNOWN, NULL_PARTITION) if None in days else ()
+    return {f"{DAY_FOLDER}={name}" for name in (*filter(None, days), OUTSIDE, *undated)}

@@ -1,15 +1,16 @@
 """Finding and reading the input tables of a job."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.clock import Period
+from fareloom.functions.clock import Period, on_days
 from fareloom.functions.trips import PICKUP_TIME
-from fareloom.sources.day_folders import DAY_FOLDER, folder_may_hold
+from fareloom.sources.day_folders import DAY_FOLDER, folder_may_hold, folders_of_days
+from fareloom.sources.schemas import TRIP_SCHEMA
 from fareloom.sources.zone_csv import read_zone_csv
-from fareloom.storage import child, existing
+from fareloom.storage import child, entry_names, existing
 
 TABLES = ("trips", "zones", "zone_lines", "trip_updates", "trip_lines", "deliveries")
 
@@ -19,13 +20,20 @@ Source = str | Mapping[str, str]
 
 def locate(spark: SparkSession, source: Source, table: str) -> str:
     if not isinstance(source, Mapping):
-        candidates = [child(str(source), f"{table}.{suffix}") for suffix in ("parquet", "csv")]
+        candidates = _candidates(str(source), table)
         return (existing(spark, candidates) or candidates)[0]
     if table not in source:
         raise ValueError(f"No location is given for the table {table!r}")
     return source[table]
 
 
+def input_locations(source: Source) -> list[str]:
+    """Every place that a job may read a table from."""
+    if isinstance(source, Mapping):
+        return list(source.values())
+    return [location for table in TABLES for location in _candidates(str(source), table)]
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A Parquet table with the schema its files declare."""
     return spark.read.parquet(locate(spark, source, table))
@@ -41,6 +49,19 @@ def read_trips(spark: SparkSession, source: Source, period: Period | None = None
     return trips.drop(DAY_FOLDER)
 
 
+def read_trips_on(spark: SparkSession, source: Source, days: Collection[str | None]) -> DataFrame:
+    """The trips picked up on ``days``. Of a table laid out by day, no other folder is listed."""
+    location = locate(spark, source, "trips")
+    stored = entry_names(spark, location)
+    if not any(name.startswith(f"{DAY_FOLDER}=") for name in stored):
+        trips = read_trips(spark, source)
+    elif wanted := sorted(stored & folders_of_days(days)):
+        trips = spark.read.parquet(*(child(location, name) for name in wanted))
+    else:
+        trips = spark.read.schema(TRIP_SCHEMA).parquet()
+    return trips.where(on_days(F.col(PICKUP_TIME), days))
+
+
 def read_updates(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "trip_updates")
 
@@ -56,3 +77,7 @@ def read_zones(spark: SparkSession, source: Source) -> DataFrame:
 
 def is_csv(location: str) -> bool:
     return location.rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
+
+def _candidates(folder: str, table: str) -> list[str]:
+    return [child(folder, f"{table}.{suffix}") for suffix in ("parquet", "csv")]

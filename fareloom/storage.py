@@ -1,6 +1,6 @@
 """File names and small marker files on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -40,9 +40,18 @@ def entry_names(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in file_system.listStatus(path)}
 
 
-def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
-    """Whether ``location`` is ``folder`` or lies below it, however the two are spelled."""
-    return f"{_full_name(spark, location)}/".startswith(f"{_full_name(spark, folder)}/")
+def overlapping(spark: SparkSession, location: str, others: Iterable[str]) -> list[str]:
+    """Those of ``others`` that are ``location``, hold it or lie below it, however spelled."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def full_name(name: str) -> str:
+        path = as_path(name)
+        return child(path.getFileSystem(settings).makeQualified(path).toString(), "")
+
+    own = full_name(location)
+    named = ((other, full_name(other)) for other in others)
+    return [other for other, name in named if name.startswith(own) or own.startswith(name)]
 
 
 def read_marker(spark: SparkSession, location: str) -> str | None:
@@ -58,8 +67,3 @@ def write_marker(spark: SparkSession, location: str, text: str) -> None:
     file_system, path = hadoop_path(spark, location)
     with closing(file_system.create(path, True)) as stream:
         stream.write(text.encode())
-
-
-def _full_name(spark: SparkSession, location: str) -> str:
-    file_system, path = hadoop_path(spark, location)
-    return file_system.makeQualified(path).toString()

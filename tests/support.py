@@ -141,6 +141,11 @@ def file_versions(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def plant_broken_file(folder):
+    """A file, made up for the test, that fails any scan which opens it."""
+    Path(folder, "part-00000-0-broken.parquet").write_text("PAR1")
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

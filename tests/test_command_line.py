@@ -1,13 +1,14 @@
 """Running jobs by name."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
 from fareloom.cli import main
-from fareloom.jobs import BATCH_JOBS, STREAM_JOBS, run_job
+from fareloom.jobs import BATCH_JOBS, STREAM_JOBS, run_job, takes
 from fareloom.streaming import live_long_trips
-from tests.support import file_versions, stored_rows, trip, write_source, write_table, zone
+from tests.support import SCHEMAS, file_versions, stored_rows, trip, write_source, write_table, zone
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -76,6 +77,38 @@ def test_a_job_refuses_to_replace_its_own_source(output_dir):
     assert len(stored_rows(earlier_result)) == 1
 
 
+# One result of each job that names its results itself.
+OWN_RESULTS = {
+    "LongTrips": "q1_long_trips.parquet",
+    "AvgFareByZone": "q2_avg_fare_by_zone.parquet",
+    "AmountsPerBorough": "q3_revenue_by_borough.parquet",
+    "MaxTipPerDay": "q4_max_tip_per_day.parquet",
+    "all_reports": "q1_long_trips.parquet",
+    "full_refresh": "q2_avg_fare_by_zone.parquet",
+    "trips_with_max_tip": "q4_trips_with_max_tip.parquet",
+    "stage_raw_datasets": "zones.csv",
+}
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_job_replaces_a_folder_that_holds_an_input(spark, source, output_dir, name):
+    result = f"{name}.parquet"
+    if takes(name, "output_dir"):
+        result = OWN_RESULTS.get(name) or inspect.getmodule(BATCH_JOBS[name]).OUTPUT_NAME
+    lookup = Path(output_dir, result, "lookup.parquet")
+    write_table(lookup, "zones", [zone("1")])
+    tables = {table: f"{source}/{table}.parquet" for table in SCHEMAS} | {"zones": str(lookup)}
+    with pytest.raises(ValueError, match="own source"):
+        run_job(spark, name, tables, output_dir)
+    assert lookup.exists()
+
+
+def test_no_result_is_written_into_an_input_table(spark, tmp_path):
+    write_table(tmp_path / "trips" / "part-0.parquet", "trips", [trip()])
+    with pytest.raises(ValueError, match="own source"):
+        run_job(spark, "trip_dates", {"trips": f"{tmp_path}/trips"}, f"{tmp_path}/trips")
+
+
 def test_defaults_give_way_to_the_callers_settings(spark):
     assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
