@@ -9,15 +9,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.columns import stack
+from fareloom.operators.joins import broadcast_if_small
 from fareloom.workspace import cached, materialize
 
-# MLlib solves the normal equations for 4096 features at most.
-MOST_EFFECTS = 4000
+EVERY_VALUE = 2**31 - 1
 CELLS_PER_TASK = 10_000
 
 
@@ -35,8 +37,7 @@ class FittedModel:
         """``rows`` with ``prediction``: the expected label, a probability if logistic."""
         listed = {"_term": list(self.effects), "_effect": list(self.effects.values())}
         table = pa.table(listed, pa.schema({"_term": "string", "_effect": "double"}))
-        # At most MOST_EFFECTS rows.
-        effects = F.broadcast(rows.sparkSession.createDataFrame(table))
+        effects = broadcast_if_small(rows.sparkSession.createDataFrame(table))
 
         linear = (F.col(name) * slope for name, slope in self.slopes.items())
         summed = rows.withColumn("_sum", sum(linear, F.lit(self.intercept)))
@@ -55,7 +56,8 @@ class AdditiveModel:
     """``label`` as a sum of one effect per category value and one slope per number.
 
     ``numbers`` are averaged within a cell, so each should come with a category that bands it.
-    ``penalty`` pulls the effects of rare values toward zero; values never seen have no effect.
+    Every value seen in training gets an effect, however many there are. ``penalty`` pulls those of
+    rare values toward zero.
     """
 
     label: str
@@ -76,10 +78,12 @@ class AdditiveModel:
 
         cells = cells.repartition(cell_count // CELLS_PER_TASK + 1, *self.categories)
         cells = cells.withColumn("_terms", F.array(*map(_term, self.categories)))
-        encoder = CountVectorizer(inputCol="_terms", outputCol="_flags", vocabSize=MOST_EFFECTS)
+        encoder = CountVectorizer(inputCol="_terms", outputCol="_flags", vocabSize=EVERY_VALUE)
         encoding = encoder.fit(cells)
         assembler = VectorAssembler(inputCols=[*self.numbers, "_flags"], outputCol="features")
         encoded = assembler.transform(encoding.transform(cells))
+        if self.logistic:
+            encoded = encoded.select("features", self._both_outcomes())
         with cached(encoded.select("features", self.label, "_rows")) as design:
             solved = self._regression(row_count).fit(design)
 
@@ -88,12 +92,21 @@ class AdditiveModel:
         slopes = {name: effects.pop(name) for name in self.numbers}
         return FittedModel(solved.intercept, self.categories, effects, slopes, self.logistic)
 
-    def _regression(self, row_count: int) -> GeneralizedLinearRegression | LinearRegression:
+    def _both_outcomes(self) -> Column:
+        """A cell's share of positive labels as one weighted row for each label."""
+        rows, share = F.col("_rows"), F.col(self.label)
+        return stack(
+            {self.label: F.lit(1.0), "_rows": rows * share},
+            {self.label: F.lit(0.0), "_rows": rows * (1 - share)},
+        )
+
+    def _regression(self, row_count: int) -> LogisticRegression | LinearRegression:
         penalty_per_row = self.penalty / row_count
         shared = {"labelCol": self.label, "weightCol": "_rows", "regParam": penalty_per_row}
         if self.logistic:
-            return GeneralizedLinearRegression(family="binomial", tol=1e-4, **shared)
-        return LinearRegression(solver="normal", standardization=False, **shared)
+            return LogisticRegression(standardization=False, tol=1e-5, **shared)
+        # MLlib solves the normal equations while they are small and turns to L-BFGS beyond.
+        return LinearRegression(solver="auto", standardization=False, **shared)
 
 
 def _term(category: str) -> Column:

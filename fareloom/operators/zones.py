@@ -60,6 +60,7 @@ def totals_by_zone(
     location: str,
     names: Sequence[str],
     totals: Mapping[str, Column],
+    how: str = "inner",
     **other_keys: Column,
 ) -> DataFrame:
     """Sums and counts of trips per zone ``names`` and ``other_keys``.
@@ -68,7 +69,7 @@ def totals_by_zone(
     so the join and the text keys only ever see a few rows per location, however hot it is.
     """
     per_location = trips.groupBy(location, *named(other_keys)).agg(*named(totals))
-    paired = join_zones(per_location, zones, location, names)
+    paired = join_zones(per_location, zones, location, names, how=how)
     return paired.groupBy(*names, *other_keys).agg(*sums(totals))
 
 

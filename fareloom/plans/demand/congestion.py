@@ -13,48 +13,44 @@ from fareloom.functions.trips import (
     pickup_hour,
     whole_seconds,
 )
-from fareloom.operators.joins import join_back
-from fareloom.operators.percentiles import counted_percentiles
-from fareloom.operators.zones import BOROUGH, totals_by_zone
+from fareloom.operators.joins import join_back, join_on
+from fareloom.operators.percentiles import narrowed_percentiles
+from fareloom.operators.zones import BOROUGH, join_route_zones, one_row_per_location, totals_by_zone
 from fareloom.sources.tables import Source, read_trips, read_zones
+from fareloom.workspace import materialize
 
 FREE_FLOW_PERCENT = 10
-
-# Shorter trips are mostly boarding. The bound also keeps a pace within 21,600 seconds per mile.
-LEAST_MILES = 0.5
+BOROUGH_PAIR = ("pickup_borough", "dropoff_borough")
 
 
 def congestion_delay(trips: DataFrame, zones: DataFrame, least_trips: int = 10) -> DataFrame:
     """Per borough and hour: the trips judged, the hours they lost, and that share of their time.
 
-    A route's free-flow pace is the one that its quickest tenth of trips reach, and a trip loses
-    whatever time it takes beyond that pace. Only routes with ``least_trips`` trips are judged.
+    The free-flow pace is the one that the quickest tenth of trips reach, and a trip loses whatever
+    time it takes beyond it. It is that of the trip's route, or that of its pair of boroughs if the
+    route has under ``least_trips``. Trips whose duration or distance is missing or implausible are
+    counted as ``unjudged_trips``. Locations that the lookup lacks have a null borough.
     """
     miles, seconds = F.col("trip_distance"), F.col("seconds")
-    measurable = has_route() & has_plausible_duration() & has_plausible_distance()
-    timed = (
-        trips.where(measurable & (miles >= LEAST_MILES))
-        .withColumn("seconds", whole_seconds())
-        .withColumn("pace", F.floor(seconds / miles))
-    )
-    free_flow = (
-        counted_percentiles(timed, ROUTE, "pace", [FREE_FLOW_PERCENT])
-        .where(F.col("row_count") >= least_trips)
-        .select(*ROUTE, F.col(f"p{FREE_FLOW_PERCENT}").alias("free_pace"))
-    )
+    measurable = has_plausible_duration() & has_plausible_distance()
+    timed = trips.withColumn("seconds", F.when(measurable, whole_seconds()))
+    paced = timed.where(seconds.isNotNull()).withColumn("pace", F.floor(seconds / miles))
+    lost = F.when(seconds.isNotNull(), F.greatest(seconds - miles * F.col("free_pace"), F.lit(0.0)))
     totals = {
-        "trip_count": F.count("*"),
+        "trip_count": F.count(seconds),
+        "unjudged_trips": F.count_if(seconds.isNull()),
         "seconds": F.sum(seconds),
-        "lost": F.sum(F.greatest(seconds - miles * F.col("free_pace"), F.lit(0.0))),
+        "lost": F.sum(lost),
     }
-    judged = join_back(timed, free_flow, ROUTE)
+    judged = join_back(timed, _free_flow(paced, zones, least_trips), ROUTE, "left")
     hourly = totals_by_zone(
-        judged, zones, PICKUP_LOCATION, BOROUGH, totals, pickup_hour=pickup_hour()
+        judged, zones, PICKUP_LOCATION, BOROUGH, totals, "left", pickup_hour=pickup_hour()
     )
     return hourly.select(
         "borough",
         "pickup_hour",
         "trip_count",
+        "unjudged_trips",
         (F.col("lost") / SECONDS_PER_HOUR).alias("hours_lost"),
         (F.col("lost") / seconds).alias("lost_share"),
     )
@@ -62,3 +58,17 @@ def congestion_delay(trips: DataFrame, zones: DataFrame, least_trips: int = 10)
 
 def run(spark: SparkSession, source: Source) -> DataFrame:
     return congestion_delay(read_trips(spark, source), read_zones(spark, source))
+
+
+def _free_flow(paced: DataFrame, zones: DataFrame, least_trips: int) -> DataFrame:
+    """The ``free_pace`` of every route that has a trip."""
+    counts = paced.groupBy(*ROUTE, "pace").count()
+    counts = materialize(join_route_zones(counts, one_row_per_location(zones), BOROUGH, "left"))
+    routes, pairs = (
+        narrowed_percentiles(counts, keys, "pace", [FREE_FLOW_PERCENT], step=1, weight="count")
+        for keys in ([*ROUTE, *BOROUGH_PAIR], BOROUGH_PAIR)
+    )
+    pace = F.col(f"p{FREE_FLOW_PERCENT}")
+    busy = has_route() & (F.col("row_count") >= least_trips)
+    both = join_on(routes, pairs.select(*BOROUGH_PAIR, pace.alias("pair_pace")), BOROUGH_PAIR)
+    return both.select(*ROUTE, F.when(busy, pace).otherwise(F.col("pair_pace")).alias("free_pace"))

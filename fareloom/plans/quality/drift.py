@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from fareloom.functions.clock import start_of
-from fareloom.functions.numeric import clamp, finite
-from fareloom.functions.trips import HIGHEST_FARE, PICKUP_TIME
+from fareloom.functions.numeric import is_finite
+from fareloom.functions.trips import PICKUP_TIME
 from fareloom.operators.histograms import value_counts
 from fareloom.sources.tables import Source, read_trips
 from fareloom.workspace import materialize
 
+# A band is about 13% wider than the one before. The largest double falls in band 5678.
+BANDS_PER_LOG_UNIT = 8
+INFINITE_BAND, NAN_BAND = 10_000, 20_000
+
 
 def weekly_drift(trips: DataFrame) -> DataFrame:
     """Per numeric column and week: its rows, those of the week before, and the ``shifted_share``.
@@ -49,11 +53,12 @@ def run(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _band(field: StructField) -> Column:
-    """Ids and codes are their own bands. Measurements get bands that widen as values grow."""
+    """Ids and codes are their own bands, and so are null, NaN and each infinity."""
     if isinstance(field.dataType, IntegralType):
         return F.col(field.name).cast("long")
-    value = clamp(finite(field.name), -HIGHEST_FARE, HIGHEST_FARE)
-    return F.floor(2 * F.signum(field.name) * F.sqrt(F.abs(value)))
+    size = BANDS_PER_LOG_UNIT * F.log1p(F.abs(field.name))
+    size = F.when(is_finite(field.name), size).otherwise(INFINITE_BAND)
+    return F.when(F.isnan(field.name), NAN_BAND).otherwise(F.floor(F.signum(field.name) * size))
 
 
 def _week_before(column: str, *keys: str) -> Column:

@@ -16,7 +16,8 @@ shares AS (
         week_start,
         CASE
             WHEN column_name LIKE '%id' OR column_name IN ('passenger_count', 'payment_type') THEN value
-            WHEN isfinite(value) THEN floor(2 * sign(value) * sqrt(least(abs(value), 1000)))
+            WHEN isfinite(value) THEN floor(8 * sign(value) * ln(1 + abs(value)))
+            ELSE value
         END AS band,
         CAST(sum(count(*)) OVER (PARTITION BY column_name, week_start) AS BIGINT) AS row_count,
         count(*) / row_count AS share

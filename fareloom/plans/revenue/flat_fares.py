@@ -13,35 +13,43 @@ from fareloom.operators.joins import join_back
 from fareloom.operators.zones import BOROUGH, totals_by_zone
 from fareloom.plans.models.fare_model import fit_fares
 from fareloom.sources.tables import Source, read_trips, read_zones
+from fareloom.workspace import materialize
+
+TARIFF = ("base_fare", "per_mile", "per_minute")
+WHOLE_CITY = 0
 
 
 def flat_fares_against_meter(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup borough and rate code: mean fare, mean meter fare, and the share charged more.
 
     A trip's meter fare follows from its distance and duration under the tariff fitted to the
-    metered trips of its pickup location. Locations without such a fit are left out.
+    metered trips of its pickup location. Where that has too few, the tariff fitted to the whole
+    city stands in, and the trip is among the ``city_tariff_trips``. If even the city has no fit,
+    the comparison is null. Locations that the lookup lacks have a null borough.
     """
-    tariffs = fit_fares(trips).where(F.isnotnull("base_fare"))
+    local = fit_fares(trips).select(PICKUP_LOCATION, *TARIFF)
+    city = fit_fares(trips.withColumn(PICKUP_LOCATION, F.lit(WHOLE_CITY)), least_trips=1)
+    city = materialize(city.select(F.struct(*TARIFF).alias("tariff"))).scalar()
+    base_fare, per_mile, per_minute = (F.coalesce(name, city[name]) for name in TARIFF)
     unmetered = trips.where((F.col("ratecodeid") != METERED_RATE) & has_plausible_readings())
-    meter_fare = (
-        F.col("base_fare")
-        + F.col("per_mile") * F.col("trip_distance")
-        + F.col("per_minute") * exact_minutes()
+    compared = join_back(unmetered, local, [PICKUP_LOCATION], "left").withColumn(
+        "meter_fare", base_fare + per_mile * F.col("trip_distance") + per_minute * exact_minutes()
     )
-    compared = join_back(unmetered, tariffs, [PICKUP_LOCATION]).withColumn("meter_fare", meter_fare)
     totals = {
         "trip_count": F.count("*"),
+        "city_tariff_trips": F.count_if(F.isnull("base_fare")),
         "fares": F.sum("fare_amount"),
         "meter_fares": F.sum("meter_fare"),
-        "dearer": F.count_if(F.col("fare_amount") > F.col("meter_fare")),
+        "dearer": F.sum((F.col("fare_amount") > F.col("meter_fare")).cast("int")),
     }
     by_rate = totals_by_zone(
-        compared, zones, PICKUP_LOCATION, BOROUGH, totals, ratecodeid=F.col("ratecodeid")
+        compared, zones, PICKUP_LOCATION, BOROUGH, totals, "left", ratecodeid=F.col("ratecodeid")
     )
     return by_rate.select(
         "borough",
         "ratecodeid",
         "trip_count",
+        "city_tariff_trips",
         (F.col("fares") / F.col("trip_count")).alias("average_fare"),
         (F.col("meter_fares") / F.col("trip_count")).alias("average_meter_fare"),
         (F.col("dearer") / F.col("trip_count")).alias("dearer_share"),
