@@ -2,20 +2,45 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fareloom.workspace import materialize
-
 BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
+RANGES_PER_TASK = 2
+SAMPLES_PER_RANGE = 20
+
+
+def range_bounds(source: DataFrame, order: Column | str) -> Column:
+    """A sorted array that cuts ``order`` into ranges of about equal size, sampled from ``source``.
+
+    Bounds only spread the work and never change a result, so ``source`` may be a cheap forerunner
+    of the rows to be summed, such as the time column as it was read.
+    """
+    spark = source.sparkSession
+    sample = source.orderBy(F.rand(seed=0)).limit(_range_count(spark) * SAMPLES_PER_RANGE)
+    ordered = F.sort_array(F.collect_list(order))
+    bounds = sample.agg(F.filter(ordered, lambda _, n: n % SAMPLES_PER_RANGE == 0).alias("bounds"))
+    return spark.createDataFrame(bounds.toArrow(), bounds.schema).scalar()
+
+
+def with_range(rows: DataFrame, order_by: str, bounds: Column) -> DataFrame:
+    """Add ``_range``: how many of the ``range_bounds`` a row has reached, found by bisection."""
+    reached = F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    for power in reversed(range(_range_count(rows.sparkSession).bit_length())):
+        further = F.get(bounds, reached + (1 << power) - 1) <= F.col(order_by)
+        rows = rows.withColumn("_range", reached + F.when(further, 1 << power).otherwise(0))
+    return rows
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: str,
+    bounds: Column,
     *,
     descending: bool = False,
+    summands: DataFrame | None = None,
     **aggregates: Callable[[str], Column],
 ) -> DataFrame:
     """Add ``preceding_<column>``: the column's aggregate over the key's rows before this one.
@@ -23,28 +48,32 @@ def with_preceding(
     ``aggregates`` maps columns to ``F.sum``, ``F.min`` or ``F.max``. ``order_by`` must be non-null
     and unique within a key.
 
-    A plain window would sort a whole key in one task. Here the rows are cut into ranges of equal
-    size, wherever the keys begin and end. A key that continues from earlier ranges gets one extra
-    row that carries their totals in, so each range is summed on its own.
+    A plain window would sort a whole key in one task. Here the ``range_bounds`` cut every key into
+    ranges, and the rows are shuffled once, by key and range. Each range gets one extra row that
+    carries in the totals of the earlier ones. Those totals are taken from ``summands`` if given:
+    any rows with the same totals that are cheaper to read again.
     """
-    order = F.desc_nulls_first(order_by) if descending else F.asc_nulls_first(order_by)
-    # Range bounds are sampled anew on every evaluation, so both readers need the stored ranges.
-    ranged = rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    ranged = with_range(rows, order_by, bounds)
+    summed = ranged if summands is None else with_range(summands, order_by, bounds)
+
+    def totals_before(window: WindowSpec, prefix: str = "") -> dict[str, Column]:
+        earlier = window.rowsBetween(*BEFORE_THIS_ROW)
+        return {prefix + name: total(name).over(earlier) for name, total in aggregates.items()}
 
-    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*BEFORE_THIS_ROW)
     carried_in = (
-        ranged.groupBy(*keys, "_range")
+        summed.groupBy(*keys, "_range")
         .agg(*(total(name).alias(name) for name, total in aggregates.items()))
-        .withColumns({name: total(name).over(earlier_ranges) for name, total in aggregates.items()})
+        .withColumns(totals_before(Window.partitionBy(*keys).orderBy(direction("_range"))))
         .dropna("all", subset=list(aggregates))
     )
-    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(*BEFORE_THIS_ROW)
-    running = {
-        f"preceding_{name}": total(name).over(earlier_rows) for name, total in aggregates.items()
-    }
+    within_range = Window.partitionBy(*keys, "_range").orderBy(direction(order_by))
     return (
         ranged.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns(running)
+        .withColumns(totals_before(within_range, "preceding_"))
         .where(F.isnotnull(order_by))
     )
+
+
+def _range_count(spark: SparkSession) -> int:
+    return RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))

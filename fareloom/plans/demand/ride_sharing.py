@@ -19,8 +19,7 @@ def shareable_trips(
     """
     small_party = F.col("passenger_count").between(1, largest_party)
     used = trips.where(small_party & has_route() & F.isnotnull(PICKUP_TIME))
-    candidates = used.select(*IDENTITY).distinct()
-    instants = count_neighbours(candidates, ROUTE, PICKUP_TIME, within_seconds)
+    instants = count_neighbours(used.select(*IDENTITY), ROUTE, PICKUP_TIME, within_seconds)
 
     here, later = F.col("event_count"), F.col("later_count")
     has_partner = (here > 1) | (later > 0) | F.col("has_earlier")

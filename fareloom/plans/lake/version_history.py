@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.trips import IDENTITY
-from fareloom.operators.running import with_preceding
+from fareloom.operators.running import range_bounds, with_preceding
 from fareloom.operators.upsert import PRECEDENCE
 from fareloom.sources.tables import Source, read_updates
 
@@ -15,11 +15,11 @@ def version_history(updates: DataFrame) -> DataFrame:
     A message is in force from ``received_at`` until just before ``superseded_at``, which is null
     for the current version. One that lost to a message of the same batch never was.
     """
-    messages = updates.dropDuplicates(["update_id"]).withColumns(
-        {"precedence": F.struct(*PRECEDENCE), "versions": F.lit(1)}
-    )
+    precedence = F.struct(*PRECEDENCE)
+    bounds = range_bounds(updates.select(*PRECEDENCE), precedence)
+    messages = updates.distinct().withColumns({"precedence": precedence, "versions": F.lit(1)})
     newest_first = with_preceding(
-        messages, IDENTITY, "precedence", descending=True, versions=F.sum, received_at=F.min
+        messages, IDENTITY, "precedence", bounds, descending=True, versions=F.sum, received_at=F.min
     )
     return newest_first.select(
         *updates.columns,

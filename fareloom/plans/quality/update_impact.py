@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.columns import sums
 from fareloom.functions.money import cents, cents_to_money
 from fareloom.functions.numeric import finite
 from fareloom.functions.trips import IDENTITY
@@ -28,11 +29,18 @@ def update_impact(trips: DataFrame, updates: DataFrame) -> DataFrame:
     identities = winners.select(*IDENTITY)
     if fits_broadcast(identities):
         trips = join_on(trips, F.broadcast(identities), IDENTITY, "left_semi")
-    stored = trips.groupBy(*IDENTITY).agg(
-        F.count("*").alias("stored_rows"), F.sum(charged).alias("cents_before")
+    per_trip = (
+        trips.select(*IDENTITY, charged.alias("cents_before"))
+        .unionByName(winners, allowMissingColumns=True)
+        .groupBy(*IDENTITY)
+        .agg(
+            F.count("cents_before").alias("stored_rows"),
+            *sums(["cents_before", "cents_after"]),
+            F.max(withdrawn).alias("withdrawn"),
+        )
     )
 
-    is_stored = F.isnotnull("stored_rows")
+    is_stored = F.col("stored_rows") > 0
     effect = (
         F.when(is_stored & withdrawn, "withdrawn")
         .when(is_stored, "corrected")
@@ -40,11 +48,11 @@ def update_impact(trips: DataFrame, updates: DataFrame) -> DataFrame:
         .otherwise("added")
     )
     return (
-        join_on(winners, stored, IDENTITY, "left")
+        per_trip.where(withdrawn.isNotNull())
         .groupBy("vendorid", effect.alias("effect"))
         .agg(
             F.count("*").alias("trip_count"),
-            F.sum(F.zeroifnull("stored_rows")).alias("replaced_rows"),
+            F.sum("stored_rows").alias("replaced_rows"),
             cents_to_money(F.sum(F.zeroifnull("cents_before"))).alias("revenue_before"),
             cents_to_money(F.sum("cents_after")).alias("revenue_after"),
         )

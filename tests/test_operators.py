@@ -14,7 +14,7 @@ from fareloom.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, jo
 from fareloom.operators.percentiles import counted_percentiles, narrowed_percentiles
 from fareloom.operators.pooling import pool_with_peers
 from fareloom.operators.ranking import sort_evenly, top_ranked
-from fareloom.operators.running import with_preceding
+from fareloom.operators.running import range_bounds, with_preceding
 from fareloom.operators.sampling import lowest_tickets
 from fareloom.session import temporary_settings
 from tests.support import LARGE_SCALE, assert_same_rows, physical_plan, rows
@@ -50,7 +50,7 @@ def expected_percentiles(values):
 def test_running_totals_carry_across_ranges(spark):
     amounts = random.Random(2).choices(range(-9, 10), k=len(KEYS))
     table = keyed(spark, step=range(len(KEYS)), amount=amounts)
-    running = with_preceding(table, ["key"], "step", amount=F.sum)
+    running = with_preceding(table, ["key"], "step", range_bounds(table, "step"), amount=F.sum)
 
     steps = grouped(range(len(KEYS)))
     expected = [
@@ -61,6 +61,15 @@ def test_running_totals_carry_across_ranges(spark):
     assert_same_rows(rows(running, "step", "preceding_amount"), expected)
 
 
+def test_a_key_with_a_third_of_the_rows_is_summed_by_many_tasks(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("key")
+    table = spark.range(30_000).select(key, "id", F.lit(1).alias("one"))
+    hot = with_preceding(table, ["key"], "id", range_bounds(table, "id"), one=F.sum).where("key < 0")
+    tasks, totals = zip(*rows(hot.select(F.spark_partition_id(), "preceding_one")), strict=True)
+    assert max(Counter(tasks).values()) < 4_000
+    assert set(totals) == {None, *range(1, 10_000)}
+
+
 def test_counted_percentiles_are_exact(spark):
     values = random.Random(3).choices(range(25), k=len(KEYS))
     percentiles = counted_percentiles(keyed(spark, value=values), ["key"], "value", PERCENTS)
@@ -154,3 +163,13 @@ def test_an_additive_model_recovers_effects_and_ignores_unseen_values(spark):
     assert scored["prediction"].to_pylist() == pytest.approx(scored["label"].to_pylist(), abs=1e-3)
     unseen = fitted.predict(spark.sql("SELECT 99 AS key, 0.5D AS size, 0.5D AS band"))
     assert unseen.first().prediction == pytest.approx(fitted.intercept + fitted.slopes["size"] / 2)
+
+
+@pytest.mark.parametrize("logistic", [False, True])
+def test_the_rarest_of_over_4096_category_values_gets_its_effect(spark, logistic):
+    value = F.floor(F.col("id") / 2)
+    training = spark.range(9001).select(value.alias("key"), (value == 4500).cast("double").alias("y"))
+    fitted = AdditiveModel("y", ["key"], [], penalty=1e-4, logistic=logistic).fit(training, 0.0)
+    predictions = dict(rows(fitted.predict(training.where("key >= 4499")), "key", "prediction"))
+    assert len(fitted.effects) == 4501
+    assert predictions == pytest.approx({4499: 0, 4500: 1}, abs=0.05)

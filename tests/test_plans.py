@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from fareloom.plans.demand import pickup_wait, ride_sharing
+from fareloom.plans.lake import version_history
 from fareloom.plans.lake.wide_trips import trips_with_zones
 from fareloom.plans.models.anomalies import anomaly_scores
+from fareloom.plans.quality import update_impact
 from fareloom.plans.reports import borough_revenue, daily_max_tip, long_trips, zone_fares
 from fareloom.session import temporary_settings
-from fareloom.sources.tables import read_table, read_trips, read_zones
+from fareloom.sources.tables import read_table, read_trips, read_trips_on, read_zones
 from fareloom.sources.trip_csv import parse_trip_lines
-from tests.support import physical_plan
+from tests.support import LARGE_SCALE, physical_plan
 
 SHUFFLE = re.compile(r"\bExchange ")
 
@@ -69,3 +72,38 @@ def test_the_longest_calculations_stay_compilable(spark, small_source, trips, zo
         parse_trip_lines(read_table(spark, small_source, "trip_lines")).explain("codegen")
     method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, method_bytes)) < 8000
+
+
+def shuffles(result):
+    """The keys of each shuffle that computing ``result`` took; reused ones count once."""
+    result.collect()
+    plan = physical_plan(result).partition("\n+- == Initial Plan ==")[0]
+    assert "rangepartitioning" not in plan
+    return re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
+@pytest.mark.parametrize(
+    ("job", "foldings"), [(pickup_wait, 1), (version_history, 1), (ride_sharing, 2)]
+)
+def test_running_totals_shuffle_their_rows_once_more(spark, small_source, job, foldings):
+    of_range_totals = 2
+    keys = shuffles(job.run(spark, small_source))
+    assert len([key for key in keys if key.endswith("_range")]) == 2
+    assert len(keys) <= foldings + 1 + of_range_totals + (job is not version_history)
+
+
+def test_the_dry_run_of_a_large_merge_shuffles_trips_once(spark, small_source):
+    with temporary_settings(spark, LARGE_SCALE):
+        keys = shuffles(update_impact.run(spark, small_source))
+    assert len([key for key in keys if "tpep_pickup_datetime" in key]) == 1
+
+
+def test_the_days_of_a_refresh_reach_the_scan_as_ranges(spark, small_source):
+    plan = physical_plan(read_trips_on(spark, small_source, ["2003-01-01", "2024-06-05"]))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+    assert re.findall(r"\d{4}-\d\d-\d\d", pushed) == [
+        "2003-01-01",
+        "2003-01-02",
+        "2024-06-05",
+        "2024-06-06",
+    ]
