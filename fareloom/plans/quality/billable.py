@@ -1,32 +1,44 @@
 """The trips that stand once repeated uploads and cancelled charges are taken out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.trips import AMOUNTS
+from fareloom.functions.numeric import finite
+from fareloom.functions.trips import IDENTITY
+from fareloom.operators.joins import join_back
+from fareloom.operators.running import range_bounds, with_preceding
 from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
+from fareloom.workspace import materialize
 
 OUTPUT_NAME = "billable_trips.parquet"
 
 
-def billable_trips(trips: DataFrame) -> DataFrame:
+def billable_trips(trips: DataFrame, cancel_first: Column | None = None) -> DataFrame:
     """Each distinct record that is neither a reversal nor cancelled by one.
 
-    A reversal repeats its charge with every amount negated. With the signs turned back it falls
-    into the same group as the charge and their copies, so one shuffle settles all of them.
+    A reversal has a negative total. It cancels at most one charge with the same trip identity and
+    the opposite total, whatever its other fields say; its payment type usually differs. Of several
+    such charges, those that meet ``cancel_first`` go first, and then those with the lowest values.
+    Totals that are zero, missing or not finite are neither charges nor reversals, and stay.
     """
-    is_reversal = (F.col("total_amount") < 0).eqNullSafe(True)
-    sign = F.when(is_reversal, -1).otherwise(1)
-    as_charged = {name: F.col(name) * sign for name in AMOUNTS}
-    return (
-        trips.withColumns({**as_charged, "is_reversal": is_reversal})
-        .groupBy(*trips.columns)
-        .agg(F.bool_or("is_reversal").alias("cancelled"))
-        .where(~F.col("cancelled"))
-        .drop("cancelled")
+    total = finite("total_amount")
+    keys, is_reversal = [*IDENTITY, "_amount"], (total < 0).eqNullSafe(True)
+    priced = trips.withColumn("_amount", F.abs(total))
+    reversals = priced.where(is_reversal).distinct().groupBy(*keys)
+    charges = join_back(
+        priced.where(~is_reversal), reversals.agg(F.count("*").alias("_reversals")), keys, "left"
     )
 
+    spared = F.lit(False) if cancel_first is None else ~cancel_first
+    turns = {"_turn": F.struct(spared.alias("spared"), *trips.columns), "charges": F.lit(1)}
+    contested = materialize(charges.where(F.isnotnull("_reversals")).distinct()).withColumns(turns)
+    bounds = range_bounds(contested.select("_turn"), "_turn")
+    in_turn = with_preceding(contested, keys, "_turn", bounds, charges=F.sum)
+    standing = in_turn.where(F.col("preceding_charges") >= F.col("_reversals"))
+    uncontested = charges.where(F.isnull("_reversals")).select(*trips.columns).distinct()
+    return uncontested.unionByName(standing.select(*trips.columns))
+
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the stored table of billable trips and return it."""

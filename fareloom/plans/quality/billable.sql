@@ -1,15 +1,14 @@
-SELECT * FROM trips WHERE (total_amount < 0) IS NOT TRUE
-EXCEPT
-SELECT * REPLACE (
-    -fare_amount AS fare_amount,
-    -extra AS extra,
-    -mta_tax AS mta_tax,
-    -tip_amount AS tip_amount,
-    -tolls_amount AS tolls_amount,
-    -improvement_surcharge AS improvement_surcharge,
-    -total_amount AS total_amount,
-    -congestion_surcharge AS congestion_surcharge,
-    -airport_fee AS airport_fee
+SELECT * EXCLUDE (is_reversal)
+FROM (SELECT DISTINCT *, (total_amount < 0 AND isfinite(total_amount)) IS TRUE AS is_reversal FROM trips)
+WINDOW same_amount AS (
+    PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+        abs(total_amount)
+)
+QUALIFY NOT is_reversal AND count(*) FILTER (is_reversal) OVER same_amount < row_number() OVER (
+    same_amount
+    ORDER BY is_reversal, passenger_count NULLS FIRST, trip_distance NULLS FIRST,
+        ratecodeid NULLS FIRST, store_and_fwd_flag NULLS FIRST, payment_type NULLS FIRST,
+        fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST,
+        tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST,
+        congestion_surcharge NULLS FIRST, airport_fee NULLS FIRST
 )
-FROM trips
-WHERE total_amount < 0

@@ -1,22 +1,46 @@
 """Analyses on a few hand-made trips, for which the answer can be worked out by hand."""
 
+import math
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from fareloom.functions.trips import IDENTITY
+from fareloom.plans.demand.congestion import congestion_delay
 from fareloom.plans.demand.peak_fleet import peak_concurrent_trips
 from fareloom.plans.demand.ride_sharing import shareable_trips
+from fareloom.plans.lake.lookup_changes import lookup_changes
+from fareloom.plans.lake.version_history import version_history
 from fareloom.plans.network.publishable_counts import publishable_counts
 from fareloom.plans.quality import validation
 from fareloom.plans.quality.billable import billable_trips
+from fareloom.plans.quality.drift import weekly_drift
+from fareloom.plans.quality.fault_hotspots import fault_hotspots
+from fareloom.plans.quality.reversals import match_reversals
+from fareloom.plans.quality.update_impact import update_impact
 from fareloom.plans.revenue.fare_index import fare_index
+from fareloom.plans.revenue.flat_fares import flat_fares_against_meter
 from fareloom.sources.schemas import TRIP_COLUMNS
-from tests.support import assert_same_rows, at, frame, rows, run_sql, stored_rows, trip
+from fareloom.sources.tables import read_trips
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    rows,
+    run_sql,
+    stored_rows,
+    trip,
+    update,
+    zone,
+)
 
 
 def reversal(charge):
-    return charge | {name: -charge[name] for name in ("fare_amount", "tip_amount", "total_amount")}
+    """As meters send it: negated amounts, and marked as disputed whatever the charge was paid by."""
+    negated = {name: -charge[name] for name in ("fare_amount", "tip_amount", "total_amount")}
+    return charge | negated | {"payment_type": 4}
 
 
 def test_valid_and_quarantined_trips_together_are_the_input(spark, odd_source, output_dir):
@@ -36,6 +60,106 @@ def test_a_rebilled_trip_is_billable_at_its_new_price_only(spark):
     assert rows(billable_trips(frame(spark, "trips", trips))) == [tuple(second.values())]
 
 
+def test_a_reversal_cancels_one_charge_only(spark):
+    card, cash, unpriced = trip(), trip(payment_type=2), trip(total_amount=None)
+    billable = billable_trips(frame(spark, "trips", [card, cash, reversal(card), unpriced]))
+    assert_same_rows(rows(billable, "payment_type", "total_amount"), [(2, 12.0), (1, None)])
+
+
+def test_no_fully_cancelled_charge_is_billable(spark, medium_source):
+    trips = read_trips(spark, medium_source)
+    cancelled = match_reversals(trips).where("charge_count between 1 and reversal_count")
+    cancelled = set(rows(cancelled, *IDENTITY, "amount"))
+    assert cancelled
+    assert not cancelled & set(rows(billable_trips(trips), *IDENTITY, "total_amount"))
+
+
+def test_thin_routes_are_judged_by_their_boroughs_and_no_trip_is_lost(spark):
+    busy_route = [trip(seconds=600)] * 9 + [trip(seconds=1500)]
+    thin_route = [trip(seconds=1875, trip_distance=0.25, dolocationid=3)]
+    others = [trip(trip_distance=0.0), trip(pulocationid=77)]
+    zones = frame(spark, "zones", [zone("1"), zone("2", "South"), zone("3", "South")])
+    delays = congestion_delay(frame(spark, "trips", busy_route + thin_route + others), zones)
+    # Free flow is 300 seconds a mile, so the two slow trips lose 900 and 1800 seconds.
+    expected = [("North", 10, 11, 1, 0.75, 2700 / 8775), (None, 10, 1, 0, 0.0, 0.0)]
+    assert_same_rows(rows(delays), expected)
+
+
+def test_a_flat_fare_from_a_quiet_place_is_compared_with_the_citys_tariff(spark):
+    metered = [
+        trip(seconds=60 * minutes, trip_distance=float(miles), fare_amount=3 + 2 * miles + minutes / 2)
+        for miles in range(1, 7)
+        for minutes in range(5, 10)
+    ]
+    # On the meter, two miles in ten minutes cost 12.
+    flat = [trip(ratecodeid=2, fare_amount=70.0), trip(ratecodeid=2, pulocationid=5)]
+    zones = frame(spark, "zones", [zone("1"), zone("5")])
+    compared = flat_fares_against_meter(frame(spark, "trips", metered + flat), zones)
+    assert_same_rows(rows(compared), [("North", 2, 2, 1, 40.0, 12.0, 0.5)])
+
+
+def test_drift_sees_huge_values_and_tells_null_from_nan_and_infinity(spark):
+    weeks = [(1e3, 1e3), (1e3, 1e6), (None, None), (math.nan, None), (math.inf, None)]
+    trips = [
+        trip(at("2024-04-01") + timedelta(weeks=week), fare_amount=fare)
+        for week, fares in enumerate(weeks)
+        for fare in fares
+    ]
+    drift = weekly_drift(frame(spark, "trips", trips)).where("column_name = 'fare_amount'")
+    shifts = [share for _, share in sorted(rows(drift, "week_start", "shifted_share"))]
+    assert shifts == [None, 0.5, 1.0, 0.5, 0.5]
+
+
+def test_the_dry_run_names_the_effect_of_each_winning_message(spark):
+    corrected, withdrawn, missed, unknown, quiet = (trip(pulocationid=n) for n in range(5))
+    messages = [
+        update(9, "2024-06-02", corrected, withdrawn=True),
+        update(1, "2024-06-03", corrected | {"total_amount": 15.0}),
+        update(2, "2024-06-02", withdrawn, withdrawn=True),
+        *[update(3, "2024-06-02", missed)] * 2,
+        update(4, "2024-06-02", unknown, withdrawn=True),
+    ]
+    trips = frame(spark, "trips", [corrected, corrected, withdrawn, quiet])
+    assert_same_rows(
+        rows(update_impact(trips, frame(spark, "trip_updates", messages))),
+        [
+            (1, "corrected", 1, 2, Decimal("24.00"), Decimal("15.00")),
+            (1, "withdrawn", 1, 1, Decimal("12.00"), Decimal("0.00")),
+            (1, "added", 1, 0, Decimal("0.00"), Decimal("12.00")),
+            (1, "ignored", 1, 0, Decimal("0.00"), Decimal("0.00")),
+        ],
+    )
+
+
+def test_a_version_is_in_force_until_the_next_is_received(spark):
+    received = {7: "2024-06-02", 3: "2024-06-05", 4: "2024-06-05"}
+    messages = [update(number, time, trip()) for number, time in received.items()]
+    messages += [messages[0], update(8, "2024-06-03", trip(None))]
+    history = version_history(frame(spark, "trip_updates", messages))
+    assert_same_rows(
+        rows(history, "update_id", "later_versions", "superseded_at"),
+        [(7, 2, at("2024-06-05")), (3, 1, at("2024-06-05")), (4, 0, None), (8, 0, None)],
+    )
+
+
+def test_an_edition_adds_retires_moves_and_renames_locations(spark):
+    old = [zone("1"), zone("2"), zone("3"), zone("4"), zone("x")]
+    new = [zone("1", "South"), zone("2", name="Quays"), zone(" 04"), zone("5")]
+    trips = frame(spark, "trips", [trip(), trip(dolocationid=3)])
+    assert_same_rows(
+        rows(lookup_changes(trips, frame(spark, "zones", old), frame(spark, "zones", new))),
+        [(1, "moved", 2, 0), (2, "renamed", 0, 1), (3, "retired", 0, 1), (5, "added", 0, 0)],
+    )
+
+
+def test_a_supplier_with_a_fifth_of_the_trips_and_most_faults_is_a_hotspot(spark):
+    trips = [trip(vendorid=2, trip_distance=0.0)] * 6 + [trip(vendorid=2)] * 2
+    trips += [trip(trip_distance=0.0)] * 2 + [trip()] * 30
+    zones = frame(spark, "zones", [zone("1"), zone("2")])
+    hotspots = fault_hotspots(frame(spark, "trips", trips), zones)
+    assert rows(hotspots) == [("bad_distance", "vendorid", "2", 8, 6, 0.75, 3.75)]
+
+
 def test_trips_count_across_midnight_but_not_at_their_drop_off(spark):
     trips = [trip("2024-06-01 23:40"), trip("2024-06-01 23:50"), trip("2024-06-01 23:55")]
     assert_same_rows(
