@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareloom.functions.clock import midnight
+from fareloom.functions.clock import midnight, on_days
 from fareloom.functions.columns import named
-from fareloom.functions.trips import IDENTITY, revenue_totals, total_revenue, trip_date
+from fareloom.functions.trips import IDENTITY, PICKUP_TIME, revenue_totals, total_revenue, trip_date
 from fareloom.operators.upsert import apply_updates
 from fareloom.sinks.dated_table import DatedTable
-from fareloom.sources.tables import Source, read_trips, read_updates
-from fareloom.storage import child
+from fareloom.sinks.results import result_location
+from fareloom.sources.tables import Source, read_trips, read_trips_on, read_updates
 from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "daily_totals.parquet"
@@ -34,8 +34,9 @@ def daily_totals(trips: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def report_table(spark: SparkSession, output_dir: str) -> DatedTable:
-    location, schema = child(output_dir, OUTPUT_NAME), StructType.fromDDL(REPORT_COLUMNS)
+def report_table(spark: SparkSession, source: Source, output_dir: str) -> DatedTable:
+    location = result_location(spark, source, output_dir, OUTPUT_NAME)
+    schema = StructType.fromDDL(REPORT_COLUMNS)
     return DatedTable(spark, location, schema, "trip_date", "day", summary=True)
 
 
@@ -45,17 +46,19 @@ def write_report(table: DatedTable, trips: DataFrame, updates: DataFrame, cutoff
     table.replace(totals.withColumn("refreshed", F.lit(False)))
 
 
-def refresh_report(table: DatedTable, trips: DataFrame, updates: DataFrame, cutoff: date) -> None:
+def refresh_report(table: DatedTable, source: Source, cutoff: date) -> None:
     """Rewrite the dates named by updates received since ``cutoff``, and no others.
 
     These dates are recomputed from their trips and all their updates, old and new. Adjusting the
     stored figures would not do: when the best-tipping trip is withdrawn, the highest tip falls.
+    Folders and row groups of other dates are not read.
     """
     table.require_stored()
-    trips, updates = (rows.withColumn("trip_date", trip_date()) for rows in (trips, updates))
-    days = table.partitions_of(updates.where(_received_since(cutoff)))
-    affected = table.falls_in(days)
-    totals = daily_totals(trips.where(affected), updates.where(affected))
+    updates = read_updates(table.spark, source)
+    recent = updates.where(_received_since(cutoff))
+    days = table.partitions_of(recent.select(trip_date().alias("trip_date")))
+    trips = read_trips_on(table.spark, source, days)
+    totals = daily_totals(trips, updates.where(on_days(F.col(PICKUP_TIME), days)))
     table.recover()
     table.rewrite(totals.withColumn("refreshed", F.lit(True)), days, uuid.uuid4().hex)
 
@@ -64,8 +67,8 @@ def run_refresh(
     spark: SparkSession, source: Source, output_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Refresh the report already stored in ``output_dir`` and return it as read back."""
-    table = report_table(spark, output_dir)
-    refresh_report(table, read_trips(spark, source), read_updates(spark, source), cutoff)
+    table = report_table(spark, source, output_dir)
+    refresh_report(table, source, cutoff)
     return table.read()
 
 
@@ -77,7 +80,7 @@ def run(
 ) -> DataFrame:
     """Write the report as it stood at ``cutoff``, then refresh it for all later updates."""
     folder = output_folder(spark, output_dir)
-    table = report_table(spark, folder)
+    table = report_table(spark, source, folder)
     write_report(table, read_trips(spark, source), read_updates(spark, source), cutoff)
     return run_refresh(spark, source, folder, cutoff)
 

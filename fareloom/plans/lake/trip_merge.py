@@ -1,15 +1,19 @@
 """Keep a stored trip table current with missed, corrected and withdrawn trips."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from fareloom.functions.trips import PICKUP_TIME
+from fareloom.functions.clock import on_days
+from fareloom.functions.trips import PICKUP_TIME, trip_date
 from fareloom.operators.upsert import apply_updates
-from fareloom.sinks.dated_table import DatedTable
+from fareloom.sinks.dated_table import DatedTable, Partitions
 from fareloom.sinks.results import result_location
 from fareloom.sinks.update_log import append_unseen, distinct_messages, update_log
+from fareloom.sources.day_folders import DAY_FOLDER
 from fareloom.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA, conform, extended
 from fareloom.sources.tables import Source, read_trips, read_updates
 from fareloom.storage import child
@@ -20,10 +24,13 @@ STORED_SCHEMA = extended(TRIP_SCHEMA, update_id=LongType())
 # Inside the table's folder, so that storing the trips afresh also forgets the merged messages.
 LOG_FOLDER = "_merged/updates"
 
+# The identities of this many messages fit the default broadcast limit.
+MESSAGES_PER_PASS = 1_000_000
+
 
 def trip_table(spark: SparkSession, location: str) -> DatedTable:
     """The stored trips. The pickup time is part of a trip's identity, so no update moves a row."""
-    return DatedTable(spark, location, STORED_SCHEMA, PICKUP_TIME, "day")
+    return DatedTable(spark, location, STORED_SCHEMA, PICKUP_TIME, "day", folder_name=DAY_FOLDER)
 
 
 def store_trips(table: DatedTable, trips: DataFrame) -> None:
@@ -31,12 +38,17 @@ def store_trips(table: DatedTable, trips: DataFrame) -> None:
     table.replace(conform(trips, STORED_SCHEMA))
 
 
-def merge_updates(table: DatedTable, updates: DataFrame) -> None:
+def merge_updates(
+    table: DatedTable, updates: DataFrame, messages_per_pass: int = MESSAGES_PER_PASS
+) -> None:
     """Apply ``updates``, reading and rewriting only the pickup days that they name.
 
     Messages are first added to a log, and winners are chosen from the log. So an old message in a
     later merge can neither undo a newer one nor revive a withdrawn trip, and merging again, after a
     stop or not, changes nothing.
+
+    Days are merged in passes whose updated identities can be broadcast, so stored trips are not
+    shuffled. A day with more messages has a pass to itself, in which its trips are shuffled once.
     """
     table.require_stored()
     log = update_log(table.spark, child(table.location, LOG_FOLDER), PICKUP_TIME)
@@ -45,13 +57,15 @@ def merge_updates(table: DatedTable, updates: DataFrame) -> None:
     append_unseen(log, messages, weeks)
 
     table.recover()
-    merged = apply_updates(table.read(days), log.read(weeks).where(table.falls_in(days)))
-    table.rewrite(merged, days, uuid.uuid4().hex)
+    logged, pickup = log.read(weeks), F.col(PICKUP_TIME)
+    for some_days in _passes(logged.where(on_days(pickup, days)), messages_per_pass):
+        merged = apply_updates(table.read(some_days), logged.where(on_days(pickup, some_days)))
+        table.rewrite(merged, some_days, uuid.uuid4().hex, arranged=True)
 
 
 def run_merge(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Merge ``trip_updates`` into the table already stored in ``output_dir`` and return it."""
-    table = trip_table(spark, child(output_dir, OUTPUT_NAME))
+    table = trip_table(spark, result_location(spark, source, output_dir, OUTPUT_NAME))
     merge_updates(table, read_updates(spark, source))
     return table.read()
 
@@ -63,3 +77,16 @@ def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> D
     store_trips(table, trips)
     merge_updates(table, updates)
     return table.read()
+
+
+def _passes(messages: DataFrame, messages_per_pass: int) -> Iterator[Partitions]:
+    per_day = messages.groupBy(trip_date().cast("string").alias("day")).count().collect()
+    days, taken = [], 0
+    for day, count in sorted(per_day, key=lambda row: row.day or ""):
+        if days and taken + count > messages_per_pass:
+            yield days
+            days, taken = [], 0
+        days.append(day)
+        taken += count
+    if days:
+        yield days

@@ -27,9 +27,12 @@ def trips_with_max_tip(trips: DataFrame) -> DataFrame:
 def earliest_trips_with_max_tip(trips: DataFrame, maxima: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows of ``trips_with_max_tip`` by date, given the daily ``maxima``."""
     # Each maximum is some trip's tip, so the first dates alone supply enough rows.
-    first_maxima = maxima.dropna().orderBy("trip_date").limit(count).toDF("day", "max_tip")
-    reaches_max = (F.col("trip_date") == F.col("day")) & (F.col("tip_amount") == F.col("max_tip"))
-    dated = trips.withColumn("trip_date", trip_date())
+    first_maxima = maxima.dropna().orderBy("trip_date").limit(count).alias("maxima")
+    dated = trips.withColumn("trip_date", trip_date()).alias("trips")
+    reaches_max = [
+        F.col("trips.trip_date") == F.col("maxima.trip_date"),
+        F.col("trips.tip_amount") == F.col("maxima.max_tip"),
+    ]
     leaders = dated.join(F.broadcast(first_maxima), reaches_max, "left_semi")
     return leaders.orderBy("trip_date").limit(count)
 

@@ -2,7 +2,7 @@
 
 Changes use Spark's dynamic partition overwrite. That is enough where the new rows can be computed
 again from elsewhere. Where they are computed from the very rows they replace, a stop in mid-commit
-would lose data, so ``rewrite`` first stages them beside the table.
+would lose data, so ``rewrite`` first stages them beside the table, and releases them afterwards.
 """
 
 import json
@@ -16,13 +16,11 @@ from pyspark.sql.types import StructType
 from fareloom import storage
 from fareloom.functions.clock import Grain, start_of
 from fareloom.sinks.results import replace_parquet
+from fareloom.sources.day_folders import NULL_PARTITION
 
 # Partitions are named by their first date as Spark writes it, or by None for rows without a time.
 Partitions = Collection[str | None]
 
-# Spark's folder name for a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # Bookkeeping inside the table's folder; Parquet readers skip names that begin with an underscore.
 STAGED_ROWS = "_staged/rows"
 STAGED_MARKER = "_staged_change"
@@ -34,6 +32,7 @@ class DatedTable:
     """The table at ``location``, divided by the ``grain`` of its ``time_column``.
 
     It takes one writer at a time. Set ``summary`` if a partition can only ever hold a few rows.
+    Folders are named after the grain, unless there is a ``folder_name``.
     """
 
     spark: SparkSession
@@ -42,6 +41,7 @@ class DatedTable:
     time_column: str
     grain: Grain
     summary: bool = False
+    folder_name: str | None = None
 
     def require_stored(self) -> None:
         if not storage.exists(self.spark, self.location):
@@ -67,22 +67,27 @@ class DatedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._writer(self._arranged(rows)).save(mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).save(mode="append")
+        self._writer(self._arranged(rows)).save(mode="append")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions that occur in ``rows``, which must not be read from this table."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        writer = self._writer(rows if arranged else self._arranged(rows))
+        writer.save(mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def rewrite(self, rows: DataFrame, partitions: Partitions, change_id: str) -> None:
+    def rewrite(
+        self, rows: DataFrame, partitions: Partitions, change_id: str, arranged: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions``, emptying those that get none.
 
         ``rows`` may be read from this table, provided ``recover`` was called before reading it.
-        ``change_id`` must differ from that of the change before.
+        ``change_id`` must differ from that of the change before. Rows are shuffled once at most, and
+        not at all if they are ``arranged``: each task's rows fall in few partitions already.
         """
-        replace_parquet(rows.to(self.schema), self._inside(STAGED_ROWS))
+        rows = rows.to(self.schema) if arranged or self.summary else self._arranged(rows)
+        replace_parquet(rows, self._inside(STAGED_ROWS))
         staged = json.dumps({"id": change_id, "partitions": list(partitions)})
         storage.write_marker(self.spark, self._inside(STAGED_MARKER), staged)
         self._publish(partitions, change_id)
@@ -101,27 +106,37 @@ class DatedTable:
 
     def _publish(self, partitions: Partitions, change_id: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(self._inside(STAGED_ROWS))
-        self.overwrite(rows)
+        self.overwrite(rows, arranged=not self.summary)
         for folder in self._stored_folders(set(partitions) - set(self.partitions_of(rows))):
             replace_parquet(rows.limit(0), folder)
         storage.write_marker(self.spark, self._inside(APPLIED_MARKER), change_id)
+        replace_parquet(self.read([]), self._inside(STAGED_ROWS))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        labelled = rows.to(self.schema).withColumn(self.grain, self._partition())
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        labelled = rows.to(self.schema).withColumn(self._folder, self._partition())
         if self.summary:
             # Judging by size, Spark would leave all these small files to a single task.
-            spread = labelled.repartition(self.spark.sparkContext.defaultParallelism, self.grain)
+            spread = labelled.repartition(self.spark.sparkContext.defaultParallelism, self._folder)
         else:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
-            spread = labelled.hint("rebalance", self.grain)
-        return spread.write.format("parquet").partitionBy(self.grain).option("path", self.location)
+            spread = labelled.hint("rebalance", self._folder)
+        return spread.drop(self._folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.withColumn(self._folder, self._partition()).write.partitionBy(self._folder)
+        return writer.format("parquet").option("path", self.location)
+
+    @property
+    def _folder(self) -> str:
+        return self.folder_name or self.grain
 
     def _partition(self) -> Column:
         return start_of(self.grain, F.col(self.time_column))
 
     def _stored_folders(self, partitions: Partitions) -> list[str]:
-        folders = (self._inside(f"{self.grain}={start or NULL_PARTITION}") for start in partitions)
-        return storage.existing(self.spark, sorted(folders))
+        wanted = {f"{self._folder}={start or NULL_PARTITION}" for start in partitions}
+        stored = wanted & storage.entry_names(self.spark, self.location)
+        return [self._inside(name) for name in sorted(stored)]
 
     def _inside(self, name: str) -> str:
         return storage.child(self.location, name)

@@ -59,7 +59,7 @@ def test_a_rewrite_replaces_or_empties_its_partitions_and_no_others(table):
 
 
 def test_a_stop_in_mid_commit_loses_nothing(table):
-    def stop_with_the_old_rows_gone(_rows):
+    def stop_with_the_old_rows_gone(_rows, **_options):
         shutil.rmtree(Path(table.location, "week=2024-06-03"))
         raise InterruptedError
 

@@ -5,11 +5,25 @@ from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from fareloom.plans.lake import daily_totals, trip_merge
+from fareloom.functions.clock import Period
+from fareloom.jobs import run_job
+from fareloom.plans.lake import daily_staging, daily_totals, trip_merge
 from fareloom.sinks.dated_table import DatedTable
-from tests.support import assert_same_rows, file_versions, frame, rows, trip, update, write_source
+from fareloom.sources.tables import read_trips
+from tests.support import (
+    assert_same_rows,
+    file_versions,
+    frame,
+    plant_broken_file,
+    rows,
+    trip,
+    update,
+    write_source,
+    zone,
+)
 
 MONDAY, TUESDAY, FRIDAY = (trip(f"2024-05-{day} 10:00") for day in ("06", "07", "10"))
 
@@ -30,7 +44,7 @@ def tips(table):
 
 
 def test_an_older_message_in_a_later_merge_changes_nothing(table):
-    friday = Path(table.location, "day=2024-05-10")
+    friday = Path(table.location, "pickup_day=2024-05-10")
     before = file_versions(friday)
     merge(
         table,
@@ -80,3 +94,53 @@ def test_a_refresh_rewrites_only_updated_days_and_can_be_repeated(spark, tmp_pat
     before = file_versions(friday)
     assert_same_rows(rows(daily_totals.run_refresh(spark, source, output_dir)), expected)
     assert file_versions(friday) == before
+
+
+def test_a_merge_in_several_passes_leaves_no_second_copy(table):
+    messages = [update(n, "2024-06-02", ride) for n, ride in enumerate([MONDAY, TUESDAY, trip(None)])]
+    updates = frame(table.spark, "trip_updates", messages)
+    trip_merge.merge_updates(table, updates, messages_per_pass=2)
+
+    assert_same_rows(tips(table), [(2.0, 0), (2.0, 1), (2.0, 2), (2.0, None)])
+    files = [file for file in file_versions(table.location) if "_merged" not in file.parts]
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 4
+
+
+def test_the_reports_run_on_a_table_that_was_staged_and_merged(spark, tmp_path, output_dir):
+    group_trip = MONDAY | {"passenger_count": 3, "trip_distance": 6.0, "tip_amount": 7.0}
+    raw = write_source(
+        tmp_path / "raw",
+        trips=[MONDAY, FRIDAY],
+        zones=[zone("1"), zone("2", "South")],
+        trip_updates=[update(1, "2024-06-02", group_trip)],
+    )
+    source = {table: f"{raw}/{table}.parquet" for table in ("zones", "trip_updates")}
+    daily_staging.run(spark, raw, output_dir)
+    trip_merge.run(spark, source | {"trips": f"{output_dir}/{daily_staging.OUTPUT_NAME}"}, output_dir)
+    merged = source | {"trips": f"{output_dir}/{trip_merge.OUTPUT_NAME}"}
+
+    expected = {
+        "LongTrips": [(*group_trip.values(), 1, 10)],
+        "AvgFareByZone": [("Docks", "North", 10.0)],
+        "AmountsPerBorough": [("South", Decimal("24.00"), 2)],
+        "MaxTipPerDay": [(date(2024, 5, 6), 7.0), (date(2024, 5, 10), 2.0)],
+    }
+    for job, report in expected.items():
+        assert_same_rows(rows(run_job(spark, job, merged, output_dir)), report)
+
+    plant_broken_file(Path(merged["trips"], "pickup_day=2024-05-10"))
+    monday = read_trips(spark, merged, Period.parse("2024-05-06:2024-05-06"))
+    assert rows(monday, "tip_amount") == [(7.0,)]
+
+
+def test_a_refresh_opens_no_other_days_trips(spark, tmp_path, output_dir):
+    correction = update(1, "2024-06-02", FRIDAY | {"tip_amount": 3.0})
+    raw = write_source(tmp_path / "raw", trips=[MONDAY, FRIDAY], trip_updates=[correction])
+    daily_staging.run(spark, raw, output_dir)
+    staged = f"{output_dir}/{daily_staging.OUTPUT_NAME}"
+    source = {"trips": staged, "trip_updates": f"{raw}/trip_updates.parquet"}
+    daily_totals.run(spark, source, output_dir)
+
+    plant_broken_file(Path(staged, "pickup_day=2024-05-06"))
+    report = daily_totals.run_refresh(spark, source, output_dir)
+    assert_same_rows(rows(report, "max_tip", "refreshed"), [(2.0, False), (3.0, True)])

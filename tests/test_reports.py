@@ -1,6 +1,7 @@
 """The standing reports on a few hand-made trips, and how their results are stored and shown."""
 
 import random
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fareloom.plans.reports import borough_revenue, daily_max_tip, long_trips, zone_fares
+from fareloom.plans.reports import borough_revenue, daily_max_tip, long_trips, steps, zone_fares
 from fareloom.session import temporary_settings
 from tests.support import (
     LARGE_SCALE,
@@ -125,3 +126,13 @@ def test_a_large_report_is_ordered_across_files_and_replaced_whole(spark, tmp_pa
 
     long_trips.run(spark, write_source(tmp_path / "one", trips=trips[:1]), str(folder.parent))
     assert stored_rows(folder, "duration_minutes") == [(minutes[0],)]
+
+
+def test_the_best_tipping_trips_are_listed_and_shown_earliest_first(spark, tmp_path, capsys):
+    days = [f"2024-05-{day:02d}" for day in range(1, 31)]
+    source = write_source(tmp_path, trips=map(trip, random.Random(8).sample(days, len(days))))
+    with temporary_settings(spark, LARGE_SCALE):
+        listed = rows(steps.max_tip_trips_by_date(spark, source), "trip_date")
+        daily_max_tip.run_trips(spark, source)
+    assert [str(day) for (day,) in listed] == days
+    assert re.findall(r"(2024-05-\d\d)\|$", capsys.readouterr().out, re.MULTILINE) == days[:20]
