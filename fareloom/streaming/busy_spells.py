@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fareloom.functions.clock import midnight, seconds, start_of
+from fareloom.functions.clock import seconds, start_of
 from fareloom.functions.trips import PICKUP_LOCATION, PICKUP_TIME
 from fareloom.operators.spells import merge_spells, spell_pieces
 from fareloom.sinks.dated_table import DatedTable, Partitions
@@ -16,47 +16,38 @@ from fareloom.workspace import materialize
 OUTPUT_NAME = "live_busy_spells.parquet"
 GAP_SECONDS = 600
 STORED_COLUMNS = (
-    "pulocationid int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trip_count bigint"
+    "pulocationid int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trip_count bigint, "
+    "within_week date"
 )
 
 
 def start(trips: DataFrame, output_dir: str, every_seconds: int | None = None) -> StreamingQuery:
-    """A spell is filed under the week it ends in; only weeks that gain or lose one are rewritten.
+    """A batch reads and rewrites only the weeks within reach of its pickups.
 
-    A location has at most 144 spells a day, so the table does not grow with the number of trips.
+    Spells are filed by week. Those that span weeks, at most one per location and week, share one
+    folder that every batch takes in. A location has at most 144 spells a day, so the table does not
+    grow with the number of trips.
     """
     table = _table(trips.sparkSession, output_dir)
+    first, last, gap = F.col("first_pickup"), F.col("last_pickup"), seconds(GAP_SECONDS)
+    within_week = F.when(start_of("week", first) == start_of("week", last), start_of("week", last))
 
     def merge(batch: DataFrame) -> tuple[DataFrame, Partitions]:
         pieces = materialize(spell_pieces(batch, [PICKUP_LOCATION], PICKUP_TIME, GAP_SECONDS))
-        stored = _weeks_in_reach(table, pieces).withColumn("former_end", F.col("last_pickup"))
-        merged = merge_spells(
-            stored.unionByName(pieces, allowMissingColumns=True),
-            [PICKUP_LOCATION],
-            GAP_SECONDS,
-            changed=F.bool_or(F.isnull("former_end")),
-            former_weeks=F.collect_set(start_of("week", F.col("former_end"))),
-        )
-        spells = materialize(merged)
-        ends = F.explode(F.array_append("former_weeks", F.col("last_pickup").cast("date")))
-        weeks = table.partitions_of(spells.where("changed").select(ends.alias("last_pickup")))
-        return spells.where(table.falls_in(weeks)).select(*pieces.columns), weeks
+        reach = F.explode(F.array(first - gap, last + gap)).alias("within_week")
+        weeks = [*table.partitions_of(pieces.select(reach)), None]
+        stored = table.read(weeks).drop("within_week")
+        spells = merge_spells(stored.unionByName(pieces), [PICKUP_LOCATION], GAP_SECONDS)
+        return spells.withColumn("within_week", within_week), weeks
 
     pickups = trips.select(PICKUP_LOCATION, PICKUP_TIME).dropna()
     return launch(merge_each_batch(pickups, table, merge), output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _table(spark, output_dir).read()
-
-
-def _weeks_in_reach(table: DatedTable, pieces: DataFrame) -> DataFrame:
-    """The stored spells from the first week in which one could touch a new piece."""
-    earliest = start_of("week", F.min("first_pickup") - seconds(GAP_SECONDS))
-    first_week = pieces.agg(earliest.cast("string")).first()[0]
-    return table.read().where(F.col("last_pickup") >= midnight(F.lit(first_week)))
+    return _table(spark, output_dir).read().drop("within_week")
 
 
 def _table(spark: SparkSession, output_dir: str) -> DatedTable:
     schema = StructType.fromDDL(STORED_COLUMNS)
-    return DatedTable(spark, child(output_dir, OUTPUT_NAME), schema, "last_pickup", "week")
+    return DatedTable(spark, child(output_dir, OUTPUT_NAME), schema, "within_week", "week")

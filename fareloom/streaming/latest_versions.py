@@ -1,11 +1,14 @@
 """Keep the latest version of every updated trip from a feed that reorders and redelivers."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from fareloom.functions.trips import PICKUP_TIME
+from fareloom.functions.trips import IDENTITY, PICKUP_TIME
+from fareloom.operators.joins import broadcast_if_small, join_on
 from fareloom.operators.upsert import winning_updates
 from fareloom.sinks.dated_table import DatedTable
 from fareloom.sinks.update_log import append_unseen, distinct_messages, update_log
@@ -19,10 +22,11 @@ STORED_SCHEMA = extended(UPDATE_SCHEMA, version_count=LongType())
 
 
 def start(updates: DataFrame, output_dir: str, every_seconds: int | None = None) -> StreamingQuery:
-    """Log each message once, then derive the touched pickup weeks from the log.
+    """Log each message once, then derive from the log the trips that the batch names.
 
-    Both steps can be repeated without effect. A winning withdrawal stays as a row, so an older
-    message that arrives afterwards cannot revive the trip.
+    Both steps can be repeated without effect. The other trips of the touched pickup weeks are
+    copied without a shuffle. A winning withdrawal stays as a row, so an older message that arrives
+    afterwards cannot revive the trip.
     """
     table = _table(updates.sparkSession, output_dir)
     log = update_log(updates.sparkSession, child(output_dir, LOG_NAME), PICKUP_TIME)
@@ -31,7 +35,13 @@ def start(updates: DataFrame, output_dir: str, every_seconds: int | None = None)
         messages = distinct_messages(batch)
         weeks = log.partitions_of(messages)
         append_unseen(log, messages, weeks)
-        table.overwrite(winning_updates(log.read(weeks), version_count=F.count("*")))
+
+        table.recover()
+        named = broadcast_if_small(messages.select(*IDENTITY))
+        history = join_on(log.read(weeks), named, IDENTITY, "left_semi")
+        others = join_on(table.read(weeks), named, IDENTITY, "left_anti")
+        current = others.unionByName(winning_updates(history, version_count=F.count("*")))
+        table.rewrite(current, weeks, uuid.uuid4().hex, arranged=True)
 
     return launch(for_each_batch(updates, upsert), output_dir, OUTPUT_NAME, every_seconds)
 

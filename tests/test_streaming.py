@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -22,7 +22,16 @@ from fareloom.streaming import (
     update_delays,
 )
 from fareloom.streaming.runner import CHECKPOINT_FOLDER
-from tests.support import assert_same_rows, at, rows, trip, update, write_table, zone
+from tests.support import (
+    assert_same_rows,
+    at,
+    plant_broken_file,
+    rows,
+    trip,
+    update,
+    write_table,
+    zone,
+)
 
 GROUP_TRIP = trip("2024-06-02 23:50", passenger_count=3, trip_distance=6.0, tip_amount=5.0)
 RIDE, OTHER_RIDE, UNDATED_RIDE = trip("2024-06-01 10:00"), trip("2024-05-20 10:00"), trip(None)
@@ -137,6 +146,26 @@ def test_a_late_trip_joins_two_spells(spark, output):
     )
 
 
+def test_a_batch_opens_only_the_weeks_in_reach_yet_finds_a_spell_of_weeks(spark, tmp_path):
+    source, output_dir = {"trips": str(tmp_path / "landing")}, str(tmp_path / "output")
+
+    def deliver(name, pickups):
+        write_table(Path(source["trips"], name), "trips", map(trip, pickups))
+        start_stream(spark, "stream_zone_busy_spells", source, output_dir).awaitTermination()
+
+    three_weeks = [at("2024-06-01") + timedelta(minutes=10 * step) for step in range(21 * 144 + 1)]
+    deliver("first.parquet", ["2024-04-10", *three_weeks])
+    april = Path(output_dir, busy_spells.OUTPUT_NAME, "week=2024-04-08")
+    plant_broken_file(april)
+    deliver("second.parquet", ["2003-01-01", "2024-06-05 12:01"])
+
+    shutil.rmtree(april)
+    assert_same_rows(
+        rows(busy_spells.result(spark, output_dir), "first_pickup", "last_pickup", "trip_count"),
+        [(at("2003-01-01"), at("2003-01-01"), 1), (at("2024-06-01"), at("2024-06-22"), 3026)],
+    )
+
+
 def test_only_a_newer_message_revives_a_withdrawn_trip(spark, output):
     assert_same_rows(
         rows(latest_versions.result(spark, output), "update_id", "withdrawn", "version_count"),
