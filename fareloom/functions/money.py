@@ -1,9 +1,10 @@
-"""Sums of money that come out the same however the rows are partitioned or batched.
+"""Sums of money whose error does not grow with the number of rows.
 
 Amounts arrive as doubles. Added as they are, 0.1 and its like leave an error that grows with the
 number of rows, and casting each one to a decimal costs several times the scan. In cents they are
 whole numbers but for their last bit, which the first few additions round away, and doubles add
-whole numbers exactly up to more than ``MONEY`` holds.
+whole numbers exactly up to more than ``MONEY`` holds. Only if a partial sum passes 9e13, as where
+absurd amounts cancel each other, can the total's cents depend on the order of the rows.
 """
 
 from pyspark.sql import Column

@@ -14,11 +14,11 @@ ROWS_PER_CELL = 256
 def with_lottery_ticket(stored: DataFrame, seed: int) -> DataFrame:
     """Add ``ticket``, uniform in [0, 1), to rows read straight from Parquet files.
 
-    It hashes the row's place in its file, so it is the same however the files are split into
-    tasks, and yet differs between repeated rows.
+    It hashes the row's values and its number in its file, so it is the same however the files are
+    named or split into tasks, and yet differs between repeated rows.
     """
-    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return stored.withColumn("ticket", uniform_hash(F.lit(seed), *place))
+    ticket = uniform_hash(F.lit(seed), *stored.columns, "_metadata.row_index")
+    return stored.withColumn("ticket", ticket)
 
 
 def lowest_tickets(

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom import storage
 from fareloom.functions.money import cents_to_money
 from fareloom.functions.trips import DROPOFF_LOCATION
 from fareloom.operators.zones import join_zones
-from fareloom.plans.lake.raw_staging import staged_source
 from fareloom.plans.lake.zone_edition import both_editions, read_edition
 from fareloom.plans.reports import borough_revenue
-from fareloom.sinks.results import replace_csv, replace_parquet
-from fareloom.sources.tables import Source, read_trips, read_zones
-from fareloom.storage import child
+from fareloom.sinks.results import replace_csv, replace_parquet, result_location
+from fareloom.sources.tables import Source, locate, read_trips, read_zones
 from fareloom.workspace import materialize, output_folder
 
 OUTPUT_NAME = "revenue_restatement.parquet"
+LOOKUP_NAME = "zones.csv"
+PREVIOUS_NAME = "previous_zones.parquet"
+
+# The marker says SWITCHING from when the previous edition is safe until the new one is in place.
+MARKER_NAME = "_lookup_refresh"
+SWITCHING, DONE = "switching", "done"
 
 
 def restatement(per_location: DataFrame, old_zones: DataFrame, new_zones: DataFrame) -> DataFrame:
@@ -36,15 +41,36 @@ def restatement(per_location: DataFrame, old_zones: DataFrame, new_zones: DataFr
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the staged lookup and the borough report in ``output_dir``; return the restatement.
 
-    The trips are scanned once for both editions. The lookup is replaced last, because the old
-    edition may well be the staged copy.
+    The trips are scanned once for both editions. The old edition is kept as ``PREVIOUS_NAME``, so a
+    refresh that was stopped can be resumed, and a repeated one gives the same restatement.
     """
     folder = output_folder(spark, output_dir)
-    old_zones, new_zones = read_zones(spark, source), read_edition(spark, source)
+    comparison_at, report_at, previous_at = (
+        result_location(spark, source, folder, name)
+        for name in (OUTPUT_NAME, borough_revenue.OUTPUT_NAME, PREVIOUS_NAME)
+    )
+    # The old lookup is the one input that this job may replace.
+    others = {table: locate(spark, source, table) for table in ("trips", "zone_lines")}
+    lookup_at = result_location(spark, others, folder, LOOKUP_NAME)
+    new_zones = materialize(read_edition(spark, source))
     per_location = materialize(borough_revenue.location_totals(read_trips(spark, source)))
-    comparison = restatement(per_location, old_zones, new_zones)
-    stored = replace_parquet(comparison, child(folder, OUTPUT_NAME))
-    report = borough_revenue.borough_report(per_location, new_zones)
-    replace_parquet(report, child(folder, borough_revenue.OUTPUT_NAME))
-    replace_csv(new_zones, staged_source(folder)["zones"])
+
+    marker = storage.child(folder, MARKER_NAME)
+    if (state := storage.read_marker(spark, marker)) != SWITCHING:
+        current = read_zones(spark, source)
+        if state is None or not _same_rows(current, new_zones):
+            replace_parquet(current, previous_at)
+        storage.write_marker(spark, marker, SWITCHING)
+
+    old_zones = spark.read.parquet(previous_at)
+    stored = replace_parquet(restatement(per_location, old_zones, new_zones), comparison_at)
+    replace_parquet(borough_revenue.borough_report(per_location, new_zones), report_at)
+    replace_csv(new_zones, lookup_at)
+    storage.write_marker(spark, marker, DONE)
     return stored
+
+
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    if len(one.columns) != len(other.columns):
+        return False
+    return one.exceptAll(other).union(other.exceptAll(one)).isEmpty()

@@ -2,51 +2,55 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fareloom import storage
 from fareloom.functions.clock import Period
 from fareloom.functions.trips import REPORTING_PERIOD, trip_date
 from fareloom.plans.lake import daily_staging
-from fareloom.sinks.results import replace_parquet
+from fareloom.sinks.results import replace_parquet, result_location
+from fareloom.sources.day_folders import DAY_FOLDER, day_folder
+from fareloom.sources.schemas import extended
 from fareloom.sources.tables import Source, read_trips
-from fareloom.workspace import output_folder
 
 OUTPUT_NAME = "staging_reconciliation.parquet"
 
 
-def reconcile(original: DataFrame, copy: DataFrame) -> DataFrame:
-    """Per pickup date: the rows on each side, and whether they are ``identical`` in every value.
+def reconcile(original: DataFrame, copy: DataFrame, period: Period) -> DataFrame:
+    """Per pickup date: the rows on each side, those of the copy that lie in a wrong folder, and
+    whether the sides are ``identical`` in every value with none misfiled.
 
     Each side is reduced to a sum of row hashes, which ignores order but not repeats. No row is
     shuffled, and a difference goes unseen only if two 64-bit sums happen to agree.
     """
     is_copy = F.col("is_copy")
     signed_hash = _row_hash(original).cast("decimal(20,0)") * F.when(is_copy, -1).otherwise(1)
+    misfiled = F.count_if(is_copy & ~F.col(DAY_FOLDER).eqNullSafe(day_folder(period)))
     return (
         original.withColumn("is_copy", F.lit(False))
-        .unionByName(copy.withColumn("is_copy", F.lit(True)))
+        .unionByName(copy.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
         .groupBy(trip_date().alias("trip_date"))
         .agg(
             F.count_if(~is_copy).alias("source_rows"),
             F.count_if(is_copy).alias("staged_rows"),
-            (F.sum(signed_hash) == 0).alias("identical"),
+            misfiled.alias("misfiled_rows"),
+            ((F.sum(signed_hash) == 0) & (misfiled == 0)).alias("identical"),
         )
     )
 
 
 def run(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    period: Period = REPORTING_PERIOD,
+    spark: SparkSession, source: Source, output_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """Compare ``trips`` with the table staged by day in ``output_dir``, staging it if need be."""
-    folder, trips = output_folder(spark, output_dir), read_trips(spark, source)
-    location = storage.child(folder, daily_staging.OUTPUT_NAME)
-    if not storage.exists(spark, location):
-        daily_staging.stage_by_day(trips, location, period)
-    staged = spark.read.schema(trips.schema).parquet(location, recursiveFileLookup=True)
-    return replace_parquet(reconcile(trips, staged), storage.child(folder, OUTPUT_NAME))
+    """Compare ``trips`` with the table staged by day in ``output_dir``.
+
+    If that table is gone, every day is reported as having no staged rows.
+    """
+    trips, location = read_trips(spark, source), storage.child(output_dir, daily_staging.OUTPUT_NAME)
+    schema = extended(trips.schema, **{DAY_FOLDER: StringType()})
+    staged = spark.read.schema(schema).parquet(*storage.existing(spark, [location]))
+    report = result_location(spark, source, output_dir, OUTPUT_NAME)
+    return replace_parquet(reconcile(trips, staged, period), report)
 
 
 def _row_hash(table: DataFrame) -> Column:

@@ -14,14 +14,15 @@ def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Read the folder ``deliveries`` as one trip table, with the ``delivery`` each row came in.
 
     Every file or subfolder in it is a delivery. Spark's schema merging refuses a column that is an
-    int in one file and a double in another, so each delivery is scanned with its own schema.
+    int in one file and a double in another, so each delivery is scanned with its own schema. Values
+    that the declared types cannot hold become null and are kept as JSON in ``unfit_values``.
     """
     folder = locate(spark, source, "deliveries")
     entries = sorted(name for name in entry_names(spark, folder) if not name.startswith(("_", ".")))
     if not entries:
         raise FileNotFoundError(f"There is no delivery in {folder}")
     parts = (
-        conform(spark.read.parquet(child(folder, entry)), TRIP_SCHEMA).withColumn(
+        conform(spark.read.parquet(child(folder, entry)), TRIP_SCHEMA, "unfit_values").withColumn(
             "delivery", F.lit(entry.removesuffix(".parquet"))
         )
         for entry in entries

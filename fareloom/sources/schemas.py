@@ -1,6 +1,6 @@
 """The declared layout of the tables, for inputs that bring no schema or a drifting one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -57,16 +58,31 @@ def extended(schema: StructType, **columns: DataType) -> StructType:
     return StructType([*schema, *(StructField(name, kind) for name, kind in columns.items())])
 
 
-def conform(frame: DataFrame, schema: StructType) -> DataFrame:
+def conform(frame: DataFrame, schema: StructType, unfit_column: str | None = None) -> DataFrame:
     """Bring ``frame`` to ``schema``, matching columns by name in any case and order.
 
-    Absent columns and values that the declared type cannot hold become null. Columns that the
-    schema does not declare are dropped.
+    Absent columns become null, and columns that the schema does not declare are dropped. A value
+    that the declared type cannot hold, such as 2.7 passengers, is never altered silently: it stops
+    the job, unless there is an ``unfit_column``. Then it becomes null and is kept there as JSON.
     """
-    found = {name.lower(): frame[name] for name in frame.columns if name.lower() in schema.names}
-    return frame.select(
-        *(
-            found.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
+    found = {field.name.lower(): field for field in frame.schema}
+    columns, unfit = [], []
+    for field in schema:
+        given = found.get(field.name)
+        original = frame[given.name] if given else F.lit(None)
+        value = original.try_cast(field.dataType)
+        if given and given.dataType != field.dataType:
+            fits = _survives(original, value, given.dataType)
+            problem = F.concat(F.lit(f"{field.name} cannot hold "), original.cast("string"))
+            value = F.when(fits, value).otherwise(None if unfit_column else F.raise_error(problem))
+            unfit.append(F.when(~fits, original).alias(field.name))
+        columns.append(value.alias(field.name))
+    if unfit_column:
+        columns.append(F.nullif(F.to_json(F.struct(*unfit)), F.lit("{}")).alias(unfit_column))
+    return frame.select(*columns)
+
+
+def _survives(original: Column, converted: Column, original_type: DataType) -> Column:
+    if isinstance(original_type, NumericType):
+        return converted.try_cast(original_type).eqNullSafe(original)
+    return converted.isNotNull() | original.isNull()

@@ -1,11 +1,13 @@
 """Getting files into the lake and back out unchanged."""
 
+import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from fareloom.functions.clock import Period
 from fareloom.plans.lake import (
@@ -14,12 +16,13 @@ from fareloom.plans.lake import (
     lookup_refresh,
     raw_staging,
     reconciliation,
+    trip_sample,
     zone_edition,
 )
 from fareloom.plans.reports import borough_revenue
 from fareloom.session import temporary_settings
 from fareloom.sources.deliveries import read_deliveries
-from fareloom.sources.schemas import TRIP_SCHEMA
+from fareloom.sources.schemas import TRIP_SCHEMA, conform
 from fareloom.sources.tables import read_table, read_trips, read_zones
 from fareloom.sources.zone_csv import parse_zone_lines
 from tests import odd_tables
@@ -31,6 +34,7 @@ from tests.support import (
     stored_rows,
     trip,
     write_source,
+    write_table,
     zone,
 )
 
@@ -99,13 +103,52 @@ def test_reconciling_finds_each_day_on_which_the_source_has_changed(spark, tmp_p
         4: ([on(4, extra=1.0, mta_tax=None)], [on(4, extra=None, mta_tax=1.0)]),
         5: ([on(5)], []),
     }
-    for side in zip(*staged_and_current.values(), strict=True):
+    sides = zip(*staged_and_current.values(), strict=True)
+    for job, side in zip((daily_staging, reconciliation), sides, strict=True):
         source = write_source(tmp_path, trips=[record for day in side for record in day])
-        days = reconciliation.run(spark, source, output_dir)
+        days = job.run(spark, source, output_dir)
     verdicts = {date.day: same for date, same in rows(days, "trip_date", "identical")}
     assert verdicts == {1: True, 2: False, 3: False, 4: False, 5: False}
 
 
+def test_reconciling_reports_a_lost_table_and_a_misfiled_row(spark, tmp_path, output_dir):
+    source = write_source(tmp_path, trips=[trip("2024-06-01")])
+    figures = ("source_rows", "staged_rows", "misfiled_rows", "identical")
+    assert rows(reconciliation.run(spark, source, output_dir), *figures) == [(1, 0, 0, False)]
+
+    wrong_day = Path(output_dir, daily_staging.OUTPUT_NAME, "pickup_day=2024-06-02")
+    write_table(wrong_day / "part-0.parquet", "trips", [trip("2024-06-01")])
+    assert rows(reconciliation.run(spark, source, output_dir), *figures) == [(1, 1, 1, False)]
+
+
+def test_every_stored_file_is_listed(spark, tmp_path, output_dir):
+    source = write_source(tmp_path, trips=[trip()] * 150, zones=[zone("1")])
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        raw_staging.run(spark, source, output_dir)
+
+    copies = raw_staging.staged_source(output_dir).values()
+    sizes = {file.name: file.stat().st_size for copy in copies for file in file_versions(copy)}
+    listed = stored_rows(Path(output_dir, raw_staging.LISTING_NAME), "path", "size_bytes")
+    assert len(sizes) == 151
+    assert {Path(path).name: size for path, size in listed} == sizes
+
+
+def test_a_renamed_file_gives_the_same_sample(spark, small_source, tmp_path):
+    renamed = shutil.copy(Path(small_source, "trips.parquet"), tmp_path / "other_name.parquet")
+    sample, again = (trip_sample.run(spark, s) for s in (small_source, {"trips": str(renamed)}))
+    assert_same_rows(rows(again), rows(sample))
+
+
+def test_a_value_that_its_type_cannot_hold_is_never_altered_silently(spark):
+    delivered = spark.createDataFrame([(2.0,), (2.7,)], "passenger_count double")
+    assert rows(conform(delivered, TRIP_SCHEMA, "unfit"), "passenger_count", "unfit") == [
+        (2, None),
+        (None, '{"passenger_count":2.7}'),
+    ]
+    with pytest.raises(SparkRuntimeException, match="passenger_count cannot hold 2.7"):
+        conform(delivered, TRIP_SCHEMA).collect()
+
+
 def test_deliveries_are_matched_by_name_whatever_their_case_order_and_types(spark, tmp_path):
     april = {"VendorID": [1], "passenger_count": [2.0], "remark": ["dropped"]}
     may = {"PASSENGER_COUNT": pa.array([3], pa.int8()), "vendorid": [2**40], "Airport_fee": [1.75]}
@@ -113,10 +156,10 @@ def test_deliveries_are_matched_by_name_whatever_their_case_order_and_types(spar
     pq.write_to_dataset(pa.table(may), tmp_path / "may")
 
     trips = read_deliveries(spark, {"deliveries": str(tmp_path)})
-    assert trips.drop("delivery").schema == TRIP_SCHEMA
+    assert trips.drop("delivery", "unfit_values").schema == TRIP_SCHEMA
     assert_same_rows(
-        rows(trips, "delivery", "vendorid", "passenger_count", "airport_fee"),
-        [("april", 1, 2, None), ("may", None, 3, 1.75)],
+        rows(trips, "delivery", "vendorid", "passenger_count", "airport_fee", "unfit_values"),
+        [("april", 1, 2, None, None), ("may", None, 3, 1.75, '{"vendorid":1099511627776}')],
     )
 
 
@@ -147,14 +190,23 @@ def test_an_edition_reads_alike_from_a_file_and_from_many_parts(spark, odd_sourc
     assert_same_rows(rows(from_lines), rows(from_file))
 
 
-def test_a_new_edition_replaces_the_staged_lookup_and_restates_the_report(spark, tmp_path):
+def test_a_new_edition_restates_the_report_even_if_stopped_or_repeated(spark, tmp_path):
     lake = str(tmp_path / "lake")
     raw_staging.stage(spark, write_source(tmp_path, trips=[trip()], zones=[zone("2", "Old")]), lake)
     (tmp_path / "edition.csv").write_text("id,borough\n2,New\n")
     staged = raw_staging.staged_source(lake)
-
-    restated = lookup_refresh.run(spark, staged | {"zone_lines": f"{tmp_path}/edition.csv"}, lake)
-    counts = rows(restated, "borough", "old_trip_count", "new_trip_count")
-    assert_same_rows(counts, [("Old", 1, 0), ("New", 0, 1)])
+    source = staged | {"zone_lines": f"{tmp_path}/edition.csv"}
+
+    def stop_with_the_lookup_gone(_rows, location):
+        shutil.rmtree(location)
+        raise InterruptedError
+
+    stop = patch.object(lookup_refresh, "replace_csv", stop_with_the_lookup_gone)
+    with stop, pytest.raises(InterruptedError):
+        lookup_refresh.run(spark, source, lake)
+    for _ in range(2):
+        restated = lookup_refresh.run(spark, source, lake)
+        counts = rows(restated, "borough", "old_trip_count", "new_trip_count")
+        assert_same_rows(counts, [("Old", 1, 0), ("New", 0, 1)])
     assert rows(read_zones(spark, staged)) == [("2", "New", None, None)]
     assert stored_rows(Path(lake, borough_revenue.OUTPUT_NAME), "borough") == [("New",)]
