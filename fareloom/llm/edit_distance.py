@@ -82,7 +82,8 @@ def _sweep_band(rows: Column, columns: Column, max_edits: int) -> Column:
             )
 
         top = (last.column - max_edits).cast("int")
-        bits = (F.when(F.get(rows, top + t) == character, 1 << t).otherwise(0) for t in range(width))
+        equal = (F.get(rows, top + bit) == character for bit in range(width))
+        bits = (F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(equal))
         following = let(let(reduce(operator.add, bits), level_with_diagonal), next_state)
         return F.when(last.distance > max_edits, last).otherwise(following)
 

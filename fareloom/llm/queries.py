@@ -27,20 +27,21 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's counts, and whether the rules calibrated for its language keep it."""
     verdicts = apply_quality_rules(_documents(spark, source), read_table(spark, source, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    reasons = F.concat_ws(",", "broken_rules").alias("broken_rules")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", reasons, "false_rejection_bound")
+    reasons = [F.concat_ws(",", "broken_rules").alias("broken_rules"), "false_rejection_bound"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
 def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
     """How many words each document loses to repeats of 20 words, and a digest of the rest."""
     cleaned = remove_repeated_passages(_documents(spark, source), window=20)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def benchmark_leaks(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each document quotes or rewords a benchmark item, and which."""
-    documents = _documents(spark, source)
-    return flag_contaminated(documents, find_leaks(documents, read_table(spark, source, "benchmark")))
+    documents, benchmark = _documents(spark, source), read_table(spark, source, "benchmark")
+    return flag_contaminated(documents, find_leaks(documents, benchmark))
 
 
 def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:

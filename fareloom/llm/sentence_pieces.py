@@ -155,7 +155,7 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
 
 def default_model_file() -> str:
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Name a model file, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
+        raise ValueError(f"Name a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     return str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
 
 

@@ -33,7 +33,8 @@ class SparseRows:
 
     def inner_products(self, other: "SparseRows") -> np.ndarray:
         by_key = np.argsort(other.keys)
-        keys, values, columns = other.keys[by_key], other.values[by_key], owners(other.bounds)[by_key]
+        keys, values = other.keys[by_key], other.values[by_key]
+        columns = owners(other.bounds)[by_key]
         first = np.searchsorted(keys, self.keys)
         partners = np.searchsorted(keys, self.keys, "right") - first
         met = ranges(first, partners)

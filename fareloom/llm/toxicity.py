@@ -114,7 +114,8 @@ def find_spans(texts: pa.Array) -> Spans:
     """Lower-case words of letters alone, runs of single letters joined, long words in windows."""
     words = split_words(texts)
     word_ids, distinct = words.numbered()
-    letters = pc.replace_substring_regex(pc.utf8_lower(pc.ascii_rtrim(distinct, " ")), NOT_LETTERS, "")
+    lowered = pc.utf8_lower(pc.ascii_rtrim(distinct, " "))
+    letters = pc.replace_substring_regex(lowered, NOT_LETTERS, "")
     lengths = pc.utf8_length(letters).to_numpy()[word_ids]
     text_of = owners(words.bounds)
 

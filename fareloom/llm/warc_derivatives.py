@@ -52,8 +52,10 @@ class Derivative(NamedTuple):
     problem: str | None = None
 
 
-_SQL_TYPES = {str | None: "string", bool | None: "boolean", int | None: "long", bytes | None: "binary"}
-_SCHEMA = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in Derivative.__annotations__.items())
+_SCHEMA = """warc_type string, record_id string, refers_to string, concurrent_to string,
+    target_uri string, source_block_digest string, source_payload_digest string,
+    source_intact boolean, block_digest string, content_length long, record binary,
+    problem string"""
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:

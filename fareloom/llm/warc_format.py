@@ -115,7 +115,8 @@ def digest_matches(stated: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), in_base32.rstrip("="))
 
 
 def _text(line: bytes) -> str:

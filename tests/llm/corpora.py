@@ -50,6 +50,7 @@ def levenshtein(one, other):
     for row, character in enumerate(one, 1):
         here = [row]
         for column, against in enumerate(other, 1):
-            here.append(min(here[-1] + 1, above[column] + 1, above[column - 1] + (character != against)))
+            replaced = above[column - 1] + (character != against)
+            here.append(min(here[-1] + 1, above[column] + 1, replaced))
         above = here
     return above[-1]

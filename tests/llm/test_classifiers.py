@@ -41,7 +41,8 @@ def held_out_outcomes(result, prediction, answers, answer):
 
 def test_held_out_languages(spark, medium_source, misleading_source):
     result = queries.document_languages(spark, misleading_source)
-    outcomes = held_out_outcomes(result, "lang_pred", sample_table(medium_source, "documents"), "lang")
+    answers = sample_table(medium_source, "documents")
+    outcomes = held_out_outcomes(result, "lang_pred", answers, "lang")
     assert 200 < outcomes.total() < 300
     assert sum(n for (true, said), n in outcomes.items() if true == said) > 0.97 * outcomes.total()
 
@@ -71,7 +72,8 @@ def test_the_training_sample_is_bounded_and_skips_doubtful_labels(spark):
     texts = [(n, "long " * 20 if n % 2 else "short") for n in range(40)]
     marks = [(n, n % 2) for n in range(38)] + [(0, 1), (38, None), (None, 1), (1, 1)]
     labels = table(spark, marks, doc_id="int64", toxic="int32")
-    sample = labelled_sample(documents(spark, texts * 2), labels, "toxic", max_rows=5, max_bytes=350)
+    twice = documents(spark, texts * 2)
+    sample = labelled_sample(twice, labels, "toxic", max_rows=5, max_bytes=350)
     assert Counter(sample.texts.to_pylist()) == {"short": 5, "long " * 20: 3}
     assert sample.available.tolist() == [18, 19]
 

@@ -30,11 +30,13 @@ def test_counts_of_awkward_texts(spark):
 
 def test_the_sample_matches_its_sql_and_loses_junk_but_few_good_texts(spark, medium_source):
     verdicts = quality_verdicts(spark, medium_source).toArrow()
-    expected = query_documents(sample_table(medium_source, "documents"), library_sql("llm/text_counts"))
+    sample = sample_table(medium_source, "documents")
+    expected = query_documents(sample, library_sql("llm/text_counts"))
     assert_same_rows(rows(verdicts, *expected.column_names), rows(expected))
 
     labelled = verdicts.join(sample_table(medium_source, "labels"), "doc_id", join_type="inner")
-    calibrated = rows(labelled.filter(labelled["false_rejection_bound"].is_valid()), "quality", "kept")
+    has_bound = labelled["false_rejection_bound"].is_valid()
+    calibrated = rows(labelled.filter(has_bound), "quality", "kept")
     assert calibrated.count((1, False)) < 0.1 * calibrated.count((1, True))
     assert calibrated.count((0, True)) < 0.1 * calibrated.count((0, False))
 
@@ -64,10 +66,10 @@ def test_each_stratum_gets_its_own_cutoff_or_none(spark):
     kinds += [("rare", 0, 1, 20), ("rare", 90, 0, 10)]
     corpus = [kind[:3] for kind in kinds for _ in range(kind[3])]
     texts = documents(spark, [(n, marked(n, kind[1]), kind[0]) for n, kind in enumerate(corpus)])
-    labels = table(spark, [(n, kind[2]) for n, kind in enumerate(corpus)], doc_id="int64", quality="int32")
+    labels = table(spark, enumerate(kind[2] for kind in corpus), doc_id="int64", quality="int32")
 
     verdicts = apply_quality_rules(texts, labels)
-    found = rows(verdicts.select("stratum", "n_symbols", "kept", "false_rejection_bound").distinct())
+    found = set(rows(verdicts, "stratum", "n_symbols", "kept", "false_rejection_bound"))
     bound = 1 - (0.05 / 3) ** (1 / 120)
     expected = [("prose", 0, True), ("prose", 30, False), (None, 30, True), (None, 90, False)]
     uncertified = [("rare", 0, True, None), ("rare", 90, True, None)]

@@ -35,7 +35,8 @@ def longest_match(suffix, others):
 @given(SEQUENCES, st.lists(st.lists(st.integers(0, 9), max_size=14), min_size=1, max_size=4))
 def test_matching_statistics_of_other_text(indexed, streamed):
     symbols, bounds = ragged(streamed)
-    found = FMIndex(*ragged(indexed)).matching_statistics(symbols, bounds, np.full(len(symbols), 99))
+    anywhere = np.full(len(symbols), sum(map(len, indexed)))
+    found = FMIndex(*ragged(indexed)).matching_statistics(symbols, bounds, anywhere)
     assert found.tolist() == [longest_match(s, suffixes(indexed)) for s in suffixes(streamed)]
 
 

@@ -98,9 +98,9 @@ def test_damage_anywhere_is_survived(at, damage):
         assert row.problem or parse_record(row.record).get("WARC-Type") == row.warc_type
 
 
-@pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a b="', "<", "<a href=x>y", "&#9"])
-def test_a_huge_page_of_unclosed_markup_takes_linear_time(opening):
-    assert read_page("start " + opening * 100_000).text.startswith("start")
+@pytest.mark.parametrize("markup", ["<a ", "<!--", "<script>", '<a b="', "<", "<a href=x>y", "&#9"])
+def test_a_huge_page_of_unclosed_markup_takes_linear_time(markup):
+    assert read_page("start " + markup * 100_000).text.startswith("start")
 
 
 def test_archives_round_trip_through_files(spark, tmp_path, output_dir):
