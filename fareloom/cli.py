@@ -15,6 +15,8 @@ JOB_OPTIONS = {
     "period": (Period.parse, "reporting period, such as 2024-04-01:2024-06-30"),
     "cutoff": (date.fromisoformat, "updates received from this date on count as new"),
     "seed": (int, "seed of the sample, the clustering or the drawn passenger counts"),
+    "table": (str, "name of the table in the output folder whose files are to be merged"),
+    "target_bytes": (int, "size of the files that a compaction aims for"),
     "every_seconds": (int, "keep a stream running and look for new files this often"),
     "files_per_batch": (int, "most files that a stream takes in one batch"),
     "file_pattern": (str, "names of the files that a stream takes, such as '*.parquet'"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.plans.demand import (
+    cab_runs,
     congestion,
     hourly_flow,
     peak_fleet,
@@ -19,7 +20,9 @@ from fareloom.plans.demand import (
     weekly_traffic,
 )
 from fareloom.plans.lake import (
+    compaction,
     csv_archive,
+    curation,
     daily_staging,
     daily_totals,
     lookup_changes,
@@ -142,6 +145,8 @@ BATCH_JOBS = {
     "zone_lookup_refresh": lookup_refresh.run,
     "zone_lookup_changes": lookup_changes.run,
     "stratified_trip_sample": trip_sample.run,
+    "compact_trip_table": compaction.run,
+    "build_curated_trips": curation.run,
     "validate_trips": validation.run,
     "dedupe_trips": duplicates.run,
     "trip_column_profile": column_profile.run,
@@ -168,6 +173,7 @@ BATCH_JOBS = {
     "peak_concurrent_trips": peak_fleet.run,
     "next_pickup_wait": pickup_wait.run,
     "shareable_trips": ride_sharing.run,
+    "link_trips_into_cab_runs": cab_runs.run,
     "unusual_demand_days": unusual_days.run,
     "congestion_delay_by_hour": congestion.run,
     "borough_flow_matrix": borough_flows.run,

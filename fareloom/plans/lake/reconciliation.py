@@ -46,7 +46,8 @@ def run(
 
     If that table is gone, every day is reported as having no staged rows.
     """
-    trips, location = read_trips(spark, source), storage.child(output_dir, daily_staging.OUTPUT_NAME)
+    trips = read_trips(spark, source)
+    location = storage.child(output_dir, daily_staging.OUTPUT_NAME)
     schema = extended(trips.schema, **{DAY_FOLDER: StringType()})
     staged = spark.read.schema(schema).parquet(*storage.existing(spark, [location]))
     report = result_location(spark, source, output_dir, OUTPUT_NAME)

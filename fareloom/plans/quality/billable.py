@@ -14,13 +14,16 @@ from fareloom.workspace import materialize
 OUTPUT_NAME = "billable_trips.parquet"
 
 
-def billable_trips(trips: DataFrame, cancel_first: Column | None = None) -> DataFrame:
+def billable_trips(
+    trips: DataFrame, cancel_first: Column | None = None, has_copies: bool = True
+) -> DataFrame:
     """Each distinct record that is neither a reversal nor cancelled by one.
 
     A reversal has a negative total. It cancels at most one charge with the same trip identity and
     the opposite total, whatever its other fields say; its payment type usually differs. Of several
     such charges, those that meet ``cancel_first`` go first, and then those with the lowest values.
     Totals that are zero, missing or not finite are neither charges nor reversals, and stay.
+    Without ``has_copies``, the records must be distinct already and are spared that shuffle.
     """
     total = finite("total_amount")
     keys, is_reversal = [*IDENTITY, "_amount"], (total < 0).eqNullSafe(True)
@@ -36,7 +39,9 @@ def billable_trips(trips: DataFrame, cancel_first: Column | None = None) -> Data
     bounds = range_bounds(contested.select("_turn"), "_turn")
     in_turn = with_preceding(contested, keys, "_turn", bounds, charges=F.sum)
     standing = in_turn.where(F.col("preceding_charges") >= F.col("_reversals"))
-    uncontested = charges.where(F.isnull("_reversals")).select(*trips.columns).distinct()
+    uncontested = charges.where(F.isnull("_reversals")).select(*trips.columns)
+    if has_copies:
+        uncontested = uncontested.distinct()
     return uncontested.unionByName(standing.select(*trips.columns))
 
 

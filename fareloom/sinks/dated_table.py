@@ -83,8 +83,8 @@ class DatedTable:
         """Make ``rows`` the whole content of ``partitions``, emptying those that get none.
 
         ``rows`` may be read from this table, provided ``recover`` was called before reading it.
-        ``change_id`` must differ from that of the change before. Rows are shuffled once at most, and
-        not at all if they are ``arranged``: each task's rows fall in few partitions already.
+        ``change_id`` must differ from that of the change before. Rows are shuffled once at most,
+        and not at all if they are ``arranged``: each task's rows fall in few partitions already.
         """
         rows = rows.to(self.schema) if arranged or self.summary else self._arranged(rows)
         replace_parquet(rows, self._inside(STAGED_ROWS))

@@ -38,7 +38,7 @@ from tests.support import (
 
 
 def reversal(charge):
-    """As meters send it: negated amounts, and marked as disputed whatever the charge was paid by."""
+    """As meters send it: amounts negated, and marked as disputed however it was paid."""
     negated = {name: -charge[name] for name in ("fare_amount", "tip_amount", "total_amount")}
     return charge | negated | {"payment_type": 4}
 
@@ -87,7 +87,7 @@ def test_thin_routes_are_judged_by_their_boroughs_and_no_trip_is_lost(spark):
 
 def test_a_flat_fare_from_a_quiet_place_is_compared_with_the_citys_tariff(spark):
     metered = [
-        trip(seconds=60 * minutes, trip_distance=float(miles), fare_amount=3 + 2 * miles + minutes / 2)
+        trip(seconds=60 * minutes, trip_distance=miles, fare_amount=3 + 2 * miles + minutes / 2)
         for miles in range(1, 7)
         for minutes in range(5, 10)
     ]

@@ -97,7 +97,8 @@ def test_a_refresh_rewrites_only_updated_days_and_can_be_repeated(spark, tmp_pat
 
 
 def test_a_merge_in_several_passes_leaves_no_second_copy(table):
-    messages = [update(n, "2024-06-02", ride) for n, ride in enumerate([MONDAY, TUESDAY, trip(None)])]
+    rides = [MONDAY, TUESDAY, trip(None)]
+    messages = [update(number, "2024-06-02", ride) for number, ride in enumerate(rides)]
     updates = frame(table.spark, "trip_updates", messages)
     trip_merge.merge_updates(table, updates, messages_per_pass=2)
 
@@ -116,7 +117,8 @@ def test_the_reports_run_on_a_table_that_was_staged_and_merged(spark, tmp_path,
     )
     source = {table: f"{raw}/{table}.parquet" for table in ("zones", "trip_updates")}
     daily_staging.run(spark, raw, output_dir)
-    trip_merge.run(spark, source | {"trips": f"{output_dir}/{daily_staging.OUTPUT_NAME}"}, output_dir)
+    staged = source | {"trips": f"{output_dir}/{daily_staging.OUTPUT_NAME}"}
+    trip_merge.run(spark, staged, output_dir)
     merged = source | {"trips": f"{output_dir}/{trip_merge.OUTPUT_NAME}"}
 
     expected = {

@@ -64,7 +64,8 @@ def test_running_totals_carry_across_ranges(spark):
 def test_a_key_with_a_third_of_the_rows_is_summed_by_many_tasks(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("key")
     table = spark.range(30_000).select(key, "id", F.lit(1).alias("one"))
-    hot = with_preceding(table, ["key"], "id", range_bounds(table, "id"), one=F.sum).where("key < 0")
+    running = with_preceding(table, ["key"], "id", range_bounds(table, "id"), one=F.sum)
+    hot = running.where("key < 0")
     tasks, totals = zip(*rows(hot.select(F.spark_partition_id(), "preceding_one")), strict=True)
     assert max(Counter(tasks).values()) < 4_000
     assert set(totals) == {None, *range(1, 10_000)}
@@ -167,8 +168,7 @@ def test_an_additive_model_recovers_effects_and_ignores_unseen_values(spark):
 
 @pytest.mark.parametrize("logistic", [False, True])
 def test_the_rarest_of_over_4096_category_values_gets_its_effect(spark, logistic):
-    value = F.floor(F.col("id") / 2)
-    training = spark.range(9001).select(value.alias("key"), (value == 4500).cast("double").alias("y"))
+    training = spark.range(9001).selectExpr("id div 2 AS key", "double(id = 9000) AS y")
     fitted = AdditiveModel("y", ["key"], [], penalty=1e-4, logistic=logistic).fit(training, 0.0)
     predictions = dict(rows(fitted.predict(training.where("key >= 4499")), "key", "prediction"))
     assert len(fitted.effects) == 4501
