@@ -1,8 +1,8 @@
 """Encoding and decoding with a SentencePiece vocabulary of the merge type (BPE).
 
 The sentencepiece library reads the model file and normalises text. Merging, byte fallback and
-decoding are done here on whole Arrow batches, each distinct word of a batch once. Texts of every
-batch are also put through the library, and any difference stops the job.
+decoding are done here on whole Arrow batches, each distinct word of a batch once. All those words
+and some whole texts of every batch also go through the library, and any difference stops the job.
 """
 
 import os
@@ -27,7 +27,10 @@ WORD_START = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_BYTES = 4 << 20
 ROWS_PER_DECODE = 1024
+DISAGREEMENT = "The result differs from the sentencepiece library's for this model"
 
+# Appended to a model, this protobuf field makes its normaliser neither add nor remove spaces.
+_SPACES_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
 # Python escapes each byte of broken UTF-8 as one of these; each becomes a replacement character.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -37,6 +40,7 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         library = self._library = SentencePieceProcessor(model_proto=model)
+        self._word_library = SentencePieceProcessor(model_proto=model + _SPACES_AS_THEY_ARE)
         every_id = list(range(library.get_piece_size()))
         pieces = library.id_to_piece(every_id)
         reserved = (library.is_control, library.is_unknown, library.is_byte)
@@ -68,7 +72,11 @@ class PieceCodec:
         data, text_offsets = utf8_bytes(normalised)
         offsets = _segment_offsets(data, text_offsets)
         segments = string_array(data, offsets).dictionary_encode()
-        ids = self._encode_segments(segments.dictionary).take(segments.indices)
+        merged = self._encode_segments(segments.dictionary)
+        expected = self._word_library.encode(segments.dictionary.to_pylist(), num_threads=1)
+        if not merged.equals(pa.array(expected, merged.type)):
+            raise ValueError(DISAGREEMENT)
+        ids = merged.take(segments.indices)
         bounds = ids.offsets.take(np.searchsorted(offsets, text_offsets))
         return pa.ListArray.from_arrays(bounds, ids.values)
 
@@ -101,7 +109,7 @@ class PieceCodec:
         expected = self._library.encode(texts.to_pylist(), num_threads=1)
         same_texts = [self._library.decode(row) for row in expected] == decoded.to_pylist()
         if expected != ids.to_pylist() or not same_texts:
-            raise ValueError("The result differs from the sentencepiece library's for this model")
+            raise ValueError(DISAGREEMENT)
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
         points, bounds = code_points(segments)
@@ -121,8 +129,8 @@ def encode_documents(
     """``doc_id``, ``ids``, ``n_tokens``, ``ids_sha256`` and the ``decoded`` text of every row.
 
     ``model_file`` defaults to ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR`` and need only exist where the
-    job is submitted. The first text of each batch and every ``check_every``-th after it are checked
-    against the library, which is much slower; 1 checks them all. A null or empty text has no ids
+    job is submitted. Every word's merges are checked against the library. So is the whole round
+    trip of every ``check_every``-th text of a batch, which is slow. A null or empty text has no ids
     and decodes as empty. Null ids and repeated rows are encoded like any other.
     """
     codec = _shared_codec(documents.sparkSession, model_file)
