@@ -39,14 +39,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_folder(spark, "output")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder and continue from the written table.
 
     This cuts the lineage, and unlike a checkpoint it gives the planner the table's true size.
     """
     spark = frame.sparkSession
     location = fresh_folder(spark, "step")
-    frame.write.mode("errorifexists").parquet(location)
+    frame.write.mode("errorifexists").parquet(location, compression=compression)
     _tables_in_scope.get([]).append(location)
     return spark.read.schema(frame.schema).parquet(location)
 
