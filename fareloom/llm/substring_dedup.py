@@ -10,7 +10,6 @@ Hashes only route the text; matches are found on the words themselves.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -32,14 +31,16 @@ from fareloom.llm.arrays import (
 )
 from fareloom.llm.corpus import IDENTITY, identified_texts, join_summary, let, stored
 from fareloom.llm.fm_index import FMIndex
-from fareloom.llm.tasks import Columns, chunks, map_batches, map_chunks, map_groups
+from fareloom.llm.tasks import Columns, chunks, map_chunks, map_groups
 from fareloom.llm.words import Words, split_words
 from fareloom.operators.joins import broadcast_if_small
 
 ANCHOR_WORDS = 8
 MOST_WINDOWS_PER_PASSAGE = 64
 PASSAGES_PER_SEARCH = 8_000
-# Of a passage that comes more often in one batch, only the first copy travels to its shard.
+# Copies are folded within batches of this much text. Of a passage that comes more often in one than
+# allowed here, only the first copy travels to its shard.
+BATCH_BYTES = 16 << 20
 MOST_COPIES_PER_BATCH = 4
 
 PLACE = [*IDENTITY, "start"]
@@ -100,23 +101,19 @@ def anchored_passages(words: Words, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _passages_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
-    anchors = map_batches(
-        texts, partial(_count_anchors, window=window), f"{_PLACED}, key long, copies int"
-    )
+    count, copy = (partial(step, window=window) for step in (_count_anchors, _copy_passages))
+    anchors = map_chunks(texts, count, f"{_PLACED}, key long, copies int", BATCH_BYTES)
     shared = anchors.withColumn("copies", F.sum("copies").over(Window.partitionBy("key")))
     candidates = stored(_spans_by_document(shared.where(F.col("copies") > 1)))
-    return map_batches(
-        texts.dropDuplicates(IDENTITY).join(candidates, IDENTITY),
-        partial(_copy_passages, window=window),
-        f"{_PLACED}, anchor long, text string",
-    )
+    marked = texts.dropDuplicates(IDENTITY).join(candidates, IDENTITY)
+    return map_chunks(marked, copy, f"{_PLACED}, anchor long, text string", BATCH_BYTES)
 
 
 def _spans_by_document(intervals: DataFrame) -> DataFrame:
     return intervals.groupBy(*IDENTITY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _count_anchors(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
+def _count_anchors(batch: pa.RecordBatch, window: int) -> Columns:
     """Every passage, with the number of those in the batch that share its anchor.
 
     One passage of each anchor has the anchor as its key, to be counted with other batches. The
@@ -126,25 +123,21 @@ def _count_anchors(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
     for rows in chunks(batch["text"]):
         text_of, *rest = anchored_passages(split_words(batch["text"][rows]), window)
         found.append((text_of + rows.start, *rest))
-    if not found:
-        return
     text_of, starts, ends, anchors, recurs = map(np.concatenate, zip(*found))
     kinds = pa.array(anchors).dictionary_encode().indices.to_numpy()
     ids, hashes = (batch[name].to_numpy()[text_of] for name in IDENTITY)
     scattered = mix(mix(ids ^ hashes).view(np.int64) + starts).view(np.int64)
     keys = np.where(_first_of_kind(kinds), anchors, scattered)
-    yield ids, hashes, starts, ends, keys, np.bincount(kinds)[kinds] + recurs
+    return ids, hashes, starts, ends, keys, np.bincount(kinds)[kinds] + recurs
 
 
-def _copy_passages(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
+def _copy_passages(batch: pa.RecordBatch, window: int) -> Columns:
     """The marked passages with their text, which is left out of the surplus copies."""
     parts = [_marked_passages(batch[rows], window) for rows in chunks(batch["text"])]
-    if not parts:
-        return
     passages = _in_corpus_order(pa.concat_batches(parts))
     kinds = passages["text"].dictionary_encode().indices.to_numpy()
     travels = _first_of_kind(kinds) | (np.bincount(kinds)[kinds] <= MOST_COPIES_PER_BATCH)
-    yield *passages.columns[:-1], pc.if_else(travels, passages["text"], None)
+    return *passages.columns[:-1], pc.if_else(travels, passages["text"], None)
 
 
 def _marked_passages(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
