@@ -13,10 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows that share an id are told apart by a hash of their text. Rows equal in both are one document.
 IDENTITY = ["doc_id", "text_hash"]
 
-_STORAGE_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -48,8 +45,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def stored(frame: DataFrame) -> DataFrame:
     """Continue from a compact copy in the shared folder, and free the shuffles that led to it."""
-    with temporary_settings(frame.sparkSession, _STORAGE_SETTINGS):
-        return materialize(frame)
+    with temporary_settings(frame.sparkSession, _FREE_SHUFFLES):
+        return materialize(frame, compression="zstd")
 
 
 def join_summary(

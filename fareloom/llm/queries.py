@@ -17,7 +17,9 @@ from fareloom.llm.sentence_pieces import encode_documents
 from fareloom.llm.simhash import simhash_components
 from fareloom.llm.substring_dedup import remove_repeated_passages
 from fareloom.llm.toxicity import score_toxicity, train_toxicity_model
+from fareloom.llm.warc_derivatives import build_derivatives, read_archives
 from fareloom.sources.tables import Source, read_table
+from fareloom.storage import child
 
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
@@ -70,6 +72,11 @@ def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     return identified.select("doc_id", _flag(held_out), "lang_pred", "score")
 
 
+def archive_derivatives(spark: SparkSession, folder: str) -> DataFrame:
+    """A metadata and a plain-text record for each response in the folder's WARC files."""
+    return build_derivatives(read_archives(spark, child(folder, "*.{warc,warc.gz}")))
+
+
 def token_digests(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     encoded = encode_documents(_documents(spark, source))

@@ -57,7 +57,7 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the ``simhash_components``.
 
     It is the row with the smallest id, null ids coming last. A hash of the text decides between
-    equal ids, and the smallest row stays of those that are equal in id and text.
+    equal ids, and the other columns decide between rows that are equal in id and text.
     """
     key = unused_name(documents, "identity")
     leaders = (
@@ -65,9 +65,9 @@ def drop_near_duplicates(
         .where(_seniority() == F.col("leader"))
         .select(F.struct(*IDENTITY).alias(key))
     )
-    once = documents.groupBy(F.struct(*identity()).alias(key)).agg(
-        F.min(F.struct("*")).alias("row")
-    )
+    row = F.struct("*")
+    first = F.min_by(row, row.dropFields("text").cast("string")).alias("row")
+    once = documents.groupBy(F.struct(*identity()).alias(key)).agg(first)
     return once.join(leaders, key, "left_semi").select("row.*")
 
 

@@ -10,7 +10,14 @@ from xxhash import xxh64_intdigest
 
 from fareloom.llm.components import connected_components
 from fareloom.llm.queries import near_duplicate_groups
-from fareloom.llm.simhash import TILE_ROWS, fingerprints, link_fingerprints, table_masks, tile_pairs
+from fareloom.llm.simhash import (
+    TILE_ROWS,
+    drop_near_duplicates,
+    fingerprints,
+    link_fingerprints,
+    table_masks,
+    tile_pairs,
+)
 from tests.llm.corpora import sample_table, table
 from tests.support import assert_same_rows, rows
 
@@ -91,3 +98,9 @@ def test_a_long_path_and_a_hub_each_become_one_component(spark):
     found = connected_components(table(spark, links, one="int64", other="int64"))
     expected = {node: 0 for node in range(1, 40)} | dict.fromkeys([*range(101, 200), 999], 100)
     assert_same_rows(rows(found), expected.items())
+
+
+def test_a_tie_between_equal_documents_is_settled_by_their_other_columns(spark):
+    tied = [(1, "a b", {"from": "b"}), (1, "a b", {"from": "a"}), (None, "A B", {})]
+    given = spark.createDataFrame(tied, "doc_id long, text string, tags map<string, string>")
+    assert drop_near_duplicates(given.coalesce(1)).collect() == [tied[1]]

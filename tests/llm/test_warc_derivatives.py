@@ -11,12 +11,14 @@ from hashlib import sha1
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
+from fareloom.llm.__main__ import main
 from fareloom.llm.html_text import read_page
 from fareloom.llm.warc_derivatives import build_derivatives, derive, read_archives, write_archives
 from fareloom.llm.warc_format import parse_record
 from tests.llm.corpora import table
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, stored_rows
 
 PAGE = """<!DOCTYPE html><html><head><meta charset="utf-8"><title>Caf&eacute;  menu</title>
 <script src=app.js>var end = "</p>";</script><style>p {}</style></head><body><!-- <p>hidden -->
@@ -116,6 +118,16 @@ def test_archives_round_trip_through_files(spark, tmp_path, output_dir):
     assert_same_rows(rows(read_archives(spark, output_dir), "record"), expected)
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_converts_a_folder_and_never_overwrites(tmp_path, output_dir):
+    (tmp_path / "crawl.warc").write_bytes(response())
+    arguments = ["archive_derivatives", "--data", str(tmp_path), "--output", output_dir]
+    main(arguments)
+    assert stored_rows(output_dir, "warc_type") == [("metadata",), ("conversion",)]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(arguments)
+
+
 def test_null_repeated_and_missing_rows_under_a_clashing_key(spark):
     given = [(1, response(), "x"), (1, response(), "x"), (None, None, None), (2, b"", "x")]
     records = table(spark, given, problem="int64", record="binary", key="string")
