@@ -4,11 +4,14 @@ A line is cut into one segment more than there may be edits, so a similar line c
 segments untouched and nearly in place. Segments are indexed by line length and segment number.
 Every line probes the indexes of its own and of the next shorter lengths with the few substrings
 that could be such a segment, and the candidates are verified. Only built-in functions are used.
+
+Lines made from one template all share a segment. Any cut into that many segments serves equally, so
+such a crowd is cut again where its lines differ, and only what is still crowded is tiled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.llm.corpus import join_summary, stored
@@ -20,13 +23,13 @@ Probe = tuple[int, int, int]
 
 
 def similar_lines(
-    lines: DataFrame, max_edits: int = 2, min_chars: int = 30, tile_lines: int = 512
+    lines: DataFrame, max_edits: int = 2, min_chars: int = 30, tile_lines: int = 256
 ) -> DataFrame:
     """``line``, ``other`` and ``distance``, once for every two different lines within the edits.
 
     ``lines`` has a column ``line``, which may hold nulls and copies. Lines of under ``min_chars``
     are not compared: a few edits turn them into unrelated ones. A segment that over ``tile_lines``
-    different lines share is split among tasks, which does not change the result.
+    different lines share counts as crowded, which does not change the result.
     """
     if min_chars <= max_edits:
         raise ValueError("Lines must be longer than the number of edits")
@@ -36,7 +39,7 @@ def similar_lines(
     involved = broadcast_if_small(stored(entries.select("id").distinct()))
     texts = long.join(involved, "id", "left_semi").distinct().withColumn("parity", _parity("line"))
     entries = stored(entries.join(texts, "id").drop("id"))
-    return _verified_pairs(entries, max_edits, tile_lines)
+    return _verified_pairs(recut_crowds(entries, max_edits, tile_lines), max_edits, tile_lines)
 
 
 def probes(max_edits: int) -> Iterator[Probe]:
@@ -53,13 +56,42 @@ def probes(max_edits: int) -> Iterator[Probe]:
             yield from ((shortfall, segment, shift) for shift in shifts if shortfall or shift)
 
 
+def recut_crowds(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """Replace the entries (key, indexed, line, chars) of crowded keys by those of better cuts."""
+    crowds = stored(_tiles(entries, tile_lines).where(F.col("tiles") > 1))
+    if crowds.isEmpty():
+        return entries
+    # One tile shows where a crowd differs. The cuts decide how much is compared, not what is found.
+    first_tiles = entries.where("indexed").join(crowds, "key").where(_tile() == 0)
+    joined = join_summary(entries, _informative_cuts(first_tiles, max_edits + 1), "key", "left")
+
+    cuts = [F.col("cuts")[n] for n in range(max_edits + 2)]
+    finer = [
+        F.when(
+            F.col("chars") - cuts[-1] == shortfall,
+            F.struct(
+                _segment_key(F.col("key"), cuts, segment, shift).alias("key"),
+                (F.col("indexed") & F.lit(shift == 0)).alias("indexed"),
+            ),
+        )
+        for shortfall, segment, shift in probes(max_edits)
+    ]
+    unchanged = F.when(F.col("cuts").isNull(), F.struct("key", "indexed"))
+    others = entries.drop("key", "indexed").columns
+    return stored(joined.select(F.inline(F.array_compact(F.array(unchanged, *finer))), *others))
+
+
 def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     """``key``, ``id`` and ``indexed`` of the lines that meet another line at a segment.
 
     The index is first reduced to one row per key, so a probe finds at most one row. That row names
     its line if there is only one; if there are several, each finds it with its own probe.
     """
-    keys = [_segment_key(probe, max_edits) for probe in probes(max_edits)]
+    keys = []
+    for shortfall, segment, shift in probes(max_edits):
+        chars = F.col("chars") - shortfall
+        cuts = [(chars * n / (max_edits + 1)).cast("int") for n in range(max_edits + 2)]
+        keys.append(_segment_key(chars, cuts, segment, shift))
     directory = (
         lines.select("id", F.explode(F.array(*keys[: max_edits + 1])).alias("key"))
         .groupBy("key")
@@ -80,11 +112,38 @@ def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _segment_key(probe: Probe, max_edits: int) -> Column:
-    shortfall, segment, shift = probe
-    chars = F.col("chars") - shortfall
-    start, end = ((chars * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
-    return F.xxhash64(chars, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+def _segment_key(index: Column, cuts: Sequence[Column], segment: int, shift: int) -> Column:
+    start, end = cuts[segment], cuts[segment + 1]
+    return F.xxhash64(index, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+
+
+def _informative_cuts(lines: DataFrame, segments: int) -> DataFrame:
+    """For each key, the ``cuts`` that share the entropy of its lines' characters out evenly."""
+    count = F.col("count")
+    by_position = (
+        lines.select("key", "chars", F.posexplode(F.split("line", "")).alias("at", "character"))
+        .groupBy("key", "chars", "at", "character")
+        .count()
+        .groupBy("key", "chars", "at")
+        .agg(F.log(F.sum(count) ** 2 / F.sum(count * count)).alias("entropy"))
+    )
+    crowd, entropy = Window.partitionBy("key"), F.sum("entropy")
+    reached = entropy.over(crowd.orderBy("at")) - F.col("entropy") / 2
+    inner = (F.count_if(F.col("share") < n / segments) for n in range(1, segments))
+    return (
+        by_position.withColumn("share", F.try_divide(reached, entropy.over(crowd)))
+        .groupBy("key")
+        .agg(F.array(F.lit(0), *inner, F.max("chars")).cast("array<int>").alias("cuts"))
+    )
+
+
+def _tiles(entries: DataFrame, tile_lines: int) -> DataFrame:
+    needed = F.ceil(F.count("*") / tile_lines).alias("tiles")
+    return entries.where("indexed").groupBy("key").agg(needed)
+
+
+def _tile() -> Column:
+    return F.pmod(F.xxhash64("line"), "tiles")
 
 
 def _parity(line: str) -> Column:
@@ -99,12 +158,11 @@ def _parity(line: str) -> Column:
 
 def _verified_pairs(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """Candidates are tested inside the join, cheapest test first, and only matches leave it."""
-    needed = F.ceil(F.count("*") / tile_lines).alias("tiles")
-    entries = join_summary(entries, entries.where("indexed").groupBy("key").agg(needed), "key")
+    entries = join_summary(entries, _tiles(entries, tile_lines), "key")
     probing = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     indexed = entries.where("indexed").select(
         F.col("line").alias("other"),
-        F.pmod(F.xxhash64("line"), "tiles").alias("other_tile"),
+        _tile().alias("other_tile"),
         *(F.col(name).alias(f"other_{name}") for name in ("key", "chars", "parity")),
     )
     meet = [F.col(name) == F.col(f"other_{name}") for name in ("key", "tile")]

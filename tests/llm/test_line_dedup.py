@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.llm.edit_distance import bounded_edit_distance
-from fareloom.llm.edit_join import similar_lines
+from fareloom.llm.edit_join import recut_crowds, similar_lines
 from fareloom.llm.line_dedup import dedupe_lines
 from fareloom.session import temporary_settings
 from tests.llm.corpora import documents, levenshtein, table
@@ -35,7 +35,7 @@ def test_the_banded_distance_is_exact_within_each_bound(spark):
         assert bounded == [min(exact, bound + 1) for bound in bounds]
 
 
-@pytest.mark.parametrize(("max_edits", "tile_lines"), [(2, 512), (3, 4)])
+@pytest.mark.parametrize(("max_edits", "tile_lines"), [(1, 512), (2, 4), (3, 4)])
 def test_the_join_finds_every_pair_once(spark, max_edits, tile_lines):
     chance = random.Random(max_edits)
     originals = ["".join(chance.choices("abc", k=length)) for length in (11, 12, 13, 22, 23)]
@@ -48,6 +48,14 @@ def test_the_join_finds_every_pair_once(spark, max_edits, tile_lines):
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= max_edits])
 
 
+def test_lines_of_one_template_are_cut_again_where_they_differ(spark):
+    line = F.concat(F.lit("This message was sent as item "), F.md5(F.col("id").cast("string")))
+    shared = {"key": F.lit(7).cast("long"), "indexed": F.lit(True), "chars": F.length("line")}
+    entries = spark.range(5000).select(line.alias("line")).withColumns(shared)
+    recut = recut_crowds(entries, max_edits=2, tile_lines=256).where("indexed")
+    assert rows(recut.groupBy("key").count().agg(F.sum("count"), F.max("count"))) == [(15_000, 1)]
+
+
 def test_a_line_goes_if_an_earlier_one_is_equal_or_close(spark):
     notice = "Subscribe to our newsletter, issue {}".format
     texts = {
