@@ -5,6 +5,10 @@ segments untouched and nearly in place. Segments are indexed by line length and
 Every line probes the indexes of its own and of the next shorter lengths with the few substrings
 that could be such a segment, and the candidates are verified. Only built-in functions are used.
 
+Lines of nearly the same length form a class and are cut alike, counting from the nearer end. One
+probe then serves all lengths of a class, and only the lines that it finds are indexed by their
+exact length.
+
 Lines made from one template all share a segment. Any cut into that many segments serves equally, so
 such a crowd is cut again where its lines differ, and only what is still crowded is tiled.
 """
@@ -18,6 +22,9 @@ from fareloom.llm.corpus import join_summary, stored
 from fareloom.llm.edit_distance import bounded_edit_distance
 from fareloom.operators.joins import broadcast_if_small
 
+# Lengths that agree in so many leading bits are one class.
+CLASS_BITS = 4
+
 # Shortfall of the indexed line's length, number of the segment, and how far it has moved.
 Probe = tuple[int, int, int]
 
@@ -31,14 +38,71 @@ def similar_lines(
     are not compared: a few edits turn them into unrelated ones. A segment that over ``tile_lines``
     different lines share counts as crowded, which does not change the result.
     """
+    keyed = stored(with_segment_keys(lines.select("line"), max_edits, min_chars).drop("line"))
+    return verify_candidates(find_candidates(keyed, max_edits), lines, max_edits, tile_lines)
+
+
+def line_id(line: str = "line") -> Column:
+    return F.xxhash64(line).alias("id")
+
+
+def with_segment_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Each row once for every length class in which its ``line`` may have a partner.
+
+    Adds ``id``, ``chars`` and the ``keys`` to look up. ``own`` marks the row of the line's own
+    class, whose first keys are its segments. A short or null line has that row alone, without keys.
+    """
     if min_chars <= max_edits:
         raise ValueError("Lines must be longer than the number of edits")
-    long = lines.select("line", F.xxhash64("line").alias("id"), F.length("line").alias("chars"))
-    long = long.where(F.col("chars") >= min_chars)
-    entries = stored(_shared_segments(long, max_edits))
-    involved = broadcast_if_small(stored(entries.select("id").distinct()))
-    texts = long.join(involved, "id", "left_semi").distinct().withColumn("parity", _parity("line"))
-    entries = stored(entries.join(texts, "id").drop("id"))
+    chars, segments = F.col("chars"), range(max_edits + 1)
+    classes = [_shortest_of_class(F.greatest(chars - n, F.lit(min_chars))) for n in segments]
+    classes = F.when(chars >= min_chars, F.array_distinct(F.array(*classes)))
+    size = (F.col("shortest") / len(segments)).cast("int")
+
+    in_place, moved = [], []
+    for before in segments:
+        after = max_edits - before
+        start = size * before if before <= after else chars - size * (after + 1)
+        for shift in range(-min(before, after), min(before, after) + 1):
+            part = F.substring("line", start + shift + 1, size)
+            (moved if shift else in_place).append(F.xxhash64("shortest", F.lit(before), part))
+    keys = F.when(F.col("shortest").isNotNull(), F.array(*in_place, *moved))
+    return (
+        lines.select("*", line_id(), F.length("line").alias("chars"))
+        .select("*", F.posexplode_outer(classes).alias("step", "shortest"))
+        .withColumns({"own": F.coalesce("step", F.lit(0)) == 0, "keys": keys})
+        .drop("step", "shortest")
+    )
+
+
+def find_candidates(keyed: DataFrame, max_edits: int) -> DataFrame:
+    """``key``, ``id`` and ``indexed`` of the lines that meet one of a fitting length at a segment.
+
+    ``keyed`` is a stored result of ``with_segment_keys``; it needs no text.
+    """
+    by_class = keyed.select("id", "chars", "own", F.posexplode("keys").alias("probe", "key"))
+    by_class = by_class.withColumn("indexed", F.col("own") & (F.col("probe") <= max_edits))
+    shortfall = F.col("shortfall")
+    by_length = (
+        _at_shared_keys(by_class)
+        .withColumn("shortfall", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .groupBy(F.xxhash64("key", F.col("chars") - shortfall).alias("key"), "id")
+        .agg(F.max(F.col("indexed") & (shortfall == 0)).alias("indexed"))
+    )
+    return stored(_at_shared_keys(stored(by_length)))
+
+
+def verify_candidates(
+    candidates: DataFrame, lines: DataFrame, max_edits: int, tile_lines: int = 256
+) -> DataFrame:
+    """The ``similar_lines`` among the candidates, each of whose texts ``lines`` must hold."""
+    texts = (
+        lines.select("line", line_id())
+        .join(broadcast_if_small(candidates.select("id")), "id", "left_semi")
+        .distinct()
+        .withColumns({"chars": F.length("line"), "parity": _parity("line")})
+    )
+    entries = stored(candidates.join(texts, "id").drop("id"))
     return _verified_pairs(recut_crowds(entries, max_edits, tile_lines), max_edits, tile_lines)
 
 
@@ -81,35 +145,16 @@ def recut_crowds(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFra
     return stored(joined.select(F.inline(F.array_compact(F.array(unchanged, *finer))), *others))
 
 
-def _shared_segments(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``key``, ``id`` and ``indexed`` of the lines that meet another line at a segment.
+def _shortest_of_class(chars: Column) -> Column:
+    low_bits = F.greatest(F.log2(chars).cast("int") + 1 - CLASS_BITS, F.lit(0))
+    return chars.bitwiseAND(F.call_function("shiftleft", F.lit(-1), low_bits))
 
-    The index is first reduced to one row per key, so a probe finds at most one row. That row names
-    its line if there is only one; if there are several, each finds it with its own probe.
-    """
-    keys = []
-    for shortfall, segment, shift in probes(max_edits):
-        chars = F.col("chars") - shortfall
-        cuts = [(chars * n / (max_edits + 1)).cast("int") for n in range(max_edits + 2)]
-        keys.append(_segment_key(chars, cuts, segment, shift))
-    directory = (
-        lines.select("id", F.explode(F.array(*keys[: max_edits + 1])).alias("key"))
-        .groupBy("key")
-        .agg(F.when(F.min("id") == F.max("id"), F.min("id")).alias("only"))
-    )
-    hits = (
-        lines.select("id", F.posexplode(F.array(*keys)).alias("probe", "key"))
-        .join(directory, "key")
-        .where(~F.col("only").eqNullSafe(F.col("id")))
-    )
-    probing = F.struct("key", "id", (F.col("probe") <= max_edits).alias("indexed"))
-    found = F.struct("key", F.col("only").alias("id"), F.lit(True).alias("indexed"))
-    return (
-        hits.select(F.inline(F.array(probing, found)))
-        .where(F.col("id").isNotNull())
-        .groupBy("key", "id")
-        .agg(F.max("indexed").alias("indexed"))
-    )
+
+def _at_shared_keys(entries: DataFrame) -> DataFrame:
+    """The entries of the keys that are in the index and that different lines look up."""
+    met = F.max("indexed") & (F.min("id") < F.max("id"))
+    shared = entries.groupBy("key").agg(met.alias("met")).where("met").select("key")
+    return entries.join(broadcast_if_small(stored(shared)), "key", "left_semi")
 
 
 def _segment_key(index: Column, cuts: Sequence[Column], segment: int, shift: int) -> Column:

@@ -1,26 +1,18 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Only built-in functions are used. Lines travel as 128-bit digests; texts are moved once, to have
-their lines taken out.
+Only built-in functions are used. One pass reduces every line to a 128-bit digest and the keys of
+its segments. After that, only texts that hold a candidate or lose a line are taken apart again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.corpus import (
-    IDENTITY,
-    WORD,
-    identified_texts,
-    identity,
-    join_summary,
-    let,
-    stored,
-    unused_name,
-)
-from fareloom.llm.edit_join import similar_lines
-from fareloom.operators.joins import broadcast_if_small
+from fareloom.llm.corpus import IDENTITY, identity, join_summary, let, stored, unused_name
+from fareloom.llm.edit_join import find_candidates, line_id, verify_candidates, with_segment_keys
+from fareloom.operators.joins import broadcast_if_small, fits_broadcast
 
-DIGEST = ["digest_high", "digest_low"]
+DIGEST = ["id", "check"]
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def dedupe_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
@@ -36,7 +28,7 @@ def dedupe_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 30)
     text, and rows equal in id and text each get the result of one. A row with a null id has no
     place in the order, so it neither loses lines nor counts as earlier.
     """
-    verdicts = _verdicts(documents, max_edits, min_chars)
+    verdicts = _ready_to_join(_verdicts(documents, max_edits, min_chars))
     removed = F.coalesce("removed", F.array())
     return (
         documents.select(*identity(), "text")
@@ -62,7 +54,7 @@ def strip_duplicate_lines(
     name = unused_name(documents, "verdict")
     verdict = F.col(name)
     verdicts = _verdicts(documents, max_edits, min_chars).where(F.size("removed") > 0)
-    verdicts = verdicts.select(F.struct(*IDENTITY, "removed").alias(name))
+    verdicts = _ready_to_join(verdicts).select(F.struct(*IDENTITY, "removed").alias(name))
     same = [column == verdict[field] for column, field in zip(identity(), IDENTITY)]
     stripped = documents.join(verdicts, same, "left")
     stripped = stripped.withColumn("text", _without_lines(F.col("text"), verdict.removed.line_no))
@@ -71,21 +63,23 @@ def strip_duplicate_lines(
         stripped = stripped.withColumn(
             "n_chars", F.when(verdict.isNull(), F.col("n_chars")).otherwise(length)
         )
-    return stripped.where(verdict.isNull() | F.col("text").rlike(WORD)).drop(name)
+    return stripped.where(verdict.isNull() | _has_word(F.col("text"))).drop(name)
 
 
 def _verdicts(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``removed`` and ``n_links`` of the documents that have either."""
-    lines = (
-        identified_texts(documents)
-        .where(F.col("doc_id").isNotNull())
-        .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD.removesuffix("+")))
-    )
-    places = stored(lines.select(*_digest("line"), F.struct(*IDENTITY, "line_no").alias("place")))
+    lines = _lines(documents).withColumn("check", _digest("line")[1])
+    keyed = stored(with_segment_keys(lines, max_edits, min_chars).drop("line"))
+    candidates = find_candidates(keyed, max_edits)
+    places = _places_of_suspects(keyed.where("own"), candidates)
     copies = F.count("*").alias("copies")
     firsts = stored(places.groupBy(*DIGEST).agg(F.min("place").alias("first"), copies))
-    neighbours = _earliest_neighbours(similar_lines(lines, max_edits, min_chars), firsts)
+
+    holders = firsts.join(candidates, "id", "left_semi").select("first.doc_id").distinct()
+    holding = documents.select(identity()[0], "text")
+    holding = holding.join(broadcast_if_small(stored(holders)), "doc_id", "left_semi")
+    pairs = verify_candidates(candidates, _lines(holding), max_edits)
+    neighbours = _earliest_neighbours(pairs, firsts)
     matched = firsts.join(neighbours, DIGEST, "left")
     matched = matched.where((F.col("copies") > 1) | F.col("n_links").isNotNull())
 
@@ -111,6 +105,31 @@ def _verdicts(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame
     )
 
 
+def _lines(documents: DataFrame) -> DataFrame:
+    """The identity, ``line_no`` and ``line`` of all lines with a word, in rows with an id."""
+
+    def numbered(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("line_no"), line.alias("line"))
+
+    lines = F.filter(F.transform(F.split("text", "\n"), numbered), lambda x: _has_word(x.line))
+    texts = documents.select(*identity(), "text").where(F.col("doc_id").isNotNull())
+    return texts.select(*IDENTITY, F.inline(lines))
+
+
+def _places_of_suspects(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The digest and ``place`` of the lines that may have a copy or a similar line."""
+    repeated = lines.groupBy("id").count().where(F.col("count") > 1)
+    suspects = stored(repeated.select("id").union(candidates.select("id").distinct()))
+    lines = lines.join(broadcast_if_small(suspects), "id", "left_semi")
+    return stored(lines.select(*DIGEST, F.struct(*IDENTITY, "line_no").alias("place")))
+
+
+def _ready_to_join(verdicts: DataFrame) -> DataFrame:
+    """Marked for broadcast if they measure small enough, which spares the texts a shuffle."""
+    flat = verdicts.select(*IDENTITY, "n_links", F.inline_outer("removed"))
+    return F.broadcast(verdicts) if fits_broadcast(flat) else verdicts
+
+
 def _earliest_neighbours(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
     """For each line with similar lines: their number, and where and how far the earliest is."""
 
@@ -128,7 +147,11 @@ def _earliest_neighbours(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _digest(line: str) -> list[Column]:
-    return [F.xxhash64(F.lit(salt), line).alias(name) for salt, name in enumerate(DIGEST)]
+    return [line_id(line), F.xxhash64(F.lit(1), line).alias("check")]
+
+
+def _has_word(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -48,6 +48,19 @@ def test_the_join_finds_every_pair_once(spark, max_edits, tile_lines):
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= max_edits])
 
 
+@pytest.mark.parametrize("max_edits", [2, 4])
+def test_the_join_finds_pairs_within_and_across_length_classes(spark, max_edits):
+    chance = random.Random(max_edits)
+    originals = ["".join(chance.choices("abcé", k=chars)) for chars in (31, 64, 71, 128, 143, 270)]
+    lines = {edited(line, chance.randint(0, 4), chance) for line in originals for _ in range(40)}
+    given = table(spark, zip(lines), line="string")
+    long = given.where(F.length("line") >= 30)
+    ordered = F.expr("(length(line), line) > (length(other), other)")
+    pairs = long.join(long.toDF("other"), ordered)
+    pairs = pairs.withColumn("distance", F.levenshtein("line", "other", max_edits))
+    assert_same_rows(rows(similar_lines(given, max_edits)), rows(pairs.where("distance > 0")))
+
+
 def test_lines_of_one_template_are_cut_again_where_they_differ(spark):
     line = F.concat(F.lit("This message was sent as item "), F.md5(F.col("id").cast("string")))
     shared = {"key": F.lit(7).cast("long"), "indexed": F.lit(True), "chars": F.length("line")}
@@ -56,7 +69,8 @@ def test_lines_of_one_template_are_cut_again_where_they_differ(spark):
     assert rows(recut.groupBy("key").count().agg(F.sum("count"), F.max("count"))) == [(15_000, 1)]
 
 
-def test_a_line_goes_if_an_earlier_one_is_equal_or_close(spark):
+@pytest.mark.parametrize("settings", [{}, LARGE_SCALE], ids=["broadcast", "shuffled"])
+def test_a_line_goes_if_an_earlier_one_is_equal_or_close(spark, settings):
     notice = "Subscribe to our newsletter, issue {}".format
     texts = {
         5: f"{notice('1000')}\nShort.\n\n{notice('1000')}",
@@ -64,7 +78,8 @@ def test_a_line_goes_if_an_earlier_one_is_equal_or_close(spark):
         # Two edits from a line that goes itself, and four from the first.
         7: f"{notice('3322')}\n{notice('7777')}",
     }
-    result = dedupe_lines(documents(spark, reversed(texts.items()))).orderBy("doc_id").toArrow()
+    with temporary_settings(spark, settings):
+        result = dedupe_lines(documents(spark, reversed(texts.items()))).orderBy("doc_id").toArrow()
     assert rows(result.drop_columns("removed")) == [
         (5, f"{notice('1000')}\nShort.\n", 4, 1, 2),
         (6, "Shirt.\n", 4, 2, 2),
