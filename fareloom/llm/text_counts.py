@@ -1,5 +1,8 @@
 """Counts that describe a text's shape, computed within each row by built-in functions."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ def text_counts(documents: DataFrame, *carried: Column) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
         "n_dup_lines": let(lines, _surplus),
-        "n_repeat_words": let(_windows(F.col("words")), _words_in_repeated),
+        "n_repeat_words": _repeated_words(F.col("words")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_digits": F.regexp_count("text", F.lit(r"\d")),
     }
@@ -35,15 +38,23 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _windows(words: Column) -> Column:
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(
-        first_words, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
-    )
+def _repeated_words(words: Column) -> Column:
+    """Hashes show that most texts repeat no window. Only the others have theirs spelt out."""
+    may_repeat = let(_windows(words, F.xxhash64), _surplus) > 0
+    spelt = _windows(words, partial(F.concat_ws, " "))
+    return F.when(may_repeat, let(spelt, _words_in_repeated)).otherwise(0)
+
+
+def _windows(words: Column, combine: Callable[..., Column]) -> Column:
+    def window(first: Column, start: Column) -> Column:
+        return combine(first, *(words[start + n] for n in range(1, REPEAT_WINDOW)))
+
+    starts = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    return F.transform(F.slice(words, 1, starts), window)
 
 
 def _words_in_repeated(windows: Column) -> Column:
-    """Sorting brings equal windows together; most texts have none and are spared the sort."""
+    """Sorting brings equal windows together."""
     placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
     starts = F.sort_array(let(F.sort_array(placed), _with_equal_neighbour)["at"])
 
@@ -52,7 +63,7 @@ def _words_in_repeated(windows: Column) -> Column:
         return F.struct(start.alias("last"), (state.words + newly_covered).alias("words"))
 
     nothing = F.struct(F.lit(-REPEAT_WINDOW).alias("last"), F.lit(0).alias("words"))
-    return F.when(_surplus(windows) > 0, F.aggregate(starts, nothing, cover).words).otherwise(0)
+    return F.aggregate(starts, nothing, cover).words
 
 
 def _with_equal_neighbour(ordered: Column) -> Column:
