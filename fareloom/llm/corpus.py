@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.joins import broadcast_if_small
 from fareloom.session import temporary_settings
 from fareloom.workspace import materialize
 
@@ -38,6 +39,17 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def filter_by_identity(documents: DataFrame, listed: DataFrame, keep: bool) -> DataFrame:
+    """Keep or drop, unchanged, the rows whose ``IDENTITY`` the stored table ``listed`` holds.
+
+    The texts are shuffled only if the list measures too large to broadcast. Null ids match.
+    """
+    names = [unused_name(documents, f"listed_{name}") for name in IDENTITY]
+    same = [column.eqNullSafe(F.col(name)) for column, name in zip(identity(), names)]
+    identities = broadcast_if_small(listed.select(*IDENTITY).toDF(*names))
+    return documents.join(identities, same, "left_semi" if keep else "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once even if the body uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

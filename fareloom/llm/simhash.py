@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from fareloom.llm.arrays import bounds_of, owners, ranges
 from fareloom.llm.components import connected_components, unite
-from fareloom.llm.corpus import IDENTITY, identity, join_summary, stored, unused_name
+from fareloom.llm.corpus import IDENTITY, filter_by_identity, identity, join_summary, stored
 from fareloom.llm.tasks import Columns, map_groups, text_column
 from fareloom.llm.words import split_words
 from fareloom.operators.joins import join_back
@@ -57,18 +57,21 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the ``simhash_components``.
 
     It is the row with the smallest id, null ids coming last. A hash of the text decides between
-    equal ids, and the other columns decide between rows that are equal in id and text.
+    equal ids, and the other columns decide between rows that are equal in id and text. Only
+    those rows are grouped; the others stay where they are read while the list of exceptions is
+    small enough to broadcast.
     """
-    key = unused_name(documents, "identity")
-    leaders = (
+    exceptions = stored(
         _with_leaders(documents, shingle_words, max_distance, cell_rows)
-        .where(_seniority() == F.col("leader"))
-        .select(F.struct(*IDENTITY).alias(key))
+        .groupBy(*IDENTITY, (_seniority() == F.col("leader")).alias("leads"))
+        .count()
+        .where(~F.col("leads") | (F.col("count") > 1))
     )
-    row = F.struct("*")
-    first = F.min_by(row, row.dropFields("text").cast("string")).alias("row")
-    once = documents.groupBy(F.struct(*identity()).alias(key)).agg(first)
-    return once.join(leaders, key, "left_semi").select("row.*")
+    single_leaders = filter_by_identity(documents, exceptions, keep=False)
+    repeated = exceptions.where("leads")
+    if repeated.isEmpty():
+        return single_leaders
+    return single_leaders.union(_each_once(filter_by_identity(documents, repeated, keep=True)))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -148,6 +151,12 @@ def _with_leaders(
     return join_summary(rooted, leaders, "root")
 
 
+def _each_once(documents: DataFrame) -> DataFrame:
+    row = F.struct("*")
+    first = F.min_by(row, row.dropFields("text").cast("string")).alias("row")
+    return documents.groupBy(F.struct(*identity()).alias("identity")).agg(first).select("row.*")
+
+
 def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
 

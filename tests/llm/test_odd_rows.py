@@ -25,7 +25,7 @@ DOCUMENTS = [
 ]
 IDS = [doc_id for doc_id, _, _ in DOCUMENTS]
 CLASHING = """text_hash score label quality toxic identity verdict row leader words stratum line key
-    id fingerprint n_words prediction leaked_doc_id spans removed a.b""".split()
+    id fingerprint n_words prediction leaked_doc_id listed_doc_id spans removed a.b""".split()
 
 QUERIES = {
     query.__name__: query

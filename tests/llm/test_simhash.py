@@ -18,7 +18,9 @@ from fareloom.llm.simhash import (
     table_masks,
     tile_pairs,
 )
-from tests.llm.corpora import sample_table, table
+from fareloom.operators.joins import BROADCAST_LIMIT_SETTING
+from fareloom.session import temporary_settings
+from tests.llm.corpora import documents, prose, sample_table, table
 from tests.support import assert_same_rows, rows
 
 
@@ -104,3 +106,17 @@ def test_a_tie_between_equal_documents_is_settled_by_their_other_columns(spark):
     tied = [(1, "a b", {"from": "b"}), (1, "a b", {"from": "a"}), (None, "A B", {})]
     given = spark.createDataFrame(tied, "doc_id long, text string, tags map<string, string>")
     assert drop_near_duplicates(given.coalesce(1)).collect() == [tied[1]]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 5, 40)) for n in range(20)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_same_rows_stay_if_nothing_may_be_broadcast(spark):
+    texts = [(n, prose(n % 5, 40)) for n in [*range(20), 0, 0, 7]] + [(None, prose(9, 40))] * 2
+    never = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, never):
+        kept = rows(drop_near_duplicates(documents(spark, texts)), "doc_id", "text")
+    assert_same_rows(kept, [*texts[:5], texts[-1]])
