@@ -10,6 +10,7 @@ Hashes only route the text; matches are found on the words themselves.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -36,6 +37,8 @@ from fareloom.llm.words import Words, split_words
 from fareloom.operators.joins import broadcast_if_small
 
 ANCHOR_WORDS = 8
+# A longer anchor reaches beyond a much-quoted phrase into the words that tell its uses apart.
+CROWD_ANCHOR_WORDS = 16
 MOST_WINDOWS_PER_PASSAGE = 64
 PASSAGES_PER_SEARCH = 8_000
 # Copies are folded within batches of this much text. Of a passage that comes more often in one than
@@ -45,6 +48,7 @@ MOST_COPIES_PER_BATCH = 4
 
 PLACE = [*IDENTITY, "start"]
 _PLACED = "doc_id long, text_hash long, start int, end int"
+_COPIED = f"{_PLACED}, anchor long, text string"
 
 
 def remove_repeated_passages(
@@ -57,7 +61,8 @@ def remove_repeated_passages(
     words with single spaces) and ``removed`` (half-open intervals of word numbers).
 
     A shard takes about ``shard_words``. An anchor with over ``crowd_limit`` passages would overload
-    its shard; its windows are spread over the cluster and compared one by one. Neither number
+    its shard, so they are cut again by longer anchors. The windows of what is crowded even then
+    are spread over the cluster and compared one by one. Neither of these two numbers
     changes the result. Null and empty texts have no words. Rows with the same id are ordered by a
     hash of their text, and rows equal in id and text each get the result of one. A row with a null
     id has no place in the order, so it neither loses words nor counts as earlier.
@@ -75,11 +80,13 @@ def remove_repeated_passages(
     )
 
 
-def anchored_passages(words: Words, window: int) -> tuple[np.ndarray, ...]:
+def anchored_passages(
+    words: Words, window: int, anchor_words: int = ANCHOR_WORDS
+) -> tuple[np.ndarray, ...]:
     """Text number, start, end and anchor of the runs of windows that share an anchor, and whether
     the anchor recurs within the run, which can then repeat itself.
     """
-    anchor_words = min(ANCHOR_WORDS, window)
+    anchor_words = min(anchor_words, window)
     sequences = sequence_hashes(words.hashes(), anchor_words)
     least, reach = sequences, anchor_words
     while reach < window:
@@ -101,12 +108,12 @@ def anchored_passages(words: Words, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _passages_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
-    count, copy = (partial(step, window=window) for step in (_count_anchors, _copy_passages))
+    count, cut = (partial(step, window=window) for step in (_count_anchors, _marked_passages))
     anchors = map_chunks(texts, count, f"{_PLACED}, key long, copies int", BATCH_BYTES)
     shared = anchors.withColumn("copies", F.sum("copies").over(Window.partitionBy("key")))
     candidates = stored(_spans_by_document(shared.where(F.col("copies") > 1)))
     marked = texts.dropDuplicates(IDENTITY).join(candidates, IDENTITY)
-    return map_chunks(marked, copy, f"{_PLACED}, anchor long, text string", BATCH_BYTES)
+    return map_chunks(marked, partial(_copy_passages, cut=cut), _COPIED, BATCH_BYTES)
 
 
 def _spans_by_document(intervals: DataFrame) -> DataFrame:
@@ -131,9 +138,11 @@ def _count_anchors(batch: pa.RecordBatch, window: int) -> Columns:
     return ids, hashes, starts, ends, keys, np.bincount(kinds)[kinds] + recurs
 
 
-def _copy_passages(batch: pa.RecordBatch, window: int) -> Columns:
-    """The marked passages with their text, which is left out of the surplus copies."""
-    parts = [_marked_passages(batch[rows], window) for rows in chunks(batch["text"])]
+def _copy_passages(
+    batch: pa.RecordBatch, cut: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> Columns:
+    """The passages that ``cut`` finds, with the text left out of the surplus copies."""
+    parts = [cut(batch[rows]) for rows in chunks(batch["text"])]
     passages = _in_corpus_order(pa.concat_batches(parts))
     kinds = passages["text"].dictionary_encode().indices.to_numpy()
     travels = _first_of_kind(kinds) | (np.bincount(kinds)[kinds] <= MOST_COPIES_PER_BATCH)
@@ -144,31 +153,55 @@ def _marked_passages(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = split_words(chunk["text"])
     passages = anchored_passages(words, window)
     marked = np.isin(words.bounds[passages[0]] + passages[1], _span_bounds(chunk, words)[0])
-    text_of, starts, ends, anchors, _ = (values[marked] for values in passages)
+    return _spelt_out(chunk, words, tuple(values[marked] for values in passages))
+
+
+def _recut_passages(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    words = split_words(chunk["text"])
+    pieces = anchored_passages(words, window, CROWD_ANCHOR_WORDS)
+    return _spelt_out(chunk, words, pieces, chunk["start"].to_numpy()[pieces[0]])
+
+
+def _spelt_out(
+    chunk: pa.RecordBatch,
+    words: Words,
+    passages: tuple[np.ndarray, ...],
+    offsets: np.ndarray | int = 0,
+) -> pa.RecordBatch:
+    text_of, starts, ends, anchors, _ = passages
     chosen = ranges(words.bounds[text_of] + starts, ends - starts)
     return pa.record_batch(
         {name: chunk[name].take(text_of) for name in IDENTITY}
-        | {"start": starts, "end": ends, "anchor": anchors}
+        | {"start": offsets + starts, "end": offsets + ends, "anchor": anchors}
         | {"text": words.joined(chosen, bounds_of(ends - starts))}
     )
 
 
 def _repeats(passages: DataFrame, window: int, shard_words: int, crowd_limit: int) -> DataFrame:
     """Word intervals, possibly overlapping, that are covered by repeated windows."""
-    surplus = passages.where(F.col("text").isNull()).select(*PLACE, "end")
-    travelling = passages.where(F.col("text").isNotNull())
-    crowds = travelling.groupBy("anchor").count().where(F.col("count") > crowd_limit)
-    crowds = broadcast_if_small(stored(crowds.select("anchor")))
+    calm, crowded = _part_crowds(passages, crowd_limit)
+    recut = partial(_copy_passages, cut=partial(_recut_passages, window=window))
+    pieces = stored(map_chunks(crowded, recut, _COPIED, BATCH_BYTES // 4))
+    calmed, crowded = _part_crowds(pieces, crowd_limit)
+    surplus = passages.union(pieces).where(F.col("text").isNull()).select(*PLACE, "end")
+    travelling = calm.union(calmed)
     words = travelling.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 1
     shards = math.ceil(words / shard_words)
     shard = F.pmod(F.xxhash64("anchor"), shards).cast("int").alias("shard")
-    sharded = travelling.join(crowds, "anchor", "left_anti").select(*PLACE, "text", shard)
+    sharded = travelling.select(*PLACE, "text", shard)
     # Shards are equally large, so dealing them in turn loads tasks more evenly than hashing.
     tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = sharded.repartitionById(min(shards, tasks), "shard")
     searched = map_groups(sharded, ["shard"], partial(_search_shard, window=window), _PLACED)
-    crowded = _repeated_windows(travelling.join(crowds, "anchor", "left_semi"), window)
-    return searched.union(surplus).union(crowded)
+    return searched.union(surplus).union(_repeated_windows(crowded, window))
+
+
+def _part_crowds(passages: DataFrame, crowd_limit: int) -> list[DataFrame]:
+    """The passages with a text whose anchor fits a shard, and those whose anchor is crowded."""
+    travelling = passages.where(F.col("text").isNotNull())
+    crowds = travelling.groupBy("anchor").count().where(F.col("count") > crowd_limit)
+    crowds = broadcast_if_small(stored(crowds.select("anchor")))
+    return [travelling.join(crowds, "anchor", how) for how in ("left_anti", "left_semi")]
 
 
 def _search_shard(passages: pa.RecordBatch, window: int) -> Columns:

@@ -89,3 +89,18 @@ def test_the_sample_matches_its_sql(spark, medium_source):
     sample = sample_table(medium_source, "documents")
     expected = query_documents(sample, library_sql("llm/repeated_passages"))
     assert_same_rows(rows(repeated_passages(spark, medium_source)), rows(expected))
+
+
+def test_a_phrase_quoted_in_many_settings_is_removed_from_all_but_the_first(spark):
+    phrase = prose("phrase", 26)
+    texts = [f"{prose(n % 45, 15)} {phrase} {prose(f'end {n % 50}', 15)}" for n in range(60)]
+    seen, expected = set(), []
+    for words in map(str.split, texts):
+        lost = set()
+        for at in range(len(words) - 19):
+            if (wording := tuple(words[at : at + 20])) in seen:
+                lost.update(range(at, at + 20))
+            seen.add(wording)
+        expected.append(" ".join(word for at, word in enumerate(words) if at not in lost))
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)), crowd_limit=10)
+    assert_same_rows(rows(cleaned, "doc_id", "text"), enumerate(expected))
