@@ -85,6 +85,10 @@ class LatentSpace:
     """Terms by dimensions: the leading right singular vectors."""
     singular_values: np.ndarray
 
+    def rarity(self, hashes: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of each hashed word."""
+        return self.idf[hashes >> 64 - TERM_BITS]
+
     def projection(self) -> np.ndarray:
         """From term counts to latent coordinates.
 

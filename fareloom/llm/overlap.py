@@ -2,6 +2,9 @@
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from heapq import heappop, heappush
+
+import numpy as np
 
 
 class WordPattern:
@@ -30,3 +33,56 @@ class WordPattern:
             runs = [first & (second >> step) for first, second in zip(runs, runs[step:])]
             reached += step
         return any(runs)
+
+
+class ItemPattern:
+    """An item's hashed words and answer, and what makes ``reach`` consecutive words a leak of it.
+
+    That is ``copied`` of its words in order, ``reworded`` of them and the whole answer, or
+    ``quoted`` of them in a row.
+    """
+
+    def __init__(
+        self,
+        words: np.ndarray,
+        answer: np.ndarray,
+        reach: int,
+        copied: int,
+        reworded: int,
+        quoted: int,
+    ):
+        self.words, self.answer, self.reach = words, answer, reach
+        self.copied, self.reworded, self.quoted = copied, min(reworded, copied), quoted
+        self._words, self._answer = WordPattern(words.tolist()), WordPattern(answer.tolist())
+
+    def best_leak(self, words: list[int]) -> tuple[float, bool, int] | None:
+        """The item's share in the best leaking stretch, whether that has the answer, and its start.
+
+        No stretch has more evidence than the words around it, so ranges of starts are halved, the
+        most promising first, until a single stretch has all the evidence of its range.
+        """
+        queue = []
+
+        def offer(first: int, last: int) -> None:
+            if first <= last and (bound := self._evidence(words[first : last + self.reach])):
+                heappush(queue, (-bound[0], -bound[1], last - first, first, last, bound))
+
+        offer(0, max(len(words) - self.reach, 0))
+        while queue:
+            *_, first, last, bound = heappop(queue)
+            middle = (first + last) // 2
+            if first == last or self._evidence(words[middle : middle + self.reach]) == bound:
+                return *bound, middle
+            offer(first, middle - 1)
+            offer(middle + 1, last)
+        return None
+
+    def _evidence(self, words: list[int]) -> tuple[float, bool] | None:
+        """The share of the item in ``words`` and whether they give its answer, if that's enough."""
+        common = self._words.longest_common_subsequence(words)
+        if common < min(self.reworded, self.quoted):
+            return None
+        answered = self._answer.shares_run(words, self._answer.length)
+        needed = self.reworded if answered else self.copied
+        leaked = common >= needed or self._words.shares_run(words, self.quoted)
+        return (common / self._words.length, answered) if leaked else None

@@ -78,6 +78,58 @@ def test_quoted_and_reworded_items_are_found_in_any_block(spark):
     )
 
 
+def test_short_quotes_and_short_items_are_found_among_thousands_of_items(spark):
+    items = [prose(f"item {n}", 8 + n % 5 if n % 2 else 50).split() for n in range(4000)]
+    planted = [item if n % 2 else item[n % 37 :][:13] for n, item in enumerate(items[:400])]
+    texts = [
+        f"{prose(n, 40 + n % 16)} {' '.join(part)} {prose(n + 0.5, 40)}"
+        for n, part in enumerate(planted)
+    ]
+    benchmark = table(spark, enumerate(map(" ".join, items)), item_id="int64", text="string")
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(rows(leaks, "doc_id", "item_id"), [(n, n) for n in range(400)])
+
+
+def test_the_search_agrees_with_checking_every_stretch_against_every_item(spark):
+    chance, vocabulary = random.Random(1), [f"w{n}" for n in range(300)]
+
+    def drawn(count):
+        return chance.choices(vocabulary, [1 / (n + 3) for n in range(300)], k=count)
+
+    def garbled(words):
+        """With losses and insertions that are made up for the test."""
+        kept, gap = chance.choice([0.5, 0.6, 0.8, 1]), chance.choice([0, 0, 2, 6, 16])
+        parts = ([word, *drawn(chance.randint(0, gap))] for word in words)
+        return [word for part in parts if chance.random() < kept for word in part]
+
+    def leaks_in(text, words, answer):
+        pattern, reach = WordPattern(words), len(words) + len(answer) + 64 + len(words) // 4 * 2
+        for start in range(max(len(text) - reach, 0) + 1):
+            stretch = text[start : start + reach]
+            common = pattern.longest_common_subsequence(stretch)
+            answered = f" {' '.join(answer or words[-5:])} " in f" {' '.join(stretch)} "
+            quoted = common >= 13 and pattern.shares_run(stretch, 13)
+            if quoted or common / len(words) >= (0.5 if answered else 0.8):
+                yield common / len(words), answered
+
+    items = [(drawn(size), drawn(given)) for size in (8, 10, 15, 45) for given in (0, 1, 2, 3, 90)]
+    texts = [
+        drawn(chance.choice([0, 3, 90])) + garbled(words) + chance.choice([answer, words[-14:], []])
+        for words, answer in items * 12
+    ]
+    expected = [
+        (doc_id, item_id, *best)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (best := max(leaks_in(text, *item), default=None))
+    ]
+    records = [(n, " ".join(words), " ".join(answer)) for n, (words, answer) in enumerate(items)]
+    benchmark = table(spark, records, item_id="int64", text="string", answer="string")
+    leaks = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark)
+    assert len(expected) > 100
+    assert_same_rows(rows(leaks, "doc_id", "item_id", "lcs_share", "has_answer"), expected)
+
+
 def test_recall_on_the_sample_against_searching_every_text(spark, medium_source):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
@@ -89,5 +141,4 @@ def test_recall_on_the_sample_against_searching_every_text(spark, medium_source)
     flags = rows(benchmark_leaks(spark, medium_source), "doc_id", "contaminated")
     found = {doc_id for doc_id, contaminated in flags if contaminated}
     assert len(flags) == len(texts)
-    assert found <= expected
-    assert len(found) >= 0.95 * len(expected) > 0
+    assert found == expected != set()
