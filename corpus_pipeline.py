@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines within two edits of an earlier one, and drop the documents left wordless.
 
-    Null and empty texts and rows without an id stay as they are. Repeated rows fare alike.
+    Lines of under 15 characters only match exactly. Null and empty texts and rows without an id
+    stay as they are. Repeated rows fare alike.
     """
     return strip_duplicate_lines(docs, max_edits=2)
 

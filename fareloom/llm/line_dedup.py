@@ -13,9 +13,11 @@ from fareloom.operators.joins import broadcast_if_small, fits_broadcast
 
 DIGEST = ["id", "check"]
 WHITE_SPACE = " \t\n\v\f\r"
+# A shorter line is a word or a few, and two edits turn it into an unrelated one.
+MIN_CHARS = 15
 
 
-def dedupe_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
+def dedupe_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS) -> DataFrame:
     """Take out every line that equals an earlier one or is within ``max_edits`` of it.
 
     Earlier means in a document with a smaller id, or further up in the same one; lines are judged
@@ -45,7 +47,7 @@ def dedupe_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 30)
 
 
 def strip_duplicate_lines(
-    documents: DataFrame, max_edits: int = 2, min_chars: int = 30
+    documents: DataFrame, max_edits: int = 2, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """The rows with all their columns and the text that ``dedupe_lines`` leaves.
 

@@ -53,7 +53,10 @@ def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document without the lines that come within two edits of an earlier line."""
+    """Each document without the lines that come within two edits of an earlier line.
+
+    Lines of under 15 characters only match exactly.
+    """
     return dedupe_lines(_documents(spark, source), max_edits=2)
 
 

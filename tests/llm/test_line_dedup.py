@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.edit_distance import bounded_edit_distance
 from fareloom.llm.edit_join import recut_crowds, similar_lines
-from fareloom.llm.line_dedup import dedupe_lines
+from fareloom.llm.line_dedup import dedupe_lines, strip_duplicate_lines
 from fareloom.session import temporary_settings
 from tests.llm.corpora import documents, levenshtein, table
 from tests.support import LARGE_SCALE, assert_same_rows, rows
@@ -87,3 +87,20 @@ def test_a_line_goes_if_an_earlier_one_is_equal_or_close(spark, settings):
     ]
     removed = [[tuple(line.values()) for line in lines] for lines in result["removed"].to_pylist()]
     assert removed == [[(3, 5, 0, 0)], [(0, 5, 1, 0), (3, 5, 0, 2)], [(0, 6, 3, 2)]]
+
+
+def test_short_lines_match_within_two_edits_from_fifteen_characters(spark):
+    def repeats(line, other):
+        return levenshtein(line, other) <= (2 if min(len(line), len(other)) >= 15 else 0)
+
+    chance = random.Random(1)
+    originals = ["".join(chance.choices("abcé", k=chars)) for chars in range(13, 32)]
+    lines = [edited(line, edits, chance) for line in originals for edits in (0, 1, 2, 2, 3, 4)]
+    kept = [
+        (number, line)
+        for number, line in enumerate(lines)
+        if not any(repeats(line, other) for other in lines[:number])
+    ]
+    given = documents(spark, enumerate(lines))
+    assert_same_rows(rows(dedupe_lines(given).where("n_removed = 0"), "doc_id", "text"), kept)
+    assert_same_rows(rows(strip_duplicate_lines(given), "doc_id", "text"), kept)
