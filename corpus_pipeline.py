@@ -43,7 +43,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that quotes or rewords an item of ``benchmark``. Null texts stay."""
+    """Drop every row that quotes or rewords an item of ``benchmark``. Null texts stay.
+
+    Items without a text, or of under eight words with their answer, are left out with a warning.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareloom.llm.decontamination import find_leaks
+from fareloom.llm.decontamination import find_leaks, unsearched_items
 from fareloom.llm.latent_space import TERMS, Passages, fit_latent_space
 from fareloom.llm.overlap import WordPattern
 from fareloom.llm.queries import benchmark_leaks
@@ -130,6 +130,30 @@ def test_the_search_agrees_with_checking_every_stretch_against_every_item(spark)
     assert_same_rows(rows(leaks, "doc_id", "item_id", "lcs_share", "has_answer"), expected)
 
 
+def test_a_short_question_is_found_together_with_its_answer(spark):
+    sizes = enumerate([(7, 20), (7, 1), (4, 4)])
+    items = [(n, prose(f"q{n}", asked), prose(f"a{n}", said)) for n, (asked, said) in sizes]
+    planted = [f"{question}? Answer: {answer}" for _, question, answer in items]
+    planted += [items[0][1], items[2][1], items[2][2]]
+    texts = [f"{prose(n, 60)} {part} {prose(n + 0.5, 60)}" for n, part in enumerate(planted)]
+    benchmark = table(spark, items, item_id="int64", text="string", answer="string")
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(
+        rows(leaks, "doc_id", "item_id", "lcs_share", "has_answer"),
+        [(n, n, 1.0, True) for n in range(3)],
+    )
+
+
+def test_items_that_are_too_short_even_with_their_answer_are_reported(spark):
+    items = [(1, prose(1, 7), None), (2, prose(2, 4), prose(3, 3)), (3, None, prose(4, 9))]
+    items += [(4, prose(5, 8), None), (5, prose(6, 4), prose(7, 4)), items[0]]
+    benchmark = table(spark, items, item_id="int64", text="string", answer="string")
+    with pytest.warns(UserWarning, match="too short to be searched: 3,"):
+        leaks = find_leaks(documents(spark, [(1, prose(1, 7))]), benchmark.where("item_id < 4"))
+    assert leaks.isEmpty()
+    assert_same_rows(rows(unsearched_items(benchmark), "item_id"), [(1,), (2,), (3,)])
+
+
 def test_recall_on_the_sample_against_searching_every_text(spark, medium_source):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
