@@ -1,11 +1,13 @@
 """Results that each run replaces whole. Writers return what they stored, so it is computed once."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import storage
+from fareloom.session import temporary_settings
 from fareloom.sources.tables import Source, input_locations
 from fareloom.workspace import output_folder
 
@@ -25,6 +27,13 @@ def replace_parquet(rows: DataFrame, location: str, partition_by: str | None = N
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def side_by_side_writers(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Within the block, a task keeps a file open in each folder instead of sorting all its rows."""
+    # Spark falls back on sorting as soon as the limit is reached, so it is one higher.
+    limit = str(folders + 1)
+    return temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": limit})
+
+
 def replace_split(
     rows: DataFrame, location: str, column: str, parts: Sequence[str]
 ) -> list[DataFrame]:
@@ -33,7 +42,8 @@ def replace_split(
     A part without rows is stored as an empty table, so that its readers always find it.
     """
     spark = rows.sparkSession
-    nothing = replace_parquet(rows, location, column).drop(column).limit(0)
+    with side_by_side_writers(spark, len(parts)):
+        nothing = replace_parquet(rows, location, column).drop(column).limit(0)
     folders = [storage.child(location, f"{column}={part}") for part in parts]
     for folder in folders:
         if not storage.exists(spark, folder):

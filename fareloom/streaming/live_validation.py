@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 from fareloom.functions.clock import Period
 from fareloom.functions.trips import REPORTING_PERIOD
 from fareloom.plans.quality.validation import QUARANTINED, with_outcome
+from fareloom.sinks.results import side_by_side_writers
 from fareloom.sources.schemas import TRIP_SCHEMA, extended
 from fareloom.storage import child
 from fareloom.streaming.runner import launch
@@ -26,7 +27,8 @@ def start(
     """Both outcomes are folders of one file sink, so a batch appears in both or in neither."""
     writer = with_outcome(trips, zones, period).writeStream.format("parquet").partitionBy("outcome")
     writer = writer.option("path", child(output_dir, OUTPUT_NAME))
-    return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
+    with side_by_side_writers(trips.sparkSession, folders=2):
+        return launch(writer, output_dir, OUTPUT_NAME, every_seconds)
 
 
 def result(spark: SparkSession, output_dir: str, outcome: str = QUARANTINED) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from importlib.resources import files
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -150,6 +151,21 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(session, action):
+    """The physical plans of all that ``action`` made Spark run, writes included."""
+    store = session._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return (runs.apply(number) for number in reversed(range(runs.size())))
+
+    last = next((run.executionId() for run in newest_first()), -1)
+    action()
+    runs = takewhile(lambda run: run.executionId() > last, newest_first())
+    return [run.physicalPlanDescription() for run in runs]
+
+
 def _sort_key(row):
     return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
 
