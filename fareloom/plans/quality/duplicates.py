@@ -1,8 +1,8 @@
 """A trip table in which a record that was uploaded several times comes once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fareloom.operators.copies import count_copies
 from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.tables import Source, read_trips
 
@@ -13,9 +13,8 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     """Each record that differs in any column, with its number of ``copies``.
 
     Records are compared in full, not by a hash, so two different trips are never taken for one.
-    Each task folds its own copies before the shuffle.
     """
-    return trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
+    return count_copies(trips)
 
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
