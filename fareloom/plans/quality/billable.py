@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numeric import finite
 from fareloom.functions.trips import IDENTITY
+from fareloom.operators.copies import count_copies
 from fareloom.operators.joins import join_back
 from fareloom.operators.running import range_bounds, with_preceding
 from fareloom.sinks.results import replace_parquet, result_location
@@ -41,7 +42,7 @@ def billable_trips(
     standing = in_turn.where(F.col("preceding_charges") >= F.col("_reversals"))
     uncontested = charges.where(F.isnull("_reversals")).select(*trips.columns)
     if has_copies:
-        uncontested = uncontested.distinct()
+        uncontested = count_copies(uncontested, forerunner=trips).drop("copies")
     return uncontested.unionByName(standing.select(*trips.columns))
 
 

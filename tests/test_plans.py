@@ -9,11 +9,12 @@ from fareloom.plans.lake import version_history
 from fareloom.plans.lake.wide_trips import trips_with_zones
 from fareloom.plans.models.anomalies import anomaly_scores
 from fareloom.plans.quality import update_impact
+from fareloom.plans.quality.billable import billable_trips
 from fareloom.plans.reports import borough_revenue, daily_max_tip, long_trips, zone_fares
 from fareloom.session import temporary_settings
 from fareloom.sources.tables import read_table, read_trips, read_trips_on, read_zones
 from fareloom.sources.trip_csv import parse_trip_lines
-from tests.support import LARGE_SCALE, physical_plan
+from tests.support import LARGE_SCALE, frame, physical_plan, trip
 
 SHUFFLE = re.compile(r"\bExchange ")
 
@@ -107,3 +108,11 @@ def test_the_days_of_a_refresh_reach_the_scan_as_ranges(spark, small_source):
         "2024-06-05",
         "2024-06-06",
     ]
+
+
+def test_billable_trips_are_dealt_out_before_they_are_folded(spark):
+    records = [trip(), trip(), trip(total_amount=-12.0), trip(seconds=5)]
+    plan = physical_plan(billable_trips(frame(spark, "trips", records)))
+    uncontested = plan[: plan.index("BroadcastHashJoin")]
+    _, shuffle, below = uncontested.partition("Exchange hashpartitioning")
+    assert shuffle and "Aggregate" not in below
