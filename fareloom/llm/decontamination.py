@@ -1,12 +1,14 @@
 """Finding benchmark items in a corpus, quoted or reworded.
 
-An exact lookup finds every span of a document that can leak an item, and the words there are
-checked against the whole item. A leak's cosine in a latent semantic space is reported but decides
-nothing: the words around a short quotation can pull it arbitrarily low.
+Every passage of every document is compared with every benchmark passage in a latent semantic
+space. Where the cosine is high, the words around the passage are checked against the whole item
+and its answer. The words around a short quotation can pull its cosine arbitrarily low, so an exact
+lookup follows and adds such leaks. It relies on word order and cannot find a reordered item.
 """
 
 import math
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -14,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import bounds_of, ranges
@@ -27,13 +29,8 @@ from fareloom.llm.corpus import (
     whole_text,
 )
 from fareloom.llm.item_lookup import ItemLookup
-from fareloom.llm.latent_space import (
-    PASSAGE_WORDS,
-    LatentSpace,
-    Passages,
-    fit_latent_space,
-    unit_vectors,
-)
+from fareloom.llm.latent_search import LatentSearch
+from fareloom.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from fareloom.llm.overlap import ItemPattern
 from fareloom.llm.tasks import ROW_BYTES, Columns, map_chunks
 from fareloom.llm.words import Words, split_terms
@@ -41,6 +38,7 @@ from fareloom.operators.joins import join_on
 
 CLOSING_WORDS = 5
 IDS_IN_WARNING = 10
+BY_COSINE, BY_LOOKUP = "cosine", "lookup"
 
 
 @dataclass(frozen=True)
@@ -60,6 +58,11 @@ class LeakCriteria:
     min_item_words: int = 8
     """Fewer words turn up by chance. A shorter question is looked for with its answer appended,
     and not at all if even the two together are shorter."""
+    min_cosine: float = 0.5
+    """A passage this close to one of the item's is a candidate. Around a candidate, the answer and
+    ``copied_share`` of the item's words are a leak even if their order has changed."""
+    min_term_share: float = 0.2
+    """A candidate must hold this share of the item passage's terms, weighted by rarity."""
 
     def pattern(self, words: np.ndarray, answer: np.ndarray) -> ItemPattern:
         """These criteria in numbers of words, for an item's hashed text and answer."""
@@ -84,35 +87,42 @@ class BenchmarkIndex:
         self._patterns = list(map(criteria.pattern, _hashed(words), _hashed(answers)))
         self._lookup = ItemLookup(self._patterns, space.rarity) if self._patterns else None
 
-        passages, self._projection = Passages(_sought_words(items, criteria)), space.projection()
-        vectors = unit_vectors(passages, self._projection)
-        self._vectors = np.split(vectors, np.flatnonzero(passages.starts == 0)[1:])
+        self._lengths = np.array([len(pattern.words) for pattern in self._patterns], int)
+        self._reach = np.array([pattern.reach for pattern in self._patterns], int)
+        passages = Passages(_sought_words(items, criteria))
+        self._search = LatentSearch(passages, space, criteria.min_cosine, criteria.min_term_share)
 
     def leaks(self, chunk: pa.RecordBatch) -> Columns:
         """The best evidence for each pair of a document and an item that it leaks."""
-        words, best = split_terms(chunk["text"]), {}
-        hashes = words.hashes()
-        spans = self._lookup.spans(hashes, words.bounds) if self._lookup else ()
-        for item, start, end in map(np.ndarray.tolist, spans):
-            pattern = self._patterns[item]
-            if found := pattern.best_leak(hashes[start:end].tolist()):
+        words, best, found_by = split_terms(chunk["text"]), {}, {}
+        passages = Passages(words)
+        for search, item, start, end in self._candidates(passages, words.bounds):
+            pattern, around = self._patterns[item], passages.hashes[start:end].tolist()
+            found = pattern.best_leak(around)
+            if not found and search == BY_COSINE:
+                found = pattern.reordered_leak(around)
+            if found:
                 share, answered, offset = found
                 text = int(np.searchsorted(words.bounds, start, "right")) - 1
-                leak = (share, answered, start + offset, min(pattern.reach, end - start))
+                leak = (share, answered, start + offset, min(pattern.reach, len(around) - offset))
                 best[text, item] = max(best.get((text, item), ()), leak)
+                found_by.setdefault((text, item), search)
         texts, items = np.array(list(best), int).reshape(-1, 2).T
         evidence = ([leak[field] for leak in best.values()] for field in range(2))
         starts, sizes = np.array([leak[2:] for leak in best.values()], int).reshape(-1, 2).T
-        cosines = self._cosines(words.joined(ranges(starts, sizes), bounds_of(sizes)), items)
+        stretches = split_terms(words.joined(ranges(starts, sizes), bounds_of(sizes)))
+        cosines = self._search.cosines(Passages(stretches), items)
         identities = (chunk[name].take(texts) for name in IDENTITY)
-        return *identities, self._ids.take(items), *evidence, cosines
+        return *identities, self._ids.take(items), *evidence, cosines, list(found_by.values())
 
-    def _cosines(self, stretches: pa.Array, items: np.ndarray) -> list[float]:
-        """The highest cosine between a passage of each stretch and a passage of its item."""
-        passages = Passages(split_terms(stretches))
-        vectors = unit_vectors(passages, self._projection)
-        vectors = np.split(vectors, np.flatnonzero(passages.starts == 0)[1:])
-        return [float((own @ self._vectors[item].T).max()) for own, item in zip(vectors, items)]
+    def _candidates(
+        self, passages: Passages, bounds: np.ndarray
+    ) -> Iterator[tuple[str, int, int, int]]:
+        """The search, item, start and end of the spans to check, those close by cosine first."""
+        for span in self._search.spans(passages, bounds, self._lengths, self._reach):
+            yield BY_COSINE, *span.tolist()
+        for span in self._lookup.spans(passages.hashes, bounds) if self._lookup else ():
+            yield BY_LOOKUP, *span.tolist()
 
 
 def find_leaks(
@@ -126,7 +136,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; where that is missing, an
     item's last five words stand for it. Case and punctuation are ignored. The result has the
-    document's identity, ``item_id``, ``lcs_share``, ``has_answer`` and ``cosine``. A warning
+    document's identity, ``item_id``, ``lcs_share``, ``has_answer``, ``cosine`` and ``found_by``,
+    which is ``cosine`` unless only the exact ``lookup`` after that search saw the leak. A warning
     tells of items that are too short to look for, and ``unsearched_items`` lists them.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each with a latent space of its
@@ -159,16 +170,20 @@ def unsearched_items(benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria
 
 
 def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, its ``item_ids`` and the top ``lcs_share``."""
+    """For every row: ``doc_id``, ``contaminated``, ``item_ids`` and the strongest evidence.
+
+    That is the top ``lcs_share`` and ``cosine``, 0 without a leak, and whether any ``has_answer``.
+    """
     by_document = leaks.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.max("lcs_share").alias("lcs_share"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), *_strongest_evidence()
     )
     return join_on(documents.select(*identity()), by_document, IDENTITY, "left").select(
         "doc_id",
         F.col("lcs_share").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.coalesce("lcs_share", F.lit(0.0)).alias("lcs_share"),
+        F.coalesce("cosine", F.lit(0.0)).alias("cosine"),
+        F.coalesce("has_answer", F.lit(False)).alias("has_answer"),
     )
 
 
@@ -198,14 +213,18 @@ def _leaks_of_block(
         identified_texts(documents),
         lambda chunk: shared.value.leaks(chunk),
         f"doc_id long, text_hash long, item_id {dict(items.dtypes)['item_id']}, "
-        "lcs_share double, has_answer boolean, cosine double",
+        "lcs_share double, has_answer boolean, cosine double, found_by string",
     )
-    evidence = (F.max(name).alias(name) for name in ("lcs_share", "has_answer", "cosine"))
-    leaks = stored(leaks.groupBy(*IDENTITY, "item_id").agg(*evidence))
+    found_by = F.min("found_by").alias("found_by")
+    leaks = stored(leaks.groupBy(*IDENTITY, "item_id").agg(*_strongest_evidence(), found_by))
     shared.destroy()
     return leaks
 
 
+def _strongest_evidence() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("lcs_share", "has_answer", "cosine")]
+
+
 def _terms(items: pa.Table, name: str) -> Words:
     return split_terms(items[name].combine_chunks())
 

@@ -36,7 +36,7 @@ class ItemLookup:
     def spans(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Rows of item, start and end in the ragged word ``hashes``, each within one text."""
         found = (spans for clues in self._clues for spans in clues.spans(hashes, bounds))
-        return _merged(*np.vstack([np.empty((0, 3), int), *found]).T)
+        return merged_spans(*np.vstack([np.empty((0, 3), int), *found]).T)
 
 
 class _Clues:
@@ -63,7 +63,7 @@ class _Clues:
             texts, reach = np.searchsorted(bounds, starts, "right") - 1, self._reach[items]
             low, high = bounds[texts], bounds[texts + 1]
             spans = (items, np.maximum(ends - reach, low), np.minimum(starts + reach, high))
-            yield _merged(*(column[ends <= high] for column in spans))
+            yield merged_spans(*(column[ends <= high] for column in spans))
 
     def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The item and place of every occurrence, in that order, some whole items at a time."""
@@ -95,7 +95,7 @@ def _rarest_words(item: ItemPattern, rarities: np.ndarray) -> tuple[np.ndarray,
     return sequence_hashes(item.words[chosen], 1), needed
 
 
-def _merged(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def merged_spans(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rows of item, start and end, with the overlapping spans of an item made one."""
     size = ends.max(initial=0) + 1
     starts, ends = np.sort(items * size + starts), np.sort(items * size + ends)

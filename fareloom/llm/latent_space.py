@@ -47,9 +47,9 @@ class Passages:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def distinct_terms(self) -> np.ndarray:
-        """A row with each passage's terms, once each, and ``NO_TERM`` in the spare places."""
-        terms = np.hstack([self._terms[self._first_blocks + half] for half in (0, 1)])
+    def distinct_terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row with each chosen passage's terms, once each, and ``NO_TERM`` in spare places."""
+        terms = np.hstack([self._terms[self._first_blocks[chosen] + half] for half in (0, 1)])
         terms = np.sort(terms.astype(np.int32), axis=1)
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = NO_TERM
         return terms

@@ -1,6 +1,6 @@
 """How much of one benchmark item a stretch of words repeats."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Sequence
 from heapq import heappop, heappush
 
@@ -77,6 +77,27 @@ class ItemPattern:
             offer(middle + 1, last)
         return None
 
+    def reordered_leak(self, words: list[int]) -> tuple[float, bool, int] | None:
+        """Like ``best_leak``, for the answer and ``copied`` of the item's words in any order.
+
+        Without their order words prove less, so they must stand close: in the length of the item
+        and its answer, with a quarter of the item to spare.
+        """
+        if not all(word in words for word in self.answer.tolist()):
+            return None
+        width = self._words.length + self._answer.length + self._words.length // 4
+        lacking, held, leaks = Counter(self.words.tolist()), 0, []
+        for end, word in enumerate(words, 1):
+            held += lacking[word] > 0
+            lacking[word] -= 1
+            if start := max(end - width, 0):
+                lacking[words[start - 1]] += 1
+                held -= lacking[words[start - 1]] > 0
+            if held >= self.copied and self._answer.shares_run(words[start:end], len(self.answer)):
+                common = self._words.longest_common_subsequence(words[start:end])
+                leaks.append((common / self._words.length, True, start))
+        return max(leaks, default=None)
+
     def _evidence(self, words: list[int]) -> tuple[float, bool] | None:
         """The share of the item in ``words`` and whether they give its answer, if that's enough."""
         common = self._words.longest_common_subsequence(words)

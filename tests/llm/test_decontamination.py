@@ -9,7 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareloom.llm.decontamination import find_leaks, unsearched_items
+from fareloom.llm.decontamination import (
+    LeakCriteria,
+    find_leaks,
+    flag_contaminated,
+    unsearched_items,
+)
 from fareloom.llm.latent_space import TERMS, Passages, fit_latent_space
 from fareloom.llm.overlap import WordPattern
 from fareloom.llm.queries import benchmark_leaks
@@ -166,3 +171,24 @@ def test_recall_on_the_sample_against_searching_every_text(spark, medium_source)
     found = {doc_id for doc_id, contaminated in flags if contaminated}
     assert len(flags) == len(texts)
     assert found == expected != set()
+
+
+def test_leaks_come_from_the_cosine_search_which_also_finds_reordered_items(spark):
+    items = [(n, prose(f"item {n}", 32), prose(f"answer {n}", 3)) for n in range(20)]
+
+    def reordered(text):
+        """Its clauses in reverse order, made up for the test."""
+        return " ".join(" ".join(text.split()[at : at + 8]) for at in (24, 16, 8, 0))
+
+    planted = [items[0][1], f"{reordered(items[1][1])} {items[1][2]}", reordered(items[2][1])]
+    planted += [items[3][2], *[""] * 60]
+    texts = [f"{prose(n, 70 + n)} {part} {prose(n + 0.5, 80)}" for n, part in enumerate(planted)]
+    corpus = documents(spark, enumerate(texts))
+    benchmark = table(spark, items, item_id="int64", text="string", answer="string")
+
+    leaks = find_leaks(corpus, benchmark)
+    assert_same_rows(rows(leaks, "item_id", "found_by"), [(0, "cosine"), (1, "cosine")])
+    flagged = flag_contaminated(corpus, leaks).where("contaminated AND cosine >= 0.5")
+    assert_same_rows(rows(flagged, "doc_id", "has_answer"), [(0, False), (1, True)])
+    out_of_reach = find_leaks(corpus, benchmark, LeakCriteria(min_cosine=1.1))
+    assert rows(out_of_reach, "item_id", "found_by") == [(0, "lookup")]
