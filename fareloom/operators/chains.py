@@ -8,27 +8,33 @@ from pyspark.sql import functions as F
 from fareloom.workspace import materialize
 
 
-def chain_positions(nodes: DataFrame) -> DataFrame:
-    """``id``, the ``head`` of its chain and the ``steps`` to it, from ``id`` and ``previous``.
+def chain_positions(links: DataFrame) -> DataFrame:
+    """``id``, the ``head`` of its chain and the ``steps`` to it, for each of the stored ``links``.
 
-    ``previous`` is null for a head and names no node twice. Each pass doubles how far back the open
-    nodes see, and only they are written again.
+    A link is an ``id`` and the node ``previous`` to it, and neither column names a node twice. A
+    head has no link and gets no row.
+
+    Each pass doubles how far back the open nodes see. A finished node that no other looks at has
+    none that far behind it, so it is left out from then on. A pass therefore moves a few rows for
+    each node that was open in the pass before, however many are finished.
     """
-    start = materialize(
-        nodes.select(
+    columns, done = ["id", "head", "steps", "done"], F.col("done")
+    waiting = links.select("id", "previous", F.lit(1).cast("long"), F.lit(False)).toDF(*columns)
+    known, finished, stride = waiting, [], 1
+    while True:
+        onward = known.toDF("via", "head", "steps", "done")
+        jumped = waiting.select("id", F.col("head").alias("via")).join(onward, "via", "left")
+        jumped = jumped.select(
             "id",
-            F.coalesce("previous", "id").alias("head"),
-            F.isnotnull("previous").cast("long").alias("steps"),
-            F.isnull("previous").alias("done"),
+            F.coalesce("head", "via").alias("head"),
+            (F.zeroifnull("steps") + stride).alias("steps"),
+            F.coalesce(done, F.lit(True)).alias("done"),
+            F.when(done, F.col("via")).alias("via"),
         )
-    )
-    finished, waiting = [start.where("done")], start.where("NOT done")
-    while not waiting.isEmpty():
-        known = reduce(DataFrame.union, finished, waiting)
-        onward = known.toDF("head", "next_head", "next_steps", "next_done")
-        steps = F.col("steps") + F.col("next_steps")
-        jumped = waiting.join(onward, "head").select("id", "next_head", steps, "next_done")
-        jumped = materialize(jumped.toDF(*start.columns))
-        finished.append(jumped.where("done"))
-        waiting = jumped.where("NOT done")
-    return reduce(DataFrame.union, finished).drop("done")
+        jumped = materialize(jumped, compression="zstd")
+        finished.append(jumped.where(done).select("id", "head", "steps"))
+        waiting = jumped.where(~done)
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, finished)
+        looked_at = jumped.dropna(subset="via").select("via", "head", F.col("steps") - stride, done)
+        known, stride = jumped.select(*columns).union(looked_at), 2 * stride

@@ -24,24 +24,27 @@ def match_first_come(
 
     A pair has one key, and its demand comes 0 to ``patience_seconds`` after its supply.
     """
-    counted = materialize(_numbered_events(supplies, demands, patience_seconds))
+    counted = materialize(_numbered_events(supplies, demands, patience_seconds), compression="zstd")
     turn, arrived, expired = F.col("turn"), F.col("arrivals"), F.col("expiries")
     asking = counted.where("is_demand").withColumnRenamed("demands", "turn")
     # Subtracting the turn from the supplies used up leaves nothing but the clamps.
     asking = asking.withColumns({"low": expired - turn, "high": arrived - turn - 1})
     turns = (asking.agg(F.max(turn)).first()[0] or 0) + 1
-    offered = F.greatest(F.col("before") + turn, expired)
+    offered = F.greatest("before", "low")
     taken = (
-        _value_before(asking, turns, block_rows)
-        .where(offered < arrived)
-        .select("key", offered.alias("arrivals"), F.col("id").alias("demand_id"))
+        _value_before(asking.select("key", "turn", "low", "high", "id"), turns, block_rows)
+        .where(offered <= F.col("high"))
+        .select("key", (offered + turn).alias("arrivals"), F.col("id").alias("demand_id"))
     )
     waiting = counted.where(~F.col("is_demand")).withColumnRenamed("id", "supply_id")
     return waiting.join(taken, ["key", "arrivals"]).select("supply_id", "demand_id")
 
 
 def _numbered_events(supplies: DataFrame, demands: DataFrame, patience_seconds: int) -> DataFrame:
-    """Each arrival and demand, with the number of its key's earlier events of each kind."""
+    """Each arrival and demand, with the number of its key's earlier arrivals.
+
+    A demand also gets the numbers of earlier demands and expiries.
+    """
 
     def event(kind: str, delay: int = 0) -> Column:
         time = (F.col("time") + clock.seconds(delay)).alias("time")
@@ -54,12 +57,12 @@ def _numbered_events(supplies: DataFrame, demands: DataFrame, patience_seconds:
     events = events.withColumns({name: flag.cast("int") for name, flag in flags.items()})
     bounds = range_bounds(demands, event("demands"))
     counted = with_preceding(events, ["key"], "event", bounds, **dict.fromkeys(EVENT_KINDS, F.sum))
-    return counted.where(~flags["expiries"]).select(
-        "key",
-        "event.id",
-        flags["demands"].alias("is_demand"),
-        *(F.zeroifnull(f"preceding_{name}").alias(name) for name in EVENT_KINDS),
+    is_demand = flags["demands"]
+    arrivals, *others = (F.zeroifnull(f"preceding_{name}") for name in EVENT_KINDS)
+    numbered = counted.where(~flags["expiries"]).select(
+        "key", "event.id", is_demand, arrivals, *(F.when(is_demand, n) for n in others)
     )
+    return numbered.toDF("key", "id", "is_demand", *EVENT_KINDS)
 
 
 def _value_before(clamps: DataFrame, turns: int, block_rows: int) -> DataFrame:
@@ -68,15 +71,18 @@ def _value_before(clamps: DataFrame, turns: int, block_rows: int) -> DataFrame:
     def clamped(value: Column, step: Column) -> Column:
         return F.least(F.greatest(value, step.low), step.high)
 
-    blocks = clamps.groupBy("key", F.floor(F.col("turn") / block_rows).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", *clamps.drop("turn").columns))).alias("steps")
-    )
+    def in_blocks(*fields: str) -> DataFrame:
+        steps = F.sort_array(F.collect_list(F.struct("turn", *fields))).alias("steps")
+        return clamps.groupBy("key", F.floor(F.col("turn") / block_rows).alias("block")).agg(steps)
+
+    blocks = in_blocks(*clamps.drop("key", "turn").columns)
     if turns <= block_rows:
         blocks = blocks.withColumn("before", F.lit(0).cast("long"))
     else:
         low, high = (F.aggregate("steps", F.lit(end), clamped) for end in (-UNBOUNDED, UNBOUNDED))
-        composed = blocks.select("key", "block", low, high).toDF("key", "turn", "low", "high")
-        entries = _value_before(materialize(composed), -(-turns // block_rows), block_rows)
+        composed = in_blocks("low", "high").select("key", "block", low, high)
+        composed = materialize(composed.toDF("key", "turn", "low", "high"))
+        entries = _value_before(composed, -(-turns // block_rows), block_rows)
         blocks = blocks.join(entries.withColumnRenamed("turn", "block"), ["key", "block"])
     values = F.aggregate(
         "steps",
@@ -84,4 +90,5 @@ def _value_before(clamps: DataFrame, turns: int, block_rows: int) -> DataFrame:
         lambda values, step: F.array_append(values, clamped(F.element_at(values, -1), step)),
     )
     paired = F.arrays_zip("steps", F.slice(values, 1, F.size("steps")).alias("before"))
-    return blocks.select(F.inline(paired).alias("step", "before")).select("step.*", "before")
+    unpacked = blocks.select("key", F.inline(paired).alias("step", "before"))
+    return unpacked.select("key", "step.*", "before")

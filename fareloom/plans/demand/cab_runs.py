@@ -27,18 +27,18 @@ def cab_runs(trips: DataFrame, patience_seconds: int = SECONDS_PER_HOUR) -> Data
     the fewest runs.
     """
     rides = trips.where(has_route() & has_plausible_duration()).select(*IDENTITY).distinct()
-    rides = materialize(rides.withColumn("id", F.monotonically_increasing_id()))
+    rides = materialize(rides.withColumn("id", F.monotonically_increasing_id()), compression="zstd")
     dropoffs, pickups = (
         rides.select(place, F.col(time).cast("timestamp_ntz"), "id").toDF("key", "time", "id")
         for place, time in ((DROPOFF_LOCATION, DROPOFF_TIME), (PICKUP_LOCATION, PICKUP_TIME))
     )
     links = match_first_come(dropoffs, pickups, patience_seconds).toDF("previous", "id")
-    positions = chain_positions(rides.select("id").join(links, "id", "left"))
-    return rides.join(positions, "id").select(
+    links = materialize(links, compression="zstd")
+    return rides.join(chain_positions(links), "id", "left").select(
         *IDENTITY,
-        F.col("head").alias("run_id"),
-        (F.col("steps") + 1).alias("run_position"),
-        F.lit(positions.where(F.col("steps") == 0).count()).cast("long").alias("run_count"),
+        F.coalesce("head", "id").alias("run_id"),
+        (F.zeroifnull("steps") + 1).alias("run_position"),
+        F.lit(rides.count() - links.count()).cast("long").alias("run_count"),
     )
 
 

@@ -3,10 +3,12 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import pairwise
+from itertools import islice, pairwise
 
+from fareloom.operators.chains import chain_positions
 from fareloom.operators.matching import match_first_come
 from fareloom.plans.demand.cab_runs import cab_runs
+from fareloom.workspace import materialize
 from tests.support import at, frame, rows, trip
 
 START, HOUR = at("2024-03-09 22:00"), timedelta(hours=1)
@@ -71,3 +73,20 @@ def test_runs_are_unbroken_and_as_few_as_possible(spark):
 
 def test_no_trips_give_no_runs(spark):
     assert rows(cab_runs(frame(spark, "trips", []))) == []
+
+
+def test_finished_nodes_are_not_moved_again_while_a_long_chain_is_open(spark, monkeypatch):
+    ids = iter(random.Random(3).sample(range(5000), 5000))
+    chains = [list(islice(ids, length)) for length in [70, *range(1, 19), *[2] * 1500]]
+    links = [pair for chain in chains for pair in pairwise(chain)]
+    stored = materialize(spark.createDataFrame(links, "previous long, id long"))
+    join, joined = type(stored).join, []
+
+    def counting_join(left, right, *arguments):
+        joined.append(left.count() + right.count())
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(stored), "join", counting_join)
+    expected = [(node, chain[0], n) for chain in chains for n, node in enumerate(chain) if n]
+    assert sorted(rows(chain_positions(stored))) == sorted(expected)
+    assert sum(joined) < 4 * len(links)
