@@ -5,7 +5,7 @@ gives every matrix that leaves a task a fixed size. The passage matrix itself is
 multiply their share of it with a thin matrix, and the products are summed in a tree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ NO_TERM = 1 << TERM_BITS
 TERMS = NO_TERM + 1
 OVERSAMPLING = 8
 BLOCKS_AT_ONCE = 512
+TERMS_AT_ONCE = 2048
 # Directions with a smaller share of the leading eigenvalue are rounding noise of float32 sums.
 NEGLIGIBLE = 1e-5
 
@@ -123,10 +124,10 @@ def fit_latent_space(
     weighted = [(table, 1 / max(count[NO_TERM], 1)) for table, count in zip(tables, counts)]
 
     basis = np.random.default_rng(seed).standard_normal((TERMS, rank + OVERSAMPLING), np.float32)
-    turned = _gram_times(weighted[1:], idf, basis)
-    product = turned + basis * max(np.linalg.norm(turned), 1) / (1000 * np.linalg.norm(basis))
+    product = _gram_times(weighted[1:], idf, basis)
+    product += basis * (max(np.linalg.norm(product), 1) / (1000 * np.linalg.norm(basis)))
     for _ in range(passes):
-        basis = np.linalg.qr(product)[0]
+        basis = _orthonormal(product)
         product = _gram_times(weighted, idf, basis)
     directions, eigenvalues = _nystrom_eigenvectors(basis, product)
     return LatentSpace(idf, directions[:, :rank], np.sqrt(eigenvalues[:rank]))
@@ -143,26 +144,56 @@ def _gram_times(
 ) -> np.ndarray:
     """``A' A basis`` for the TF-IDF matrix ``A`` of the weighted tables."""
     context = weighted[0][0].sparkSession.sparkContext
-    shared = context.broadcast((idf[:, None] * basis).astype(np.float32, order="C"))
+    by_term = idf[:, None].astype(np.float32)
+    shared = context.broadcast(by_term * basis)
 
     def add_chunk(total: np.ndarray, chunk: pa.RecordBatch) -> None:
         passages = Passages(split_terms(chunk["text"]))
         passages.add_transposed_times(passages.times(shared.value), total)
 
-    product = sum(
-        weight * sum_over_chunks(table, add_chunk, basis.shape, np.float32, chunk_bytes=2 << 20)
-        for table, weight in weighted
-    )
+    product = np.zeros_like(basis)
+    for table, weight in weighted:
+        product += weight * sum_over_chunks(
+            table, add_chunk, basis.shape, np.float32, chunk_bytes=2 << 20
+        )
     shared.destroy()
-    return idf[:, None] * product
+    product *= by_term
+    return product
+
+
+def _orthonormal(thin: np.ndarray) -> np.ndarray:
+    """Overwrite ``thin`` with an orthonormal basis of its columns, and zeros beyond its rank."""
+    values, vectors = np.linalg.eigh(_inner_products(thin, thin))
+    above_noise = values > np.finfo(np.float32).eps ** 2 * values.max(initial=0)
+    return _turned(thin, vectors / np.sqrt(np.where(above_noise, values, np.inf)))
+
+
+def _term_slices() -> Iterator[slice]:
+    """Thin matrices are held in single precision, and doubled only a slice of terms at a time."""
+    return (slice(at, at + TERMS_AT_ONCE) for at in range(0, TERMS, TERMS_AT_ONCE))
+
+
+def _inner_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return sum(one[terms].T.astype(float) @ other[terms] for terms in _term_slices())
+
+
+def _turned(thin: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """``thin @ turn``, written over the first columns of ``thin``."""
+    result = thin[:, : turn.shape[1]]
+    for terms in _term_slices():
+        result[terms] = thin[terms] @ turn
+    return result
 
 
 def _nystrom_eigenvectors(basis: np.ndarray, product: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenpairs, largest first, of a Gram matrix known only by its product with a basis."""
-    values, vectors = _leading_eigenpairs(basis.T @ product)
-    factor = product @ (vectors / np.sqrt(values))
-    values, vectors = _leading_eigenpairs(factor.T @ factor)
-    return factor @ (vectors / np.sqrt(values)), values
+    """Eigenpairs, largest first, of a Gram matrix known only by its product with a basis.
+
+    The eigenvectors overwrite ``product``.
+    """
+    values, vectors = _leading_eigenpairs(_inner_products(basis, product))
+    factor = _turned(product, vectors / np.sqrt(values))
+    values, vectors = _leading_eigenpairs(_inner_products(factor, factor))
+    return _turned(factor, vectors / np.sqrt(values)), values
 
 
 def _leading_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

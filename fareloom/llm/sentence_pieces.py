@@ -25,7 +25,8 @@ from fareloom.llm.words import code_points, string_array, utf8_bytes
 
 WORD_START = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CHUNK_BYTES = 4 << 20
+# Encoding takes some thirty times the text's size in working memory.
+CHUNK_BYTES = 1 << 20
 ROWS_PER_DECODE = 1024
 DISAGREEMENT = "The result differs from the sentencepiece library's for this model"
 

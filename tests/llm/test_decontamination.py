@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -192,3 +193,15 @@ def test_leaks_come_from_the_cosine_search_which_also_finds_reordered_items(spar
     assert_same_rows(rows(flagged, "doc_id", "has_answer"), [(0, False), (1, True)])
     out_of_reach = find_leaks(corpus, benchmark, LeakCriteria(min_cosine=1.1))
     assert rows(out_of_reach, "item_id", "found_by") == [(0, "lookup")]
+
+
+def test_fitting_the_space_holds_only_a_few_thin_matrices_at_once(spark):
+    corpus = documents(spark, [(n, prose(n, 60)) for n in range(150)])
+    tracemalloc.start()
+    try:
+        space = fit_latent_space(corpus, corpus)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert space.directions.shape == (TERMS, 96)
+    assert peak < 90e6
