build_curated_trips: share scans between the stages

Symptom: The job scanned the trips about 17 times, wrote them in full three times, merged the updates twice and checked the rules again for each step of netting.
Evidence: On 3.5 million trips (the profiler's event log, stopped after the large input) it read 64.3 million rows in 53 scans and 86 stages; netting and splitting took 18.7 million of them and the ledger 18.4 million.
Fix: Check the distinct trips once and store them by outcome, so reversals and rejects come from the small folder and no netted copy is needed. The ledger scans each table once, and the draw that sizes the deduplication skips the merge.
Effect: at 1 GB of input CPU 1595 -> 1212 s, shuffle 6.90 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 7.36 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 270 -> 269 MB; at 6 GB of input CPU 8099 -> 6688 s, shuffle 71.38 -> 58.20 GB, spill 0.00 -> 0.00 GB, read 62.70 -> 43.46 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 489 -> 489 MB; with hot keys, at 1 GB of input CPU 1628 -> 1430 s, shuffle 6.90 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 7.44 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.clock import Period
+from fareloom.functions.columns import stack
 from fareloom.functions.money import cents, cents_to_money
 from fareloom.functions.numeric import finite
 from fareloom.functions.trips import REPORTING_PERIOD, trip_month
@@ -15,14 +16,14 @@ from fareloom.operators.upsert import apply_updates
 from fareloom.plans.lake.csv_archive import read_archive
 from fareloom.plans.quality.billable import billable_trips
 from fareloom.plans.quality.duplicates import distinct_trips
-from fareloom.plans.quality.validation import with_outcome
+from fareloom.plans.quality.validation import QUARANTINED, with_outcome
 from fareloom.plans.reports.standing import REPORTS
 from fareloom.sinks.results import replace_parquet, result_location
 from fareloom.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA, conform
 from fareloom.sources.tables import Source, locate, read_trips, read_updates, read_zones
 from fareloom.sources.trip_csv import OK, parse_trip_lines
 from fareloom.storage import child
-from fareloom.workspace import materialize
+from fareloom.workspace import materialize, materialize_split
 
 OUTPUT_NAME = "curated"
 PUBLISHED = "trips.parquet"
@@ -47,38 +48,52 @@ def run(
     folder = result_location(spark, source, output_dir, OUTPUT_NAME)
     trips, zones = conform(read_trips(spark, source), TRIP_SCHEMA), read_zones(spark, source)
     lines = materialize(parse_trip_lines(read_archive(spark, source)))
-    parsed, rejected = F.col("status") == OK, F.isnotnull("reasons")
+    parsed, rejected = F.col("status") == OK, F.col("outcome") == QUARANTINED
 
     delivered = trips.union(lines.where(parsed).select(*TRIP_COLUMNS))
-    counted = materialize(distinct_trips(apply_updates(delivered, read_updates(spark, source))))
-    checked = with_outcome(counted.drop("copies"), zones, period).drop("outcome")
-    netted = materialize(billable_trips(checked, cancel_first=rejected, has_copies=False))
+    updates = read_updates(spark, source)
+    all_versions = delivered.union(updates.select(*TRIP_COLUMNS))
+    counted = distinct_trips(apply_updates(delivered, updates), forerunner=all_versions)
+    checked = materialize_split(with_outcome(counted, zones, period), "outcome")
+    # A negative total breaks a rule, so no reversal lies among the valid trips.
+    netted = billable_trips(
+        checked.drop("copies"), cancel_first=rejected, has_copies=False, reversals_among=rejected
+    )
 
-    published = replace_parquet(netted.where(~rejected).drop("reasons"), child(folder, PUBLISHED))
-    replace_parquet(netted.where(rejected), child(folder, REJECTED_TRIPS))
+    valid, faulty = netted.where(~rejected).drop("reasons"), netted.where(rejected)
+    published = replace_parquet(valid.drop("outcome"), child(folder, PUBLISHED))
+    quarantine = replace_parquet(faulty.drop("outcome"), child(folder, REJECTED_TRIPS))
     replace_parquet(lines.where(~parsed).drop(*TRIP_COLUMNS), child(folder, MALFORMED_LINES))
     clean_source = {"trips": child(folder, PUBLISHED), "zones": locate(spark, source, "zones")}
     for report in REPORTS.values():
         report.run(spark, clean_source, folder)
 
-    stages = {
-        "delivered": delivered,
-        "updated": counted,
-        "deduplicated": counted.drop("copies"),
-        "netted": netted,
-        "published": published,
-    }
-    return replace_parquet(ledger(stages), child(folder, "ledger.parquet"))
+    stored, once = published.unionByName(quarantine, allowMissingColumns=True), F.lit(1)
+    stages = ledger(
+        (delivered, {"delivered": once}),
+        (checked, {"updated": F.col("copies"), "deduplicated": once}),
+        (stored, {"netted": once, "published": F.when(F.isnull("reasons"), once)}),
+    )
+    return replace_parquet(stages, child(folder, "ledger.parquet"))
 
 
-def ledger(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and finite revenue per stage and pickup month. A row with ``copies`` counts so often."""
+def ledger(*tables: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
+    """Rows and finite revenue per stage and pickup month, in one scan of each table.
 
-    def entries(stage: str, trips: DataFrame) -> DataFrame:
-        copies = F.col("copies") if "copies" in trips.columns else F.lit(1)
-        revenue = F.sum(F.zeroifnull(cents(finite("total_amount"))) * copies)
-        return trips.groupBy(F.lit(stage).alias("stage"), trip_month().alias("trip_month")).agg(
-            F.sum(copies).alias("trip_count"), cents_to_money(revenue).alias("total_revenue")
-        )
+    Each table comes with its stages, and for each of them how often a row counts: null if never.
+    """
+    amount = F.zeroifnull(cents(finite("total_amount")))
+
+    def totals(stage: str, copies: Column) -> dict[str, Column]:
+        revenue = cents_to_money(F.sum(amount * copies))
+        return {"stage": F.lit(stage), "trip_count": F.sum(copies), "total_revenue": revenue}
+
+    def entries(trips: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
+        per_stage = stack(*(totals(*stage) for stage in stages.items()))
+        return trips.groupBy(trip_month().alias("trip_month")).agg(per_stage)
 
-    return reduce(DataFrame.union, (entries(*stage) for stage in stages.items()))
+    return (
+        reduce(DataFrame.union, (entries(*table) for table in tables))
+        .dropna(subset="trip_count")
+        .select("stage", "trip_month", "trip_count", "total_revenue")
+    )

@@ -16,7 +16,10 @@ OUTPUT_NAME = "billable_trips.parquet"
 
 
 def billable_trips(
-    trips: DataFrame, cancel_first: Column | None = None, has_copies: bool = True
+    trips: DataFrame,
+    cancel_first: Column | None = None,
+    has_copies: bool = True,
+    reversals_among: Column | None = None,
 ) -> DataFrame:
     """Each distinct record that is neither a reversal nor cancelled by one.
 
@@ -25,18 +28,24 @@ def billable_trips(
     such charges, those that meet ``cancel_first`` go first, and then those with the lowest values.
     Totals that are zero, missing or not finite are neither charges nor reversals, and stay.
     Without ``has_copies``, the records must be distinct already and are spared that shuffle.
+    ``reversals_among`` is a condition that every reversal meets, so that their search skips files.
     """
+
+    def once(records: DataFrame) -> DataFrame:
+        return records.distinct() if has_copies else records
+
     total = finite("total_amount")
     keys, is_reversal = [*IDENTITY, "_amount"], (total < 0).eqNullSafe(True)
     priced = trips.withColumn("_amount", F.abs(total))
-    reversals = priced.where(is_reversal).distinct().groupBy(*keys)
+    searched = priced if reversals_among is None else priced.where(reversals_among)
+    reversals = once(searched.where(is_reversal)).groupBy(*keys)
     charges = join_back(
         priced.where(~is_reversal), reversals.agg(F.count("*").alias("_reversals")), keys, "left"
     )
 
     spared = F.lit(False) if cancel_first is None else ~cancel_first
     turns = {"_turn": F.struct(spared.alias("spared"), *trips.columns), "charges": F.lit(1)}
-    contested = materialize(charges.where(F.isnotnull("_reversals")).distinct()).withColumns(turns)
+    contested = materialize(once(charges.where(F.isnotnull("_reversals")))).withColumns(turns)
     bounds = range_bounds(contested.select("_turn"), "_turn")
     in_turn = with_preceding(contested, keys, "_turn", bounds, charges=F.sum)
     standing = in_turn.where(F.col("preceding_charges") >= F.col("_reversals"))

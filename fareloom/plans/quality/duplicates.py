@@ -9,12 +9,13 @@ from fareloom.sources.tables import Source, read_trips
 OUTPUT_NAME = "distinct_trips.parquet"
 
 
-def distinct_trips(trips: DataFrame) -> DataFrame:
+def distinct_trips(trips: DataFrame, forerunner: DataFrame | None = None) -> DataFrame:
     """Each record that differs in any column, with its number of ``copies``.
 
     Records are compared in full, not by a hash, so two different trips are never taken for one.
+    A ``forerunner`` that holds ``trips`` and is cheaper to read spares computing them twice.
     """
-    return count_copies(trips)
+    return count_copies(trips, forerunner)
 
 
 def run(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

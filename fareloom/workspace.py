@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.session import temporary_settings
 from fareloom.storage import child, hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,6 +52,20 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def materialize_split(frame: DataFrame, column: str, compression: str | None = None) -> DataFrame:
+    """Like ``materialize``, with a folder for each of the two values of ``column``.
+
+    A filter on that column then reads only the rows that it keeps.
+    """
+    spark = frame.sparkSession
+    location = fresh_folder(spark, "step")
+    # Below this limit, a task keeps a file open in each folder instead of sorting its rows.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        frame.write.parquet(location, "errorifexists", partitionBy=column, compression=compression)
+    _tables_in_scope.get([]).append(location)
+    return spark.read.schema(frame.schema).parquet(location).select(*frame.columns)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors within the block. Lost parts are computed again."""

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with lists of rows or with DuckDB."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from importlib.resources import files
@@ -166,6 +167,19 @@ def executed_plans(session, action):
     return [run.physicalPlanDescription() for run in runs]
 
 
+def rows_scanned(session, action):
+    """How many rows all that ``action`` made Spark run has read from Parquet files."""
+    store = session._jsparkSession.sharedState().statusStore()
+    as_java = session._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    count, total = len(executed_plans(session, action)), 0
+    for run in as_java(store.executionsList().takeRight(count)):
+        metrics = store.executionMetrics(run.executionId())
+        graph = store.planGraph(run.executionId()).makeDotFile(metrics)
+        scans = re.findall(r"<b>Scan parquet.*?number of output rows: ([\d,]+)", graph)
+        total += sum(int(number.replace(",", "")) for number in scans)
+    return total
+
+
 def _sort_key(row):
     return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
 

@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     file_versions,
     rows,
+    rows_scanned,
     stored_rows,
     trip,
     update,
@@ -92,3 +93,30 @@ def test_each_stage_of_curation_is_accounted_for(spark, tmp_path, output_dir):
     assert stored_rows(folder / curation.REJECTED_TRIPS, "reasons") == [("bad_distance",)]
     assert stored_rows(folder / curation.MALFORMED_LINES, "status") == [("field_count",)]
     assert stored_rows(folder / "q3_revenue_by_borough.parquet") == [("North", Decimal("36.00"), 3)]
+
+
+def test_curation_shares_scans_between_its_stages(spark, tmp_path, output_dir):
+    trips = [trip(seconds=600 + n) for n in range(1000)] + [trip(total_amount=-12.0)]
+    source = write_source(tmp_path / "raw", trips=trips, zones=[zone("1"), zone("2")])
+    scanned = rows_scanned(spark, lambda: curation.run(spark, source, output_dir))
+    # Two scans to fold copies, two to net, five for the reports and three for the ledger.
+    assert len(trips) < scanned < 12.5 * len(trips)
+
+
+def test_odd_trips_count_in_every_stage_but_the_published_one(spark, tmp_path, output_dir):
+    blank, unpriced = dict.fromkeys(TRIP_COLUMNS), trip("2024-05-06", total_amount=float("nan"))
+    charge = trip(vendorid=None)
+    reversal, faulty = charge | {"total_amount": -12.0}, charge | {"trip_distance": 0.0}
+    trips = [blank, unpriced, charge, reversal, faulty] * 2 + [charge | {"trip_distance": None}]
+    source = write_source(tmp_path / "raw", trips=trips, zones=[zone("1"), zone("1"), zone("2")])
+    counts = {"delivered": 2, "updated": 2, "deduplicated": 1, "netted": 1}
+    june = {"delivered": (7, 36), "updated": (7, 36), "deduplicated": (4, 24), "netted": (2, 24)}
+    expected = [
+        *((stage, None, count, 0) for stage, count in counts.items()),
+        *((stage, date(2024, 5, 1), count, 0) for stage, count in counts.items()),
+        *((stage, date(2024, 6, 1), *totals) for stage, totals in june.items()),
+        ("published", date(2024, 6, 1), 1, 12),
+    ]
+    assert_same_rows(rows(curation.run(spark, source, output_dir)), expected)
+    quarantine = stored_rows(Path(output_dir, curation.OUTPUT_NAME, curation.REJECTED_TRIPS))
+    assert [len(row) for row in quarantine] == [len(TRIP_COLUMNS) + 1] * 3
