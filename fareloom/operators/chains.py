@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.workspace import materialize
+from fareloom.workspace import materialize_split
 
 
 def chain_positions(links: DataFrame) -> DataFrame:
@@ -31,10 +31,12 @@ def chain_positions(links: DataFrame) -> DataFrame:
             F.coalesce(done, F.lit(True)).alias("done"),
             F.when(done, F.col("via")).alias("via"),
         )
-        jumped = materialize(jumped, compression="zstd")
+        jumped = materialize_split(jumped, "done", compression="zstd")
         finished.append(jumped.where(done).select("id", "head", "steps"))
         waiting = jumped.where(~done)
         if waiting.isEmpty():
             return reduce(DataFrame.union, finished)
-        looked_at = jumped.dropna(subset="via").select("via", "head", F.col("steps") - stride, done)
-        known, stride = jumped.select(*columns).union(looked_at), 2 * stride
+        # A row tells of its own node, and of the finished one that it came by, a stride earlier.
+        nodes = jumped.unpivot(["head", "steps", "done"], ["id", "via"], "role", "node")
+        steps = F.col("steps") - F.when(F.col("role") == "via", stride).otherwise(0)
+        known, stride = nodes.dropna(subset="node").select("node", "head", steps, done), 2 * stride

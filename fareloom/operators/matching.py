@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions import clock
 from fareloom.operators.running import range_bounds, with_preceding
-from fareloom.workspace import materialize
+from fareloom.workspace import materialize, materialize_split
 
 # At one instant a supply arrives before a demand, and expires after it.
 EVENT_KINDS = ("arrivals", "demands", "expiries")
@@ -24,15 +24,15 @@ def match_first_come(
 
     A pair has one key, and its demand comes 0 to ``patience_seconds`` after its supply.
     """
-    counted = materialize(_numbered_events(supplies, demands, patience_seconds), compression="zstd")
+    events = _numbered_events(supplies, demands, patience_seconds)
+    counted = materialize_split(events, "is_demand", compression="zstd")
     turn, arrived, expired = F.col("turn"), F.col("arrivals"), F.col("expiries")
     asking = counted.where("is_demand").withColumnRenamed("demands", "turn")
     # Subtracting the turn from the supplies used up leaves nothing but the clamps.
     asking = asking.withColumns({"low": expired - turn, "high": arrived - turn - 1})
-    turns = (asking.agg(F.max(turn)).first()[0] or 0) + 1
     offered = F.greatest("before", "low")
     taken = (
-        _value_before(asking.select("key", "turn", "low", "high", "id"), turns, block_rows)
+        _value_before(asking.select("key", "turn", "low", "high", "id"), block_rows)
         .where(offered <= F.col("high"))
         .select("key", (offered + turn).alias("arrivals"), F.col("id").alias("demand_id"))
     )
@@ -65,8 +65,11 @@ def _numbered_events(supplies: DataFrame, demands: DataFrame, patience_seconds:
     return numbered.toDF("key", "id", "is_demand", *EVENT_KINDS)
 
 
-def _value_before(clamps: DataFrame, turns: int, block_rows: int) -> DataFrame:
-    """Add ``before``: 0 after being raised to ``low`` and cut to ``high`` in each earlier turn."""
+def _value_before(clamps: DataFrame, block_rows: int, turns: int | None = None) -> DataFrame:
+    """Add ``before``: 0 after being raised to ``low`` and cut to ``high`` in each earlier turn.
+
+    Unless the most ``turns`` of any key are known, the small table of blocks tells how deep to go.
+    """
 
     def clamped(value: Column, step: Column) -> Column:
         return F.least(F.greatest(value, step.low), step.high)
@@ -76,13 +79,17 @@ def _value_before(clamps: DataFrame, turns: int, block_rows: int) -> DataFrame:
         return clamps.groupBy("key", F.floor(F.col("turn") / block_rows).alias("block")).agg(steps)
 
     blocks = in_blocks(*clamps.drop("key", "turn").columns)
-    if turns <= block_rows:
+    if turns is not None and turns <= block_rows:
         blocks = blocks.withColumn("before", F.lit(0).cast("long"))
     else:
         low, high = (F.aggregate("steps", F.lit(end), clamped) for end in (-UNBOUNDED, UNBOUNDED))
         composed = in_blocks("low", "high").select("key", "block", low, high)
         composed = materialize(composed.toDF("key", "turn", "low", "high"))
-        entries = _value_before(composed, -(-turns // block_rows), block_rows)
+        if turns is None:
+            block_count = (composed.agg(F.max("turn")).first()[0] or 0) + 1
+        else:
+            block_count = -(-turns // block_rows)
+        entries = _value_before(composed, block_rows, block_count)
         blocks = blocks.join(entries.withColumnRenamed("turn", "block"), ["key", "block"])
     values = F.aggregate(
         "steps",

@@ -9,7 +9,7 @@ from fareloom.operators.chains import chain_positions
 from fareloom.operators.matching import match_first_come
 from fareloom.plans.demand.cab_runs import cab_runs
 from fareloom.workspace import materialize
-from tests.support import at, frame, rows, trip
+from tests.support import assert_same_rows, at, frame, rows, rows_scanned, trip
 
 START, HOUR = at("2024-03-09 22:00"), timedelta(hours=1)
 
@@ -90,3 +90,28 @@ def test_finished_nodes_are_not_moved_again_while_a_long_chain_is_open(spark, mo
     expected = [(node, chain[0], n) for chain in chains for n, node in enumerate(chain) if n]
     assert sorted(rows(chain_positions(stored))) == sorted(expected)
     assert sum(joined) < 4 * len(links)
+
+
+def test_matching_reads_stored_demands_twice_and_supplies_once(spark):
+    events = [(1, START + n * HOUR, n) for n in range(1000)]
+    side = spark.createDataFrame(events, "key int, time timestamp_ntz, id long")
+    scanned = rows_scanned(spark, lambda: rows(match_first_come(side, side, patience_seconds=60)))
+    assert len(events) < scanned < 3.5 * len(events)
+
+
+def test_a_pass_over_chains_is_read_back_twice_at_most(spark):
+    links = [(node - 1, node) for node in range(1250) if node % 5]
+    stored = materialize(spark.createDataFrame(links, "previous long, id long"))
+    scanned = rows_scanned(spark, lambda: rows(chain_positions(stored)))
+    # The passes hold 1000, 750 and 250 nodes. Asking whether any is open reads one batch of them.
+    assert len(links) < scanned <= 2 * (len(links) + 1000 + 750) + 250 + (750 + 250)
+
+
+def test_rides_without_a_vendor_are_linked_and_their_copies_count_once(spark):
+    first = trip(START, vendorid=None)
+    second = trip(START + HOUR, vendorid=None, pulocationid=2, dolocationid=3)
+    trips = [first, second, trip(START + 5 * HOUR), trip(dolocationid=None), trip(seconds=None)]
+    linked = cab_runs(frame(spark, "trips", trips * 2))
+    expected = [(None, 1, 1, 2), (None, 2, 2, 2), (1, 1, 1, 2)]
+    columns = ("vendorid", "pulocationid", "run_position", "run_count")
+    assert_same_rows(rows(linked, *columns), expected)
