@@ -106,9 +106,13 @@ class DatedTable:
 
     def _publish(self, partitions: Partitions, change_id: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(self._inside(STAGED_ROWS))
+        folders = self._stored_folders(partitions)
+        old_files = {folder: storage.entry_names(self.spark, folder) for folder in folders}
         self.overwrite(rows, arranged=not self.summary)
-        for folder in self._stored_folders(set(partitions) - set(self.partitions_of(rows))):
-            replace_parquet(rows.limit(0), folder)
+        # Every write gives its files new names, so a folder without a new one got no rows.
+        for folder in folders:
+            if storage.entry_names(self.spark, folder) == old_files[folder]:
+                replace_parquet(rows.limit(0), folder)
         storage.write_marker(self.spark, self._inside(APPLIED_MARKER), change_id)
         replace_parquet(self.read([]), self._inside(STAGED_ROWS))
 

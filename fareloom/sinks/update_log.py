@@ -23,6 +23,9 @@ def append_unseen(log: DatedTable, messages: DataFrame, weeks: Partitions) -> No
     Copies of a message share its times, so only these weeks are searched, and there is no horizon
     beyond which a copy slips through. Repeating a stopped append adds just what is missing.
     """
-    # With the semi join first, a small batch filters the logged ids instead of shuffling them.
-    seen = log.read(weeks).select("update_id").join(messages, "update_id", "left_semi")
-    log.append(messages.join(seen, "update_id", "left_anti"))
+    logged = log.read(weeks)
+    if logged.inputFiles():
+        # With the semi join first, a small batch filters the logged ids instead of shuffling them.
+        seen = logged.select("update_id").join(messages, "update_id", "left_semi")
+        messages = messages.join(seen, "update_id", "left_anti")
+    log.append(messages)

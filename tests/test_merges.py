@@ -19,6 +19,7 @@ from tests.support import (
     frame,
     plant_broken_file,
     rows,
+    rows_scanned,
     trip,
     update,
     write_source,
@@ -66,6 +67,26 @@ def test_a_stopped_merge_can_be_run_again(table):
     assert_same_rows(tips(table), [(2.0, 1), (9.0, 2), (2.0, None), (2.0, None)])
 
 
+def test_a_merge_reads_its_days_once_to_stage_and_once_to_publish_them(table):
+    trips = [trip(seconds=600 + n) for n in range(1000)]
+    messages = [update(number, "2024-06-02", ride) for number, ride in enumerate(trips[:10])]
+    trip_merge.store_trips(table, frame(table.spark, "trips", trips))
+    scanned = rows_scanned(table.spark, lambda: merge(table, *messages))
+    assert len(trips) < scanned <= 2 * len(trips) + 8 * len(messages)
+
+
+def test_empty_undated_and_redelivered_batches_are_merged(table):
+    merge(table)
+    added = update(1, "2024-06-02", trip(None, vendorid=None, tip_amount=9.0))
+    merge(table, added, added)
+    assert_same_rows(tips(table), [(9.0, 1), *[(2.0, None)] * 4])
+
+    merge(table, added, update(2, "2024-06-03", trip(None, vendorid=None), withdrawn=True))
+    assert_same_rows(tips(table), [(2.0, None)] * 4)
+    logged = file_versions(Path(table.location, trip_merge.LOG_FOLDER))
+    assert sum(pq.read_metadata(file).num_rows for file in logged) == 2
+
+
 @pytest.mark.parametrize("job", [trip_merge.run_merge, daily_totals.run_refresh])
 def test_updates_alone_never_start_a_table(spark, odd_source, output_dir, job):
     with pytest.raises(FileNotFoundError):
